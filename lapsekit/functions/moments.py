@@ -2,96 +2,68 @@
 
 Timestamps are large and close together, so a variance taken from floating-point sums loses every digit. The sums of
 the times and of their squares are kept as 38-digit integers instead, and become doubles only in the last step.
+
+The formulas are SQL text, which is far cheaper than ``Column`` objects to repeat for hundreds of features.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from lapsekit.functions.times import SECONDS_PER_DAY, second_of_day
-
-EXACT = "decimal(38,0)"
-
-_EPOCH_DIGITS = 19700101000000
-_SPLIT_BITS = 18
-
 
 @dataclass(frozen=True)
 class TimeScale:
-    """A way to read a timestamp as a whole number: ``origin + of_day(its date) + of_clock(the timestamp)``.
+    """A way to read the timestamp ``ts`` on the date ``day`` as the whole number ``origin + of_day + of_clock``.
 
     Sums leave the origin out, which keeps them within 38 digits for hundreds of trillions of events per user.
     """
 
+    name: str
     origin: int
-    of_day: Callable[[Column], Column]
-    of_clock: Callable[[Column], Column]
+    of_day: str
+    of_clock: str
 
 
 SECONDS = TimeScale(
+    name="seconds",
     origin=0,
-    of_day=lambda day: F.unix_date(day).cast("long") * SECONDS_PER_DAY,
-    of_clock=second_of_day,
+    of_day="(unix_date(day) * 86400L)",
+    of_clock="CAST(ts - CAST(day AS TIMESTAMP_NTZ) AS BIGINT)",
 )
 """Whole seconds since 1970-01-01 00:00:00."""
 
 DIGITS = TimeScale(
-    origin=_EPOCH_DIGITS,
-    of_day=lambda day: _digits(F.year(day), F.month(day), F.dayofmonth(day)) * 1_000_000 - _EPOCH_DIGITS,
-    of_clock=lambda ts: _digits(F.hour(ts), F.minute(ts), F.second(ts)),
+    name="digits",
+    origin=19700101000000,
+    of_day="((year(day) * 10000L + month(day) * 100 + dayofmonth(day) - 19700101) * 1000000)",
+    of_clock="(hour(ts) * 10000L + minute(ts) * 100 + second(ts))",
 )
 """The legacy reading: the decimal number ``yyyyMMddHHmmss``."""
 
 
-def _digits(high: Column, middle: Column, low: Column) -> Column:
-    return high.cast("long") * 10_000 + middle * 100 + low
-
-
 def time_scale(compat: bool) -> TimeScale:
     """The scale of legacy values, or else of true ones."""
     return DIGITS if compat else SECONDS
 
 
-def sums_within_day(day_value: Column, clock_value: Column) -> tuple[Column, Column]:
-    """Aggregates for the sum of ``day_value + clock_value`` and of its square, in a group that lies within one day.
-
-    The work per event is 64-bit addition; decimals appear once per group. Squares are summed in two halves, so that
-    the busiest day of the busiest account cannot overflow.
-    """
-    square = clock_value * clock_value
-    high = F.sum(F.shiftright(square, _SPLIT_BITS)).cast(EXACT)
-    low = F.sum(square.bitwiseAND(2**_SPLIT_BITS - 1))
-    clock_sum = F.sum(clock_value)
-    base = day_value.cast(EXACT)
-    total = base * F.count("*") + clock_sum
-    return total, base * (total + clock_sum) + high * 2**_SPLIT_BITS + low
-
-
-def sums_across_days(ts: Column, scale: TimeScale) -> tuple[Column, Column]:
-    """The same two aggregates for a group that spans days. They cost decimal arithmetic on every event."""
-    value = (scale.of_day(ts.cast("date")) + scale.of_clock(ts)).cast(EXACT)
-    return F.sum(value), F.sum(value * value)
+def exact(integer: str) -> str:
+    """An integer expression, widened to 38 digits."""
+    return f"CAST({integer} AS DECIMAL(38, 0))"
 
 
-def time_mean(n: Column, total: Column, scale: TimeScale = SECONDS) -> Column:
+def time_mean(n: str, total: str, scale: TimeScale = SECONDS) -> str:
     """The mean of ``n`` times with the exact sum ``total``; 0 if there are none."""
     if scale.origin:
-        total = total + n.cast(EXACT) * scale.origin
-    return F.when(n > 0, total.cast("double") / n).otherwise(0.0)
+        total = f"{total} + {exact(n)} * {scale.origin}"
+    return f"IF({n} > 0, double({total}) / {n}, 0)"
 
 
-def time_variance(n: Column, total: Column, squares: Column) -> Column:
+def time_variance(n: str, total: str, squares: str) -> str:
     """The population variance of ``n`` times from their exact sums; exactly 0 if there are none or all are equal.
 
     Both sums are first moved, exactly, to the whole number nearest the mean. What remains cannot cancel.
     """
-    centre = F.rint(total.cast("double") / n).cast("long")
-    excess = total - centre.cast(EXACT) * n
-    spread = squares - centre * (total + excess)
-    count = n.cast("double")
-    variance = (spread.cast("double") * count - F.pow(excess.cast("double"), 2)) / (count * count)
-    return F.when(n > 1, variance).otherwise(0.0)
+    centre = exact(f"bigint(rint(double({total}) / {n}))")
+    excess = f"({total} - {centre} * {n})"
+    spread = f"({squares} - {centre} * ({total} + {excess}))"
+    return f"IF({n} > 1, (double({spread}) * {n} - pow({excess}, 2)) / pow({n}, 2), 0)"

@@ -38,11 +38,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("long")
 
 
-def second_of_day(ts: Column) -> Column:
-    """The whole seconds since midnight."""
-    return seconds_between(ts.cast("date").cast("timestamp_ntz"), ts)
-
-
 def plus_days(ts: Column, days: Column | int) -> Column:
     """The timestamp that is ``days`` times 24 hours later."""
     return ts + F.expr("INTERVAL 24 HOURS") * days

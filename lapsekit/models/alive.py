@@ -68,8 +68,9 @@ def visit_histories(activity: DataFrame, since: date, until: date) -> DataFrame:
 
 
 def _with_odds(rows: DataFrame, parameters: np.ndarray) -> DataFrame:
-    """Add the parameters, ``log_odds`` of having left, and ``gone``, the chance of it. Both are null without repeats."""
-    named = rows.selectExpr("*", *[f"{value:.17e}D AS {name}" for name, value in zip(PARAMETERS, parameters, strict=True)])
+    """Add the parameters, the ``log_odds`` of having left and its chance ``gone``, both null without repeats."""
+    values = [f"{value:.17e}D AS {name}" for name, value in zip(PARAMETERS, parameters, strict=True)]
+    named = rows.selectExpr("*", *values)
     odds = named.withColumn("log_odds", F.expr(f"IF(repeats > 0, {_LOG_ODDS_GONE}, NULL)"))
     return odds.withColumn("gone", F.expr("1 / (1 + exp(-log_odds))"))
 

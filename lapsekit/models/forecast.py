@@ -46,7 +46,8 @@ def weekly_moves(activity: DataFrame, first_monday: date, n_weeks: int) -> DataF
         move(zero, zero, silent - 1),
         move(zero, next_level, silent > 0),
     )
-    return active_weeks.select(F.inline(moves)).where("n > 0").groupBy("from_level", "to_level").agg(F.sum("n").alias("n"))
+    made = active_weeks.select(F.inline(moves)).where("n > 0")
+    return made.groupBy("from_level", "to_level").agg(F.sum("n").alias("n"))
 
 
 def engagement_forecast(activity: DataFrame, first: date, last: date, weeks_ahead: int = 26) -> DataFrame:

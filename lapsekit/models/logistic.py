@@ -54,15 +54,21 @@ def class_sizes(anchors: DataFrame) -> tuple[int, int]:
     return tuple(anchors.agg(F.count("*"), F.count_if(F.col("churned") == 1)).first())
 
 
-def fit_churn(training: DataFrame, inputs: Sequence[ModelInput], penalty: float = PENALTY) -> ChurnFit:
-    """Minimise the mean log loss plus ``penalty`` times the sum of squared weights, leaving the intercept free."""
+def fit_churn(
+    training: DataFrame, inputs: Sequence[ModelInput], penalty: float = PENALTY, standardize: bool = False
+) -> ChurnFit:
+    """Minimise the mean log loss plus ``penalty`` times the sum of squared weights, leaving the intercept free.
+
+    With ``standardize``, the penalty applies to the weights of inputs scaled to unit variance. That takes far fewer
+    passes when the inputs differ widely in scale.
+    """
     n_train, n_churned = class_sizes(training)
     model = None
     if 0 < n_churned < n_train:
-        regression = LogisticRegression(
-            labelCol="churned", regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-7
+        logistic = LogisticRegression(
+            labelCol="churned", regParam=2 * penalty, standardization=standardize, maxIter=500
         )
-        model = Pipeline(stages=[*input_stages(inputs), regression]).fit(training)
+        model = Pipeline(stages=[*input_stages(inputs), logistic]).fit(training)
     return ChurnFit(model, inputs, n_train, n_churned)
 
 
@@ -73,7 +79,9 @@ def score(model: PipelineModel | None, anchors: DataFrame, fallback: float | Non
     return model.transform(anchors).select(*anchors.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def rank_at_risk(model: PipelineModel | None, summary: DataFrame, first: date, last: date, spec: ChurnSpec) -> DataFrame:
+def rank_at_risk(
+    model: PipelineModel | None, summary: DataFrame, first: date, last: date, spec: ChurnSpec
+) -> DataFrame:
     """Rank the users active from ``first`` through ``last`` by a count model's risk on their latest active day.
 
     Returns ``user_id, day, probability, risk_rank``.

@@ -14,7 +14,7 @@ from lapsekit.models.logistic import fit_churn, rank_at_risk, score
 from lapsekit.models.return_time import absence_labels, predict_absence
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.features import count_matrix, feature_matrix
-from lapsekit.operators.summary import daily_counts, daily_summary
+from lapsekit.operators.summary import as_summary
 from lapsekit.session import materialize, scratch_folder
 from lapsekit.sinks.table import Table
 from lapsekit.sources.action_tables import read_activity, read_events
@@ -30,7 +30,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _settled_counts(events: DataFrame) -> DataFrame:
-    return materialize(count_matrix(daily_counts(events), SETTLED), "counts")
+    return materialize(count_matrix(as_summary(events), SETTLED), "counts")
 
 
 def _split_in_time(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,13 +84,13 @@ def at_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users of the last observed week, ranked by a saved and reloaded count model."""
     events, last = _events(spark, data_dir), WEB_PRODUCT.last_observed_day
     model = fit_churn(_settled_counts(events), count_inputs(SETTLED)).save(scratch_folder(spark, "churn-model"))
-    return _publish(rank_at_risk(model, daily_counts(events), last - timedelta(days=6), last, WEB_PRODUCT), "at-risk")
+    return _publish(rank_at_risk(model, as_summary(events), last - timedelta(days=6), last, WEB_PRODUCT), "at-risk")
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model on all feature families, and store its scores for later days."""
-    training, later = _split_in_time(feature_matrix(daily_summary(_events(spark, data_dir)), SETTLED))
-    fit = fit_churn(training, all_inputs(SETTLED))
+    training, later = _split_in_time(feature_matrix(as_summary(_events(spark, data_dir)), SETTLED))
+    fit = fit_churn(training, all_inputs(SETTLED), standardize=True)
     model = fit.save(scratch_folder(spark, "churn-model"))
     scores = score(model, later, fallback=(fit.n_churned + 1) / (fit.n_train + 2))
     return _publish(scores.select("day", "user_id", "churned", "probability"), "churn-scores")
@@ -98,7 +98,7 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by their contribution to a random forest."""
-    training, later = _split_in_time(feature_matrix(daily_summary(_events(spark, data_dir)), SETTLED))
+    training, later = _split_in_time(feature_matrix(as_summary(_events(spark, data_dir)), SETTLED))
     return feature_importance(training, later, all_inputs(SETTLED))
 
 
@@ -106,5 +106,5 @@ def return_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true and the predicted days away, for days later than those the model was trained on."""
     events = _events(spark, data_dir)
     labels = absence_labels(activity_of(events, SETTLED), SETTLED)
-    training, later = _split_in_time(feature_matrix(daily_counts(events), SETTLED, ["n_events", "last_ts"], labels))
+    training, later = _split_in_time(feature_matrix(as_summary(events), SETTLED, ["count", "last"], labels))
     return predict_absence(training, later, SETTLED).select("day", "user_id", "days_away", "predicted_days")

@@ -40,8 +40,11 @@ def user_segments(events: DataFrame, spec: ChurnSpec, segments: int = 5, restart
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment").fit(profiles)
 
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+    kinds = [row.usage for row in profiles.select("usage").distinct().take(segments + 1)]
+    if len(kinds) <= segments:
+        # There is nothing to cluster: each kind of usage is a segment of its own.
+        position = F.array_position(F.lit(kinds).cast("array<array<double>>"), F.col("usage"))
+        assigned = profiles.withColumn("segment", position.cast("int") - 1)
     else:
         models = concurrently(events.sparkSession, fit, range(restarts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)

@@ -2,7 +2,8 @@ WITH RECURSIVE all_levels AS (SELECT n::INT AS level FROM range(8) t(n)),
 weekly AS (
     SELECT c.user_id, c.monday, count(a.day)::INT AS level
     FROM (
-        SELECT user_id, DATE '2013-12-30' + 7 * n::INT AS monday FROM starts, range(30) t(n) WHERE first_day <= monday + 6
+        SELECT user_id, DATE '2013-12-30' + 7 * n::INT AS monday
+        FROM starts, range(30) t(n) WHERE first_day <= monday + 6
     ) c
     LEFT JOIN active a ON a.user_id = c.user_id AND a.day BETWEEN c.monday AND c.monday + 6
     GROUP BY c.user_id, c.monday

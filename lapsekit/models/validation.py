@@ -29,7 +29,8 @@ def log_loss(scored: DataFrame) -> float | None:
 
 def area_under_roc(scored: DataFrame) -> float:
     """The chance that a churned row has a higher ``probability`` than a retained one, with ties counting half."""
-    return BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="churned").evaluate(scored)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="churned", numBins=0)
+    return evaluator.evaluate(scored)
 
 
 def backtest(counts: DataFrame, test_months: Sequence[date], spec: ChurnSpec) -> DataFrame:

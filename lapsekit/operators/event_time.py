@@ -9,15 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.functions.times import day_of, on_days, plus_days, seconds_between, through
 from lapsekit.operators.activity import activity_of, attributable, first_seen
 from lapsekit.operators.calendar import for_each
-from lapsekit.operators.features import COUNT, LAST
 from lapsekit.operators.lookbacks import LookbackGrid
-from lapsekit.operators.summary import daily_counts
+from lapsekit.operators.summary import LAST_TS, N_EVENTS, as_summary
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 
@@ -63,32 +62,46 @@ def early_action_counts(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     return rows.fillna(0, subset=list(limits))
 
 
+def _totals_since_midnight(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
+    """Add to each probe ``n_<action>`` and ``last_<action>`` for the earlier events of its own day."""
+    # The probes cut each day into stretches that end with a probe, so the wide running totals need one row per probe,
+    # not per event. Probes have no action, and sort ahead of the events of the same instant.
+    in_order = Window.partitionBy("user_id", "day").orderBy("ts", F.col("action").isNotNull())
+    carried = {name: f"probe_{name}" for name in probes.columns if name not in ("user_id", "day")}
+    marked = probes.withColumnsRenamed(carried).withColumn("ts", F.col("probe_ts"))
+    stretches = (
+        _instants(events)
+        .unionByName(marked, allowMissingColumns=True)
+        .withColumn("stretch", F.count("probe_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .groupBy("user_id", "day", "stretch")
+        .agg(
+            *[F.max(marked_name).alias(name) for name, marked_name in carried.items()],
+            *[F.expr(f"sum(n) FILTER (WHERE action = '{action}') AS n_{action}") for action in actions],
+            *[F.expr(f"max(ts) FILTER (WHERE action = '{action}') AS last_{action}") for action in actions],
+        )
+    )
+    so_far = "PARTITION BY user_id, day ORDER BY stretch"
+    return stretches.where("ts IS NOT NULL").selectExpr(
+        *probes.columns,
+        *[f"sum(n_{action}) OVER ({so_far}) AS n_{action}" for action in actions],
+        *[f"max(last_{action}) OVER ({so_far}) AS last_{action}" for action in actions],
+    )
+
+
 def totals_before(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
     """Add to each probe ``(user_id, ts, ...)`` what its user had done strictly before that moment.
 
-    The new columns are ``n_<action>`` and ``last_<action>``. Earlier days come from the daily summary, so only the
-    events on a probe's own day are put in order.
+    The new columns are ``n_<action>`` and ``last_<action>``: the totals at midnight plus those since.
     """
     probes = probes.withColumn("day", day_of())
-    probe_days = probes.select("user_id", "day").distinct()
-    grid = LookbackGrid(actions, [ALL_HISTORY], COUNT | LAST)
-    at_midnight = grid.at_anchors(daily_counts(events), probe_days)
-
-    # Each day's timeline opens with one row per action that stands for all earlier days.
-    opening = grid.as_rows(at_midnight).where("n_events IS NOT NULL")
-    opening = opening.selectExpr("user_id", "day", "action", "last_ts AS ts", "n_events AS n")
-    same_day = _instants(events).join(probe_days, ["user_id", "day"], "left_semi")
-    timeline = opening.unionByName(same_day).unionByName(probes, allowMissingColumns=True)
-
-    # Probes have no action, so they sort ahead of the events of the same instant.
-    earlier = "PARTITION BY user_id, day ORDER BY ts, action NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    totals = timeline.selectExpr(
-        "action",
+    grid = LookbackGrid(actions, [ALL_HISTORY], [N_EVENTS, LAST_TS])
+    at_midnight = grid.at_anchors(as_summary(events), probes.select("user_id", "day"))
+    both = _totals_since_midnight(events, probes, actions).join(at_midnight, ["user_id", "day"])
+    return both.selectExpr(
         *probes.columns,
-        *[f"sum(IF(action = '{action}', n, 0)) OVER ({earlier}) AS n_{action}" for action in actions],
-        *[f"max(IF(action = '{action}', ts, NULL)) OVER ({earlier}) AS last_{action}" for action in actions],
+        *[f"coalesce(n_{name}, 0) + {grid.column(name, ALL_HISTORY, N_EVENTS)} AS n_{name}" for name in actions],
+        *[f"coalesce(last_{name}, {grid.column(name, ALL_HISTORY, LAST_TS)}) AS last_{name}" for name in actions],
     )
-    return totals.where("action IS NULL").drop("action", "day")
 
 
 def event_time_lookbacks(events: DataFrame, trigger: str, spec: ChurnSpec) -> DataFrame:

@@ -1,83 +1,87 @@
 """The four feature families: how often, how recently, when on average and how spread out a user did each action.
 
-Every function takes a daily summary; means and variances need one made with ``time_scale(spec.compat)``. Given
-``labels``, features are computed at those labels. Otherwise the labels are derived from the summary in the same pass.
+Every function takes a summary. Given ``labels``, features are computed at those labels. Otherwise the labels are
+derived from the summary in the same pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lapsekit.functions.moments import time_mean, time_scale, time_variance
 from lapsekit.operators.labels import LABEL_KEY
 from lapsekit.operators.lookbacks import LookbackGrid
+from lapsekit.operators.summary import LAST_TS, N_EVENTS, Measure, time_sums
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 FEATURE_KEY = (*LABEL_KEY, "action", "lookback")
+FAMILIES = ("count", "last", "mean", "variance")
 
-# The summary columns that each statistic needs, with the aggregate that combines days.
-COUNT = {"n_events": "sum"}
-LAST = {"last_ts": "max"}
-MEAN = COUNT | {"time_sum": "sum"}
-VARIANCE = MEAN | {"time_squares": "sum"}
-_MEASURES = {"n_events": COUNT, "last_ts": LAST, "time_mean": MEAN, "time_variance": VARIANCE}
 
-STATISTICS = tuple(_MEASURES)
+@dataclass(frozen=True)
+class Statistic:
+    """How a family's value follows from a window's totals: ``formula`` takes the names of those of ``measures``."""
 
-FAMILY_OF = {"n_events": "count", "last_ts": "last", "time_mean": "mean", "time_variance": "variance"}
-"""How each statistic is called in the names of wide columns and stored outputs."""
+    column: str
+    measures: Sequence[Measure]
+    formula: Callable[..., str]
 
+    @property
+    def from_totals(self) -> str:
+        """The SQL for this column, on rows that hold one window's totals under their own names."""
+        return f"{self.formula(*[measure.name for measure in self.measures])} AS {self.column}"
 
-def feature_name(action: str, family: str, lookback: int | None = None) -> str:
-    """The name of one feature, such as ``ed20_count_7`` or ``ed20_last``."""
-    return f"{action}_{family}" if lookback is None else f"{action}_{family}_{lookback}"
 
+def statistic(family: str, spec: ChurnSpec) -> Statistic:
+    """The statistic of a family. An empty window has no ``last_ts`` and 0 for the others, but a legacy count of 1."""
+    scale = time_scale(spec.compat)
+    total, squares = time_sums(scale)
+    return {
+        "count": Statistic("n_events", [N_EVENTS], lambda n: f"greatest({n}, 1)" if spec.compat else n),
+        "last": Statistic("last_ts", [LAST_TS], lambda last_ts: last_ts),
+        "mean": Statistic("time_mean", [N_EVENTS, total], lambda *sums: time_mean(*sums, scale)),
+        "variance": Statistic("time_variance", [N_EVENTS, total, squares], time_variance),
+    }[family]
 
-def finish_statistics(totals: DataFrame | Column, statistics: Sequence[str], compat: bool) -> list[Column]:
-    """Turn the totals of one window, given as columns of a DataFrame or as fields of a struct, into statistics."""
-    formulas = {
-        "n_events": lambda: F.coalesce(totals["n_events"], F.lit(1 if compat else 0)),
-        "last_ts": lambda: totals["last_ts"],
-        "time_mean": lambda: time_mean(totals["n_events"], totals["time_sum"], time_scale(compat)),
-        "time_variance": lambda: time_variance(totals["n_events"], totals["time_sum"], totals["time_squares"]),
-    }
-    return [formulas[name]().alias(name) for name in statistics]
+
+def measures_for(families: Sequence[str], spec: ChurnSpec) -> list[Measure]:
+    """The measures that these families need, each once."""
+    return list(dict.fromkeys(measure for family in families for measure in statistic(family, spec).measures))
 
 
-def _measures(statistics: Sequence[str]) -> Mapping[str, str]:
-    return {measure: combine for name in statistics for measure, combine in _MEASURES[name].items()}
+def feature_name(action: str, family: str, lookback: int | None = None) -> str:
+    """The name of one feature, such as ``ed20_count_7`` or ``ed20_last``."""
+    return f"{action}_{family}" if lookback is None else f"{action}_{family}_{lookback}"
 
 
 def _totals(grid: LookbackGrid, summary: DataFrame, spec: ChurnSpec, labels: DataFrame | None) -> DataFrame:
     return grid.at_active_days(summary, spec) if labels is None else grid.at_anchors(summary, labels)
 
 
+def _recency(last_ts: str) -> dict[str, str]:
+    return {
+        "has_done": f"CAST({last_ts} IS NOT NULL AS INT)",
+        "days_since": f"datediff(day, coalesce(CAST({last_ts} AS DATE), first_day))",
+    }
+
+
 def window_features(
     summary: DataFrame,
     spec: ChurnSpec,
-    statistics: Sequence[str] = STATISTICS,
+    families: Sequence[str] = FAMILIES,
     labels: DataFrame | None = None,
     actions: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per label, action and lookback: ``day, user_id, action, lookback, <statistics>, churned``.
+    """One row per label, action and lookback: ``day, user_id, action, lookback``, a column per family, ``churned``.
 
-    The statistics are ``n_events``, ``last_ts``, ``time_mean`` and ``time_variance``, the population variance of the
-    event times. An empty window has no ``last_ts`` and 0 for the others, except that its legacy count is 1.
+    Those columns are ``n_events``, ``last_ts``, ``time_mean`` and ``time_variance``, a population variance.
     """
-    grid = LookbackGrid(actions or spec.actions, spec.lookbacks, _measures(statistics))
-    rows = grid.as_rows(_totals(grid, summary, spec, labels))
-    return rows.select(*FEATURE_KEY, *finish_statistics(rows, statistics, spec.compat), "churned")
-
-
-def _days_since(last_ts: str) -> str:
-    return f"datediff(day, coalesce(CAST({last_ts} AS DATE), first_day))"
-
-
-def _has_done(last_ts: str) -> str:
-    return f"CAST({last_ts} IS NOT NULL AS INT)"
+    grid = LookbackGrid(actions or spec.actions, spec.lookbacks, measures_for(families, spec))
+    values = [statistic(family, spec).from_totals for family in families]
+    return grid.as_rows(_totals(grid, summary, spec, labels)).selectExpr(*FEATURE_KEY, *values, "churned")
 
 
 def action_recency(
@@ -87,63 +91,51 @@ def action_recency(
 
     For a user who never did the action before the day, ``days_since`` counts from their first active day.
     """
-    grid = LookbackGrid(actions or spec.actions, [ALL_HISTORY], LAST)
-    return grid.as_rows(_totals(grid, summary, spec, labels)).selectExpr(
-        *LABEL_KEY,
-        "action",
-        "last_ts",
-        f"{_has_done('last_ts')} AS has_done",
-        f"{_days_since('last_ts')} AS days_since",
-        "churned",
-    )
-
-
-def count_columns(spec: ChurnSpec, actions: Sequence[str] | None = None) -> list[str]:
-    """The feature columns of ``count_matrix``, in order."""
-    return [feature_name(action, "count", days) for action in actions or spec.actions for days in spec.lookbacks]
-
-
-def count_matrix(
-    summary: DataFrame, spec: ChurnSpec, labels: DataFrame | None = None, actions: Sequence[str] | None = None
-) -> DataFrame:
-    """The columns of ``labels``, or else ``day, user_id, churned``, and then each ``<action>_count_<lookback>``."""
-    grid = LookbackGrid(actions or spec.actions, spec.lookbacks, COUNT)
-    empty = 1 if spec.compat else 0
-    counts = [
-        f"coalesce({total}, {empty}) AS {name}"
-        for total, name in zip(grid.columns, count_columns(spec, actions), strict=True)
-    ]
-    carried = (*LABEL_KEY, "churned") if labels is None else labels.columns
-    return _totals(grid, summary, spec, labels).selectExpr(*carried, *counts)
+    grid = LookbackGrid(actions or spec.actions, [ALL_HISTORY], [LAST_TS])
+    recency = [f"{value} AS {name}" for name, value in _recency("last_ts").items()]
+    rows = grid.as_rows(_totals(grid, summary, spec, labels))
+    return rows.selectExpr(*LABEL_KEY, "action", "last_ts", *recency, "churned")
 
 
 def feature_matrix(
-    summary: DataFrame, spec: ChurnSpec, statistics: Sequence[str] = STATISTICS, labels: DataFrame | None = None
+    summary: DataFrame,
+    spec: ChurnSpec,
+    families: Sequence[str] = FAMILIES,
+    labels: DataFrame | None = None,
+    actions: Sequence[str] | None = None,
 ) -> DataFrame:
     """The training table: the columns of ``labels``, or else ``day, user_id, first_day, churned``, and all features.
 
-    Counts, means and variances become ``<action>_<family>_<lookback>``. ``last_ts`` has no lookback and becomes
-    ``<action>_last``, ``<action>_has_done`` and ``<action>_days_since``.
+    Counts, means and variances become ``<action>_<family>_<lookback>``. The family ``last`` has no lookback, and
+    becomes ``<action>_last``, ``<action>_has_done`` and ``<action>_days_since``.
     """
-    windowed = [name for name in statistics if name != "last_ts"]
-    with_recency = "last_ts" in statistics
-    lookbacks = sorted({*spec.lookbacks, ALL_HISTORY}) if with_recency else spec.lookbacks
-    grid = LookbackGrid(spec.actions, lookbacks, _measures(statistics))
-    position = {cell: index for index, cell in enumerate(grid.cells)}
-
-    features = []
-    for action in spec.actions:
-        features += [
-            f"cells[{position[action, lookback]}].{name} AS {feature_name(action, FAMILY_OF[name], lookback)}"
-            for name in windowed
-            for lookback in spec.lookbacks
-        ]
-        if with_recency:
-            last_ts = f"cells[{position[action, ALL_HISTORY]}].last_ts"
-            recency = {"last": last_ts, "has_done": _has_done(last_ts), "days_since": _days_since(last_ts)}
-            features += [f"{value} AS {feature_name(action, family)}" for family, value in recency.items()]
-
-    # One formula applied across an array keeps the generated code small, however many columns the grid has.
-    cells = F.transform(grid.cell_array(), lambda cell: F.struct(*finish_statistics(cell, statistics, spec.compat)))
+    grid = LookbackGrid(actions or spec.actions, sorted({ALL_HISTORY, *spec.lookbacks}), measures_for(families, spec))
+
+    def columns(action: str, family: str) -> dict[str, str]:
+        if family == "last":
+            last_ts = grid.column(action, ALL_HISTORY, LAST_TS)
+            return {feature_name(action, name): value for name, value in {"last": last_ts, **_recency(last_ts)}.items()}
+        rule = statistic(family, spec)
+        return {
+            feature_name(action, family, days): rule.formula(*[grid.column(action, days, m) for m in rule.measures])
+            for days in spec.lookbacks
+        }
+
+    features = [
+        f"{value} AS {name}"
+        for action in grid.actions
+        for family in families
+        for name, value in columns(action, family).items()
+    ]
     carried = (*LABEL_KEY, "first_day", "churned") if labels is None else labels.columns
-    return _totals(grid, summary, spec, labels).select(*carried, cells.alias("cells")).selectExpr(*carried, *features)
+    return _totals(grid, summary, spec, labels).selectExpr(*carried, *features)
+
+
+def count_columns(spec: ChurnSpec, actions: Sequence[str] | None = None) -> list[str]:
+    """The feature columns of ``count_matrix``, in order."""
+    return [feature_name(action, "count", days) for action in actions or spec.actions for days in spec.lookbacks]
+
+
+def count_matrix(summary: DataFrame, spec: ChurnSpec, actions: Sequence[str] | None = None) -> DataFrame:
+    """The labels with their counts: ``day, user_id, churned`` and each ``<action>_count_<lookback>``."""
+    return feature_matrix(summary, spec, ["count"], actions=actions).drop("first_day")

@@ -1,13 +1,13 @@
-"""Point-in-time totals of daily measures, for every action and lookback at once.
+"""Point-in-time totals, for every action and lookback at once.
 
 An *anchor* is a ``(user_id, day)`` at which features are wanted. Joining anchors to earlier events would cost the
-product of the two for each user. Instead the summary is turned into one row per user and day, and every action and
-lookback becomes a range frame of the same window: one shuffle, one sort and no join, whatever the size of the grid.
+product of the two for each user. Instead the summary is aggregated to one row per user and day, and every action and
+lookback becomes a range frame of the same window: two shuffles, one sort and no join, whatever the size of the grid.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.operators.labels import LABEL_KEY, churned, in_range
+from lapsekit.operators.summary import Measure
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 _TIMELINE = "PARTITION BY user_id ORDER BY day_number"
@@ -24,88 +25,85 @@ _TIMELINE = "PARTITION BY user_id ORDER BY day_number"
 class LookbackGrid:
     """The totals to compute: each measure, for each action, over each lookback.
 
-    A window ends on the day before its anchor, and a total is null if the window is empty.
-
-    Attributes:
-        measures: Columns of the summary, each with the aggregate (``sum``, ``min`` or ``max``) that combines days.
+    A window ends on the day before its anchor. If it is empty, counts are 0 and all other totals are null.
     """
 
     actions: Sequence[str]
     lookbacks: Sequence[int]
-    measures: Mapping[str, str]
-
-    @property
-    def cells(self) -> list[tuple[str, int]]:
-        """Every ``(action, lookback)``."""
-        return list(product(self.actions, self.lookbacks))
+    measures: Sequence[Measure]
 
     @staticmethod
-    def column(action: str, measure: str, lookback: int) -> str:
+    def column(action: str, lookback: int, measure: Measure) -> str:
         """The name of the column that holds one total."""
-        return f"{action}__{measure}__{lookback}"
+        return f"{action}__{measure.name}__{lookback}"
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of all totals."""
-        return [self.column(action, measure, lookback) for action, lookback in self.cells for measure in self.measures]
-
-    def at_active_days(self, summary: DataFrame, spec: ChurnSpec) -> DataFrame:
+    def at_active_days(self, summary: DataFrame, spec: ChurnSpec, counts_as_active: Column | None = None) -> DataFrame:
         """Totals at every active day of the range, labelled in the same pass.
 
-        ``summary`` must cover the activity actions. Returns ``day, user_id, first_day, next_day, churned`` and one
-        column per total; ``next_day`` is reliable only within the horizon.
+        ``summary`` must cover the activity actions, all of whose rows make a day active unless ``counts_as_active``
+        narrows them. Returns ``day, user_id, first_day, churned`` and one column per total.
         """
+        is_activity = F.col("action").isin(*spec.activity_actions)
+        if counts_as_active is not None:
+            is_activity &= counts_as_active
         relevant = summary.where(F.col("day") <= spec.last_day + spec.grace)
-        active_day = F.max(F.when(F.col("action").isin(*spec.activity_actions), F.col("day")))
-        totals = self._one_row_per_day(relevant, [active_day.alias("active_day")]).selectExpr(
+        days = self._one_row_per_day(relevant, F.max(F.when(is_activity, F.col("day"))).alias("active_day"))
+        framed = days.selectExpr(
             "active_day AS day",
             "user_id",
             f"min(active_day) OVER ({_TIMELINE}) AS first_day",
             f"lead(active_day) IGNORE NULLS OVER ({_TIMELINE}) AS next_day",
-            *self._window_totals(),
+            *self._frames(),
         )
-        return totals.where(in_range(spec)).withColumn("churned", churned(spec))
+        labelled = framed.where(in_range(spec)).withColumn("churned", churned(spec))
+        return labelled.selectExpr(*LABEL_KEY, "first_day", "churned", *self._totals())
 
     def at_anchors(self, summary: DataFrame, anchors: DataFrame) -> DataFrame:
         """Totals at the given anchors, such as a stored label panel. All columns of ``anchors`` are kept."""
-        carried = [name for name in anchors.columns if name not in LABEL_KEY]
-        measured = summary.where(F.col("action").isin(*self.actions)).select(*LABEL_KEY, "action", *self.measures)
-        both = measured.unionByName(anchors.withColumn("is_anchor", F.lit(True)), allowMissingColumns=True)
-        days = self._one_row_per_day(both, [F.max(name).alias(name) for name in ("is_anchor", *carried)])
-        totals = days.selectExpr("is_anchor", *anchors.columns, *self._window_totals())
-        return totals.where("is_anchor").drop("is_anchor")
-
-    def cell_array(self) -> Column:
-        """A row's totals as an array of ``(action, lookback, <measures>)``, in the order of ``cells``."""
-
-        def cell(action: str, lookback: int) -> str:
-            totals = ", ".join(f"{self.column(action, measure, lookback)} AS {measure}" for measure in self.measures)
-            return f"struct('{action}' AS action, {lookback} AS lookback, {totals})"
-
-        return F.expr(f"array({', '.join(cell(*key) for key in self.cells)})")
+        carried = {name: f"anchor_{name}" for name in anchors.columns if name not in LABEL_KEY}
+        marked = anchors.withColumnsRenamed(carried).withColumn("is_anchor", F.lit(True))
+        both = summary.where(F.col("action").isin(*self.actions)).unionByName(marked, allowMissingColumns=True)
+        days = self._one_row_per_day(both, *[F.max(name).alias(name) for name in ("is_anchor", *carried.values())])
+        restored = [f"`{carried.get(name, name)}` AS `{name}`" for name in anchors.columns]
+        framed = days.selectExpr("is_anchor", *restored, *self._frames())
+        return framed.where("is_anchor").selectExpr(*[f"`{name}`" for name in anchors.columns], *self._totals())
 
     def as_rows(self, totals: DataFrame) -> DataFrame:
-        """One row per anchor, action and lookback, with a column per measure."""
-        wide = set(self.columns)
-        return totals.select(*[name for name in totals.columns if name not in wide], F.inline(self.cell_array()))
-
-    def _one_row_per_day(self, summary: DataFrame, extras: Sequence[Column]) -> DataFrame:
+        """One row per anchor, ``action`` and ``lookback``, with a column per measure."""
+        cells = list(product(self.actions, self.lookbacks))
+        wide = {measure.name: [self.column(*cell, measure) for cell in cells] for measure in self.measures}
+        anchor = [name for name in totals.columns if not any(name in columns for columns in wide.values())]
+        # Packed into arrays, the rows are narrow enough for the unpivot to run as generated code.
+        arrays = [f"array({', '.join(columns)}) AS {name}" for name, columns in wide.items()]
+        packed = totals.selectExpr(*anchor, *arrays)
+        keys = ", ".join(f"('{action}', {lookback}, {position})" for position, (action, lookback) in enumerate(cells))
+        rows = packed.selectExpr("*", f"inline(array({keys})) AS (action, lookback, position)")
+        return rows.selectExpr(*anchor, "action", "lookback", *[f"{name}[position] AS {name}" for name in wide])
+
+    def _one_row_per_day(self, summary: DataFrame, *extras: Column) -> DataFrame:
         per_action = [
-            F.expr(f"{combine}({measure}) FILTER (WHERE action = '{action}') AS {action}__{measure}")
-            for action in self.actions
-            for measure, combine in self.measures.items()
-        ]
-        # Partitioning by user here serves both this aggregate and the window after it.
-        days = summary.repartition("user_id").groupBy("user_id", "day")
-        return days.agg(F.unix_date("day").alias("day_number"), *extras, *per_action)
-
-    def _window_totals(self) -> list[str]:
-        def frame(lookback: int) -> str:
-            reach = "UNBOUNDED" if lookback == ALL_HISTORY else lookback
-            return f"{_TIMELINE} RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING"
-
-        return [
-            f"{combine}({action}__{measure}) OVER ({frame(lookback)}) AS {self.column(action, measure, lookback)}"
-            for action, lookback in self.cells
-            for measure, combine in self.measures.items()
+            F.expr(measure.daily.format(only=f"FILTER (WHERE action = '{action}')") + f" AS {action}__{measure.name}")
+            for action, measure in product(self.actions, self.measures)
         ]
+        return summary.groupBy("user_id", "day").agg(F.unix_date("day").alias("day_number"), *extras, *per_action)
+
+    def _frames(self) -> Iterator[str]:
+        """The window expressions. A sliding frame is summed anew for each row, so counts use running totals instead."""
+        for action, measure in product(self.actions, self.measures):
+            for lookback in sorted({ALL_HISTORY, *self.lookbacks}) if measure.is_count else self.lookbacks:
+                if measure.is_count or lookback == ALL_HISTORY:
+                    frame = f"UNBOUNDED PRECEDING AND {lookback + 1} PRECEDING"
+                else:
+                    frame = f"{lookback} PRECEDING AND 1 PRECEDING"
+                total = f"{measure.combine}({action}__{measure.name})"
+                yield f"{total} OVER ({_TIMELINE} RANGE BETWEEN {frame}) AS {self.column(action, lookback, measure)}"
+
+    def _totals(self) -> Iterator[str]:
+        """The totals, from the columns of ``_frames``: a count is all history less what lies before its window."""
+        for action, lookback, measure in product(self.actions, self.lookbacks, self.measures):
+            name = self.column(action, lookback, measure)
+            if measure.is_count:
+                before = 0 if lookback == ALL_HISTORY else f"coalesce({name}, 0L)"
+                yield f"coalesce({self.column(action, ALL_HISTORY, measure)}, 0L) - {before} AS {name}"
+            else:
+                yield name

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit.operators import activity as activity_operators
 from lapsekit.operators import event_time, features, labels, snapshots, spells
-from lapsekit.operators.summary import daily_counts, daily_summary
+from lapsekit.operators.summary import as_summary
 from lapsekit.sources.action_tables import read_activity, read_events
 from lapsekit.sources.feed import read_feed, valid_deliveries
 from lapsekit.sources.logs import CLICKSTREAM, ORDERS, read_clickstream, read_orders
@@ -56,35 +56,35 @@ def churn_labels_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each labelled user did each action in every lookback window."""
-    summary = daily_counts(read_events(spark, data_dir, WEB_PRODUCT))
-    return features.window_features(summary, WEB_PRODUCT, ["n_events"])
+    summary = as_summary(read_events(spark, data_dir, WEB_PRODUCT))
+    return features.window_features(summary, WEB_PRODUCT, ["count"])
 
 
 def action_time_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How spread out, in squared seconds, each action's times are in every lookback window."""
-    summary = daily_summary(read_events(spark, data_dir, WEB_PRODUCT))
-    return features.window_features(summary, WEB_PRODUCT, ["time_variance"])
+    summary = as_summary(read_events(spark, data_dir, WEB_PRODUCT))
+    return features.window_features(summary, WEB_PRODUCT, ["variance"])
 
 
 def action_time_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """When on average, in epoch seconds, each action happened in every lookback window."""
-    summary = daily_summary(read_events(spark, data_dir, WEB_PRODUCT))
-    return features.window_features(summary, WEB_PRODUCT, ["time_mean"])
+    summary = as_summary(read_events(spark, data_dir, WEB_PRODUCT))
+    return features.window_features(summary, WEB_PRODUCT, ["mean"])
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: one row per label, with every feature of every action as a column."""
-    return features.feature_matrix(daily_summary(read_events(spark, data_dir, WEB_PRODUCT)), WEB_PRODUCT)
+    return features.feature_matrix(as_summary(read_events(spark, data_dir, WEB_PRODUCT)), WEB_PRODUCT)
 
 
 def features_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels and all feature families for the clickstream, whose horizon is three days."""
-    return features.window_features(daily_summary(read_clickstream(spark, data_dir)), CLICKSTREAM)
+    return features.window_features(as_summary(read_clickstream(spark, data_dir)), CLICKSTREAM)
 
 
 def scoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every user who has not churned, on the morning after the last observed day."""
-    summary = daily_summary(read_events(spark, data_dir, WEB_PRODUCT))
+    summary = as_summary(read_events(spark, data_dir, WEB_PRODUCT))
     return snapshots.scoring_snapshot(summary, WEB_PRODUCT.last_observed_day + timedelta(days=1), WEB_PRODUCT)
 
 

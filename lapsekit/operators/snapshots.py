@@ -10,28 +10,35 @@ from pyspark.sql import functions as F
 from lapsekit.functions.times import day_of, on_days
 from lapsekit.operators.activity import attributable
 from lapsekit.operators.calendar import for_each
-from lapsekit.operators.features import LAST, STATISTICS, VARIANCE, finish_statistics
-from lapsekit.operators.labels import LABEL_KEY, in_range
+from lapsekit.operators.features import FAMILIES, measures_for, statistic
+from lapsekit.operators.labels import LABEL_KEY
 from lapsekit.operators.lookbacks import LookbackGrid
+from lapsekit.operators.summary import Measure, per_day
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 
 def scoring_snapshot(summary: DataFrame, day: date, spec: ChurnSpec) -> DataFrame:
     """The features on the morning of ``day`` of every user who has not churned yet, active that day or not.
 
-    Returns ``user_id, action, lookback, last_active_day, n_events, last_ts, time_mean, time_variance``.
+    Returns ``user_id, action, lookback, last_active_day, n_events, last_ts, time_mean, time_variance``. With a single
+    anchor per user, plain aggregates do the work of windows.
     """
     history = summary.where(F.col("day") < day)
     recent = history.where(F.col("action").isin(*spec.activity_actions) & (F.col("day") >= day - spec.grace))
     live = recent.groupBy("user_id").agg(F.max("day").alias("last_active_day"))
 
-    key = ["user_id", "action", "lookback"]
+    key, measures = ["user_id", "action", "lookback"], measures_for(FAMILIES, spec)
     in_window = (F.col("lookback") == ALL_HISTORY) | (F.datediff(F.lit(day), "day") <= F.col("lookback"))
-    combined = [F.expr(f"{combine}({measure}) AS {measure}") for measure, combine in (VARIANCE | LAST).items()]
-    totals = for_each(history, lookback=spec.lookbacks).where(in_window).groupBy(*key).agg(*combined)
+    totals = (
+        for_each(per_day(history, measures), lookback=spec.lookbacks)
+        .where(in_window)
+        .groupBy(*key)
+        .agg(*[F.expr(f"{measure.combine}({measure.name}) AS {measure.name}") for measure in measures])
+    )
 
     rows = for_each(live, action=spec.actions, lookback=spec.lookbacks).join(totals, key, "left")
-    return rows.select(*key, "last_active_day", *finish_statistics(rows, STATISTICS, spec.compat))
+    values = [statistic(family, spec).from_totals for family in FAMILIES]
+    return rows.fillna(0, subset=["n_events"]).selectExpr(*key, "last_active_day", *values)
 
 
 def counts_as_known(events: DataFrame, spec: ChurnSpec, lookback: int = 28) -> DataFrame:
@@ -40,20 +47,18 @@ def counts_as_known(events: DataFrame, spec: ChurnSpec, lookback: int = 28) -> D
     ``events`` also has the column ``received``, which is null for events that were always known.
     Returns ``day, user_id, action, n_known, n_final``.
     """
-    relevant = attributable(events).where(on_days(spec.start - timedelta(days=lookback), spec.last_day))
-    arrivals = relevant.groupBy(
-        "user_id", "action", day_of().alias("day"), F.greatest(day_of(), day_of("received")).alias("known_day")
-    ).agg(F.count("*").alias("n"))
-    anchors = arrivals.where(F.col("action").isin(*spec.activity_actions) & in_range(spec)).select(*LABEL_KEY)
-
-    # Events raise a count from the day after they happen, or arrive, and lower it again when they leave the window.
-    def step(day: Column, known: Column, final: Column) -> Column:
-        return F.struct(day.alias("day"), known.cast("long").alias("known"), final.cast("long").alias("final"))
-
-    n, none, expiry = F.col("n"), F.lit(0), F.date_add("day", lookback)
-    steps = F.array(step(F.col("day"), none, n), step(F.least("known_day", expiry), n, none), step(expiry, -n, -n))
-    grid = LookbackGrid(spec.actions, [ALL_HISTORY], {"known": "sum", "final": "sum"})
-    rows = grid.as_rows(grid.at_anchors(arrivals.select("user_id", "action", F.inline(steps)), anchors))
-    return rows.select(
-        *LABEL_KEY, "action", F.coalesce("known", none).alias("n_known"), F.coalesce("final", none).alias("n_final")
+
+    # An event raises a count from the day after it happens, or arrives, and lowers it again on leaving the window.
+    def step(day: Column, known: int, final: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(known).alias("n_known"), F.lit(final).alias("n_final"))
+
+    expiry = F.date_add(day_of(), lookback)
+    arrival = F.least(F.greatest(day_of(), day_of("received")), expiry)
+    steps = (
+        attributable(events)
+        .where(on_days(spec.start - timedelta(days=lookback), spec.last_day))
+        .select("user_id", "action", F.inline(F.array(step(day_of(), 0, 1), step(arrival, 1, 0), step(expiry, -1, -1))))
     )
+    grid = LookbackGrid(spec.actions, [ALL_HISTORY], [Measure.count("n_known"), Measure.count("n_final")])
+    totals = grid.at_active_days(steps, spec, counts_as_active=F.col("n_final") > 0)
+    return grid.as_rows(totals).select(*LABEL_KEY, "action", "n_known", "n_final")

@@ -3,7 +3,8 @@ WITH daily AS (
     QUALIFY row_number() OVER (PARTITION BY user_id, day ORDER BY ts DESC, plan DESC) = 1
 ),
 marked AS (
-    SELECT a.*, (SELECT max(day) FROM daily b WHERE b.user_id = a.user_id AND b.day < a.day AND b.plan <> a.plan) AS before,
+    SELECT a.*,
+           (SELECT max(day) FROM daily b WHERE b.user_id = a.user_id AND b.day < a.day AND b.plan <> a.plan) AS before,
            (SELECT min(day) FROM daily b WHERE b.user_id = a.user_id AND b.day > a.day AND b.plan <> a.plan) AS valid_to
     FROM daily a
 )

@@ -1,38 +1,96 @@
-"""The daily summary: everything that features need to know about one user's events of one action on one day."""
+"""Summaries: everything that features need to know about a user's events of one action on one day.
+
+Rows with the same action, user and day simply add up. So a summary may have one row per event, which costs nothing to
+make, or be condensed to one row per key, which pays where it is stored, joined or used more than once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.functions.moments import SECONDS, TimeScale, sums_within_day
+from lapsekit.functions.moments import DIGITS, SECONDS, TimeScale, exact
 from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import attributable
 
 SUMMARY_KEY = ("action", "user_id", "day")
 
+# Squared clock readings are summed in two 64-bit halves, which the busiest day of the busiest account cannot overflow.
+_HALF = 2**18
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A quantity that can be totalled over days.
+
+    Attributes:
+        daily: Aggregate SQL for its value over the summary rows of one day, with ``{only}`` where a filter can go.
+        combine: The aggregate that combines days: ``sum``, ``min`` or ``max``.
+        is_count: Whether it is a sum of plain integers, which is 0 rather than null over no days.
+    """
+
+    name: str
+    daily: str
+    combine: str
+    is_count: bool = False
+
+    @classmethod
+    def of_column(cls, column: str, combine: str) -> Measure:
+        """The measure that combines a summary column in the same way within days as across them."""
+        return cls(column, f"{combine}({column}) {{only}}", combine)
+
+    @classmethod
+    def count(cls, column: str) -> Measure:
+        """The measure that adds up an integer column."""
+        return replace(cls.of_column(column, "sum"), is_count=True)
+
+
+N_EVENTS = Measure.count("n_events")
+FIRST_TS = Measure.of_column("first_ts", "min")
+LAST_TS = Measure.of_column("last_ts", "max")
+
+
+def time_sums(scale: TimeScale) -> tuple[Measure, Measure]:
+    """The exact sums of the event times and of their squares.
+
+    Within a day only the clock varies, so the work per event is 64-bit addition, and decimals appear once per day.
+    """
+    clock, high, low = (f"sum({column}) {{only}}" for column in _clock_columns(scale))
+    day = exact(scale.of_day)
+    total = f"{day} * sum(n_events) {{only}} + {clock}"
+    squares = f"{day} * ({total} + {clock}) + {exact(high)} * {_HALF} + {low}"
+    return Measure(f"{scale.name}_sum", total, "sum"), Measure(f"{scale.name}_squares", squares, "sum")
 
-def by_action_and_day(events: DataFrame) -> GroupedData:
-    """The attributable events, grouped by action, user and day."""
-    return attributable(events).withColumn("day", day_of()).groupBy(*SUMMARY_KEY)
 
+def _clock_columns(scale: TimeScale) -> dict[str, str]:
+    square = f"{scale.of_clock} * {scale.of_clock}"
+    return {
+        f"{scale.name}_clock": scale.of_clock,
+        f"{scale.name}_clock_square_high": f"{square} DIV {_HALF}",
+        f"{scale.name}_clock_square_low": f"{square} % {_HALF}",
+    }
 
-def occurrences() -> list[Column]:
-    """The aggregates ``n_events``, ``first_ts`` and ``last_ts``."""
-    return [F.count("*").alias("n_events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")]
 
+def as_summary(events: DataFrame) -> DataFrame:
+    """The attributable events as a summary with one row each. Columns that go unused are never computed."""
+    clocks = [f"{value} AS {name}" for scale in (SECONDS, DIGITS) for name, value in _clock_columns(scale).items()]
+    dated = attributable(events).withColumn("day", day_of())
+    return dated.selectExpr(*SUMMARY_KEY, "1L AS n_events", "ts AS first_ts", "ts AS last_ts", *clocks)
 
-def time_sums(scale: TimeScale, prefix: str = "time") -> list[Column]:
-    """The aggregates ``<prefix>_sum`` and ``<prefix>_squares`` of one day's events."""
-    total, squares = sums_within_day(scale.of_day(F.col("day")), scale.of_clock(F.col("ts")))
-    return [total.alias(f"{prefix}_sum"), squares.alias(f"{prefix}_squares")]
 
+def per_day(summary: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """One row per action, user and day, with a column per measure."""
+    totals = [F.expr(measure.daily.format(only="")).alias(measure.name) for measure in measures]
+    return summary.groupBy(*SUMMARY_KEY).agg(*totals)
 
-def daily_counts(events: DataFrame) -> DataFrame:
-    """A summary with ``n_events, first_ts, last_ts``: enough for counts and recency. Repeated events count."""
-    return by_action_and_day(events).agg(*occurrences())
 
+def daily_summary(events: DataFrame, scales: Sequence[TimeScale] = ()) -> DataFrame:
+    """The condensed summary: ``action, user_id, day, n_events, first_ts, last_ts``. Repeated events count.
 
-def daily_summary(events: DataFrame, scale: TimeScale = SECONDS) -> DataFrame:
-    """``daily_counts`` plus ``time_sum`` and ``time_squares``, the exact sums behind means and variances."""
-    return by_action_and_day(events).agg(*occurrences(), *time_sums(scale))
+    That is enough for counts and recency. Each of ``scales`` adds the sums for means and variances on that scale.
+    """
+    clocks = [Measure.of_column(column, "sum") for scale in scales for column in _clock_columns(scale)]
+    return per_day(as_summary(events), [N_EVENTS, FIRST_TS, LAST_TS, *clocks])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.operators.activity import ACTIVITY_KEY, distinct_activity
-from lapsekit.operators.summary import SUMMARY_KEY, daily_counts
+from lapsekit.operators.summary import SUMMARY_KEY, daily_summary
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.table import BatchTable, Table
 from lapsekit.sources.feed import ACCEPTED, rejected_rows, valid_deliveries
@@ -82,7 +82,7 @@ class SummaryStore:
     def seed(self, events: DataFrame) -> None:
         """Start the summary from the action tables, unless it has been started."""
         if not self.summary.exists():
-            self.summary.replace(daily_counts(events))
+            self.summary.replace(daily_summary(events))
 
     def merge(self, feed: DataFrame, spec: ChurnSpec) -> None:
         """Add the valid deliveries of ``feed`` that have not been merged before.
@@ -96,4 +96,4 @@ class SummaryStore:
             merged = self.deliveries.read(before=batch).where(_received_with(feed))
             fresh = fresh.join(merged.select("delivery_id"), "delivery_id", "left_anti")
         stored = self.deliveries.append_batch(fresh, batch)
-        self.summary.merge(daily_counts(stored), {"n_events": add, "first_ts": F.least, "last_ts": F.greatest}, batch)
+        self.summary.merge(daily_summary(stored), {"n_events": add, "first_ts": F.least, "last_ts": F.greatest}, batch)

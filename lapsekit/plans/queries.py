@@ -8,12 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.functions.moments import time_scale
 from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import activity_of, attributable, first_seen
 from lapsekit.operators.features import count_matrix
 from lapsekit.operators.labels import LABEL_KEY, churn_labels, labelled_visits
-from lapsekit.operators.summary import daily_counts, daily_summary
+from lapsekit.operators.summary import as_summary
 from lapsekit.plans import label_build as labelling
 from lapsekit.plans import refresh
 from lapsekit.plans.daily_close import close_days
@@ -79,7 +78,7 @@ def _feature_job(spark: SparkSession, data_dir: str, family: str, spec: ChurnSpe
     warehouse = _warehouse(spark)
     events = read_events(spark, data_dir, spec)
     warehouse.labels.replace(labelled_visits(activity_of(events, spec), spec))
-    build_family(warehouse, daily_summary(events, time_scale(spec.compat)), family, spec)
+    build_family(warehouse, as_summary(events), family, spec)
     return warehouse.features(family).read()
 
 
@@ -169,7 +168,7 @@ def labels_daily_close(
     spark: SparkSession, data_dir: str, first_run: date = date(2014, 8, 1), today: date = date(2014, 8, 15)
 ) -> DataFrame:
     """Catch up on the daily schedule's runs, and return the labels that they closed."""
-    table = _warehouse(spark).daily_labels
+    table = _warehouse(spark).closed_labels
     activity = _with_deliveries(read_activity(spark, data_dir, WEB_PRODUCT), _delivered_activity(spark, data_dir))
     close_days(table, activity, first_run, today, WEB_PRODUCT)
     return table.read()
@@ -179,7 +178,7 @@ def add_action_backfill(spark: SparkSession, data_dir: str, action: str = "seo")
     """Store the count matrix without one action, then add that action's columns."""
     table = KeyedTable(spark, scratch_folder(spark, "counts"), LABEL_KEY)
     others = [name for name in WEB_PRODUCT.actions if name != action]
-    summary = daily_counts(read_events(spark, data_dir, WEB_PRODUCT, others))
+    summary = as_summary(read_events(spark, data_dir, WEB_PRODUCT, others))
     table.replace(count_matrix(summary, WEB_PRODUCT, actions=others))
     refresh.add_action(table, read_events(spark, data_dir, WEB_PRODUCT, [action]), action, WEB_PRODUCT)
     return table.read()

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from lapsekit.functions.moments import time_scale
 from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import attributable, first_seen
-from lapsekit.operators.features import count_columns, count_matrix, feature_matrix, feature_name
+from lapsekit.operators.features import count_columns, feature_matrix, feature_name
 from lapsekit.operators.labels import LABEL_KEY, churn_labels
-from lapsekit.operators.summary import daily_counts, daily_summary
+from lapsekit.operators.summary import as_summary, daily_summary
 from lapsekit.session import materialize
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.spec import ChurnSpec
 
-REFRESHED_STATISTICS = ("n_events", "time_variance")
+REFRESHED_FAMILIES = ("count", "variance")
 
 
 def with_previous(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFrame:
@@ -56,12 +56,12 @@ def refresh_labels(table: KeyedTable, activity: DataFrame, arrivals: DataFrame,
 
 
 def _features(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
-    return feature_matrix(summary, spec, REFRESHED_STATISTICS).drop("first_day", "churned")
+    return feature_matrix(summary, spec, REFRESHED_FAMILIES).drop("first_day", "churned")
 
 
 def store_features(table: KeyedTable, events: DataFrame, spec: ChurnSpec) -> None:
     """Write the wide table of counts and variances that ``refresh_features`` keeps current."""
-    table.replace(_features(daily_summary(events, time_scale(spec.compat)), spec))
+    table.replace(_features(as_summary(events), spec))
 
 
 def refresh_features(table: KeyedTable, events: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> DataFrame:
@@ -70,7 +70,7 @@ def refresh_features(table: KeyedTable, events: DataFrame, arrivals: DataFrame,
     Returns the features that are new or whose count changed:
     ``day, user_id, action, lookback, n_events, time_variance, previous_n_events``.
     """
-    summary = _of_users(daily_summary(events, time_scale(spec.compat)), arrivals)
+    summary = _of_users(daily_summary(events, [time_scale(spec.compat)]), arrivals)
     changed = materialize(_differing(_features(summary, spec), table), "changed-features")
     table.upsert(changed.drop("previous"))
     cells = changed.select(*LABEL_KEY, F.inline(_cells_with_previous_count(spec)))
@@ -94,6 +94,6 @@ def add_action(table: KeyedTable, events: DataFrame, action: str, spec: ChurnSpe
     stored = table.read()
     if set(count_columns(spec, [action])) <= set(stored.columns):
         return
-    counts = count_matrix(daily_counts(events), spec, stored.select(*LABEL_KEY), [action])
+    counts = feature_matrix(as_summary(events), spec, ["count"], stored.select(*LABEL_KEY), [action])
     missing = [name for name in counts.columns if name not in stored.columns]
     table.replace(stored.join(counts.select(*LABEL_KEY, *missing), list(LABEL_KEY)))

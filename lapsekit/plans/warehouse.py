@@ -70,6 +70,16 @@ class Warehouse:
         """The label panel that all feature jobs read."""
         return ClusteredTable(self.spark, self._path("labels"), "day", buckets=self.user_buckets)
 
+    @property
+    def closed_labels(self) -> Table:
+        """The labels that the daily schedule has closed, with one partition per day."""
+        return Table(self.spark, self._path("closed_labels"), partition_by=["day"], sort_by=["user_id"])
+
+    @property
+    def feature_matrix(self) -> Table:
+        """The wide training table."""
+        return Table(self.spark, self._path("feature_matrix"))
+
     def features(self, family: str) -> Table:
         """The outputs of one feature family, one partition each."""
         partition_by = ["action"] if family == "last" else ["action", "lookback"]

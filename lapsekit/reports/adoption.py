@@ -20,10 +20,13 @@ def action_adoption(events: DataFrame, spec: ChurnSpec, days: int = 28) -> DataF
     starts = newcomers(events, spec)
     month = F.trunc(day_of("first_ts"), "month").alias("cohort_month")
     key = ["cohort_month", "action"]
-    delays = early_events(events, starts, spec, days).groupBy("user_id", month, "action").agg(F.min("delay").alias("delay"))
+    early = early_events(events, starts, spec, days)
+    delays = early.groupBy("user_id", month, "action").agg(F.min("delay").alias("delay"))
     histogram = delays.groupBy(*key, "delay").agg(F.count("*").alias("n"))
     group = Window.partitionBy(*key)
-    running = histogram.withColumns({"so_far": F.sum("n").over(group.orderBy("delay")), "total": F.sum("n").over(group)})
+    running = histogram.withColumns(
+        {"so_far": F.sum("n").over(group.orderBy("delay")), "total": F.sum("n").over(group)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col("delay")))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.functions.times import day_of, through
+from lapsekit.functions.times import day_of, on_days, through
 from lapsekit.operators.activity import attributable, timeline, visits
 from lapsekit.operators.calendar import for_each, report_keys
 from lapsekit.operators.labels import churn_labels, churned, in_range, labelled_visits
@@ -151,20 +151,19 @@ def activity_definition_impact(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     return outcomes.agg(F.sum("n").alias("n_pairs"), F.count("*").alias("n_users"))
 
 
-def last_action_before_churn(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
+def last_action_before_churn(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     """Churn by the action that closes an active day; ties take the alphabetically first.
 
     Returns ``action, n_anchors, n_churned, churn_rate, share_of_churn``.
     """
-    precedence = F.array_position(F.lit(sorted(spec.actions, reverse=True)), F.col("action"))
+    names = sorted(spec.actions)
+    last_times = F.array(*[F.expr(f"max(ts) FILTER (WHERE action = '{name}')") for name in names])
+    closing_action = F.element_at(F.lit(names), F.array_position(last_times, F.max("ts")).cast("int"))
     anchors = (
-        summary.where(F.col("day") <= spec.last_observed_day)
-        .repartition("user_id")
-        .groupBy("user_id", "day")
-        .agg(
-            F.max(F.col("action").isin(*spec.activity_actions)).alias("is_active"),
-            F.max_by("action", F.struct("last_ts", precedence)).alias("action"),
-        )
+        attributable(events)
+        .where(on_days(spec.start, spec.last_observed_day) & F.col("action").isin(names))
+        .groupBy("user_id", day_of().alias("day"))
+        .agg(F.max(F.col("action").isin(*spec.activity_actions)).alias("is_active"), closing_action.alias("action"))
         .where("is_active")
         .withColumn("next_day", F.lead("day").over(timeline()))
         .where(in_range(spec.settled()))

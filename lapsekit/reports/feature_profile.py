@@ -1,4 +1,4 @@
-"""What the features look like, and what they say about churn. Functions take a daily summary unless noted."""
+"""What the features look like, and what they say about churn. Every function takes a summary."""
 
 from __future__ import annotations
 
@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions.moments import DIGITS, SECONDS, time_variance
 from lapsekit.operators.calendar import day_series, for_each, report_keys
-from lapsekit.operators.features import (
-    LAST,
-    VARIANCE,
-    action_recency,
-    count_columns,
-    count_matrix,
-    window_features,
-)
+from lapsekit.operators.features import action_recency, count_columns, count_matrix, window_features
 from lapsekit.operators.lookbacks import LookbackGrid
-from lapsekit.operators.summary import by_action_and_day, occurrences, time_sums
+from lapsekit.operators.summary import FIRST_TS, LAST_TS, N_EVENTS, time_sums
 from lapsekit.reports.churn import band
 from lapsekit.session import materialize, small_frame
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
@@ -97,7 +90,7 @@ def feature_drift(
     Returns ``month, action, n_anchors, n_zero, drift``.
     """
     month = F.trunc("day", "month").alias("month")
-    counts = window_features(summary, replace(spec, lookbacks=(lookback,)), ["n_events"])
+    counts = window_features(summary, replace(spec, lookbacks=(lookback,)), ["count"])
     histogram = (
         counts.withColumn("bin", band(F.col("n_events"), bins))
         .groupBy(month, "action")
@@ -156,7 +149,7 @@ def feature_quantiles(
     """
     estimates = F.percentile_approx("n_events", [percent / 100 for percent in percentiles], accuracy)
     report = (
-        window_features(summary, spec, ["n_events"])
+        window_features(summary, spec, ["count"])
         .where("n_events > 0")
         .groupBy(*_CELL)
         .agg(F.count("*").alias("n_positive"), estimates.alias("estimates"))
@@ -169,28 +162,25 @@ def feature_quantiles(
     )
 
 
-def compat_differences(events: DataFrame, spec: ChurnSpec) -> DataFrame:
-    """How many values change when legacy features give way to true ones. Takes the event log.
+def compat_differences(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
+    """How many values change when legacy features give way to true ones.
 
     A count changes where the window is empty, and a variance where the window spans more than one calendar minute.
     Returns ``action, lookback, n_anchors, n_count_changed, n_variance_changed, max_variance_ratio``.
     """
-    summary = by_action_and_day(events).agg(*occurrences(), *time_sums(SECONDS), *time_sums(DIGITS, "digit"))
-    measures = VARIANCE | LAST | {"first_ts": "min", "digit_sum": "sum", "digit_squares": "sum"}
-    grid = LookbackGrid(spec.actions, spec.lookbacks, measures)
+    sums = {scale: time_sums(scale) for scale in (DIGITS, SECONDS)}
+    grid = LookbackGrid(spec.actions, spec.lookbacks, [N_EVENTS, FIRST_TS, LAST_TS, *sums[DIGITS], *sums[SECONDS]])
     rows = grid.as_rows(grid.at_active_days(summary, spec))
 
     first, last = (f"CAST({ts} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) DIV 60" for ts in ("first_ts", "last_ts"))
-    spans_minutes = F.expr(f"{first} != {last}")
-    legacy = time_variance(rows["n_events"], rows["digit_sum"], rows["digit_squares"])
-    true = time_variance(rows["n_events"], rows["time_sum"], rows["time_squares"])
+    legacy, true = (time_variance("n_events", total.name, squares.name) for total, squares in sums.values())
     counts = {
         "n_anchors": F.count("*"),
-        "n_count_changed": F.count_if(rows["n_events"].isNull()),
+        "n_count_changed": F.count_if(F.col("n_events") == 0),
         "n_variance_changed": F.count("ratio"),
     }
     report = (
-        rows.withColumn("ratio", F.when(spans_minutes, legacy / true))
+        rows.withColumn("ratio", F.expr(f"IF({first} != {last}, {legacy} / {true}, NULL)"))
         .groupBy(*_CELL)
         .agg(*[count.alias(name) for name, count in counts.items()], F.max("ratio").alias("max_variance_ratio"))
     )

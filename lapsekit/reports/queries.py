@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsekit.operators.summary import daily_counts
+from lapsekit.operators.summary import as_summary
 from lapsekit.reports import adoption, churn, engagement, feature_profile, quality, sketches
 from lapsekit.session import materialize
 from lapsekit.sources.action_tables import read_activity, read_events
@@ -24,7 +24,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_counts(_events(spark, data_dir))
+    return as_summary(_events(spark, data_dir))
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def activity_definition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_action_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which actions tend to be the last thing that users do on the day they churn."""
-    return churn.last_action_before_churn(_summary(spark, data_dir), WEB_PRODUCT)
+    return churn.last_action_before_churn(_events(spark, data_dir), WEB_PRODUCT)
 
 
 def action_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +133,4 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compat_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values change, per action and lookback, on switching from legacy to true features."""
-    return feature_profile.compat_differences(_events(spark, data_dir), WEB_PRODUCT)
+    return feature_profile.compat_differences(_summary(spark, data_dir), WEB_PRODUCT)

@@ -40,17 +40,16 @@ class ClusteredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. Null users and times are kept."""
-        # The bucket count is stored with the schema, so lookups hash the way this write did.
-        bucket = _bucket(F.col("user_id"), self._buckets).alias("user_bucket", metadata={"buckets": self._buckets})
-        month = F.trunc(F.col(self._time_column).cast("date"), "month").alias("month")
-        self._table.replace(rows.select("*", month, bucket))
+        month = F.trunc(F.col(self._time_column).cast("date"), "month")
+        placed = rows.withColumns({"month": month, "user_bucket": _bucket(F.col("user_id"), self._buckets)})
+        self._table.replace(placed, buckets=self._buckets)
 
     def read(self, user_id: int | str | None = None, days: tuple[date, date] | None = None) -> DataFrame:
         """All rows, or only those of one user, of the days ``(first, last)``, or both."""
         rows = self._table.read()
         if user_id is not None:
             user = F.lit(user_id).cast(rows.schema["user_id"].dataType)
-            bucket = _bucket(user, rows.schema["user_bucket"].metadata["buckets"])
+            bucket = _bucket(user, self._table.note["buckets"])
             rows = rows.where((F.col("user_bucket") == bucket) & (F.col("user_id") == user))
         if days is not None:
             first, last = days

@@ -62,6 +62,11 @@ class Table(Stored):
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
+    @property
+    def note(self) -> dict:
+        """What was noted when the table was last replaced as a whole."""
+        return self._state().get("note", {})
+
     def read(self) -> DataFrame:
         """All rows. Raises ``UnfinishedOutput`` if the last write of the table or of a partition did not finish."""
         state = self._state()
@@ -69,12 +74,13 @@ class Table(Stored):
             raise UnfinishedOutput(f"{self.path} has half-written partitions: {', '.join(state['pending'])}")
         return self._scan(state, self.rows_path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+    def replace(self, rows: DataFrame, partitions: Iterable[Sequence] = (), **note: str | int) -> None:
+        """Make ``rows`` the whole content, and record the table and ``partitions`` as finished with ``note``."""
         if self.exists():
             self._ledger.record({})
         self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._ledger.record({"schema": rows.schema.jsonValue()})
+        finished = dict.fromkeys(map(self._folder, partitions), note)
+        self._ledger.record({"schema": rows.schema.jsonValue(), "finished": finished, "note": note})
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Write ``rows`` unless the table exists. A half-written table counts as absent."""
@@ -124,7 +130,7 @@ class Table(Stored):
         self._ledger.record({"schema": schema, "finished": finished | dict.fromkeys(folders, note), "pending": pending})
 
     def finished(self, partitions: Iterable[Sequence]) -> dict[tuple, dict]:
-        """Those of ``partitions`` that ``replace_partitions`` has finished, each with its note."""
+        """Those of ``partitions`` that are recorded as finished, each with its note."""
         notes = self._ledger.latest().get("finished", {})
         return {tuple(values): notes[self._folder(values)] for values in partitions if self._folder(values) in notes}
 

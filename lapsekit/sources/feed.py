@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions.times import parse_timestamp
@@ -21,26 +23,29 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, FEED_TABLE))
 
 
-def _with_status(feed: DataFrame, actions: Sequence[str]) -> DataFrame:
-    status = (
-        F.when(F.col("action").isNull() | ~F.col("action").isin(*actions), "bad_action")
-        .when(F.col("user_id").isNull(), "no_id")
-        .when(F.col("ts").isNull(), "bad_time")
-        .otherwise(ACCEPTED)
-    )
-    typed = feed.withColumnRenamed("id", "user_id").withColumn("ts", parse_timestamp(F.col("time")))
-    return typed.withColumn("status", status)
+def _typed(feed: DataFrame) -> DataFrame:
+    return feed.withColumnRenamed("id", "user_id").withColumn("ts", parse_timestamp(F.col("time")))
+
+
+def _requirements(actions: Sequence[str]) -> dict[str, Column]:
+    """What a valid delivery fulfils, in the order of checking, each under the reason that is given if it does not."""
+    return {
+        "bad_action": F.col("action").isNotNull() & F.col("action").isin(*actions),
+        "no_id": F.col("user_id").isNotNull(),
+        "bad_time": F.col("ts").isNotNull(),
+    }
 
 
 def accepted_rows(feed: DataFrame, actions: Sequence[str]) -> DataFrame:
     """The typed feed rows that name one of ``actions`` exactly and have an id and a real time. Redeliveries remain."""
-    accepted = _with_status(feed, actions).where(F.col("status") == ACCEPTED)
+    accepted = _typed(feed).where(reduce(and_, _requirements(actions).values()))
     return accepted.select("delivery_id", "received", "user_id", "action", "ts", "plan")
 
 
 def rejected_rows(feed: DataFrame, actions: Sequence[str]) -> DataFrame:
     """All other feed rows with their raw values, and as ``reason`` the first check that each one fails."""
-    rejected = _with_status(feed, actions).where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
+    reason = F.coalesce(*[F.when(~holds, name) for name, holds in _requirements(actions).items()])
+    rejected = _typed(feed).withColumn("reason", reason).where("reason IS NOT NULL")
     return rejected.select("delivery_id", "received", "user_id", "action", "time", "plan", "reason")
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.functions.moments import SECONDS, sums_across_days, time_mean, time_variance
+from lapsekit.functions.moments import SECONDS, exact, time_mean, time_variance
 from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import ACTIVITY_KEY, activity_of, attributable, distinct_activity
 from lapsekit.sinks.keyed import KeyedTable
@@ -31,20 +31,18 @@ class ActivityLog(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         month = F.coalesce(F.year(day_of()) * 100 + F.month(day_of()), F.lit(0)).alias("month")
-        self.table.append_missing(distinct_activity(rows).select("*", month), ACTIVITY_KEY, self._months_of(rows, month))
+        touched = F.col("month").isin([row.month for row in rows.select(month).distinct().collect()])
+        self.table.append_missing(distinct_activity(rows).select("*", month), ACTIVITY_KEY, within=touched)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")
 
-    def _months_of(self, rows: DataFrame, month: Column) -> Column | None:
-        if not self.table.exists():
-            return None
-        return F.col("month").isin([row.month for row in rows.select(month).distinct().collect()])
-
 
 class DailyActiveUsers(StreamJob):
     """Keeps ``day, active_users, new_users``. A row that predates a user's start moves them to the earlier day."""
 
+    keeps_state = True
+
     @property
     def counts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.target}/daily_users", ["day"])
@@ -76,21 +74,20 @@ class DailyActiveUsers(StreamJob):
 class FeatureState(StreamJob):
     """Keeps ``user_id, action, n_events, last_ts, time_mean, time_variance`` over all history."""
 
+    keeps_state = True
+
     @property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.target}/features", ["user_id", "action"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        n, (total, squares) = F.count("*"), sums_across_days(F.col("ts"), SECONDS)
-        return (
-            attributable(stream)
-            .groupBy("user_id", "action")
-            .agg(
-                n.alias("n_events"),
-                F.max("ts").alias("last_ts"),
-                time_mean(n, total).alias("time_mean"),
-                time_variance(n, total, squares).alias("time_variance"),
-            )
+        timed = attributable(stream).withColumn("day", day_of())
+        timed = timed.withColumn("seconds", F.expr(exact(f"{SECONDS.of_day} + {SECONDS.of_clock}")))
+        return timed.groupBy("user_id", "action").agg(
+            F.count("*").alias("n_events"),
+            F.max("ts").alias("last_ts"),
+            F.expr(time_mean("count(*)", "sum(seconds)")).alias("time_mean"),
+            F.expr(time_variance("count(*)", "sum(seconds)", "sum(seconds * seconds)")).alias("time_variance"),
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:

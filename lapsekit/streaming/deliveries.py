@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions.times import day_of, midnight
 from lapsekit.operators.calendar import for_each
-from lapsekit.operators.summary import daily_counts
+from lapsekit.operators.summary import daily_summary
 from lapsekit.plans.ingest import Inbox
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sources.feed import ACCEPTED, accepted_rows
@@ -33,7 +33,8 @@ class FeedRouting(StreamJob):
     def read(self) -> DataFrame:
         """The stored deliveries counted: ``destination, received_day, n_deliveries, n_late``."""
         destination = F.when(F.col("status") == ACCEPTED, F.col("action")).otherwise("quarantine")
-        routed = self.inbox.outcomes().groupBy(destination.alias("destination"), day_of("received").alias("received_day"))
+        outcomes = self.inbox.outcomes()
+        routed = outcomes.groupBy(destination.alias("destination"), day_of("received").alias("received_day"))
         return routed.agg(F.count("*").alias("n_deliveries"), F.count_if(day_of() < day_of("received")).alias("n_late"))
 
 
@@ -43,6 +44,7 @@ class HourlyActionCounts(StreamJob):
     Lateness is judged by each delivery's own receipt time, so replaying a backlog in any order gives the same counts.
     """
 
+    keeps_state = True
     allowance = timedelta(hours=48)
 
     @property
@@ -52,7 +54,7 @@ class HourlyActionCounts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         ts = F.col("ts")
         on_time = accepted_rows(stream, self.spec.actions).where(F.col("received").between(ts, ts + self.allowance))
-        # Each delivery marks its hour twice, as an event and as a user, so one piece of state finds what is new in both.
+        # Each delivery marks its hour as an event and as a user, so a single state finds what is new in both.
         marks = on_time.selectExpr(
             "action",
             "CAST(CAST(ts AS DATE) AS TIMESTAMP_NTZ) + hour(ts) * INTERVAL 1 HOUR AS hour_start",
@@ -77,6 +79,7 @@ class HourlyActionCounts(StreamJob):
 class LookbackCounts(StreamJob):
     """Keeps ``day, user_id, action, n_events, last_ts`` over the ``lookback`` days before each day."""
 
+    keeps_state = True
     lookback = 7
 
     @property
@@ -84,11 +87,12 @@ class LookbackCounts(StreamJob):
         return KeyedTable(self.spark, f"{self.target}/lookback_counts", ["day", "user_id", "action"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(accepted_rows(stream, self.spec.actions).select("delivery_id", "user_id", "action", "ts"))
+        accepted = accepted_rows(stream, self.spec.actions)
+        return first_sightings(accepted.select("delivery_id", "user_id", "action", "ts"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         counts = (
-            for_each(daily_counts(rows), days_later=range(1, self.lookback + 1))
+            for_each(daily_summary(rows), days_later=range(1, self.lookback + 1))
             .groupBy(F.date_add("day", "days_later").alias("day"), "user_id", "action")
             .agg(F.sum("n_events").alias("n_events"), F.max("last_ts").alias("last_ts"))
         )

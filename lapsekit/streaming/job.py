@@ -25,6 +25,9 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in the shared folder ``target``. Starting it there again resumes it."""
 
+    keeps_state = False
+    """Whether ``transform`` uses Spark's state store."""
+
     def __init__(self, spark: SparkSession, target: str, spec: ChurnSpec):
         self.spark = spark
         self.target = target.rstrip("/")
@@ -44,7 +47,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._store_cached)
+        store = self._store_with_state if self.keeps_state else self.store
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(store)
         writer = writer.option("checkpointLocation", f"{self.target}/_checkpoint")
         with _default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -54,10 +58,10 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
-    def _store_cached(self, rows: DataFrame, batch: int) -> None:
+    def _store_with_state(self, rows: DataFrame, batch: int) -> None:
+        """Spark saves state as the rows are computed, so compute them once, even if the tables have them already."""
         rows.persist()
         try:
-            # Spark saves a batch's state only when all its rows are computed, even if the tables have them already.
             rows.count()
             self.store(rows, batch)
         finally:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsekit.models.inputs import count_inputs
 from lapsekit.models.logistic import fit_churn
 from lapsekit.operators.features import count_matrix
-from lapsekit.operators.summary import daily_counts
+from lapsekit.operators.summary import as_summary
 from lapsekit.session import materialize, scratch_folder
 from lapsekit.sources.action_tables import read_activity, read_events
 from lapsekit.sources.streams import stream_events, stream_feed
@@ -74,7 +74,7 @@ def stream_winbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the count model on the action tables, then score each active day that the feed delivers."""
     events = read_events(spark, data_dir, WEB_PRODUCT)
-    training = materialize(count_matrix(daily_counts(events), WEB_PRODUCT.settled()), "counts")
+    training = materialize(count_matrix(as_summary(events), WEB_PRODUCT.settled()), "counts")
     model = fit_churn(training, count_inputs(WEB_PRODUCT)).save(scratch_folder(spark, "churn-model"))
     job = LiveScores(spark, scratch_folder(spark, "live-scores"), WEB_PRODUCT, model)
     job.history.seed(events)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.times import day_of
 from lapsekit.models.logistic import score
 from lapsekit.operators.activity import activity_of
-from lapsekit.operators.features import count_matrix
+from lapsekit.operators.features import feature_matrix
 from lapsekit.operators.labels import LABEL_KEY
 from lapsekit.plans.ingest import SummaryStore
 from lapsekit.sinks.keyed import KeyedTable
@@ -51,7 +51,7 @@ class LiveScores(StreamJob):
         anchors = arrived.union(scored).groupBy(*LABEL_KEY).agg(F.min("first_ts").alias("first_ts"))
 
         summary = self.history.summary.read().join(users, "user_id", "left_semi")
-        scores = score(self.model, count_matrix(summary, self.spec, anchors))
+        scores = score(self.model, feature_matrix(summary, self.spec, ["count"], anchors))
         self.scores.upsert(scores.select(*anchors.columns, "probability"), batch)
 
     def read(self) -> DataFrame:

@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def running(spark: SparkSession, data_dirs: Mapping[Callable, str]) -> Iterator[dict[Callable, Future[pa.Table]]]:
+    """Run each query on its folder, a few at a time: on small inputs a query spends most of its time on one core."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dirs[query]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {query: pool.submit(run, query) for query in data_dirs}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
