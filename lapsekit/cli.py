@@ -10,6 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsekit.catalog import ready_made_queries
+from lapsekit.functions.times import midnight
 from lapsekit.operators.features import FAMILIES, feature_matrix
 from lapsekit.operators.labels import churn_labels
 from lapsekit.operators.summary import as_summary
@@ -19,11 +21,13 @@ from lapsekit.plans.ingest import Inbox
 from lapsekit.plans.label_build import build_labels, merge_daily_labels, replace_days
 from lapsekit.plans.migration import load_dumps
 from lapsekit.plans.rebuild import describe_outputs, rebuild
+from lapsekit.plans.refresh import refresh_all
 from lapsekit.plans.warehouse import Warehouse
 from lapsekit.session import build_session
 from lapsekit.sinks.clustered import DEFAULT_BUCKETS
+from lapsekit.sinks.table import Table
 from lapsekit.sources.action_tables import read_activity, read_events
-from lapsekit.sources.feed import accepted_rows, read_feed
+from lapsekit.sources.feed import read_feed, valid_deliveries, with_deliveries
 from lapsekit.sources.streams import stream_events, stream_feed
 from lapsekit.spec import WEB_PRODUCT, ChurnSpec
 from lapsekit.streaming.activity import ActivityLog, DailyActiveUsers, FeatureState
@@ -57,6 +61,9 @@ class Commands:
     def _activity(self) -> DataFrame:
         return read_activity(self.spark, self.options.sources, self.spec)
 
+    def _deliveries(self, actions: Sequence[str]) -> DataFrame:
+        return valid_deliveries(read_feed(self.spark, self.options.sources), actions)
+
     def rebuild(self) -> None:
         """Write the labels and every feature output, and list what was written."""
         rebuild(self._warehouse, self._events(), self.spec)
@@ -95,16 +102,26 @@ class Commands:
         """Validate the feed, and store each new delivery as accepted or quarantined."""
         Inbox(self.spark, self.options.target).ingest(read_feed(self.spark, self.options.sources), self.spec)
 
+    def refresh(self) -> None:
+        """Keep start times, labels and features current, recomputing only the users with new deliveries."""
+        deliveries = self._deliveries(self.spec.actions)
+        arrivals = deliveries.where(deliveries["received"] >= midnight(self.options.since))
+        refresh_all(self._warehouse, with_deliveries(self._events(), deliveries), arrivals, self.spec)
+
     def close_days(self) -> None:
         """Close the labels of each day whose horizon has passed, from what had arrived by then."""
-        delivered = accepted_rows(read_feed(self.spark, self.options.sources), self.spec.activity_actions)
-        activity = self._activity().unionByName(delivered, allowMissingColumns=True)
+        activity = with_deliveries(self._activity(), self._deliveries(self.spec.activity_actions))
         close_days(self._warehouse.closed_labels, activity, self.options.first_run, self.options.today, self.spec)
 
     def load_dumps(self) -> None:
         """Load one folder of tab-separated dumps per action into typed action tables."""
         load_dumps(self.spark, self.options.sources, self.options.target, self.spec)
 
+    def query(self) -> None:
+        """Run a ready-made query, such as a report or a model, and store its result under its name."""
+        result = ready_made_queries()[self.options.name](self.spark, self.options.sources)
+        Table(self.spark, f"{self.options.target}/results/{self.options.name}").replace(result)
+
     def stream(self) -> None:
         """Run or resume a streaming job."""
         name, every = self.options.job, self.options.every
@@ -124,10 +141,15 @@ def _list_of(kind: type) -> Callable[[str], tuple]:
     return comma_separated
 
 
-def _shared_options() -> argparse.ArgumentParser:
+def _folder_options() -> argparse.ArgumentParser:
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--sources", required=True, help="folder with one <name>.parquet per source table")
+    folders.add_argument("--target", required=True, help="folder for the outputs")
+    return folders
+
+
+def _setting_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--sources", required=True, help="folder with one <name>.parquet per source table")
-    shared.add_argument("--target", required=True, help="folder for the outputs")
     shared.add_argument("--user-buckets", type=int, default=DEFAULT_BUCKETS, help="user folders per stored month")
     settings = shared.add_argument_group("settings", "Lists are comma-separated. Defaults suit the web product.")
     settings.add_argument("--actions", type=_list_of(str), help="all actions")
@@ -145,11 +167,12 @@ def _shared_options() -> argparse.ArgumentParser:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsekit", description="Churn labels and features from action logs.")
-    subparsers, shared = parser.add_subparsers(required=True, metavar="command"), _shared_options()
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[Commands], None]) -> argparse.ArgumentParser:
+    def command(run: Callable[[Commands], None], takes_settings: bool = True) -> argparse.ArgumentParser:
+        parents = [_folder_options(), _setting_options()] if takes_settings else [_folder_options()]
         name = run.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
+        subparser = subparsers.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
@@ -163,17 +186,20 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.index)
     command(Commands.ingest)
     command(Commands.load_dumps)
+    refreshing = command(Commands.refresh)
+    refreshing.add_argument("--since", type=date.fromisoformat, required=True, help="the first new day of receipt")
     closing = command(Commands.close_days)
     closing.add_argument("--first-run", type=date.fromisoformat, required=True, help="the day the schedule began")
     closing.add_argument("--today", type=date.fromisoformat, required=True, help="the day that has just ended")
     streaming = command(Commands.stream)
     streaming.add_argument("job", choices=[*EVENT_STREAMS, *FEED_STREAMS])
     streaming.add_argument("--every", help="keep running at an interval such as '5 minutes'; else catch up and stop")
+    command(Commands.query, takes_settings=False).add_argument("name", choices=ready_made_queries(), metavar="name")
     return parser
 
 
 def _spec(options: argparse.Namespace) -> ChurnSpec:
-    given = {field.name: getattr(options, field.name) for field in fields(ChurnSpec)}
+    given = {field.name: getattr(options, field.name, None) for field in fields(ChurnSpec)}
     settings = {name: value for name, value in given.items() if value is not None}
     if "actions" in settings:
         settings.setdefault("mean_actions", None)

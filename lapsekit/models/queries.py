@@ -96,6 +96,11 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(scores.select("day", "user_id", "churned", "probability"), "churn-scores")
 
 
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether churn scores can be taken at face value: predicted against observed churn, by band of risk."""
+    return validation.calibration(churn_scores(spark, data_dir))
+
+
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by their contribution to a random forest."""
     training, later = _split_in_time(feature_matrix(as_summary(_events(spark, data_dir)), SETTLED))

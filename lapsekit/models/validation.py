@@ -1,4 +1,4 @@
-"""Honest measures of a churn model: tests on later months, and cross-validation by user."""
+"""Measures of a churn model: calibration, tests on later months, and cross-validation by user."""
 
 from __future__ import annotations
 
@@ -33,6 +33,19 @@ def area_under_roc(scored: DataFrame) -> float:
     return evaluator.evaluate(scored)
 
 
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Predicted against observed churn, in equal bins of ``probability``.
+
+    Returns ``probability_from, n_anchors, mean_probability, churn_rate`` for each bin that has rows.
+    """
+    lower_bound = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)) / bins
+    return scored.groupBy(lower_bound.alias("probability_from")).agg(
+        F.count("*").alias("n_anchors"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("churned").alias("churn_rate"),
+    )
+
+
 def backtest(counts: DataFrame, test_months: Sequence[date], spec: ChurnSpec) -> DataFrame:
     """For each month, fit on the rows of a count matrix whose labels were settled before it, and test on the month.
 

@@ -16,7 +16,7 @@ from lapsekit.functions.times import day_of, on_days, plus_days, seconds_between
 from lapsekit.operators.activity import activity_of, attributable, first_seen
 from lapsekit.operators.calendar import for_each
 from lapsekit.operators.lookbacks import LookbackGrid
-from lapsekit.operators.summary import LAST_TS, N_EVENTS, as_summary
+from lapsekit.operators.summary import LAST_TS, N_EVENTS, action_position, as_summary, each_action
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 
@@ -63,69 +63,67 @@ def early_action_counts(events: DataFrame, spec: ChurnSpec) -> DataFrame:
 
 
 def _totals_since_midnight(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
-    """Add to each probe ``n_<action>`` and ``last_<action>`` for the earlier events of its own day."""
+    """Add to each probe ``n_<position>`` and ``last_<position>``, for each action's earlier events of the same day."""
     # The probes cut each day into stretches that end with a probe, so the wide running totals need one row per probe,
-    # not per event. Probes have no action, and sort ahead of the events of the same instant.
-    in_order = Window.partitionBy("user_id", "day").orderBy("ts", F.col("action").isNotNull())
-    carried = {name: f"probe_{name}" for name in probes.columns if name not in ("user_id", "day")}
-    marked = probes.withColumnsRenamed(carried).withColumn("ts", F.col("probe_ts"))
+    # not per event. Probes have no position, and sort ahead of the events of the same instant.
+    instants = _instants(events.where(F.col("action").isin(*actions)))
+    instants = instants.select("user_id", "day", "ts", action_position(actions).alias("position"), "n")
+    earlier_rows = Window.partitionBy("user_id", "day").orderBy("ts", "position")
+    stretch = F.count("days_back").over(earlier_rows.rowsBetween(Window.unboundedPreceding, -1))
+    positions = range(len(actions))
     stretches = (
-        _instants(events)
-        .unionByName(marked, allowMissingColumns=True)
-        .withColumn("stretch", F.count("probe_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        instants.unionByName(probes, allowMissingColumns=True)
+        .withColumn("stretch", stretch)
         .groupBy("user_id", "day", "stretch")
         .agg(
-            *[F.max(marked_name).alias(name) for name, marked_name in carried.items()],
-            *[F.expr(f"sum(n) FILTER (WHERE action = '{action}') AS n_{action}") for action in actions],
-            *[F.expr(f"max(ts) FILTER (WHERE action = '{action}') AS last_{action}") for action in actions],
+            F.max("ts").alias("ts"),
+            F.max("days_back").alias("days_back"),
+            *[F.expr(f"sum(n) FILTER (WHERE position = {k}) AS n_{k}") for k in positions],
+            *[F.expr(f"max(ts) FILTER (WHERE position = {k}) AS last_{k}") for k in positions],
         )
     )
-    so_far = "PARTITION BY user_id, day ORDER BY stretch"
-    return stretches.where("ts IS NOT NULL").selectExpr(
+    so_far = "PARTITION BY user_id, day ORDER BY stretch ROWS UNBOUNDED PRECEDING"
+    return stretches.where("days_back IS NOT NULL").selectExpr(
         *probes.columns,
-        *[f"sum(n_{action}) OVER ({so_far}) AS n_{action}" for action in actions],
-        *[f"max(last_{action}) OVER ({so_far}) AS last_{action}" for action in actions],
+        *[f"sum(n_{k}) OVER ({so_far}) AS n_{k}" for k in positions],
+        *[f"max(last_{k}) OVER ({so_far}) AS last_{k}" for k in positions],
     )
 
 
-def totals_before(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
-    """Add to each probe ``(user_id, ts, ...)`` what its user had done strictly before that moment.
+def _totals_before(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
+    """Add to each probe ``(user_id, ts, days_back)`` what its user had done strictly before that moment.
 
-    The new columns are ``n_<action>`` and ``last_<action>``: the totals at midnight plus those since.
+    The arrays ``counts`` and ``last_times`` have one element per action: its totals at midnight plus those since.
     """
     probes = probes.withColumn("day", day_of())
     grid = LookbackGrid(actions, [ALL_HISTORY], [N_EVENTS, LAST_TS])
-    at_midnight = grid.at_anchors(as_summary(events), probes.select("user_id", "day"))
+    at_midnight = grid.as_columns(grid.at_anchors(as_summary(events), probes.select("user_id", "day")))
+    counts = [f"coalesce(n_{k}, 0) + {grid.column(name, ALL_HISTORY, N_EVENTS)}" for k, name in enumerate(actions)]
+    times = [f"coalesce(last_{k}, {grid.column(name, ALL_HISTORY, LAST_TS)})" for k, name in enumerate(actions)]
     both = _totals_since_midnight(events, probes, actions).join(at_midnight, ["user_id", "day"])
     return both.selectExpr(
-        *probes.columns,
-        *[f"coalesce(n_{name}, 0) + {grid.column(name, ALL_HISTORY, N_EVENTS)} AS n_{name}" for name in actions],
-        *[f"coalesce(last_{name}, {grid.column(name, ALL_HISTORY, LAST_TS)}) AS last_{name}" for name in actions],
+        *probes.columns, f"array({', '.join(counts)}) AS counts", f"array({', '.join(times)}) AS last_times"
     )
 
 
 def event_time_lookbacks(events: DataFrame, trigger: str, spec: ChurnSpec) -> DataFrame:
     """Look back from the exact moment of every ``trigger`` event in the range.
 
-    Returns ``user_id, ts, action``, one ``count_<lookback>`` per lookback, and ``last_ts``. A window's count is the
-    user's total before its end minus their total before its start.
+    Returns ``user_id, ts, action``, one ``count_<lookback>`` per lookback, and ``last_ts``. The user's totals are
+    probed at the moment itself and at the start of each window, and a window's count is the difference.
     """
     history = attributable(events).where(through(spec.last_day))
     anchors = history.where((F.col("action") == trigger) & on_days(spec.start, spec.last_day))
-    moments = anchors.select("user_id", F.col("ts").alias("anchor_ts")).distinct()
-    probes = for_each(moments, days_back=sorted({0, *spec.lookbacks}))
-    probes = probes.withColumn("ts", plus_days(F.col("anchor_ts"), -F.col("days_back")))
-
-    def at(days_back: int, column: str) -> str:
-        return f"max({column}) FILTER (WHERE days_back = {days_back})"
-
-    def cell(action: str) -> str:
-        counts = [
-            f"{at(0, f'n_{action}')} - {0 if days == ALL_HISTORY else at(days, f'n_{action}')} AS count_{days}"
-            for days in spec.lookbacks
-        ]
-        return f"struct('{action}' AS action, {', '.join(counts)}, {at(0, f'last_{action}')} AS last_ts)"
-
-    cells = F.expr(f"array({', '.join(map(cell, spec.actions))})")
-    totals = totals_before(history, probes, spec.actions).groupBy("user_id", "anchor_ts").agg(cells.alias("cells"))
-    return totals.select("user_id", F.col("anchor_ts").alias("ts"), F.inline("cells"))
+    reaches, ts, days_back = sorted({0, *spec.lookbacks}), F.col("ts"), F.col("days_back")
+    probes = for_each(anchors.select("user_id", "ts").distinct(), days_back=reaches)
+    probed = _totals_before(history, probes.withColumn("ts", plus_days(ts, -days_back)), spec.actions)
+
+    of_anchor = Window.partitionBy("user_id", "ts").orderBy("days_back")
+    at_starts = {f"before_{days}": F.lead("counts", n).over(of_anchor) for n, days in enumerate(reaches) if days}
+    anchored = probed.withColumn("ts", plus_days(ts, days_back)).withColumns(at_starts).where(days_back == 0)
+    counts = [
+        f"counts[position] - {0 if days == ALL_HISTORY else f'before_{days}[position]'} AS count_{days}"
+        for days in spec.lookbacks
+    ]
+    cells = anchored.select("*", each_action(spec.actions))
+    return cells.selectExpr("user_id", "ts", "action", *counts, "last_times[position] AS last_ts")

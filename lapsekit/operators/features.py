@@ -57,7 +57,7 @@ def feature_name(action: str, family: str, lookback: int | None = None) -> str:
     return f"{action}_{family}" if lookback is None else f"{action}_{family}_{lookback}"
 
 
-def _totals(grid: LookbackGrid, summary: DataFrame, spec: ChurnSpec, labels: DataFrame | None) -> DataFrame:
+def _anchored(grid: LookbackGrid, summary: DataFrame, spec: ChurnSpec, labels: DataFrame | None) -> DataFrame:
     return grid.at_active_days(summary, spec) if labels is None else grid.at_anchors(summary, labels)
 
 
@@ -81,7 +81,7 @@ def window_features(
     """
     grid = LookbackGrid(actions or spec.actions, spec.lookbacks, measures_for(families, spec))
     values = [statistic(family, spec).from_totals for family in families]
-    return grid.as_rows(_totals(grid, summary, spec, labels)).selectExpr(*FEATURE_KEY, *values, "churned")
+    return grid.as_rows(_anchored(grid, summary, spec, labels)).selectExpr(*FEATURE_KEY, *values, "churned")
 
 
 def action_recency(
@@ -93,7 +93,7 @@ def action_recency(
     """
     grid = LookbackGrid(actions or spec.actions, [ALL_HISTORY], [LAST_TS])
     recency = [f"{value} AS {name}" for name, value in _recency("last_ts").items()]
-    rows = grid.as_rows(_totals(grid, summary, spec, labels))
+    rows = grid.as_rows(_anchored(grid, summary, spec, labels))
     return rows.selectExpr(*LABEL_KEY, "action", "last_ts", *recency, "churned")
 
 
@@ -128,7 +128,7 @@ def feature_matrix(
         for name, value in columns(action, family).items()
     ]
     carried = (*LABEL_KEY, "first_day", "churned") if labels is None else labels.columns
-    return _totals(grid, summary, spec, labels).selectExpr(*carried, *features)
+    return grid.as_columns(_anchored(grid, summary, spec, labels)).selectExpr(*carried, *features)
 
 
 def count_columns(spec: ChurnSpec, actions: Sequence[str] | None = None) -> list[str]:

@@ -35,10 +35,14 @@ def labelled_visits(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
     return days.select(*LABEL_KEY, "first_day", churned(spec).alias("churned"))
 
 
+def label_days(plans: DataFrame, spec: ChurnSpec) -> DataFrame:
+    """The label panel of the users in ``plans``, which holds all their ``closing_plans``."""
+    return with_neighbours(plans).where(in_range(spec)).withColumn("churned", churned(spec)).select(*LABEL_COLUMNS)
+
+
 def churn_labels(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
     """The label panel: ``day, user_id, first_day, churned, plan`` for every active user-day of the range."""
-    days = with_neighbours(closing_plans(_relevant(activity, spec))).where(in_range(spec))
-    return days.withColumn("churned", churned(spec)).select(*LABEL_COLUMNS)
+    return label_days(closing_plans(_relevant(activity, spec)), spec)
 
 
 def churn_labels_on(activity: DataFrame, day: date, spec: ChurnSpec) -> DataFrame:

@@ -1,109 +1,154 @@
 """Point-in-time totals, for every action and lookback at once.
 
 An *anchor* is a ``(user_id, day)`` at which features are wanted. Joining anchors to earlier events would cost the
-product of the two for each user. Instead the summary is aggregated to one row per user and day, and every action and
-lookback becomes a range frame of the same window: two shuffles, one sort and no join, whatever the size of the grid.
+product of the two for each user. Instead the summary is reduced to days and given running totals, and a window's total
+is the running total before its end less the one before its start. That takes two shuffles and no join, and the work
+per day does not depend on the length of a lookback.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.operators.labels import LABEL_KEY, churned, in_range
-from lapsekit.operators.summary import Measure
+from lapsekit.operators.summary import N_EVENTS, Measure, action_position, each_action
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
-_TIMELINE = "PARTITION BY user_id ORDER BY day_number"
+_DAYS = "PARTITION BY user_id ORDER BY day_number"
+_ROWS = f"{_DAYS}, position NULLS LAST"
 
 
 @dataclass(frozen=True)
 class LookbackGrid:
     """The totals to compute: each measure, for each action, over each lookback.
 
-    A window ends on the day before its anchor. If it is empty, counts are 0 and all other totals are null.
+    ``at_active_days`` or ``at_anchors`` attaches running totals to the anchors, and ``as_rows`` or ``as_columns`` turns
+    those into window totals. A window ends on the day before its anchor. If it is empty, counts are 0 and all other
+    totals are null.
     """
 
     actions: Sequence[str]
     lookbacks: Sequence[int]
     measures: Sequence[Measure]
 
-    @staticmethod
-    def column(action: str, lookback: int, measure: Measure) -> str:
-        """The name of the column that holds one total."""
-        return f"{action}__{measure.name}__{lookback}"
-
     def at_active_days(self, summary: DataFrame, spec: ChurnSpec, counts_as_active: Column | None = None) -> DataFrame:
-        """Totals at every active day of the range, labelled in the same pass.
+        """Anchor at every active day of the range, and label it in the same pass: ``day, user_id, first_day, churned``.
 
         ``summary`` must cover the activity actions, all of whose rows make a day active unless ``counts_as_active``
-        narrows them. Returns ``day, user_id, first_day, churned`` and one column per total.
+        narrows them.
         """
         is_activity = F.col("action").isin(*spec.activity_actions)
         if counts_as_active is not None:
             is_activity &= counts_as_active
         relevant = summary.where(F.col("day") <= spec.last_day + spec.grace)
-        days = self._one_row_per_day(relevant, F.max(F.when(is_activity, F.col("day"))).alias("active_day"))
-        framed = days.selectExpr(
-            "active_day AS day",
+        days = self._running_totals(relevant, is_activity).selectExpr(
+            "anchor_day AS day",
             "user_id",
-            f"min(active_day) OVER ({_TIMELINE}) AS first_day",
-            f"lead(active_day) IGNORE NULLS OVER ({_TIMELINE}) AS next_day",
-            *self._frames(),
+            f"min(anchor_day) OVER ({_DAYS}) AS first_day",
+            f"lead(anchor_day) IGNORE NULLS OVER ({_DAYS}) AS next_day",
+            *self._looking_back(),
         )
-        labelled = framed.where(in_range(spec)).withColumn("churned", churned(spec))
-        return labelled.selectExpr(*LABEL_KEY, "first_day", "churned", *self._totals())
+        return days.where(in_range(spec)).withColumn("churned", churned(spec)).drop("next_day")
 
     def at_anchors(self, summary: DataFrame, anchors: DataFrame) -> DataFrame:
-        """Totals at the given anchors, such as a stored label panel. All columns of ``anchors`` are kept."""
-        carried = {name: f"anchor_{name}" for name in anchors.columns if name not in LABEL_KEY}
-        marked = anchors.withColumnsRenamed(carried).withColumn("is_anchor", F.lit(True))
-        both = summary.where(F.col("action").isin(*self.actions)).unionByName(marked, allowMissingColumns=True)
-        days = self._one_row_per_day(both, *[F.max(name).alias(name) for name in ("is_anchor", *carried.values())])
-        restored = [f"`{carried.get(name, name)}` AS `{name}`" for name in anchors.columns]
-        framed = days.selectExpr("is_anchor", *restored, *self._frames())
-        return framed.where("is_anchor").selectExpr(*[f"`{name}`" for name in anchors.columns], *self._totals())
-
-    def as_rows(self, totals: DataFrame) -> DataFrame:
+        """Anchor at the given rows, such as a stored label panel. All their columns are kept."""
+        carried = {name: f"anchor_{index}" for index, name in enumerate(anchors.columns) if name not in LABEL_KEY}
+        measured = summary.where(F.col("action").isin(*self.actions))
+        both = measured.unionByName(anchors.withColumnsRenamed(carried), allowMissingColumns=True)
+        days = self._running_totals(both, F.col("action").isNull(), list(carried.values()))
+        restored = [f"{carried.get(name, name)} AS `{name}`" for name in anchors.columns]
+        anchored = days.selectExpr("anchor_day", *restored, *self._looking_back())
+        return anchored.where("anchor_day IS NOT NULL").drop("anchor_day")
+
+    def as_rows(self, anchored: DataFrame) -> DataFrame:
         """One row per anchor, ``action`` and ``lookback``, with a column per measure."""
-        cells = list(product(self.actions, self.lookbacks))
-        wide = {measure.name: [self.column(*cell, measure) for cell in cells] for measure in self.measures}
-        anchor = [name for name in totals.columns if not any(name in columns for columns in wide.values())]
-        # Packed into arrays, the rows are narrow enough for the unpivot to run as generated code.
-        arrays = [f"array({', '.join(columns)}) AS {name}" for name, columns in wide.items()]
-        packed = totals.selectExpr(*anchor, *arrays)
-        keys = ", ".join(f"('{action}', {lookback}, {position})" for position, (action, lookback) in enumerate(cells))
-        rows = packed.selectExpr("*", f"inline(array({keys})) AS (action, lookback, position)")
-        return rows.selectExpr(*anchor, "action", "lookback", *[f"{name}[position] AS {name}" for name in wide])
-
-    def _one_row_per_day(self, summary: DataFrame, *extras: Column) -> DataFrame:
-        per_action = [
-            F.expr(measure.daily.format(only=f"FILTER (WHERE action = '{action}')") + f" AS {action}__{measure.name}")
-            for action, measure in product(self.actions, self.measures)
+        starts = ", ".join(f"{days}, {_before_start(days)}" for days in self.lookbacks)
+        windows = anchored.selectExpr("*", f"stack({len(self.lookbacks)}, {starts}) AS (lookback, before_start)")
+        totals = [f"{_total(measure, 'position', 'before_start')} AS {measure.name}" for measure in self.measures]
+        cells = windows.select("*", each_action(self.actions))
+        return cells.selectExpr(*self._anchor_columns(anchored), "action", "lookback", *totals)
+
+    def as_columns(self, anchored: DataFrame) -> DataFrame:
+        """One row per anchor, with a ``column`` per action, lookback and measure."""
+        totals = [
+            f"{_total(measure, position, _before_start(days))} AS {self.column(action, days, measure)}"
+            for (position, action), days, measure in product(enumerate(self.actions), self.lookbacks, self.measures)
         ]
-        return summary.groupBy("user_id", "day").agg(F.unix_date("day").alias("day_number"), *extras, *per_action)
-
-    def _frames(self) -> Iterator[str]:
-        """The window expressions. A sliding frame is summed anew for each row, so counts use running totals instead."""
-        for action, measure in product(self.actions, self.measures):
-            for lookback in sorted({ALL_HISTORY, *self.lookbacks}) if measure.is_count else self.lookbacks:
-                if measure.is_count or lookback == ALL_HISTORY:
-                    frame = f"UNBOUNDED PRECEDING AND {lookback + 1} PRECEDING"
-                else:
-                    frame = f"{lookback} PRECEDING AND 1 PRECEDING"
-                total = f"{measure.combine}({action}__{measure.name})"
-                yield f"{total} OVER ({_TIMELINE} RANGE BETWEEN {frame}) AS {self.column(action, lookback, measure)}"
-
-    def _totals(self) -> Iterator[str]:
-        """The totals, from the columns of ``_frames``: a count is all history less what lies before its window."""
-        for action, lookback, measure in product(self.actions, self.lookbacks, self.measures):
-            name = self.column(action, lookback, measure)
-            if measure.is_count:
-                before = 0 if lookback == ALL_HISTORY else f"coalesce({name}, 0L)"
-                yield f"coalesce({self.column(action, ALL_HISTORY, measure)}, 0L) - {before} AS {name}"
-            else:
-                yield name
+        return anchored.selectExpr(*self._anchor_columns(anchored), *totals)
+
+    @staticmethod
+    def column(action: str, lookback: int, measure: Measure) -> str:
+        """The name that ``as_columns`` gives to one total."""
+        return f"{action}__{measure.name}__{lookback}"
+
+    def _running_totals(self, summary: DataFrame, is_anchor: Column, carried: Sequence[str] = ()) -> DataFrame:
+        """One row per user and day. Its ``so_far`` is an array of each action's totals through that day.
+
+        ``anchor_day`` is set where a row of the day fulfils ``is_anchor``. The ``carried`` columns come from the rows
+        without an action.
+        """
+        tracked = list(self.measures)
+        if N_EVENTS not in tracked and not all(measure.is_count for measure in tracked):
+            tracked.append(N_EVENTS)
+        daily = summary.groupBy("user_id", "day", action_position(self.actions).alias("position")).agg(
+            F.unix_date("day").alias("day_number"),
+            F.max(F.when(is_anchor, F.col("day"))).alias("anchor_day"),
+            *[F.max(name).alias(name) for name in carried],
+            *[F.expr(measure.daily).alias(measure.name) for measure in tracked],
+        )
+
+        # One partitioning by user serves this window and all that follow.
+        of_action = Window.partitionBy("user_id", "position").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        running = [measure.combine(measure.name).over(of_action).alias(measure.name) for measure in tracked]
+        rows = daily.repartition("user_id").withColumn("running", F.struct(*running))
+
+        # Every action's latest totals are carried forward, so the last row of a day has those of the whole day.
+        latest = [
+            f"last(IF(position = {position}, running, NULL)) IGNORE NULLS OVER ({_ROWS} ROWS UNBOUNDED PRECEDING)"
+            for position in range(len(self.actions))
+        ]
+        return rows.selectExpr(
+            *LABEL_KEY,
+            "day_number",
+            *carried,
+            f"IF(max(anchor_day) OVER ({_ROWS} ROWS UNBOUNDED PRECEDING) = day, day, NULL) AS anchor_day",
+            f"array({', '.join(latest)}) AS so_far",
+            f"lead(day) OVER ({_ROWS}) AS day_of_next_row",
+        ).where("day_of_next_row IS DISTINCT FROM day")
+
+    @property
+    def _reaches(self) -> list[int]:
+        return sorted({0, *self.lookbacks})
+
+    def _looking_back(self) -> list[str]:
+        """For each reach, the running totals of the days that lie more than that many days back."""
+        return [
+            f"last(so_far) OVER ({_DAYS} RANGE BETWEEN UNBOUNDED PRECEDING AND {days + 1} PRECEDING) AS {_before(days)}"
+            for days in self._reaches
+        ]
+
+    def _anchor_columns(self, anchored: DataFrame) -> list[str]:
+        return [f"`{name}`" for name in anchored.columns if name not in map(_before, self._reaches)]
+
+
+def _before(days: int) -> str:
+    return f"totals_before_{days}"
+
+
+def _before_start(lookback: int) -> str:
+    """The running totals before a window's start. For all history that is a null of the same type."""
+    return f"IF(FALSE, {_before(0)}, NULL)" if lookback == ALL_HISTORY else _before(lookback)
+
+
+def _total(measure: Measure, position: int | str, before_start: str) -> str:
+    """One window's total for the action at ``position``, given the running totals before the window's start."""
+    at_end, at_start = (f"{totals}[{position}].{measure.name}" for totals in (_before(0), before_start))
+    if measure.is_count:
+        return f"coalesce({at_end}, 0) - coalesce({at_start}, 0)"
+    value = f"{at_end} - coalesce({at_start}, 0)" if measure.combine is F.sum else at_end
+    return f"IF({_total(N_EVENTS, position, before_start)} > 0, {value}, NULL)"

@@ -10,7 +10,7 @@ from lapsekit.operators import activity as activity_operators
 from lapsekit.operators import event_time, features, labels, snapshots, spells
 from lapsekit.operators.summary import as_summary
 from lapsekit.sources.action_tables import read_activity, read_events
-from lapsekit.sources.feed import read_feed, valid_deliveries
+from lapsekit.sources.feed import read_feed, valid_deliveries, with_deliveries
 from lapsekit.sources.logs import CLICKSTREAM, ORDERS, read_clickstream, read_orders
 from lapsekit.spec import WEB_PRODUCT
 
@@ -50,7 +50,7 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_labels_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn labels for customers, who are active on the days they order."""
+    """Churn labels for customers, who are active on the days they order, at whatever priority."""
     return labels.churn_labels(read_orders(spark, data_dir), ORDERS)
 
 
@@ -77,6 +77,11 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_matrix(as_summary(read_events(spark, data_dir, WEB_PRODUCT)), WEB_PRODUCT)
 
 
+def feature_matrix_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table for customers, whose actions are orders of each priority."""
+    return features.feature_matrix(as_summary(read_orders(spark, data_dir)), ORDERS)
+
+
 def features_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels and all feature families for the clickstream, whose horizon is three days."""
     return features.window_features(as_summary(read_clickstream(spark, data_dir)), CLICKSTREAM)
@@ -91,7 +96,7 @@ def scoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28-day counts of the feed's days as known each morning, beside their final values."""
     deliveries = valid_deliveries(read_feed(spark, data_dir), WEB_PRODUCT.actions)
-    events = read_events(spark, data_dir, WEB_PRODUCT).unionByName(deliveries, allowMissingColumns=True)
+    events = with_deliveries(read_events(spark, data_dir, WEB_PRODUCT), deliveries)
     return snapshots.counts_as_known(events, WEB_PRODUCT.between(*FEED_DAYS))
 
 

@@ -13,7 +13,7 @@ from lapsekit.operators.calendar import for_each
 from lapsekit.operators.features import FAMILIES, measures_for, statistic
 from lapsekit.operators.labels import LABEL_KEY
 from lapsekit.operators.lookbacks import LookbackGrid
-from lapsekit.operators.summary import Measure, per_day
+from lapsekit.operators.summary import SUMMARY_KEY, Measure
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 
@@ -29,12 +29,9 @@ def scoring_snapshot(summary: DataFrame, day: date, spec: ChurnSpec) -> DataFram
 
     key, measures = ["user_id", "action", "lookback"], measures_for(FAMILIES, spec)
     in_window = (F.col("lookback") == ALL_HISTORY) | (F.datediff(F.lit(day), "day") <= F.col("lookback"))
-    totals = (
-        for_each(per_day(history, measures), lookback=spec.lookbacks)
-        .where(in_window)
-        .groupBy(*key)
-        .agg(*[F.expr(f"{measure.combine}({measure.name}) AS {measure.name}") for measure in measures])
-    )
+    daily = history.groupBy(*SUMMARY_KEY).agg(*[F.expr(measure.daily).alias(measure.name) for measure in measures])
+    windows = for_each(daily, lookback=spec.lookbacks).where(in_window).groupBy(*key)
+    totals = windows.agg(*[measure.combine(measure.name).alias(measure.name) for measure in measures])
 
     rows = for_each(live, action=spec.actions, lookback=spec.lookbacks).join(totals, key, "left")
     values = [statistic(family, spec).from_totals for family in FAMILIES]

@@ -6,10 +6,10 @@ make, or be condensed to one row per key, which pays where it is stored, joined
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.moments import DIGITS, SECONDS, TimeScale, exact
@@ -27,30 +27,24 @@ class Measure:
     """A quantity that can be totalled over days.
 
     Attributes:
-        daily: Aggregate SQL for its value over the summary rows of one day, with ``{only}`` where a filter can go.
-        combine: The aggregate that combines days: ``sum``, ``min`` or ``max``.
+        daily: Aggregate SQL for its value over the summary rows of one day.
+        combine: The aggregate that combines days: ``sum``, or ``max`` for a value that rises with time.
         is_count: Whether it is a sum of plain integers, which is 0 rather than null over no days.
     """
 
     name: str
     daily: str
-    combine: str
+    combine: Callable[[str], Column] = F.sum
     is_count: bool = False
 
-    @classmethod
-    def of_column(cls, column: str, combine: str) -> Measure:
-        """The measure that combines a summary column in the same way within days as across them."""
-        return cls(column, f"{combine}({column}) {{only}}", combine)
-
     @classmethod
     def count(cls, column: str) -> Measure:
         """The measure that adds up an integer column."""
-        return replace(cls.of_column(column, "sum"), is_count=True)
+        return cls(column, f"sum({column})", is_count=True)
 
 
 N_EVENTS = Measure.count("n_events")
-FIRST_TS = Measure.of_column("first_ts", "min")
-LAST_TS = Measure.of_column("last_ts", "max")
+LAST_TS = Measure("last_ts", "max(last_ts)", F.max)
 
 
 def time_sums(scale: TimeScale) -> tuple[Measure, Measure]:
@@ -58,11 +52,11 @@ def time_sums(scale: TimeScale) -> tuple[Measure, Measure]:
 
     Within a day only the clock varies, so the work per event is 64-bit addition, and decimals appear once per day.
     """
-    clock, high, low = (f"sum({column}) {{only}}" for column in _clock_columns(scale))
+    clock, high, low = (f"sum({column})" for column in _clock_columns(scale))
     day = exact(scale.of_day)
-    total = f"{day} * sum(n_events) {{only}} + {clock}"
+    total = f"{day} * sum(n_events) + {clock}"
     squares = f"{day} * ({total} + {clock}) + {exact(high)} * {_HALF} + {low}"
-    return Measure(f"{scale.name}_sum", total, "sum"), Measure(f"{scale.name}_squares", squares, "sum")
+    return Measure(f"{scale.name}_sum", total), Measure(f"{scale.name}_squares", squares)
 
 
 def _clock_columns(scale: TimeScale) -> dict[str, str]:
@@ -81,16 +75,22 @@ def as_summary(events: DataFrame) -> DataFrame:
     return dated.selectExpr(*SUMMARY_KEY, "1L AS n_events", "ts AS first_ts", "ts AS last_ts", *clocks)
 
 
-def per_day(summary: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """One row per action, user and day, with a column per measure."""
-    totals = [F.expr(measure.daily.format(only="")).alias(measure.name) for measure in measures]
-    return summary.groupBy(*SUMMARY_KEY).agg(*totals)
-
-
 def daily_summary(events: DataFrame, scales: Sequence[TimeScale] = ()) -> DataFrame:
     """The condensed summary: ``action, user_id, day, n_events, first_ts, last_ts``. Repeated events count.
 
     That is enough for counts and recency. Each of ``scales`` adds the sums for means and variances on that scale.
     """
-    clocks = [Measure.of_column(column, "sum") for scale in scales for column in _clock_columns(scale)]
-    return per_day(as_summary(events), [N_EVENTS, FIRST_TS, LAST_TS, *clocks])
+    clocks = [column for scale in scales for column in _clock_columns(scale)]
+    combined = {"n_events": F.sum, "first_ts": F.min, "last_ts": F.max} | dict.fromkeys(clocks, F.sum)
+    return as_summary(events).groupBy(*SUMMARY_KEY).agg(*[total(name).alias(name) for name, total in combined.items()])
+
+
+def action_position(actions: Sequence[str]) -> Column:
+    """Where a row's action stands in ``actions``, and so in any array that has one element per action."""
+    cases = " ".join(f"WHEN '{action}' THEN {position}" for position, action in enumerate(actions))
+    return F.expr(f"CASE action {cases} END")
+
+
+def each_action(actions: Sequence[str]) -> Column:
+    """A generator of one row ``position, action`` per action, to take such arrays apart."""
+    return F.posexplode(F.lit(list(actions))).alias("position", "action")

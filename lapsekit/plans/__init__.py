@@ -1 +1 @@
-"""Batch jobs that build stored tables and keep them current. Every job can be run again after a stop."""
+"""Batch jobs that build stored tables and keep them current."""

@@ -8,7 +8,6 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.operators.activity import ACTIVITY_KEY, distinct_activity
 from lapsekit.operators.summary import SUMMARY_KEY, daily_summary
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.table import BatchTable, Table
@@ -54,16 +53,6 @@ class Inbox:
         return both.select("delivery_id", "received", "status", "action", "user_id", "ts", "plan")
 
 
-def store_activity(table: Table, activity: DataFrame) -> None:
-    """Start an activity table that can be appended to. Its rows have ``appended`` set to false."""
-    table.replace(distinct_activity(activity).withColumn("appended", F.lit(False)))
-
-
-def append_activity(table: Table, activity: DataFrame) -> None:
-    """Append, with ``appended`` set to true, each ``(user_id, ts, plan)`` that the table does not hold yet."""
-    table.append_missing(distinct_activity(activity).withColumn("appended", F.lit(True)), ACTIVITY_KEY)
-
-
 @dataclass(frozen=True)
 class SummaryStore:
     """A stored daily summary, with the deliveries that have been merged into it."""
@@ -96,4 +85,6 @@ class SummaryStore:
             merged = self.deliveries.read(before=batch).where(_received_with(feed))
             fresh = fresh.join(merged.select("delivery_id"), "delivery_id", "left_anti")
         stored = self.deliveries.append_batch(fresh, batch)
-        self.summary.merge(daily_summary(stored), {"n_events": add, "first_ts": F.least, "last_ts": F.greatest}, batch)
+        if not stored.isEmpty():
+            combine = {"n_events": add, "first_ts": F.least, "last_ts": F.greatest}
+            self.summary.merge(daily_summary(stored), combine, batch)

@@ -17,13 +17,13 @@ from lapsekit.plans import label_build as labelling
 from lapsekit.plans import refresh
 from lapsekit.plans.daily_close import close_days
 from lapsekit.plans.feature_build import build_family
-from lapsekit.plans.ingest import Inbox, append_activity, store_activity
+from lapsekit.plans.ingest import Inbox
 from lapsekit.plans.rebuild import describe_outputs, rebuild
 from lapsekit.plans.warehouse import Warehouse
 from lapsekit.session import scratch_folder
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sources.action_tables import read_activity, read_events
-from lapsekit.sources.feed import accepted_rows, read_feed, valid_deliveries
+from lapsekit.sources.feed import accepted_rows, read_feed, valid_deliveries, with_deliveries
 from lapsekit.spec import WEB_PRODUCT, ChurnSpec
 
 LEGACY = replace(WEB_PRODUCT, compat=True)
@@ -38,10 +38,6 @@ def _delivered_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(read_feed(spark, data_dir), WEB_PRODUCT.activity_actions)
 
 
-def _with_deliveries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return log.unionByName(deliveries, allowMissingColumns=True)
-
-
 def index_action_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the action tables for lookups by user and time, and describe the copies per action and user."""
     copies = _warehouse(spark).events
@@ -130,8 +126,8 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the activity table, then append the delivered activity that it lacks."""
     table = _warehouse(spark).activity
-    store_activity(table, read_activity(spark, data_dir, WEB_PRODUCT))
-    append_activity(table, _delivered_activity(spark, data_dir))
+    labelling.store_activity(table, read_activity(spark, data_dir, WEB_PRODUCT))
+    labelling.append_activity(table, _delivered_activity(spark, data_dir))
     return table.read()
 
 
@@ -151,7 +147,7 @@ def labels_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     activity, arrivals = read_activity(spark, data_dir, WEB_PRODUCT), _delivered_activity(spark, data_dir)
     table.replace(churn_labels(activity, WEB_PRODUCT))
     before = table.read()
-    refresh.refresh_labels(table, _with_deliveries(activity, arrivals), arrivals, WEB_PRODUCT)
+    refresh.refresh_labels(table, with_deliveries(activity, arrivals), arrivals, WEB_PRODUCT)
     return refresh.with_previous(table.read(), before, table.key).drop("previous")
 
 
@@ -161,7 +157,7 @@ def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_events(spark, data_dir, WEB_PRODUCT)
     arrivals = valid_deliveries(read_feed(spark, data_dir), WEB_PRODUCT.actions)
     refresh.store_features(table, events, WEB_PRODUCT)
-    return refresh.refresh_features(table, _with_deliveries(events, arrivals), arrivals, WEB_PRODUCT)
+    return refresh.refresh_features(table, with_deliveries(events, arrivals), arrivals, WEB_PRODUCT)
 
 
 def labels_daily_close(
@@ -169,7 +165,7 @@ def labels_daily_close(
 ) -> DataFrame:
     """Catch up on the daily schedule's runs, and return the labels that they closed."""
     table = _warehouse(spark).closed_labels
-    activity = _with_deliveries(read_activity(spark, data_dir, WEB_PRODUCT), _delivered_activity(spark, data_dir))
+    activity = with_deliveries(read_activity(spark, data_dir, WEB_PRODUCT), _delivered_activity(spark, data_dir))
     close_days(table, activity, first_run, today, WEB_PRODUCT)
     return table.read()
 

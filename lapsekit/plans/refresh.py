@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.moments import time_scale
-from lapsekit.functions.times import day_of
-from lapsekit.operators.activity import attributable, first_seen
+from lapsekit.operators.activity import activity_of, attributable, closing_plans, first_seen
 from lapsekit.operators.features import count_columns, feature_matrix, feature_name
-from lapsekit.operators.labels import LABEL_KEY, churn_labels
+from lapsekit.operators.labels import LABEL_KEY, churn_labels, label_days
 from lapsekit.operators.summary import as_summary, daily_summary
+from lapsekit.plans.warehouse import Warehouse, step
 from lapsekit.session import materialize
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.spec import ChurnSpec
@@ -50,9 +50,8 @@ def upsert_first_seen(table: KeyedTable, arrivals: DataFrame) -> None:
 
 def refresh_labels(table: KeyedTable, activity: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> None:
     """Relabel the users in ``arrivals``. ``activity`` is the whole log, the arrivals included."""
-    # Labels depend only on the latest row of each day and plan.
-    latest = activity.groupBy("user_id", day_of().alias("day"), "plan").agg(F.max("ts").alias("ts")).drop("day")
-    table.upsert(_differing(churn_labels(_of_users(latest, arrivals), spec), table).drop("previous"))
+    labels = label_days(_of_users(closing_plans(activity), arrivals), spec)
+    table.upsert(_differing(labels, table).drop("previous"))
 
 
 def _features(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
@@ -86,6 +85,31 @@ def _cells_with_previous_count(spec: ChurnSpec) -> Column:
     return F.expr(f"array({', '.join(cell(action, days) for action in spec.actions for days in spec.lookbacks)})")
 
 
+def refresh_all(warehouse: Warehouse, events: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> None:
+    """Refresh the start times, labels and features with ``arrivals``; a table that does not exist yet is built.
+
+    ``events`` is the whole log, the arrivals included.
+    """
+    activity, arrived_activity = activity_of(events, spec), activity_of(arrivals, spec)
+    starts = warehouse.refreshed("first_seen", ["user_id"])
+    labels, features = warehouse.refreshed("labels", LABEL_KEY), warehouse.refreshed("features", LABEL_KEY)
+    with step("refreshed_first_seen"):
+        if starts.exists():
+            upsert_first_seen(starts, arrived_activity)
+        else:
+            starts.replace(first_seen(attributable(activity)))
+    with step("refreshed_labels"):
+        if labels.exists():
+            refresh_labels(labels, activity, arrived_activity, spec)
+        else:
+            labels.replace(churn_labels(activity, spec))
+    with step("refreshed_features"):
+        if features.exists():
+            refresh_features(features, events, arrivals, spec)
+        else:
+            store_features(features, events, spec)
+
+
 def add_action(table: KeyedTable, events: DataFrame, action: str, spec: ChurnSpec) -> None:
     """Widen a stored count matrix by the columns of one more action, unless it has them.
 

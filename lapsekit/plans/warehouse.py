@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from lapsekit.sinks.clustered import DEFAULT_BUCKETS, ClusteredTable
 from lapsekit.sinks.files import Files, Ledger
+from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -80,6 +81,10 @@ class Warehouse:
         """The wide training table."""
         return Table(self.spark, self._path("feature_matrix"))
 
+    def refreshed(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that is kept current by upserts instead of being rebuilt."""
+        return KeyedTable(self.spark, self._path(f"refreshed_{name}"), key)
+
     def features(self, family: str) -> Table:
         """The outputs of one feature family, one partition each."""
         partition_by = ["action"] if family == "last" else ["action", "lookback"]

@@ -1 +1 @@
-"""Aggregate reports on sources, engagement, churn and features. Their size depends on the calendar, not on users."""
+"""Aggregate reports on sources, engagement, churn and features."""

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions.bands import BANDS, band
 from lapsekit.functions.times import day_of, on_days, through
-from lapsekit.operators.activity import attributable, timeline, visits
+from lapsekit.operators.activity import attributable, closing_plans, timeline, visits, with_neighbours
 from lapsekit.operators.calendar import for_each, report_keys
 from lapsekit.operators.labels import churn_labels, churned, in_range, labelled_visits
 from lapsekit.spec import ChurnSpec
@@ -22,11 +23,6 @@ def _churn_rate() -> Column:
     return F.try_divide("n_churned", "n_anchors")
 
 
-def band(value: Column, lower_bounds: Sequence[int]) -> Column:
-    """The greatest of ``lower_bounds`` that is not above ``value``."""
-    return F.coalesce(*[F.when(value >= bound, bound) for bound in sorted(lower_bounds, reverse=True)])
-
-
 def churn_rate_by_day_plan(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
     """Each plan's churn by day: ``day, plan, n_anchors, n_churned, churn_rate, churn_rate_7d``."""
     daily = churn_labels(activity, spec.settled()).groupBy("day", "plan").agg(*_anchor_counts())
@@ -35,7 +31,19 @@ def churn_rate_by_day_plan(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
     return daily.withColumns({"churn_rate": _churn_rate(), "churn_rate_7d": weekly_rate})
 
 
-def churn_rate_by_tenure(activity: DataFrame, spec: ChurnSpec, bands: Sequence[int] = (0, 1, 2, 7, 28)) -> DataFrame:
+def churn_by_plan_change(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
+    """Churn by the plans on which a user's previous and present active day closed. First days have no previous one.
+
+    Returns ``previous_plan, plan, n_anchors, n_churned, churn_rate``.
+    """
+    plans = closing_plans(activity.where(through(spec.last_observed_day)))
+    previous_plan = F.lag("plan").over(timeline())
+    days = with_neighbours(plans).withColumns({"previous_plan": previous_plan, "churned": churned(spec)})
+    returns = days.where(in_range(spec.settled()) & F.col("previous_day").isNotNull())
+    return returns.groupBy("previous_plan", "plan").agg(*_anchor_counts()).withColumn("churn_rate", _churn_rate())
+
+
+def churn_rate_by_tenure(activity: DataFrame, spec: ChurnSpec, bands: Sequence[int] = BANDS) -> DataFrame:
     """Churn by tenure, the days since a user's start, and experience, their number of earlier active days.
 
     Returns ``tenure_from, experience_from, n_anchors, n_churned, n_users, churn_rate``.

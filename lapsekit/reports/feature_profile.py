@@ -8,17 +8,17 @@ from functools import reduce
 from itertools import combinations
 from operator import add
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions.bands import BANDS, band
 from lapsekit.functions.moments import DIGITS, SECONDS, time_variance
 from lapsekit.operators.calendar import day_series, for_each, report_keys
 from lapsekit.operators.features import action_recency, count_columns, count_matrix, window_features
 from lapsekit.operators.lookbacks import LookbackGrid
-from lapsekit.operators.summary import FIRST_TS, LAST_TS, N_EVENTS, time_sums
-from lapsekit.reports.churn import band
+from lapsekit.operators.summary import N_EVENTS, Measure, time_sums
 from lapsekit.session import materialize, small_frame
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
@@ -64,13 +64,12 @@ def feature_correlations(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
 
     Returns ``name_a, name_b, n_anchors, correlation``; the correlation is null where either variable is constant.
     """
-    counts = count_columns(spec)
-    names = sorted(["churned", *counts])
-    matrix = materialize(count_matrix(summary, spec.settled()).select(*names), "counts")
-    variables = matrix.selectExpr("churned", *[f"log1p({name}) AS {name}" for name in counts])
-    vectors = VectorAssembler(inputCols=names, outputCol="variables").transform(variables)
+    names = sorted(["churned", *count_columns(spec)])
+    values = ", ".join(name if name == "churned" else f"ln(1 + {name})" for name in names)
+    stored = materialize(count_matrix(summary, spec.settled()).selectExpr(f"array({values}) AS variables"), "variables")
+    vectors = stored.select(array_to_vector("variables").alias("variables"))
 
-    n_anchors = matrix.count()
+    n_anchors = stored.count()
     coefficients = {}
     if n_anchors > 1:
         low, high = vectors.select(Summarizer.metrics("min", "max").summary(F.col("variables"))).first()[0]
@@ -81,9 +80,7 @@ def feature_correlations(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
     return small_frame(summary.sparkSession, rows, "name_a string, name_b string, n_anchors bigint, correlation double")
 
 
-def feature_drift(
-    summary: DataFrame, spec: ChurnSpec, lookback: int = 28, bins: Sequence[int] = (0, 1, 2, 7, 28)
-) -> DataFrame:
+def feature_drift(summary: DataFrame, spec: ChurnSpec, lookback: int = 28, bins: Sequence[int] = BANDS) -> DataFrame:
     """The population stability index of each action's count, for each month against the first.
 
     ``bins`` are lower bounds, and each bin gets one extra anchor so that no share is zero.
@@ -169,10 +166,11 @@ def compat_differences(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
     Returns ``action, lookback, n_anchors, n_count_changed, n_variance_changed, max_variance_ratio``.
     """
     sums = {scale: time_sums(scale) for scale in (DIGITS, SECONDS)}
-    grid = LookbackGrid(spec.actions, spec.lookbacks, [N_EVENTS, FIRST_TS, LAST_TS, *sums[DIGITS], *sums[SECONDS]])
+    first, last = (f"hour({ts}) * 60 + minute({ts})" for ts in ("min(first_ts)", "max(last_ts)"))
+    minutes = Measure("minutes_at_least", f"IF({first} = {last}, 1, 2)", is_count=True)
+    grid = LookbackGrid(spec.actions, spec.lookbacks, [N_EVENTS, minutes, *sums[DIGITS], *sums[SECONDS]])
     rows = grid.as_rows(grid.at_active_days(summary, spec))
 
-    first, last = (f"CAST({ts} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) DIV 60" for ts in ("first_ts", "last_ts"))
     legacy, true = (time_variance("n_events", total.name, squares.name) for total, squares in sums.values())
     counts = {
         "n_anchors": F.count("*"),
@@ -180,7 +178,7 @@ def compat_differences(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
         "n_variance_changed": F.count("ratio"),
     }
     report = (
-        rows.withColumn("ratio", F.expr(f"IF({first} != {last}, {legacy} / {true}, NULL)"))
+        rows.withColumn("ratio", F.expr(f"IF(minutes_at_least > 1, {legacy} / {true}, NULL)"))
         .groupBy(*_CELL)
         .agg(*[count.alias(name) for name, count in counts.items()], F.max("ratio").alias("max_variance_ratio"))
     )

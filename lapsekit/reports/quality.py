@@ -1,4 +1,4 @@
-"""Checks to run on the action tables before a build."""
+"""Checks to run on the sources before a build."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.functions.bands import band
 from lapsekit.functions.times import day_of
 from lapsekit.operators.calendar import report_keys
 from lapsekit.spec import ChurnSpec
@@ -56,6 +57,18 @@ def source_quality(events: DataFrame, spec: ChurnSpec, first: date, last: date)
     return report.select("action", "n_rows", *faults, "n_users", "n_never_active", "max_user_rows")
 
 
+def delivery_lateness(deliveries: DataFrame) -> DataFrame:
+    """How many days after their time valid deliveries arrive, which tells how long to wait before trusting a day.
+
+    Returns ``action, days_late_from, n_deliveries, share_so_far``: the share that falls in this band or an earlier one.
+    The first band is null, and holds the deliveries dated after the day of their receipt.
+    """
+    days_late = band(F.datediff(day_of("received"), day_of())).alias("days_late_from")
+    counted = deliveries.groupBy("action", days_late).agg(F.count("*").alias("n_deliveries"))
+    of_action, total = Window.partitionBy("action"), F.sum("n_deliveries")
+    return counted.withColumn("share_so_far", total.over(of_action.orderBy("days_late_from")) / total.over(of_action))
+
+
 def heavy_users(events: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The accounts that hold at least ``share`` of an action's rows: ``action, user_id, estimated_rows, n_rows``.
 

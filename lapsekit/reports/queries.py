@@ -10,6 +10,7 @@ from lapsekit.operators.summary import as_summary
 from lapsekit.reports import adoption, churn, engagement, feature_profile, quality, sketches
 from lapsekit.session import materialize
 from lapsekit.sources.action_tables import read_activity, read_events
+from lapsekit.sources.feed import read_feed, valid_deliveries
 from lapsekit.spec import WEB_PRODUCT, WEB_PRODUCT_LOGGED_SINCE
 
 LAST_FULL_COHORT_DAY = date(2014, 6, 30)
@@ -33,6 +34,11 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_quality(_events(spark, data_dir), WEB_PRODUCT, *logged_days)
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each action's deliveries arrive."""
+    return quality.delivery_lateness(valid_deliveries(read_feed(spark, data_dir), WEB_PRODUCT.actions))
+
+
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared and robot accounts that hold half a percent or more of an action table."""
     return quality.heavy_users(_events(spark, data_dir))
@@ -75,6 +81,11 @@ def churn_rate_by_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_rate_by_day_plan(_activity(spark, data_dir), WEB_PRODUCT)
 
 
+def churn_by_plan_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn on the days when users upgrade, downgrade or keep their plan."""
+    return churn.churn_by_plan_change(_activity(spark, data_dir), WEB_PRODUCT)
+
+
 def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by the time since a user's start and by their number of active days."""
     return churn.churn_rate_by_tenure(_activity(spark, data_dir), WEB_PRODUCT)

@@ -52,3 +52,8 @@ def rejected_rows(feed: DataFrame, actions: Sequence[str]) -> DataFrame:
 def valid_deliveries(feed: DataFrame, actions: Sequence[str]) -> DataFrame:
     """``accepted_rows`` with each delivery once. A redelivery equals its original in every column."""
     return accepted_rows(feed, actions).distinct()
+
+
+def with_deliveries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """A log followed by deliveries. The log's own rows get a null ``received``: they were always known."""
+    return log.unionByName(deliveries, allowMissingColumns=True)

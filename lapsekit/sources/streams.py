@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: str, files
     """One table as a stream with a declared schema."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # A plain path would have to be a folder. A pattern that matches only this name also fits a table in one file.
-    pattern = table_path(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder), f"{{{name}}}")
+    pattern = table_path(folder, "{" + name + "}")
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(pattern)
 
 

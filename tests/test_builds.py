@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from lapsekit import cli
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.features import window_features
-from lapsekit.operators.labels import churn_labels
+from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
 from lapsekit.plans.feature_build import describe_counts, resume_counts
+from lapsekit.plans.ingest import Inbox
 from lapsekit.plans.label_build import build_labels, merge_daily_labels, replace_days
 from lapsekit.plans.warehouse import StepFailed, Warehouse
 from lapsekit.sinks.table import UnfinishedOutput
 from lapsekit.sources.action_tables import SourceError
-from tests.logs import SMALL, add_events, data_files, day, event_frame, rows_of
+from lapsekit.streaming.deliveries import LookbackCounts
+from tests.logs import SMALL, add_deliveries, add_events, data_files, day, event_frame, rows_of
 
 EVENTS = [
     (1, "eduse", "2014-03-01 10:00:00", "free"),
@@ -134,3 +136,26 @@ def test_the_steps_run_one_by_one_from_the_command_line(tmp_path, warehouse):
     assert warehouse.events.read(user_id=2).count() == 2
     assert rows_of(warehouse.features("last").read_partition("seo"), "days_since") == [(0,), (3,), (31,)]
     assert rows_of(warehouse.feature_matrix.read(), "seo_days_since") == [(0,), (3,), (31,)]
+
+
+def test_deliveries_are_taken_in_from_the_command_line(spark, tmp_path, warehouse):
+    sources = add_deliveries(tmp_path / "sources", [])
+    add_events(tmp_path / "sources", EVENTS, SMALL)
+    run("refresh", sources, warehouse, "--since 2014-03-01")
+    add_deliveries(tmp_path / "sources", [(1, "2014-03-20 12:00:00", "eduse", 2, "2014-03-05 09:00:00", "pro")])
+    run("refresh", sources, warehouse, "--since 2014-03-20")
+    run("close-days", sources, warehouse, "--first-run 2014-03-31 --today 2014-03-31")
+    run("ingest", sources, warehouse)
+    run("stream lookback-counts", sources, warehouse)
+
+    labels, features = (warehouse.refreshed(name, LABEL_KEY).read() for name in ("labels", "features"))
+    assert rows_of(labels.where("user_id = 2"), "churned") == [(0,), (1,)]
+    assert rows_of(features.where("user_id = 2"), "eduse_count_2") == [(0,), (1,)]
+    assert rows_of(warehouse.closed_labels.read(), "user_id", "churned") == [(1, 1), (2, 0)]
+    assert Inbox(spark, warehouse.root).accepted.read().count() == 1
+    assert LookbackCounts(spark, f"{warehouse.root}/stream-lookback-counts", SMALL).read().count() == 7
+
+
+def test_a_ready_made_query_is_stored_from_the_command_line(spark, tmp_path, odd_dir):
+    cli.main(["query", "growth_accounting", "--sources", odd_dir, "--target", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/results/growth_accounting/rows").count() == 200

@@ -8,7 +8,8 @@ from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
 from lapsekit.plans import refresh
 from lapsekit.plans.daily_close import close_days
-from lapsekit.plans.ingest import Inbox, SummaryStore, append_activity, store_activity
+from lapsekit.plans.ingest import Inbox, SummaryStore
+from lapsekit.plans.label_build import append_activity, store_activity
 from lapsekit.plans.warehouse import Warehouse
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.table import Table

@@ -14,7 +14,7 @@ from lapsekit.models import alive, queries
 from lapsekit.models.inputs import count_inputs
 from lapsekit.models.logistic import fit_churn, rank_at_risk
 from lapsekit.models.segments import usage_profiles, user_segments
-from lapsekit.models.validation import backtest, select_lookback
+from lapsekit.models.validation import backtest, calibration, select_lookback
 from lapsekit.operators.features import count_columns, count_matrix
 from lapsekit.operators.ranking import with_rank
 from lapsekit.operators.summary import as_summary
@@ -159,6 +159,11 @@ def test_scores_for_unseen_days_come_from_earlier_labels_alone(results, sample_d
     assert scores.probability.mean() == pytest.approx(scores.churned.mean(), abs=0.05)
 
 
+def test_calibration_compares_predicted_with_observed_churn(spark):
+    scored = small_frame(spark, [(0.0, 0), (0.05, 1), (0.9, 1), (1.0, 1)], "probability double, churned int")
+    assert rows_of(calibration(scored)) == [(0.0, 2, 0.025, 0.5), (0.9, 2, 0.95, 1.0)]
+
+
 def test_importances_rank_every_feature_of_a_forest_that_generalises(results):
     ranking = results[queries.churn_feature_importance].result().to_pandas().sort_values("rank")
     assert ranking.feature.nunique() == len(ranking) == 11 * (3 * 5 + 2)

@@ -23,11 +23,11 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("n_actions", [5, 11])
-def test_the_whole_feature_grid_takes_one_scan_two_shuffles_and_one_window(spark, odd_dir, plan_of, n_actions):
+def test_the_whole_feature_grid_takes_one_scan_two_shuffles_and_no_join(spark, odd_dir, plan_of, n_actions):
     spec = replace(WEB_PRODUCT, actions=WEB_PRODUCT.actions[:n_actions])
     plan = plan_of(feature_matrix(as_summary(read_events(spark, odd_dir, spec)), spec))
-    steps = re.findall(r"[+:]- (Window|Exchange|HashAggregate|FileScan|\w*Join)", plan)
-    assert steps == ["Window", "Exchange", "HashAggregate", "Exchange", "HashAggregate", *["FileScan"] * n_actions]
+    steps = re.findall(r"[+:]- (Exchange|HashAggregate|FileScan|\w*Join)", plan)
+    assert steps == ["Exchange", "HashAggregate", "Exchange", "HashAggregate", *["FileScan"] * n_actions]
 
 
 def test_scans_read_only_the_columns_and_times_that_matter(spark, odd_dir, plan_of):

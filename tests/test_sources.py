@@ -95,7 +95,7 @@ def test_labels_are_computed_from_a_database_and_replaced_in_it(spark, tmp_path,
     for _ in range(2):
         label_in_database(spark, database, {"eduse": "usage_log"}, "panel", SMALL)
     expected = [(day(f"2014-03-0{n}"), 1, day("1970-01-02"), int(n == 5), " Pro ") for n in range(1, 6)]
-    assert rows_of(database.read(spark, "panel")) == expected
+    assert rows_of(database.read_daily_table(spark, "panel", SMALL)) == expected
 
 
 def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):

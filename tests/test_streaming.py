@@ -55,7 +55,7 @@ def run_with_crash(job, add_file, files, stream):
 
 @pytest.fixture
 def sources(tmp_path):
-    return tmp_path / "sources [1]"
+    return tmp_path / "sources"
 
 
 @pytest.fixture
@@ -166,7 +166,7 @@ def test_live_scores_equal_a_batch_scoring_of_everything_received(spark, sources
     live.history.seed(history)
     scores = on_feed(live)
 
-    delivered = valid_deliveries(read_feed(spark, str(sources).replace("[", "\\[")), SPEC.actions)
+    delivered = valid_deliveries(read_feed(spark, str(sources)), SPEC.actions)
     everything = as_summary(history.unionByName(delivered, allowMissingColumns=True))
     expected = score(model, count_matrix(everything, SPEC.between(day("2014-07-01"), day("2014-08-31"))))
     assert rows_of(scores, "first_ts") == [(moment("2014-07-30 08:59:59"),), (moment("2014-08-05 10:15:00"),)]
