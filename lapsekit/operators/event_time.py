@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.functions.times import day_of, on_days, plus_days, seconds_between, through
+from lapsekit.functions.times import SECONDS_PER_DAY, day_of, on_days, plus_days, seconds_between, through
 from lapsekit.operators.activity import activity_of, attributable, first_seen
 from lapsekit.operators.calendar import for_each
 from lapsekit.operators.lookbacks import LookbackGrid
@@ -37,9 +37,8 @@ def early_events(events: DataFrame, starts: DataFrame, spec: ChurnSpec, days: in
 
     Returns ``user_id, first_ts, action, delay, n``: the user had ``n`` events ``delay`` whole seconds after starting.
     """
-    early_days = starts.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days)))).withColumn(
-        "day", F.date_add(day_of("first_ts"), "day")
-    )
+    early_day = F.date_add(day_of("first_ts"), "day_no").alias("day")
+    early_days = for_each(starts, day_no=range(days + 1)).select("user_id", "first_ts", early_day)
     instants = _instants(events.where(on_days(spec.start, spec.last_day + timedelta(days=days))))
     ts, first_ts = F.col("ts"), F.col("first_ts")
     early = instants.join(early_days, ["user_id", "day"]).where((ts >= first_ts) & (ts < plus_days(first_ts, days)))
@@ -52,7 +51,7 @@ def early_action_counts(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     Returns ``user_id, action, first_ts`` and one ``count_<days>`` per period length.
     """
     starts = newcomers(events, spec)
-    limits = {f"count_{days}": timedelta(days=days).total_seconds() for days in spec.period_lengths}
+    limits = {f"count_{days}": days * SECONDS_PER_DAY for days in spec.period_lengths}
     counts = (
         early_events(events, starts, spec, max(spec.period_lengths))
         .groupBy("user_id", "action")

@@ -121,16 +121,23 @@ def feature_matrix(
             for days in spec.lookbacks
         }
 
-    features = [
-        f"{value} AS {name}"
-        for action in grid.actions
-        for family in families
-        for name, value in columns(action, family).items()
+    (first_name, first_value), *others = [
+        feature for action in grid.actions for family in families for feature in columns(action, family).items()
     ]
-    carried = (*LABEL_KEY, "first_day", "churned") if labels is None else labels.columns
+    features = [f"{value} AS {name}" for name, value in [(first_name, _compiled_in_pieces(first_value)), *others]]
+    carried = (*LABEL_KEY, "first_day", "churned") if labels is None else [f"`{name}`" for name in labels.columns]
     return grid.as_columns(_anchored(grid, summary, spec, labels)).selectExpr(*carried, *features)
 
 
+def _compiled_in_pieces(value: str) -> str:
+    """The same value, behind a lambda that keeps its projection out of whole-stage code generation.
+
+    That would put dozens of formulas into one method, too large for the JVM to optimise or even to load. Spark's
+    ordinary code generation splits them up.
+    """
+    return f"transform(array({value}), value -> value)[0]"
+
+
 def count_columns(spec: ChurnSpec, actions: Sequence[str] | None = None) -> list[str]:
     """The feature columns of ``count_matrix``, in order."""
     return [feature_name(action, "count", days) for action in actions or spec.actions for days in spec.lookbacks]

@@ -33,25 +33,36 @@ def with_previous(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFra
     return rows.join(before.select(*key, values.alias("previous")), key, "left").withColumn("change", change)
 
 
-def _differing(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    return with_previous(rows, table.read(), table.key).where("change != 'unchanged'").drop("change")
+def _users_in(arrivals: DataFrame) -> DataFrame:
+    """The users to recompute. They are written down so that Spark knows how many there are."""
+    return materialize(arrivals.select("user_id").distinct(), "changed-users")
 
 
-def _of_users(days: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The rows of the users in ``arrivals``. Reduce events to days first, so that no user skews the join."""
-    return days.join(arrivals.select("user_id").distinct(), "user_id", "left_semi")
+def _of_users(days: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of some users, out of events that have been aggregated to days.
+
+    Spark broadcasts few users, and then filters the events before aggregating. Many are joined with the days, where no
+    account can skew the join.
+    """
+    return days.join(users, "user_id", "left_semi")
+
+
+def _differing(rows: DataFrame, table: KeyedTable, users: DataFrame) -> DataFrame:
+    return with_previous(rows, table.read(users), table.key).where("change != 'unchanged'").drop("change")
 
 
 def upsert_first_seen(table: KeyedTable, arrivals: DataFrame) -> None:
     """Add the new users among the newly arrived activity, and move a start earlier where an arrival predates it."""
-    starts = with_previous(first_seen(attributable(arrivals)), table.read(), table.key)
+    arrived = materialize(first_seen(attributable(arrivals)), "arrived-users")
+    starts = with_previous(arrived, table.read(arrived.select("user_id")), table.key)
     table.upsert(starts.where("previous IS NULL OR first_ts < previous.first_ts").drop("previous", "change"))
 
 
 def refresh_labels(table: KeyedTable, activity: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> None:
     """Relabel the users in ``arrivals``. ``activity`` is the whole log, the arrivals included."""
-    labels = label_days(_of_users(closing_plans(activity), arrivals), spec)
-    table.upsert(_differing(labels, table).drop("previous"))
+    users = _users_in(arrivals)
+    labels = label_days(_of_users(closing_plans(activity), users), spec)
+    table.upsert(_differing(labels, table, users).drop("previous"))
 
 
 def _features(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
@@ -69,8 +80,9 @@ def refresh_features(table: KeyedTable, events: DataFrame, arrivals: DataFrame,
     Returns the features that are new or whose count changed:
     ``day, user_id, action, lookback, n_events, time_variance, previous_n_events``.
     """
-    summary = _of_users(daily_summary(events, [time_scale(spec.compat)]), arrivals)
-    changed = materialize(_differing(_features(summary, spec), table), "changed-features")
+    users = _users_in(arrivals)
+    summary = _of_users(daily_summary(events, [time_scale(spec.compat)]), users)
+    changed = materialize(_differing(_features(summary, spec), table, users), "changed-features")
     table.upsert(changed.drop("previous"))
     cells = changed.select(*LABEL_KEY, F.inline(_cells_with_previous_count(spec)))
     return cells.where("NOT n_events <=> previous_n_events")

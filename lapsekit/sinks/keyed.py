@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsekit.session import cached
 from lapsekit.sinks.table import Stored
 
 NO_BATCH = -1
@@ -35,18 +36,26 @@ class KeyedTable(Stored):
         """The highest batch number applied, or ``NO_BATCH``."""
         return self._ledger.latest().get("batch", NO_BATCH)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``matching``, whose columns are part of the key.
+
+        Spark broadcasts ``matching`` if it is small, and then a large table is scanned but never shuffled.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+
         state = self._state()
-        rows = self._folder_rows(state, state["base"])
+        rows = narrowed(self._folder_rows(state, state["base"]))
         if state["overlays"]:
             changes = self._latest_changes(state)
-            rows = rows.join(changes.select(*self.key), self.key, "left_anti").select(*rows.columns).union(changes)
+            unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
+            rows = narrowed(changes).unionByName(unchanged)
         return rows.where("NOT is_removed").drop("is_removed")
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The current rows or, before the first write, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else like.limit(0)
+    def lookup(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The stored rows that share ``columns`` with one of ``rows``. A table not yet written has their schema."""
+        return self.read(rows.select(*columns).distinct()) if self.exists() else rows.limit(0)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may have other columns than before, the table's whole content."""
@@ -60,27 +69,24 @@ class KeyedTable(Stored):
         self, rows: DataFrame, combine: Mapping[str, Callable[[Column, Column], Column]], batch: int | None = None
     ) -> None:
         """Upsert ``rows``; where a key is stored already, each column in ``combine`` becomes ``f(stored, new)``."""
-        if self.exists():
-            stored = self.read().select(*self.key, F.struct(*combine).alias("stored"))
-            merged = {
-                name: F.when(F.col("stored").isNull(), F.col(name)).otherwise(f(F.col("stored")[name], F.col(name)))
-                for name, f in combine.items()
-            }
-            rows = rows.join(stored, self.key, "left").withColumns(merged).drop("stored")
-        self.upsert(rows, batch)
-
-    def reconcile(self, wanted: DataFrame, stored: DataFrame | None = None, insert_if: Column | None = None) -> None:
-        """Remove the stored keys that are not ``wanted``, and insert the wanted rows that are missing.
-
-        ``stored`` is the part of the table to compare with, by default all of it. ``insert_if`` limits the inserts.
-        """
-        stored = self.read_or_empty(wanted) if stored is None else stored
+        if not self.exists():
+            self.upsert(rows, batch)
+            return
+        merged = {
+            name: F.when(F.col("stored").isNull(), F.col(name)).otherwise(f(F.col("stored")[name], F.col(name)))
+            for name, f in combine.items()
+        }
+        with cached(rows):
+            stored = self.read(rows.select(*self.key)).select(*self.key, F.struct(*combine).alias("stored"))
+            self.upsert(rows.join(stored, self.key, "left").withColumns(merged).drop("stored"), batch)
+
+    def reconcile(self, stored: DataFrame, wanted: DataFrame) -> None:
+        """Turn ``stored``, a part of the table, into ``wanted``: remove the keys it loses and insert those it gains."""
         both = wanted.withColumn("is_wanted", F.lit(True)).join(
             stored.select(*self.key, F.lit(True).alias("is_stored")), self.key, "full"
         )
-        obsolete, missing = F.col("is_wanted").isNull(), F.col("is_stored").isNull()
-        changes = both.where(obsolete | (missing if insert_if is None else missing & insert_if))
-        self._apply(changes.select(*wanted.columns, obsolete.alias("is_removed")))
+        changes = both.where("is_wanted IS NULL OR is_stored IS NULL")
+        self._apply(changes.select(*wanted.columns, F.col("is_wanted").isNull().alias("is_removed")))
 
     def retired_folders(self) -> list[str]:
         """The folders that the current rows no longer need, for a retention job to clear once no reader uses them."""

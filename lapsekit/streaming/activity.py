@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.moments import SECONDS, exact, time_mean, time_variance
 from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import ACTIVITY_KEY, activity_of, attributable, distinct_activity
+from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.table import Table
 from lapsekit.streaming.job import StreamJob, first_sightings
@@ -31,7 +32,9 @@ class ActivityLog(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         month = F.coalesce(F.year(day_of()) * 100 + F.month(day_of()), F.lit(0)).alias("month")
-        touched = F.col("month").isin([row.month for row in rows.select(month).distinct().collect()])
+        touched = None
+        if self.table.exists():
+            touched = F.col("month").isin([row.month for row in rows.select(month).distinct().collect()])
         self.table.append_missing(distinct_activity(rows).select("*", month), ACTIVITY_KEY, within=touched)
 
     def read(self) -> DataFrame:
@@ -56,20 +59,24 @@ class DailyActiveUsers(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         earliest = rows.groupBy("user_id").agg(F.min("day").alias("first_day"))
-        known = self.starts.read_or_empty(earliest).withColumnRenamed("first_day", "former_day")
+        known = self.starts.lookup(earliest, "user_id").withColumnRenamed("first_day", "former_day")
         moved = earliest.join(known, "user_id", "left").where("former_day IS NULL OR first_day < former_day")
-        changes = rows.selectExpr("day", "1 AS active_users", "0 AS new_users").union(
-            moved.selectExpr("stack(2, first_day, 0, 1, former_day, 0, -1)")
-        )
-        counted = ("active_users", "new_users")
-        totals = changes.where("day IS NOT NULL").groupBy("day").agg(*[F.sum(name).alias(name) for name in counted])
-        # The counts go first: a replay must still find the starts from which their changes were worked out.
-        self.counts.merge(totals, dict.fromkeys(counted, add), batch)
-        self.starts.upsert(moved.drop("former_day"), batch)
+        with cached(moved):
+            # The counts go first: a replay must still find the starts from which their changes were worked out.
+            self.counts.merge(self._changes(rows, moved), {"active_users": add, "new_users": add}, batch)
+            self.starts.upsert(moved.drop("former_day"), batch)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
+    @staticmethod
+    def _changes(new_days: DataFrame, moved: DataFrame) -> DataFrame:
+        """What new active days, and starts that are new or have moved, add to each day's counts."""
+        visits = new_days.selectExpr("day", "1 AS active_users", "0 AS new_users")
+        starts = moved.selectExpr("stack(2, first_day, 0, 1, former_day, 0, -1) AS (day, active_users, new_users)")
+        by_day = visits.union(starts).where("day IS NOT NULL").groupBy("day")
+        return by_day.agg(F.sum("active_users").alias("active_users"), F.sum("new_users").alias("new_users"))
+
 
 class FeatureState(StreamJob):
     """Keeps ``user_id, action, n_events, last_ts, time_mean, time_variance`` over all history."""

@@ -11,6 +11,7 @@ from lapsekit.functions.times import day_of, on_days, through
 from lapsekit.operators.activity import activity_of, attributable
 from lapsekit.operators.labels import in_range
 from lapsekit.operators.spells import day_spans, merge_spans
+from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.table import Table
 from lapsekit.sources.feed import accepted_rows
@@ -33,24 +34,28 @@ class ChurnAlerts(StreamJob):
     def alerts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.target}/alerts", ["user_id", "last_active_day"])
 
+    @property
+    def clock(self) -> date:
+        """The day up to whose morning alerts have been raised. It is stored with them, as their batch number."""
+        return date.fromordinal(max(self.alerts.last_batch, self.spec.start.toordinal()))
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return activity_of(stream, self.spec).where(on_days(self.spec.start, self.spec.last_observed_day)).drop("plan")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        spells, arrived = self.spells, day_spans(rows)
-        known = spells.read_or_empty(arrived).join(rows.select("user_id").distinct(), "user_id", "left_semi")
-        merged = merge_spans(known.union(arrived), self.spec).select(*spells.key)
-        spells.reconcile(merged, stored=known)
-        (latest_day,) = spells.read().agg(F.max("end_day")).first()
-        self.advance_to(latest_day or self.spec.start)
+        with cached(day_spans(rows)) as arrived:
+            known = self.spells.lookup(arrived, "user_id")
+            spells = merge_spans(known.union(arrived), self.spec).select(arrived.columns)
+            self.spells.reconcile(known, spells)
+
+            raised = self.alerts.lookup(self._alerts_after(arrived), "user_id")
+            self.alerts.reconcile(raised, self._due(spells, self.clock))
+            self.advance_to(arrived.agg(F.max("end_day")).first()[0] or self.clock)
 
     def advance_to(self, today: date) -> None:
-        """Raise the alerts that are due by the morning of ``today``, and withdraw those that have been disproved."""
-        ends = self.spells.read().where(in_range(self.spec, "end_day"))
-        possible = ends.selectExpr(
-            "user_id", "end_day AS last_active_day", f"date_add(end_day, {self.spec.horizon_days}) AS due_day"
-        )
-        self.alerts.reconcile(possible, insert_if=F.col("due_day") <= today)
+        """Move the clock forward, and raise the alerts that fall due by the morning of ``today``."""
+        newly_due = self._due(self.spells.read(), today).where(F.col("due_day") > self.clock)
+        self.alerts.upsert(newly_due, batch=today.toordinal())
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and then let the clock run to the end of the last observed day."""
@@ -61,6 +66,13 @@ class ChurnAlerts(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _alerts_after(self, spans: DataFrame) -> DataFrame:
+        due_day = F.date_add("end_day", self.spec.horizon_days)
+        return spans.select("user_id", F.col("end_day").alias("last_active_day"), due_day.alias("due_day"))
+
+    def _due(self, spells: DataFrame, today: date) -> DataFrame:
+        return self._alerts_after(spells.where(in_range(self.spec, "end_day"))).where(F.col("due_day") <= today)
+
 
 class Winbacks(StreamJob):
     """Keeps ``user_id, last_active_day, return_ts, days_away, kind`` for churned users who show up in the feed.
@@ -98,9 +110,10 @@ class Winbacks(StreamJob):
             .agg(F.min("ts").alias("return_ts"))
             .withColumns({"days_away": days_away, "kind": kind})
         )
-        known = self.returns.read_or_empty(found).selectExpr("user_id", "return_ts AS known_ts")
-        earlier = found.join(known, "user_id", "left").where("known_ts IS NULL OR return_ts < known_ts")
-        self.returns.upsert(earlier.drop("known_ts"), batch)
+        with cached(found):
+            known = self.returns.lookup(found, "user_id").selectExpr("user_id", "return_ts AS known_ts")
+            earlier = found.join(known, "user_id", "left").where("known_ts IS NULL OR return_ts < known_ts")
+            self.returns.upsert(earlier.drop("known_ts"), batch)
 
     def read(self) -> DataFrame:
         return self.returns.read()

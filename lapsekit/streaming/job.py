@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsekit.session import cached
 from lapsekit.spec import ChurnSpec
 
 # State grows with the data, so it lives on disk. A session's own settings take precedence.
@@ -60,12 +61,8 @@ class StreamJob(ABC):
 
     def _store_with_state(self, rows: DataFrame, batch: int) -> None:
         """Spark saves state as the rows are computed, so compute them once, even if the tables have them already."""
-        rows.persist()
-        try:
-            rows.count()
+        with cached(rows):
             self.store(rows, batch)
-        finally:
-            rows.unpersist()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -47,10 +47,11 @@ class LiveScores(StreamJob):
         users = events.select("user_id").distinct()
 
         arrived = activity_of(events, self.spec).select(day_of().alias("day"), "user_id", F.col("ts").alias("first_ts"))
-        scored = self.scores.read_or_empty(arrived).join(users, "user_id", "left_semi").select(*arrived.columns)
-        anchors = arrived.union(scored).groupBy(*LABEL_KEY).agg(F.min("first_ts").alias("first_ts"))
+        if self.scores.exists():
+            arrived = arrived.union(self.scores.read(users).select(arrived.columns))
+        anchors = arrived.groupBy(*LABEL_KEY).agg(F.min("first_ts").alias("first_ts"))
 
-        summary = self.history.summary.read().join(users, "user_id", "left_semi")
+        summary = self.history.summary.read(users)
         scores = score(self.model, feature_matrix(summary, self.spec, ["count"], anchors))
         self.scores.upsert(scores.select(*anchors.columns, "probability"), batch)
 

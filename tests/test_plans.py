@@ -2,15 +2,19 @@
 
 import re
 from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 
 from lapsekit import WEB_PRODUCT
 from lapsekit.operators import queries as operators
 from lapsekit.operators.features import feature_matrix
+from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
+from lapsekit.plans.refresh import refresh_labels
 from lapsekit.reports import queries as reports
-from lapsekit.sources.action_tables import read_events
+from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sources.action_tables import read_activity, read_events
 
 
 @pytest.fixture
@@ -63,3 +67,14 @@ def test_no_plan_pairs_all_rows_leaves_the_jvm_or_shuffles_raw_events(spark, odd
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     steps = re.findall(r"[+:]- \w*?(Exchange|Aggregate|FileScan)", plan)
     assert "Exchange FileScan" not in " ".join(steps)
+
+
+def test_a_refresh_of_few_users_filters_the_events_before_shuffling_them(spark, tmp_path, odd_dir, plan_of):
+    activity = read_activity(spark, odd_dir, WEB_PRODUCT)
+    table, upserts = KeyedTable(spark, str(tmp_path), LABEL_KEY), []
+    table.replace(churn_labels(activity, WEB_PRODUCT))
+    table.upsert = upserts.append
+    refresh_labels(table, activity, activity.where("user_id = -7"), WEB_PRODUCT)
+    steps = re.findall(r"[+:]- (Exchange|BroadcastHashJoin.*LeftSemi|FileScan parquet \[id)", plan_of(upserts[0]))
+    above_scans = [above for above, step in pairwise(steps) if step.startswith("FileScan")]
+    assert [step.endswith("LeftSemi") for step in above_scans] == [True] * len(WEB_PRODUCT.activity_actions)

@@ -118,6 +118,7 @@ def test_upserts_leave_earlier_reads_as_they_were(spark, tmp_path, pairs):
     table.upsert(pairs(("b", 20), ("c", 3)))
     table.upsert(pairs(("b", None)))
     assert rows_of(table.read()) == [("a", 1), ("b", None), ("c", 3)]
+    assert rows_of(table.lookup(pairs(("a", 0), ("b", 0), ("b", 1), ("z", 0)), "name")) == [("a", 1), ("b", None)]
     assert rows_of(before) == [("a", 1), ("b", 2)]
 
 
@@ -136,7 +137,7 @@ def test_a_batch_is_merged_once_despite_failures_and_replays(spark, tmp_path, pa
 def test_compaction_keeps_updates_and_removals(spark, tmp_path, pairs, size):
     table = KeyedTable(spark, str(tmp_path), ["name"], max_overlays=2)
     table.replace(spark.range(size).selectExpr("string(id) AS name", "id AS n"))
-    table.reconcile(pairs(), stored=pairs(("0", 0)))
+    table.reconcile(stored=pairs(("0", 0)), wanted=pairs())
     table.upsert(pairs(("1", -1)))
     table.upsert(pairs(("1", -2)), batch=5)
     assert rows_of(table.read().where("n < 3")) == [("1", -2), ("2", 2)]

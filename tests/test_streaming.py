@@ -1,21 +1,25 @@
 """Streaming jobs over several files, out of order, with a restart and a crash in between."""
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsekit import WEB_PRODUCT
+from lapsekit.definitions import sql_definition
 from lapsekit.models.inputs import count_inputs
 from lapsekit.models.logistic import fit_churn, score
 from lapsekit.operators.features import count_matrix
 from lapsekit.operators.summary import as_summary
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sources.feed import read_feed, valid_deliveries
+from lapsekit.sources.feed import FEED_TABLE, read_feed, valid_deliveries
 from lapsekit.sources.streams import stream_events, stream_feed
 from lapsekit.streaming.activity import ActivityLog, DailyActiveUsers, FeatureState
 from lapsekit.streaming.alerts import ChurnAlerts, Winbacks
 from lapsekit.streaming.deliveries import FeedRouting, HourlyActionCounts, LookbackCounts
 from lapsekit.streaming.job import STATE_SETTINGS
 from lapsekit.streaming.scoring import LiveScores
+from tests.comparison import assert_same_rows
 from tests.logs import SMALL, add_deliveries, add_events, day, event_frame, moment, rows_of
 
 SPEC = SMALL.between(WEB_PRODUCT.start, WEB_PRODUCT.last_day)
@@ -171,3 +175,35 @@ def test_live_scores_equal_a_batch_scoring_of_everything_received(spark, sources
     expected = score(model, count_matrix(everything, SPEC.between(day("2014-07-01"), day("2014-08-31"))))
     assert rows_of(scores, "first_ts") == [(moment("2014-07-30 08:59:59"),), (moment("2014-08-05 10:15:00"),)]
     assert rows_of(scores, "day", "user_id", "probability") == rows_of(expected, "day", "user_id", "probability")
+
+
+@pytest.fixture(scope="module")
+def shuffled_dir(odd_dir, tmp_path_factory):
+    """The activity tables and the feed with their rows in random order, cut into three files each."""
+    folder, random = tmp_path_factory.mktemp("shuffled"), np.random.default_rng(0)
+    for name in (*WEB_PRODUCT.activity_actions, FEED_TABLE):
+        table = pq.read_table(f"{odd_dir}/{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for number, rows in enumerate(np.array_split(random.permutation(len(table)), 3)):
+            pq.write_table(table.take(rows), folder / f"{name}.parquet" / f"{number}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("kind", "definition"),
+    [
+        (DailyActiveUsers, "daily_active_users"),
+        (ChurnAlerts, "standing_alerts"),
+        (FeedRouting, "routed_deliveries"),
+        (HourlyActionCounts, "hourly_action_counts"),
+        (LookbackCounts, "seven_day_counts"),
+    ],
+)
+def test_batching_and_arrival_order_change_nothing(spark, tmp_path, shuffled_dir, odd_db, kind, definition):
+    if kind in (DailyActiveUsers, ChurnAlerts):
+        stream = stream_events(spark, shuffled_dir, WEB_PRODUCT, WEB_PRODUCT.activity_actions, files_per_batch=1)
+    else:
+        stream = stream_feed(spark, shuffled_dir, files_per_batch=1)
+    result = kind(spark, str(tmp_path), WEB_PRODUCT).catch_up(stream)
+    assert (tmp_path / "_checkpoint" / "commits" / "2").exists()
+    assert_same_rows(result.toArrow(), odd_db.sql(sql_definition("lapsekit.streaming", definition)).to_arrow_table())
