@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapsekit.session import cached
 from lapsekit.sinks.files import Files, Ledger
 
 
@@ -40,6 +41,13 @@ class Stored:
             raise UnfinishedOutput(f"{self.path} has not been written completely")
         return state
 
+    def _claim(self) -> None:
+        """Start the ledger before the first write. Rows without one are someone else's, and are never overwritten."""
+        if not self._ledger.version:
+            if self._files.exists(self.rows_path):
+                raise FileExistsError(f"{self.rows_path} exists, but was not written as a lapsekit table")
+            self._ledger.record({})
+
     def _scan(self, state: dict, *folders: str, **options: str) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         return self.spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
@@ -76,6 +84,7 @@ class Table(Stored):
 
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence] = (), **note: str | int) -> None:
         """Make ``rows`` the whole content, and record the table and ``partitions`` as finished with ``note``."""
+        self._claim()
         if self.exists():
             self._ledger.record({})
         self._write(rows, "overwrite", partitionOverwriteMode="static")
@@ -101,17 +110,22 @@ class Table(Stored):
         Repeating the call, also after a stop halfway, adds only what is still missing. ``within`` is a condition
         that every stored match fulfils, and spares the comparison the rest of the table.
         """
-        if self.exists():
-            stored = self.read() if within is None else self.read().where(within)
-            stored = stored.select(*[F.col(name).alias(f"stored_{name}") for name in key])
-            rows = rows.join(stored, [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key], "left_anti")
-        self.append(rows)
+        if not self.exists():
+            self.replace(rows)
+            return
+        stored = self.read() if within is None else self.read().where(within)
+        stored = stored.select(*[F.col(name).alias(f"stored_{name}") for name in key])
+        same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
+        with cached(rows):
+            # Finding the matches first lets Spark broadcast a small batch instead of shuffling the table.
+            self.append(rows.join(stored.join(rows, same_key, "left_semi"), same_key, "left_anti"))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence], **note: str | int) -> None:
         """Make ``rows`` the whole content of exactly these partitions, and record each as finished with ``note``.
 
         ``rows`` must lie within the partitions. One that gets no rows ends up empty, and is finished too.
         """
+        self._claim()
         folders = [self._folder(partition) for partition in partitions]
         state = self._ledger.latest()
         rows = self._conform(rows, state)
@@ -170,6 +184,7 @@ class BatchTable(Stored):
 
     def append_batch(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the last batch, in the place of any earlier attempt at it, and return them as stored."""
+        self._claim()
         numbered = self._conform(rows.withColumn("batch", F.lit(batch).cast("long")), self._ledger.latest())
         folder = f"{self.rows_path}/batch={batch}"
         numbered.drop("batch").write.mode("overwrite").parquet(folder)

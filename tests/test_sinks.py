@@ -38,6 +38,14 @@ def test_replace_create_if_absent_and_append(spark, tmp_path, pairs):
     assert rows_of(table.read()) == []
 
 
+def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path, pairs):
+    (tmp_path / "rows").mkdir()
+    (tmp_path / "rows" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).replace(pairs(("a", 1)))
+    assert (tmp_path / "rows" / "notes.txt").read_text() == "keep"
+
+
 def test_a_half_written_table_counts_as_absent(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path))
     table.replace(pairs(("a", 1)))
