@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsekit.session import cached
+from lapsekit.sinks.table import Table
 from lapsekit.spec import ChurnSpec
 
 # State grows with the data, so it lives on disk. A session's own settings take precedence.
@@ -60,9 +60,14 @@ class StreamJob(ABC):
         return self.read()
 
     def _store_with_state(self, rows: DataFrame, batch: int) -> None:
-        """Spark saves state as the rows are computed, so compute them once, even if the tables have them already."""
-        with cached(rows):
-            self.store(rows, batch)
+        """Write the batch down, and store it from there.
+
+        Spark updates its state whenever the rows are computed. This way that happens exactly once, however often
+        ``store`` uses them, and even if it skips a batch that the tables have already.
+        """
+        staged = Table(self.spark, f"{self.target}/latest_batch")
+        staged.replace(rows)
+        self.store(staged.read(), batch)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
