@@ -50,6 +50,20 @@ def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of integers from 0, and each key's place among them.
+
+    Where the bits allow it, every key carries its position along, because sorting is much faster than arg-sorting.
+    """
+    shift = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + shift > 63:
+        return np.unique(keys, return_inverse=True)
+    ordered = np.sort(keys << shift | np.arange(len(keys)))
+    is_new, places = np.diff(ordered >> shift, prepend=-1) != 0, np.empty(len(keys), np.int64)
+    places[ordered & (1 << shift) - 1] = np.cumsum(is_new) - 1
+    return ordered[is_new] >> shift, places
+
+
 def places_in(values: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> np.ndarray:
     """The first place of each value in ``known``, or ``len(known)`` where it is missing."""
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(len(known)).to_numpy()

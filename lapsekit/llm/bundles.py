@@ -21,18 +21,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsekit.llm.arrays import group_sums, lists
-from lapsekit.llm.texts import byte_slices, clean_text, text_bytes, utf8
+from lapsekit.llm.arrays import group_sums, lists, offsets_of
+from lapsekit.llm.texts import binary, byte_slices, clean_text, text_bytes, utf8
 
 Values = np.ndarray | pa.Array
+COUNT = "count"
+"""The type of integers from 0 that are mostly small. A bundle holds them as one binary value, seven bits to a byte."""
 
 
 def bundle_schema(**element_types: str) -> str:
     """The schema of bundles with values of these types. Lists are stored flat, beside a column of their sizes."""
     fields = ["target long", "sender long"]
     for name, kind in element_types.items():
-        fields.append(f"{name} {kind}, {name}_size array<int>" if kind.startswith("array") else f"{name} array<{kind}>")
-    return ", ".join(fields)
+        fields.append(f"{name} {kind}, {name}_size binary" if kind.startswith("array") else f"{name} array<{kind}>")
+    return ", ".join(fields).replace(f"array<{COUNT}>", "binary")
+
+
+def _packed(counts: pa.ListArray) -> pa.Array:
+    """Each list as variable-length integers: low bits first, and the top bit set on all but a number's last byte."""
+    values = counts.values.to_numpy()
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    offsets = offsets_of(sizes)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 127
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        values, places = values[longer] >> 7, places[longer] + 1
+    return binary(data, offsets[counts.offsets.to_numpy()])
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    places = np.flatnonzero(data < 128)
+    values = data[places].astype(np.int64)
+    longer = np.flatnonzero(data[places - 1] > 127)
+    places = places[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[places] & 127
+        goes_on = np.flatnonzero(data[places - 1] > 127)
+        longer, places = longer[goes_on], places[goes_on] - 1
+    return values
 
 
 def bundle(sender: int, targets: np.ndarray, **columns: Values) -> pa.Table:
@@ -75,7 +105,8 @@ class Inbox:
 
     def column(self, name: str) -> pa.Array:
         """All values of one column."""
-        values = self._bundles[name].take(self._order).combine_chunks().flatten()
+        stored = self._stored(name)
+        values = stored.flatten() if pa.types.is_list(stored.type) else pa.array(_unpacked(utf8(stored)[0]))
         return lists(values, self[f"{name}_size"]) if f"{name}_size" in self._bundles.column_names else values
 
     def __getitem__(self, name: str) -> np.ndarray:
@@ -83,9 +114,13 @@ class Inbox:
 
     def senders(self, name: str) -> np.ndarray:
         """Who sent each value of a column."""
-        counted = f"{name}_size" if f"{name}_size" in self._bundles.column_names else name
-        counts = pc.list_value_length(self._bundles[counted]).fill_null(0).take(self._order)
-        return np.repeat(self._bundles["sender"].take(self._order).to_numpy(), counts.to_numpy())
+        stored = self._stored(f"{name}_size" if f"{name}_size" in self._bundles.column_names else name)
+        if pa.types.is_list(stored.type):
+            counts = stored.value_lengths().fill_null(0).to_numpy()
+        else:
+            data, offsets = utf8(stored)
+            counts = group_sums(data < 128, np.diff(offsets))
+        return np.repeat(self._stored("sender").to_numpy(), counts)
 
     def answers(self, name: str, asked: np.ndarray) -> pa.Array:
         """The answers in the order of the questions, which went to the targets ``asked``."""
@@ -96,17 +131,25 @@ class Inbox:
         places[_by_target(asked)] = np.arange(len(asked))
         return values.take(places)
 
+    def _stored(self, name: str) -> pa.Array:
+        return self._bundles[name].take(self._order).combine_chunks()
+
 
 def _conformer(schema: str) -> Callable[[Iterable[pa.Table]], pa.Table]:
     """A function that stacks tables under ``schema``, with nulls for the columns that one lacks."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def column(table: pa.Table, field: pa.Field) -> pa.Array:
+        if field.name not in table.column_names:
+            return pa.nulls(len(table), field.type)
+        given = table[field.name].combine_chunks()
+        holds_counts = pa.types.is_list(given.type) and field.type == pa.binary()
+        return (_packed(given) if holds_counts else given).cast(field.type)
+
     def widened(table: pa.Table) -> pa.Table:
-        given = table.column_names
-        columns = [table[f.name].cast(f.type) if f.name in given else pa.nulls(len(table), f.type) for f in fields]
-        return pa.table(columns, schema=fields)
+        return pa.table([column(table, field) for field in fields], schema=fields)
 
-    return lambda tables: pa.concat_tables([*map(widened, tables)] or [fields.empty_table()])
+    return lambda tables: pa.concat_tables([*map(widened, filter(len, tables))] or [fields.empty_table()])
 
 
 def per_target(bundles: DataFrame, work: Callable[[Inbox], Iterable[pa.Table]], schema: str) -> DataFrame:

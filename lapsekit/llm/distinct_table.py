@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lapsekit.llm.arrays import lists, spread, totals
-from lapsekit.llm.bundles import Inbox, bundle, bundle_schema, expand, keep, round_trip, squeeze
+from lapsekit.llm.bundles import COUNT, Inbox, bundle, bundle_schema, expand, keep, round_trip, squeeze
 from lapsekit.llm.texts import Spans, binary, byte_slices, hash_strings, utf8
 
 
@@ -85,7 +85,7 @@ def through_distinct_table(
 
     questions = bundle_schema(
         spelling="array<tinyint>",
-        occurrences="int",
+        occurrences=COUNT,
         doc_id=docs.schema["doc_id"].dataType.simpleString(),
         counted="boolean",
         length="long",

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,24 +22,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.llm.arrays import group_sums, lists, mix, offsets_of, places_in, spread, totals
-from lapsekit.llm.bundles import Inbox, bundle, bundle_schema, expand, keep, per_bundle, per_target, shard_count, squeeze
+from lapsekit.llm.arrays import distinct, group_sums, lists, mix, offsets_of, places_in, spread, totals
+from lapsekit.llm.bundles import (
+    COUNT,
+    Inbox,
+    bundle,
+    bundle_schema,
+    expand,
+    keep,
+    per_bundle,
+    per_target,
+    shard_count,
+    squeeze,
+)
 from lapsekit.llm.distinct_table import Block, through_distinct_table
 from lapsekit.llm.scratch import Stored, stored
-from lapsekit.llm.seating import draw_tables, table_rates
+from lapsekit.llm.seating import draw_tables, log_stirling, table_rates
 from lapsekit.llm.texts import AT_WHITE_SPACE, Spans, utf8, words
 
 # A block's distinct pairs, with their occurrences in its training documents.
-PAIRS = {"left": "long", "right": "long", "occurrences": "int"}
-# What a pair shard keeps. A pair that occurs once has one table for ever, so it is reported once and then forgotten.
-SEATED = {"context": "long", "dish": "long", "customers": "long", "sampled_tables": "long"}
-FIXED_TABLES = {"fixed_word": "long", "fixed_in_context": "long", "fixed_serving": "long"}
-OPEN_TABLES = {"open_word": "long", "open_in_context": "long", "open_serving": "long"}
-# What a word shard keeps of the sampled sweeps, one sweep after the other; what it answers; and its part of the sums.
-SAMPLES = {"sampled_in_context": "long", "sampled_parent_mass": "double"}
+PAIRS = dict.fromkeys(["left", "right", "occurrences"], COUNT)
+# A shard's repeated pairs, as places among the words that they name. A pair that occurs once has one table for ever,
+# so it is reported once, as fixed, and then forgotten.
+SEATED = dict.fromkeys(["named", "context", "dish", "customers"], COUNT)
+FIXED_TABLES = dict.fromkeys(["fixed_word", "fixed_in_context", "fixed_serving"], COUNT)
+OPEN_TABLES = dict.fromkeys(["open_word", "open_in_context", "open_serving"], COUNT)
+# What is kept of the sampled sweeps. For a pair, the sum of its tables beyond the first. For a word and each sweep,
+# the tables of its own restaurant, and its customers and tables in the parent.
+PAIR_SAMPLES = {"further_tables": COUNT}
+WORD_SAMPLES = {"word_seatings": COUNT}
 RATES = {"context_rate": "float", "dish_weight": "float"}
-SUMS = {"sums": "double"}
-PREDICTIONS = {"own_mass": "float", "backoff_mass": "array<float>", "parent_probability": "array<float>"}
+PREDICTIONS = {"customers": COUNT, "further_tables": COUNT, "word_seatings": f"array<{COUNT}>"}
 
 
 @dataclass(frozen=True)
@@ -90,25 +103,24 @@ def _numbered_block(block: Block) -> Iterator[pa.Table]:
 def _block_pairs(block: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct pairs as two positions in its word table, and the pair of every token."""
     positions = expand(block.column("positions"), block["length"].sum()).astype(np.int64)
-    pairs, of_token = np.unique(np.roll(positions, 1) << 32 | positions, return_inverse=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, of_token
+    bits = int(positions.max()).bit_length()
+    pairs, of_token = distinct(np.roll(positions, 1) << bits | positions)
+    return pairs >> bits, pairs & (1 << bits) - 1, of_token
 
 
-def _summed_pairs(shard: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's distinct pairs with their occurrences in all blocks, and which of them each reported pair is."""
-    left, right = shard["left"], shard["right"]
-    hashes, of_report = np.unique(_pair_hashes(left, right), return_inverse=True)
-    example = np.empty(len(hashes), np.int64)
-    example[of_report] = np.arange(len(left))
-    return left[example], right[example], totals(of_report, shard["occurrences"], len(hashes)), of_report
+def _summed_pairs(hashes: np.ndarray, occurrences: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct pair hashes with their occurrences in all blocks, and which of them each reported pair is."""
+    encoded = pa.array(hashes).dictionary_encode()
+    of_report = encoded.indices.to_numpy()
+    return encoded.dictionary, totals(of_report, occurrences, len(encoded.dictionary)), of_report
 
 
-@dataclass(frozen=True)
 class _Franchise:
     """The work of blocks and shards. Word number ``n`` is entry ``n // shards`` of shard ``n % shards``."""
 
-    prior: PitmanYor
-    shards: int
+    def __init__(self, prior: PitmanYor, shards: int):
+        self.prior, self.shards = prior, shards
+        self.stirling, self.parent_stirling = log_stirling(prior.discount), log_stirling(prior.parent_discount)
 
     def number_words(self, shard: int, spellings: pa.Array, counts: np.ndarray) -> dict[str, pa.Array]:
         """Frequent words get small numbers, and words that training never saw come last."""
@@ -117,112 +129,112 @@ class _Franchise:
         return {"word": pa.array(np.argsort(order) * self.shards + shard), "count": pa.array(counts)}
 
     def report_pairs(self, block: Inbox) -> Iterator[pa.Table]:
-        left, right, of_token = _block_pairs(block)
-        left, right = block["word"][left], block["word"][right]
+        (left, right, of_token), numbers = _block_pairs(block), block["word"]
+        left, right = numbers[left], numbers[right]
         occurrences = np.bincount(of_token[np.repeat(block["training"], block["length"])], minlength=len(left))
         homes = spread(_pair_hashes(left, right), self.shards)
         yield bundle(block.target, homes, left=left, right=right, occurrences=occurrences)
 
     def _report_tables(
-        self, shard: int, names: dict[str, str], context: np.ndarray, dish: np.ndarray, tables: np.ndarray
+        self, shard: int, columns: dict[str, str], named: np.ndarray, sides: list[np.ndarray], tables: np.ndarray | None
     ) -> pa.Table:
-        """For each word of these pairs: the tables in its restaurant, and the tables that serve it."""
-        named, places = np.unique(np.concatenate([context, dish]), return_inverse=True)
-        sums = [totals(side, tables, len(named)) for side in np.split(places, 2)]
-        return bundle(shard, named % self.shards, **dict(zip(names, [named // self.shards, *sums], strict=True)))
+        """For each named word: the tables in its restaurant, and those that serve it. By default a pair has one."""
+        entries, homes = np.divmod(named, self.shards)
+        sums = [totals(side, tables, len(named)) for side in sides]
+        return bundle(shard, homes, **dict(zip(columns, [entries, *sums], strict=True)))
 
     def first_seating(self, shard: Inbox) -> Iterator[pa.Table]:
         """Start with one table for each dish, which is Kneser-Ney smoothing."""
-        left, right, customers, _ = _summed_pairs(shard)
-        for names, chosen in ((FIXED_TABLES, customers == 1), (OPEN_TABLES, customers > 1)):
-            yield self._report_tables(shard.target, names, left[chosen], right[chosen], np.ones(chosen.sum()))
-        context, dish, customers = (column[customers > 1] for column in (left, right, customers))
-        yield keep(shard.target, context=context, dish=dish, customers=customers, sampled_tables=0 * customers)
+        left, right = shard["left"], shard["right"]
+        _, customers, of_report = _summed_pairs(_pair_hashes(left, right), shard["occurrences"])
+        example = np.empty(len(customers), np.int64)
+        example[of_report] = np.arange(len(left))
+        lone, repeated = example[customers == 1], example[customers > 1]
+        repeated = repeated[np.lexsort((right[repeated], left[repeated]))]
+        for columns, chosen in (FIXED_TABLES, lone), (OPEN_TABLES, repeated):
+            named, places = distinct(np.concatenate([left[chosen], right[chosen]]))
+            context, dish = np.split(places, 2)
+            yield self._report_tables(shard.target, columns, named, [context, dish], None)
+        yield keep(shard.target, named=named, context=context, dish=dish, customers=customers[of_report[repeated]])
 
     def reseat_contexts(self, sweep: int, parent: Parent, shard: Inbox) -> Iterator[pa.Table]:
-        context, dish, customers = shard["context"], shard["dish"], shard["customers"]
-        named, places = np.unique(np.concatenate([context, dish]), return_inverse=True)
+        named, context, dish, customers = (shard[name] for name in SEATED)
         context_rate, dish_weight = (shard.answers(name, named % self.shards).to_numpy() for name in RATES)
-        rates = context_rate[places[: len(context)]].astype(float) * dish_weight[places[len(context) :]] / parent.weight
+        rates = context_rate[context].astype(float) * dish_weight[dish] / parent.weight
         random = np.random.default_rng([self.prior.seed, sweep, shard.target, 1])
-        tables = draw_tables(customers, rates, self.prior.discount, random)
-        sampled = shard["sampled_tables"] + tables * (sweep > self.prior.burn_in)
-        yield self._report_tables(shard.target, OPEN_TABLES, context, dish, tables)
-        yield keep(shard.target, context=context, dish=dish, customers=customers, sampled_tables=sampled)
+        tables = draw_tables(customers, rates, self.prior.discount, self.stirling, random)
+        yield self._report_tables(shard.target, OPEN_TABLES, named, [context, dish], tables)
+        if sweep > self.prior.burn_in:
+            earlier = shard["further_tables"]
+            yield keep(shard.target, further_tables=tables - 1 + (earlier if len(earlier) else 0))
 
     def reseat_parent(self, sweep: int, before: Parent | None, shard: Inbox) -> Iterator[pa.Table]:
         """Seat one customer for each table of the contexts, then draw the word distribution that they all share."""
         prior, fixed, asked = self.prior, shard["fixed_word"], shard["open_word"]
         size = max(fixed.max(initial=-1), asked.max(initial=-1)) + 1
-        fixed_in_context, fixed_serving = (totals(fixed, shard[name], size) for name in list(FIXED_TABLES)[1:])
-        in_context = fixed_in_context + totals(asked, shard["open_in_context"], size)
-        customers = fixed_serving + totals(asked, shard["open_serving"], size)
+        fixed_sums = {name: totals(fixed, shard[name], size) for name in ("fixed_in_context", "fixed_serving")}
+        in_context = fixed_sums["fixed_in_context"] + totals(asked, shard["open_in_context"], size)
+        customers = fixed_sums["fixed_serving"] + totals(asked, shard["open_serving"], size)
 
         random = np.random.default_rng([prior.seed, sweep, shard.target, 2])
-        tables, base_mass = np.ones(size, np.int64), prior.parent_discount
-        if before is not None:
+        if before is None:
+            tables, base_mass = np.ones(size, np.int64), prior.parent_discount
+            yield keep(shard.target, fixed_word=np.arange(size), **fixed_sums, **{name: shard[name] for name in SEATED})
+        else:
             same_in_all_shards = np.random.default_rng([prior.seed, sweep])
             rate = table_rates(before.tables, prior.parent_discount, prior.parent_strength, same_in_all_shards)
-            rates = np.full(size, rate / (before.vocabulary + 1))
-            tables, base_mass = draw_tables(customers, rates, prior.parent_discount, random), self._base_mass(before)
-        mass = customers - prior.parent_discount * tables
-        weights = random.gamma(mass + base_mass)
+            rates, base_mass = np.full(size, rate / (before.vocabulary + 1)), self._base_mass(before)
+            tables = draw_tables(customers, rates, prior.parent_discount, self.parent_stirling, random)
+        weights = random.gamma(customers - prior.parent_discount * tables + base_mass)
         rates = table_rates(in_context, prior.discount, prior.strength, random)
         yield bundle(shard.target, shard.senders("open_word"), context_rate=rates[asked], dish_weight=weights[asked])
-
-        sampled = slice(None if sweep > prior.burn_in else 0)
-        yield keep(
-            shard.target,
-            fixed_word=np.arange(size),
-            fixed_in_context=fixed_in_context,
-            fixed_serving=fixed_serving,
-            sampled_in_context=np.concatenate([shard["sampled_in_context"], in_context[sampled]]),
-            sampled_parent_mass=np.concatenate([shard["sampled_parent_mass"], mass[sampled]]),
-            sums=np.array(Parent(size, customers.sum(), tables.sum(), weights.sum()), float),
-            **{name: shard[name] for name in SEATED},
-        )
+        yield keep(shard.target, sums=np.array(Parent(size, customers.sum(), tables.sum(), weights.sum()), float))
+        if sweep > prior.burn_in:
+            seatings = np.concatenate([shard["word_seatings"], in_context, customers, tables])
+            yield keep(shard.target, word_seatings=seatings, further_tables=shard["further_tables"])
 
     def _base_mass(self, parent: Parent) -> float:
         return (self.prior.parent_strength + self.prior.parent_discount * parent.tables) / (parent.vocabulary + 1)
 
     def ask(self, block: Inbox) -> Iterator[pa.Table]:
         yield from self.report_pairs(block)
-        yield bundle(block.target, block["word"] % self.shards, open_word=block["word"] // self.shards)
-
-    def predict(self, parents: list[Parent], shard: Inbox) -> Iterator[pa.Table]:
-        """The terms of the predictive probability: one for each pair, and two for each word and sample."""
-        prior = self.prior
-        left, right, customers, of_report = _summed_pairs(shard)
-        seated = places_in(_pair_hashes(left, right), _pair_hashes(shard["context"], shard["dish"]))
-        tables = np.minimum(np.append(shard["sampled_tables"] / prior.samples, 1)[seated], customers)
-        yield bundle(shard.target, shard.senders("left"), own_mass=(customers - prior.discount * tables)[of_report])
-
-        def by_sample(name: str) -> np.ndarray:
-            known = np.column_stack(np.split(shard[name], prior.samples))
-            return np.vstack([known, np.zeros(prior.samples)])[np.minimum(shard["open_word"], len(known))]
-
-        backoff = prior.strength + prior.discount * by_sample("sampled_in_context")
-        parent = by_sample("sampled_parent_mass") + [self._base_mass(sample) for sample in parents]
-        parent /= [prior.parent_strength + sample.customers for sample in parents]
-        widths = np.full(len(parent), prior.samples)
-        answers = {"backoff_mass": lists(backoff.ravel(), widths), "parent_probability": lists(parent.ravel(), widths)}
-        yield bundle(shard.target, shard.senders("open_word"), **answers)
-
-    def score(self, smoothing: float, unigram_total: float, block: Inbox) -> Iterator[pa.Table]:
-        numbers, counts, lengths = block["word"], block["count"], block["length"]
+        entries, homes = np.divmod(block["word"][block["count"] > 1], self.shards)
+        yield bundle(block.target, homes, open_word=entries)
+
+    def answer(self, shard: Inbox) -> Iterator[pa.Table]:
+        """The sampled seatings of the pairs and words that the blocks have asked for."""
+        hashes, customers, of_report = _summed_pairs(_pair_hashes(shard["left"], shard["right"]), shard["occurrences"])
+        named = shard["named"]
+        seated = places_in(hashes, _pair_hashes(named[shard["context"]], named[shard["dish"]]))
+        further = np.append(shard["further_tables"], 0)[seated]
+        of_pairs = {"customers": customers[of_report], "further_tables": further[of_report]}
+        yield bundle(shard.target, shard.senders("occurrences"), **of_pairs)
+
+        seatings = np.column_stack(np.split(shard["word_seatings"], 3 * self.prior.samples))[shard["open_word"]]
+        as_lists = lists(seatings.ravel(), np.full(len(seatings), seatings.shape[1]))
+        yield bundle(shard.target, shard.senders("open_word"), word_seatings=as_lists)
+
+    def score(self, parents: list[Parent], smoothing: float, train_tokens: int, block: Inbox) -> Iterator[pa.Table]:
+        prior, numbers, counts, lengths = self.prior, block["word"], block["count"], block["length"]
         left, right, of_token = _block_pairs(block)
         homes = spread(_pair_hashes(numbers[left], numbers[right]), self.shards)
-        mass = block.answers("own_mass", homes).to_numpy().astype(float)
-        backoff, parent = (
-            block.answers(name, numbers % self.shards).flatten().to_numpy().reshape(len(numbers), -1).astype(float)
-            for name in ("backoff_mass", "parent_probability")
-        )
-        for sample in range(self.prior.samples):
-            mass += backoff[left, sample] * parent[right, sample] / self.prior.samples
+        customers, further = (block.answers(name, homes).to_numpy() for name in ("customers", "further_tables"))
+        mass = customers - prior.discount * (np.minimum(customers, 1) + further / prior.samples)
+
+        # A word that training saw at most once has only one possible seating, and was not asked for.
+        seatings = np.tile(counts, (3 * prior.samples, 1))
+        answered = block.answers("word_seatings", numbers[counts > 1] % self.shards).flatten().to_numpy()
+        seatings[:, counts > 1] = answered.reshape(-1, len(seatings)).T
+        for parent, (in_context, in_parent, tables) in zip(parents, np.split(seatings, prior.samples), strict=True):
+            shared = in_parent - prior.parent_discount * tables + self._base_mass(parent)
+            shared /= (prior.parent_strength + parent.customers) * prior.samples
+            mass += (prior.strength + prior.discount * in_context)[left] * shared[right]
+
+        unigram_total = train_tokens + smoothing * (parents[0].vocabulary + 1)
         of_pair = {
             "n_known": counts[right] > 0,
             "unigram_score": np.log10((counts + smoothing) / unigram_total)[right],
-            "score": np.log10(np.minimum(mass / (self.prior.strength + counts[left]), 1.0)),
+            "score": np.log10(np.minimum(mass / (prior.strength + counts[left]), 1.0)),
         }
         documents = {"doc_id": block.column("doc_id"), "training": block["training"], "n_tokens": lengths}
         yield pa.table(documents | {name: group_sums(value[of_token], lengths) for name, value in of_pair.items()})
@@ -232,27 +244,33 @@ def _part(bundles: DataFrame, columns: dict[str, str]) -> DataFrame:
     return bundles.select("target", "sender", *columns).dropna(how="all", subset=list(columns))
 
 
+def _together(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def _sample_seatings(blocks: DataFrame, franchise: _Franchise) -> tuple[DataFrame, list[Parent]]:
     """Run the chain. Returns the shards' sampled seatings and the parent's sums for each sample."""
-    reported = bundle_schema(**SEATED, **FIXED_TABLES, **OPEN_TABLES, **SAMPLES)
-    pooled = bundle_schema(**SEATED, **FIXED_TABLES, **SAMPLES, **RATES, **SUMS)
     sums = [F.coalesce(F.sum(F.col("sums")[place]), F.lit(0.0)) for place in range(len(Parent._fields))]
+    pooled = bundle_schema(**SEATED, **FIXED_TABLES, **PAIR_SAMPLES, **WORD_SAMPLES, **RATES, sums="double")
 
     def pool(tables: DataFrame, sweep: int, before: Parent | None) -> tuple[Stored, Parent]:
         result = Stored(per_target(tables, partial(franchise.reseat_parent, sweep, before), pooled), "seating")
         return result, Parent(*result.rows.agg(*sums).first())
 
     pairs = per_bundle(blocks, franchise.report_pairs, bundle_schema(**PAIRS))
-    state, parent = pool(per_target(pairs, franchise.first_seating, reported), 0, None)
-    parents = []
+    tables = per_target(pairs, franchise.first_seating, bundle_schema(**SEATED, **FIXED_TABLES, **OPEN_TABLES))
+    first, parent = pool(tables, 0, None)
+    state, parents, seated = first, [], _part(first.rows, SEATED)
     for sweep in range(1, franchise.prior.burn_in + franchise.prior.samples + 1):
         earlier, reseat = state, partial(franchise.reseat_contexts, sweep, parent)
-        tables = per_target(_part(earlier.rows, SEATED | RATES), reseat, reported)
-        tables = tables.unionByName(_part(earlier.rows, FIXED_TABLES | SAMPLES), allowMissingColumns=True)
-        state, parent = pool(tables, sweep, parent)
+        rated = _together(seated, _part(earlier.rows, RATES | PAIR_SAMPLES))
+        tables = per_target(rated, reseat, bundle_schema(**OPEN_TABLES, **PAIR_SAMPLES))
+        kept = _part(first.rows, FIXED_TABLES), _part(earlier.rows, WORD_SAMPLES)
+        state, parent = pool(_together(tables, *kept), sweep, parent)
         parents.append(parent)
-        earlier.discard()
-    return _part(state.rows, SEATED | SAMPLES), parents[franchise.prior.burn_in :]
+        if earlier is not first:
+            earlier.discard()
+    return _together(seated, _part(state.rows, PAIR_SAMPLES | WORD_SAMPLES)), parents[franchise.prior.burn_in :]
 
 
 def score_documents(
@@ -279,10 +297,10 @@ def score_documents(
         docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("counted")),
         cut=_tokens,
         describe=franchise.number_words,
-        columns={"word": "long", "count": "long"},
+        columns={"word": COUNT, "count": COUNT},
         assemble=_numbered_block,
         schema=bundle_schema(
-            doc_id=id_type, training="boolean", length="long", positions="binary", word="long", count="long"
+            doc_id=id_type, training="boolean", length="long", positions="binary", word=COUNT, count=COUNT
         ),
         shards=franchise.shards,
         block_bytes=block_bytes,
@@ -292,16 +310,11 @@ def score_documents(
     train_tokens = lengths.where("training").agg(F.sum("length")).first()[0] or 0
     seatings, parents = _sample_seatings(blocks, franchise)
 
-    questions = per_bundle(blocks, franchise.ask, bundle_schema(**PAIRS, open_word="long"))
-    answers = per_target(
-        questions.unionByName(seatings, allowMissingColumns=True),
-        partial(franchise.predict, parents),
-        bundle_schema(**PREDICTIONS),
-    )
-    unigram_total = train_tokens + unigram_smoothing * (parents[0].vocabulary + 1)
+    questions = per_bundle(blocks, franchise.ask, bundle_schema(**PAIRS, open_word=COUNT))
+    answers = per_target(_together(questions, seatings), franchise.answer, bundle_schema(**PREDICTIONS))
     scores = per_target(
-        blocks.unionByName(answers, allowMissingColumns=True),
-        partial(franchise.score, unigram_smoothing, unigram_total),
+        _together(blocks, answers),
+        partial(franchise.score, parents, unigram_smoothing, train_tokens),
         f"doc_id {id_type}, training boolean, n_tokens long, n_known long, unigram_score double, score double",
     )
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))

@@ -17,7 +17,7 @@ TABULATED = 512
 CELLS_PER_BATCH = 1 << 19
 
 
-def log_stirling(discount: float, customers: int) -> np.ndarray:
+def log_stirling(discount: float, customers: int = TABULATED) -> np.ndarray:
     """``log S(c, t)`` for all ``c`` and ``t`` up to ``customers``."""
     table = np.full((customers + 1, customers + 1), -np.inf)
     table[0, 0] = 0.0
@@ -34,13 +34,14 @@ def table_rates(tables: np.ndarray | int, discount: float, strength: float, rand
     return discount * random.gamma(strength / discount + tables)
 
 
-def draw_tables(customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Reseat each dish's customers, of whom it has one at least, and return its number of tables."""
+def draw_tables(
+    customers: np.ndarray, rates: np.ndarray, discount: float, stirling: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Reseat each dish's one or more customers, and return its tables. ``stirling`` is ``log_stirling(discount)``."""
     tables = np.ones(len(customers), np.int64)
     rates = np.maximum(rates, 1e-30)
     widths = 1 << np.ceil(np.log2(customers)).astype(np.int64)
-    stirling = log_stirling(discount, min(TABULATED, int(widths.max(initial=1))))
-    for width in np.unique(widths[(widths > 1) & (widths <= TABULATED)]):
+    for width in 1 << np.arange(1, TABULATED.bit_length()):
         alike = np.flatnonzero(widths == width)
         for part in slices(widths[alike], CELLS_PER_BATCH):
             dishes = alike[part]
@@ -60,6 +61,7 @@ def _draw_crowded(customers: np.ndarray, rates: np.ndarray, discount: float, ran
         too_small = np.log(rates) + np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(customers)
         low, high = np.where(too_small, middle, low), np.where(too_small, high, middle)
     gap = np.exp(low)
-    mean = -rates * np.expm1(discount * low) / discount
-    chance = np.clip(customers * gap / (1 - discount * (1 - gap)) / mean, 1e-4, 1.0)
-    return np.minimum(1 + random.binomial(np.rint(mean / chance).astype(np.int64), chance), customers)
+    mean, slope = -rates * np.expm1(discount * low) / discount, 1 - discount * (1 - gap)
+    further = np.maximum(mean - 1 + np.minimum((1 - gap) * (1 - discount) / (2 * slope**2), 1), 0)
+    trials = np.floor(further / np.clip(customers * gap / slope / mean, 1e-4, 1)).astype(np.int64) + 1
+    return np.minimum(1 + random.binomial(trials, further / trials), customers)
