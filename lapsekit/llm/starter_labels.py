@@ -70,6 +70,14 @@ class _Inventor(Random):
         ending = self.choices(("", ",", ".", "***"), (8, 2, 2, 1))[0]
         return f"{before[:1].upper()}{before[1:]}{value}{ending} {self.prose(4)}".rstrip(), len(before)
 
+    def noise(self) -> str:
+        """A line as crawled text has many: shouted, in title case, with stray letters or with a word stuck."""
+        forms = self.choices(("w", "w,", "w. N", "^", "^. N", "N. ^. N", "at"), (8, 1, 1, 2, 1, 1, 2), k=6)
+        words = self.filled(" ".join(forms)).split()
+        words[2:3] *= self.choice((1, 1, 1, 1, 4, 20))
+        ending = self.choice(("", "", self.text("!?*~#", self.randint(1, 3))))
+        return self.choice((str, str.upper, str.title))(" ".join(word + ending for word in words))
+
     def phrase(self, separator: str) -> str:
         words = self.choices(DICTIONARY, k=self.randint(2, 5))
         return separator.join(words) if separator else "".join(map(str.capitalize, words))
@@ -123,12 +131,13 @@ class _Inventor(Random):
         return self.choices(list(forms), forms.values())[0]
 
 
-def personal_data_examples(spark: SparkSession, rows: int = 1500, seed: int = 0) -> DataFrame:
-    """``text, spans``: lines of which half hold one piece of personal data, and half something that only looks like it."""
+def personal_data_examples(spark: SparkSession, rows: int = 2400, seed: int = 0) -> DataFrame:
+    """``text, spans``: lines with a piece of personal data, lines with something like it, and noise, in turn."""
     invent, examples = _Inventor(seed), []
     for row in range(rows):
-        if row % 2:
-            examples.append((invent.sentence("", invent.filled(invent.choice(HARMLESS)))[0], []))
+        if row % 3:
+            look_alike = invent.sentence("", invent.filled(invent.choice(HARMLESS)))[0]
+            examples.append((look_alike if row % 3 == 1 else invent.noise(), []))
             continue
         kind = invent.choice(("person", "account", *PERSONAL))
         form, lead = map(invent.choice, PERSONAL[kind])
