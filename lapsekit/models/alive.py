@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.times import through
+from lapsekit.models.errors import NotConverged
 from lapsekit.operators.activity import user_days
 from lapsekit.session import materialize
 
@@ -107,7 +108,10 @@ def _log_likelihood(evidence: DataFrame, logs: np.ndarray) -> tuple[float, np.nd
 
 
 def fit_parameters(histories: DataFrame, tolerance: float = 1e-10, max_steps: int = 100) -> np.ndarray:
-    """The maximum-likelihood ``(r, alpha, a, b)``. It stops when a step promises less than ``tolerance`` per user."""
+    """The maximum-likelihood ``(r, alpha, a, b)``. It stops when a step promises less than ``tolerance`` per user.
+
+    If that has not happened after ``max_steps``, it raises ``NotConverged``.
+    """
     n_users, repeats, span = histories.agg(F.count("*"), F.avg("repeats"), F.avg("span_days")).first()
     if not repeats:
         return np.ones(4)
@@ -122,13 +126,13 @@ def fit_parameters(histories: DataFrame, tolerance: float = 1e-10, max_steps: in
         step *= reach / max(np.abs(step).max(), reach)
         step = np.clip(logs + step, -_LOG_LIMIT, _LOG_LIMIT) - logs
         if gradient @ step < tolerance * n_users:
-            break
+            return np.exp(logs)
         trial = _log_likelihood(evidence, logs + step)
         if trial[0] > value:
             logs, (value, gradient, hessian), reach = logs + step, trial, min(2 * reach, _LONGEST_STEP)
         else:
             reach = np.abs(step).max() / 4
-    return np.exp(logs)
+    raise NotConverged("the model of visits", max_steps)
 
 
 def alive_probability(histories: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from lapsekit.models.inputs import ModelInput, input_stages
+from lapsekit.models.inputs import ModelInput, fit_on_inputs
 from lapsekit.models.logistic import class_sizes, score
 from lapsekit.models.validation import area_under_roc
 from lapsekit.session import small_frame
@@ -30,7 +29,7 @@ def feature_importance(
         forest = RandomForestClassifier(
             labelCol="churned", numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed
         )
-        model = Pipeline(stages=[*input_stages(inputs), forest]).fit(training)
+        model = fit_on_inputs(forest, inputs, training)
         shares = model.stages[-1].featureImportances.toArray().tolist()
         if _has_both_classes(test):
             test_auc = area_under_roc(score(model, test))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 
 from lapsekit.functions.times import SECONDS_PER_DAY
 from lapsekit.operators.features import feature_name
@@ -62,10 +63,9 @@ def all_inputs(spec: ChurnSpec) -> list[ModelInput]:
     return count_inputs(spec) + recency_inputs(spec) + timing
 
 
-def input_stages(inputs: Sequence[ModelInput]) -> list[Transformer]:
-    """The stages that build the vector ``features``. Saved with a model, they record its inputs' names and scales."""
+def fit_on_inputs(estimator: Estimator, inputs: Sequence[ModelInput], training: DataFrame) -> PipelineModel:
+    """Fit ``estimator`` to the vector of ``inputs``. The model builds that vector itself, also once it is reloaded."""
     scaled = ", ".join(f"{item.expression} AS scaled_{item.name}" for item in inputs)
-    return [
-        SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"scaled_{item.name}" for item in inputs], outputCol="features"),
-    ]
+    scaling = SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__")
+    assembling = VectorAssembler(inputCols=[f"scaled_{item.name}" for item in inputs], outputCol="features")
+    return PipelineModel([scaling, assembling, estimator.fit(assembling.transform(scaling.transform(training)))])

@@ -6,17 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.models.inputs import ModelInput, input_stages
+from lapsekit.models.errors import NotConverged
+from lapsekit.models.inputs import ModelInput, count_inputs, fit_on_inputs
 from lapsekit.operators.activity import timeline
 from lapsekit.operators.features import count_matrix
 from lapsekit.operators.ranking import with_rank
 from lapsekit.session import materialize, small_frame
+from lapsekit.sinks.files import Files
 from lapsekit.spec import ChurnSpec
 
 PENALTY = 0.005
@@ -55,23 +57,41 @@ def class_sizes(anchors: DataFrame) -> tuple[int, int]:
 
 
 def fit_churn(
-    training: DataFrame, inputs: Sequence[ModelInput], penalty: float = PENALTY, standardize: bool = False
+    training: DataFrame,
+    inputs: Sequence[ModelInput],
+    penalty: float = PENALTY,
+    standardize: bool = False,
+    max_steps: int = 500,
 ) -> ChurnFit:
     """Minimise the mean log loss plus ``penalty`` times the sum of squared weights, leaving the intercept free.
 
     With ``standardize``, the penalty applies to the weights of inputs scaled to unit variance. That takes far fewer
-    passes when the inputs differ widely in scale.
+    passes when the inputs differ widely in scale. A fit that takes ``max_steps`` raises ``NotConverged``.
     """
     n_train, n_churned = class_sizes(training)
     model = None
     if 0 < n_churned < n_train:
         logistic = LogisticRegression(
-            labelCol="churned", regParam=2 * penalty, standardization=standardize, maxIter=500
+            labelCol="churned", regParam=2 * penalty, standardization=standardize, maxIter=max_steps
         )
-        model = Pipeline(stages=[*input_stages(inputs), logistic]).fit(training)
+        model = fit_on_inputs(logistic, inputs, training)
+        if model.stages[-1].summary.totalIterations >= max_steps:
+            raise NotConverged("the logistic model", max_steps)
     return ChurnFit(model, inputs, n_train, n_churned)
 
 
+def fit_count_model(summary: DataFrame, spec: ChurnSpec) -> ChurnFit:
+    """The model on the counts of all settled labels."""
+    return fit_churn(materialize(count_matrix(summary, spec.settled()), "counts"), count_inputs(spec))
+
+
+def saved_count_model(path: str, summary: DataFrame, spec: ChurnSpec) -> PipelineModel | None:
+    """Load the count model at ``path``. Only if there is none yet is it fitted to ``summary`` and saved there."""
+    if Files(summary.sparkSession, path).exists(path):
+        return PipelineModel.load(path)
+    return fit_count_model(summary, spec).save(path)
+
+
 def score(model: PipelineModel | None, anchors: DataFrame, fallback: float | None = None) -> DataFrame:
     """Add ``probability``, the predicted chance of churn. Without a model it is ``fallback``."""
     if model is None:

@@ -1,21 +1,26 @@
-"""Ready-made models on a data folder. Models and scores are saved to fresh scratch folders."""
+"""Ready-made models on a data folder.
+
+A model is saved at ``model_path`` and a result replaces the table at ``target``; both default to fresh scratch folders.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.models import alive, forecast, segments, validation
 from lapsekit.models.importance import feature_importance
-from lapsekit.models.inputs import all_inputs, count_inputs
-from lapsekit.models.logistic import fit_churn, rank_at_risk, score
+from lapsekit.models.inputs import all_inputs
+from lapsekit.models.logistic import fit_churn, fit_count_model, rank_at_risk, saved_count_model, score
 from lapsekit.models.return_time import absence_labels, predict_absence
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.features import count_matrix, feature_matrix
 from lapsekit.operators.summary import as_summary
 from lapsekit.session import materialize, scratch_folder
+from lapsekit.sinks.files import Files
 from lapsekit.sinks.table import Table
 from lapsekit.sources.action_tables import read_activity, read_events
 from lapsekit.spec import WEB_PRODUCT, WEB_PRODUCT_LOGGED_SINCE
@@ -39,8 +44,8 @@ def _split_in_time(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored.where(F.col("day") < FIRST_TEST_DAY - SETTLED.grace), stored.where(F.col("day") >= FIRST_TEST_DAY)
 
 
-def _publish(rows: DataFrame, purpose: str) -> DataFrame:
-    table = Table(rows.sparkSession, scratch_folder(rows.sparkSession, purpose))
+def _publish(rows: DataFrame, target: str | None) -> DataFrame:
+    table = Table(rows.sparkSession, target or scratch_folder(rows.sparkSession, "scores"))
     table.replace(rows)
     return table.read()
 
@@ -63,10 +68,10 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.user_segments(_events(spark, data_dir), WEB_PRODUCT)
 
 
-def churn_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_logistic_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save the logistic model on counts, and return its weights."""
-    fit = fit_churn(_settled_counts(_events(spark, data_dir)), count_inputs(SETTLED))
-    fit.save(scratch_folder(spark, "churn-model"))
+    fit = fit_count_model(as_summary(_events(spark, data_dir)), WEB_PRODUCT)
+    fit.save(model_path or scratch_folder(spark, "churn-model"))
     return fit.weights(spark)
 
 
@@ -80,20 +85,27 @@ def lookback_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.select_lookback(_settled_counts(_events(spark, data_dir)), SETTLED)
 
 
-def at_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users of the last observed week, ranked by a saved and reloaded count model."""
-    events, last = _events(spark, data_dir), WEB_PRODUCT.last_observed_day
-    model = fit_churn(_settled_counts(events), count_inputs(SETTLED)).save(scratch_folder(spark, "churn-model"))
-    return _publish(rank_at_risk(model, as_summary(events), last - timedelta(days=6), last, WEB_PRODUCT), "at-risk")
+def at_risk_users(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, target: str | None = None
+) -> DataFrame:
+    """The users of the last observed week, ranked by the saved count model, which is fitted only if it is missing."""
+    summary, last = as_summary(_events(spark, data_dir)), WEB_PRODUCT.last_observed_day
+    model = saved_count_model(model_path or scratch_folder(spark, "churn-model"), summary, WEB_PRODUCT)
+    return _publish(rank_at_risk(model, summary, last - timedelta(days=6), last, WEB_PRODUCT), target)
 
 
-def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model on all feature families, and store its scores for later days."""
+def churn_scores(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Store the scores for later days of the saved model on all feature families, which is fitted if it is missing."""
     training, later = _split_in_time(feature_matrix(as_summary(_events(spark, data_dir)), SETTLED))
-    fit = fit_churn(training, all_inputs(SETTLED), standardize=True)
-    model = fit.save(scratch_folder(spark, "churn-model"))
-    scores = score(model, later, fallback=(fit.n_churned + 1) / (fit.n_train + 2))
-    return _publish(scores.select("day", "user_id", "churned", "probability"), "churn-scores")
+    model_path, fallback = model_path or scratch_folder(spark, "churn-model"), None
+    if Files(spark, model_path).exists(model_path):
+        model = PipelineModel.load(model_path)
+    else:
+        fit = fit_churn(training, all_inputs(SETTLED), standardize=True)
+        model, fallback = fit.save(model_path), (fit.n_churned + 1) / (fit.n_train + 2)
+    return _publish(score(model, later, fallback).select("day", "user_id", "churned", "probability"), target)
 
 
 def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.models.inputs import count_inputs, input_stages, recency_inputs
+from lapsekit.models.inputs import count_inputs, fit_on_inputs, recency_inputs
 from lapsekit.operators.activity import visits
 from lapsekit.operators.labels import LABEL_KEY, in_range
 from lapsekit.spec import ChurnSpec
@@ -29,6 +28,6 @@ def predict_absence(training: DataFrame, anchors: DataFrame, spec: ChurnSpec, sh
     if not deviation:
         return anchors.withColumn("predicted_days", F.lit(float(mean or spec.horizon_days)))
     ridge = LinearRegression(labelCol="days_away", regParam=shrinkage * deviation / n_train, solver="normal")
-    model = Pipeline(stages=[*input_stages(count_inputs(spec) + recency_inputs(spec)), ridge]).fit(training)
+    model = fit_on_inputs(ridge, count_inputs(spec) + recency_inputs(spec), training)
     bounded = F.least(F.greatest("prediction", F.lit(1.0)), F.lit(float(spec.horizon_days)))
     return model.transform(anchors).select(*anchors.columns, bounded.alias("predicted_days"))

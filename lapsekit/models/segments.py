@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.times import day_of, through
+from lapsekit.models.errors import NotConverged
 from lapsekit.operators.activity import attributable
 from lapsekit.session import concurrently, materialize
 from lapsekit.spec import ChurnSpec
@@ -30,24 +31,25 @@ def usage_profiles(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     )
 
 
-def user_segments(events: DataFrame, spec: ChurnSpec, segments: int = 5, restarts: int = 4) -> DataFrame:
+def user_segments(
+    events: DataFrame, spec: ChurnSpec, segments: int = 5, restarts: int = 4, max_steps: int = 300
+) -> DataFrame:
     """Group users by their usage: ``user_id, n_events, lapsed, segment, distance`` to the segment's mean.
 
-    K-means can settle in a poor optimum, so it starts ``restarts`` times and the tightest result is kept.
+    K-means can settle in a poor optimum, so it starts ``restarts`` times and the tightest result is kept. If that one
+    took ``max_steps``, ``NotConverged`` is raised. With fewer kinds of usage than segments, some segments stay unused.
     """
     profiles = materialize(usage_profiles(events, spec), "profiles").withColumn("features", array_to_vector("usage"))
+    if profiles.isEmpty():
+        return profiles.selectExpr("user_id", "n_events", "lapsed", "0 AS segment", "0D AS distance")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=5e-3, predictionCol="segment").fit(profiles)
-
-    kinds = [row.usage for row in profiles.select("usage").distinct().take(segments + 1)]
-    if len(kinds) <= segments:
-        # There is nothing to cluster: each kind of usage is a segment of its own.
-        position = F.array_position(F.lit(kinds).cast("array<array<double>>"), F.col("usage"))
-        assigned = profiles.withColumn("segment", position.cast("int") - 1)
-    else:
-        models = concurrently(events.sparkSession, fit, range(restarts))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+        return KMeans(k=segments, seed=seed, maxIter=max_steps, tol=5e-3, predictionCol="segment").fit(profiles)
+
+    best = min(concurrently(events.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_steps:
+        raise NotConverged("k-means", max_steps)
+    assigned = best.transform(profiles)
 
     axes = range(len(spec.actions))
     means = assigned.groupBy("segment").agg(F.array(*[F.avg(F.col("usage")[axis]) for axis in axes]).alias("mean"))
