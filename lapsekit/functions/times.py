@@ -18,6 +18,11 @@ def day_of(ts: str = "ts") -> Column:
     return F.col(ts).cast("date")
 
 
+def hour_of(ts: str = "ts") -> Column:
+    """The moment at which the clock hour of a timestamp column begins."""
+    return day_of(ts).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * F.hour(ts)
+
+
 def midnight(day: date) -> Column:
     """The moment at which ``day`` begins."""
     return F.lit(day).cast("timestamp_ntz")

@@ -1,7 +1,8 @@
 """Windows that start or end at an exact moment instead of at midnight.
 
-A daily summary is too coarse for these, so events are shuffled at full resolution. They are keyed by user *and day*,
-never by user alone, which spreads a dominant account over as many tasks as it has days.
+Whole hours are taken from hourly totals, which are aggregated on the map side. Single events matter only in the hours
+in which a window starts or ends, and are keyed by user *and hour*, so a dominant account spreads over as many tasks as
+it has hours.
 """
 
 from __future__ import annotations
@@ -9,39 +10,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsekit.functions.times import SECONDS_PER_DAY, day_of, on_days, plus_days, seconds_between, through
+from lapsekit.functions.times import SECONDS_PER_DAY, hour_of, on_days, plus_days, seconds_between, through
 from lapsekit.operators.activity import activity_of, attributable, first_seen
 from lapsekit.operators.calendar import for_each
-from lapsekit.operators.lookbacks import LookbackGrid
-from lapsekit.operators.summary import LAST_TS, N_EVENTS, action_position, as_summary, each_action
+from lapsekit.operators.summary import action_position, each_action
+from lapsekit.session import materialize
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
+_HOUR = ["user_id", "hour"]
 
-def _instants(events: DataFrame) -> DataFrame:
-    """One row per user, action and moment, with its ``day`` and the number of events ``n``."""
-    counted = attributable(events).groupBy("user_id", "action", "ts").agg(F.count("*").alias("n"))
-    return counted.withColumn("day", day_of())
+
+def _by_hour(events: DataFrame) -> DataFrame:
+    return attributable(events).select("user_id", hour_of().alias("hour"), "action", "ts")
+
+
+def _hourly(events: DataFrame, moment: Column) -> DataFrame:
+    """One row per user, hour and action, with the number of events ``n`` and the aggregate ``moment`` as ``ts``."""
+    return _by_hour(events).groupBy(*_HOUR, "action").agg(moment.alias("ts"), F.count("*").alias("n"))
+
+
+def _instants(events: DataFrame, hours: DataFrame) -> DataFrame:
+    """The same with one row per moment, but only within the given hours of the given users."""
+    inside = _by_hour(events).join(hours, _HOUR, "left_semi")
+    return inside.groupBy(*_HOUR, "action", "ts").agg(F.count("*").alias("n"))
+
+
+def _hours_of(moments: DataFrame) -> DataFrame:
+    return moments.select("user_id", hour_of().alias("hour")).distinct()
 
 
 def newcomers(events: DataFrame, spec: ChurnSpec) -> DataFrame:
-    """The users whose first activity falls in the range, as ``user_id, first_ts``."""
+    """The users whose first activity falls in the range, as ``user_id, first_ts``. They are computed once."""
     starts = first_seen(attributable(activity_of(events, spec)).where(through(spec.last_day)))
-    return starts.where(on_days(spec.start, spec.last_day, "first_ts"))
+    return materialize(starts.where(on_days(spec.start, spec.last_day, "first_ts")), "newcomers")
 
 
-def early_events(events: DataFrame, starts: DataFrame, spec: ChurnSpec, days: int) -> DataFrame:
-    """What ``newcomers`` did in their first ``days`` times 24 hours.
+def early_events(events: DataFrame, starts: DataFrame, spec: ChurnSpec, spans: Sequence[int]) -> DataFrame:
+    """What ``newcomers`` did within the longest of ``spans``, each a number of times 24 hours from their start.
 
-    Returns ``user_id, first_ts, action, delay, n``: the user had ``n`` events ``delay`` whole seconds after starting.
+    Returns ``user_id, first_ts, action, delay, n``: ``n`` events that lie in the same spans, the first of them
+    ``delay`` whole seconds after the start.
     """
-    early_day = F.date_add(day_of("first_ts"), "day_no").alias("day")
-    early_days = for_each(starts, day_no=range(days + 1)).select("user_id", "first_ts", early_day)
-    instants = _instants(events.where(on_days(spec.start, spec.last_day + timedelta(days=days))))
     ts, first_ts = F.col("ts"), F.col("first_ts")
-    early = instants.join(early_days, ["user_id", "day"]).where((ts >= first_ts) & (ts < plus_days(first_ts, days)))
+    events = events.where(on_days(spec.start, spec.last_day + timedelta(days=max(spans))))
+    edges = [plus_days(hour_of("first_ts"), days) for days in (0, *spans)]
+    whole_hours = _hourly(events, F.min("ts")).join(starts, "user_id").where(~F.col("hour").isin(*edges))
+    cut_hours = _by_hour(events).join(starts.withColumns({"hour": F.explode(F.array(*edges)), "n": F.lit(1)}), _HOUR)
+    early = whole_hours.unionByName(cut_hours).where((ts >= first_ts) & (ts < plus_days(first_ts, max(spans))))
     return early.select("user_id", "first_ts", "action", seconds_between(first_ts, ts).alias("delay"), "n")
 
 
@@ -53,7 +71,7 @@ def early_action_counts(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     starts = newcomers(events, spec)
     limits = {f"count_{days}": days * SECONDS_PER_DAY for days in spec.period_lengths}
     counts = (
-        early_events(events, starts, spec, max(spec.period_lengths))
+        early_events(events, starts, spec, spec.period_lengths)
         .groupBy("user_id", "action")
         .agg(*[F.sum(F.when(F.col("delay") < limit, F.col("n"))).alias(name) for name, limit in limits.items()])
     )
@@ -61,48 +79,45 @@ def early_action_counts(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     return rows.fillna(0, subset=list(limits))
 
 
-def _totals_since_midnight(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
-    """Add to each probe ``n_<position>`` and ``last_<position>``, for each action's earlier events of the same day."""
-    # The probes cut each day into stretches that end with a probe, so the wide running totals need one row per probe,
+def _earlier_totals(counted: DataFrame, probes: DataFrame, key: Sequence[str], actions: Sequence[str]) -> DataFrame:
+    """Add to each probe ``(*key, ts, probe)`` the totals of the rows of its key that lie strictly before it.
+
+    The arrays ``counts`` and ``last_times`` have one element per action.
+    """
+    # The probes cut each key into stretches that end with a probe, so the wide running totals need one row per probe,
     # not per event. Probes have no position, and sort ahead of the events of the same instant.
-    instants = _instants(events.where(F.col("action").isin(*actions)))
-    instants = instants.select("user_id", "day", "ts", action_position(actions).alias("position"), "n")
-    earlier_rows = Window.partitionBy("user_id", "day").orderBy("ts", "position")
-    stretch = F.count("days_back").over(earlier_rows.rowsBetween(Window.unboundedPreceding, -1))
+    rows = counted.select(*key, "ts", action_position(actions).alias("position"), "n")
+    earlier_rows = Window.partitionBy(*key).orderBy("ts", "position").rowsBetween(Window.unboundedPreceding, -1)
     positions = range(len(actions))
     stretches = (
-        instants.unionByName(probes, allowMissingColumns=True)
-        .withColumn("stretch", stretch)
-        .groupBy("user_id", "day", "stretch")
+        rows.unionByName(probes, allowMissingColumns=True)
+        .withColumn("stretch", F.count("probe").over(earlier_rows))
+        .groupBy(*key, "stretch")
         .agg(
             F.max("ts").alias("ts"),
-            F.max("days_back").alias("days_back"),
-            *[F.expr(f"sum(n) FILTER (WHERE position = {k}) AS n_{k}") for k in positions],
+            F.max("probe").alias("probe"),
+            *[F.expr(f"sum(IF(position = {k}, n, 0)) AS n_{k}") for k in positions],
             *[F.expr(f"max(ts) FILTER (WHERE position = {k}) AS last_{k}") for k in positions],
         )
     )
-    so_far = "PARTITION BY user_id, day ORDER BY stretch ROWS UNBOUNDED PRECEDING"
-    return stretches.where("days_back IS NOT NULL").selectExpr(
+    so_far = f"OVER (PARTITION BY {', '.join(key)} ORDER BY stretch ROWS UNBOUNDED PRECEDING)"
+    return stretches.where("probe IS NOT NULL").selectExpr(
         *probes.columns,
-        *[f"sum(n_{k}) OVER ({so_far}) AS n_{k}" for k in positions],
-        *[f"max(last_{k}) OVER ({so_far}) AS last_{k}" for k in positions],
+        f"array({', '.join(f'sum(n_{k}) {so_far}' for k in positions)}) AS counts",
+        f"array({', '.join(f'max(last_{k}) {so_far}' for k in positions)}) AS last_times",
     )
 
 
 def _totals_before(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
-    """Add to each probe ``(user_id, ts, days_back)`` what its user had done strictly before that moment.
-
-    The arrays ``counts`` and ``last_times`` have one element per action: its totals at midnight plus those since.
-    """
-    probes = probes.withColumn("day", day_of())
-    grid = LookbackGrid(actions, [ALL_HISTORY], [N_EVENTS, LAST_TS])
-    at_midnight = grid.as_columns(grid.at_anchors(as_summary(events), probes.select("user_id", "day")))
-    counts = [f"coalesce(n_{k}, 0) + {grid.column(name, ALL_HISTORY, N_EVENTS)}" for k, name in enumerate(actions)]
-    times = [f"coalesce(last_{k}, {grid.column(name, ALL_HISTORY, LAST_TS)})" for k, name in enumerate(actions)]
-    both = _totals_since_midnight(events, probes, actions).join(at_midnight, ["user_id", "day"])
-    return both.selectExpr(
-        *probes.columns, f"array({', '.join(counts)}) AS counts", f"array({', '.join(times)}) AS last_times"
-    )
+    """Add to each probe what its user had done strictly before it: in earlier hours, and earlier in its own."""
+    hours, probes = _hours_of(probes), probes.withColumn("hour", hour_of())
+    hour_starts = hours.selectExpr("user_id", "hour AS ts", "0 AS probe")
+    earlier = _earlier_totals(_hourly(events, F.max("ts")), hour_starts, ["user_id"], actions)
+    earlier = earlier.selectExpr("user_id", "ts AS hour", "counts AS earlier_counts", "last_times AS earlier_times")
+    both = _earlier_totals(_instants(events, hours), probes, _HOUR, actions).join(earlier, _HOUR)
+    counts = ", ".join(f"counts[{k}] + earlier_counts[{k}]" for k in range(len(actions)))
+    times = ", ".join(f"coalesce(last_times[{k}], earlier_times[{k}])" for k in range(len(actions)))
+    return both.selectExpr(*probes.columns, f"array({counts}) AS counts", f"array({times}) AS last_times")
 
 
 def event_time_lookbacks(events: DataFrame, trigger: str, spec: ChurnSpec) -> DataFrame:
@@ -112,12 +127,13 @@ def event_time_lookbacks(events: DataFrame, trigger: str, spec: ChurnSpec) -> Da
     probed at the moment itself and at the start of each window, and a window's count is the difference.
     """
     history = attributable(events).where(through(spec.last_day))
-    anchors = history.where((F.col("action") == trigger) & on_days(spec.start, spec.last_day))
-    reaches, ts, days_back = sorted({0, *spec.lookbacks}), F.col("ts"), F.col("days_back")
-    probes = for_each(anchors.select("user_id", "ts").distinct(), days_back=reaches)
-    probed = _totals_before(history, probes.withColumn("ts", plus_days(ts, -days_back)), spec.actions)
+    triggers = history.where((F.col("action") == trigger) & on_days(spec.start, spec.last_day))
+    anchors = materialize(triggers.select("user_id", "ts").distinct(), "anchors")
+    reaches, ts, days_back = sorted({0, *spec.lookbacks}), F.col("ts"), F.col("probe")
+    probes = for_each(anchors, probe=reaches).withColumn("ts", plus_days(ts, -days_back))
+    probed = _totals_before(history.where(F.col("action").isin(*spec.actions)), probes, spec.actions)
 
-    of_anchor = Window.partitionBy("user_id", "ts").orderBy("days_back")
+    of_anchor = Window.partitionBy("user_id", "ts").orderBy(days_back)
     at_starts = {f"before_{days}": F.lead("counts", n).over(of_anchor) for n, days in enumerate(reaches) if days}
     anchored = probed.withColumn("ts", plus_days(ts, days_back)).withColumns(at_starts).where(days_back == 0)
     counts = [

@@ -20,7 +20,7 @@ def action_adoption(events: DataFrame, spec: ChurnSpec, days: int = 28) -> DataF
     starts = newcomers(events, spec)
     month = F.trunc(day_of("first_ts"), "month").alias("cohort_month")
     key = ["cohort_month", "action"]
-    early = early_events(events, starts, spec, days)
+    early = early_events(events, starts, spec, [days])
     delays = early.groupBy("user_id", month, "action").agg(F.min("delay").alias("delay"))
     histogram = delays.groupBy(*key, "delay").agg(F.count("*").alias("n"))
     group = Window.partitionBy(*key)

@@ -31,16 +31,22 @@ def churn_rate_by_day_plan(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
     return daily.withColumns({"churn_rate": _churn_rate(), "churn_rate_7d": weekly_rate})
 
 
-def churn_by_plan_change(activity: DataFrame, spec: ChurnSpec) -> DataFrame:
+def churn_by_plan_change(activity: DataFrame, spec: ChurnSpec, plan_order: Sequence[str]) -> DataFrame:
     """Churn by the plans on which a user's previous and present active day closed. First days have no previous one.
 
-    Returns ``previous_plan, plan, n_anchors, n_churned, churn_rate``.
+    Returns ``move, previous_plan, plan, n_anchors, n_churned, churn_rate``. ``plan_order`` lists the plans from lowest
+    to highest, and ``move`` is ``upgrade``, ``downgrade`` or ``same``. All other plans are pooled as null, and a move
+    from or to one is ``unranked``.
     """
     plans = closing_plans(activity.where(through(spec.last_observed_day)))
+    plans = plans.withColumn("plan", F.when(F.col("plan").isin(*plan_order), F.col("plan")))
     previous_plan = F.lag("plan").over(timeline())
     days = with_neighbours(plans).withColumns({"previous_plan": previous_plan, "churned": churned(spec)})
     returns = days.where(in_range(spec.settled()) & F.col("previous_day").isNotNull())
-    return returns.groupBy("previous_plan", "plan").agg(*_anchor_counts()).withColumn("churn_rate", _churn_rate())
+    before, after = (F.array_position(F.lit(list(plan_order)), F.col(name)) for name in ("previous_plan", "plan"))
+    move = F.when(after > before, "upgrade").when(after < before, "downgrade").when(after == before, "same")
+    moves = returns.groupBy(move.otherwise("unranked").alias("move"), "previous_plan", "plan")
+    return moves.agg(*_anchor_counts()).withColumn("churn_rate", _churn_rate())
 
 
 def churn_rate_by_tenure(activity: DataFrame, spec: ChurnSpec, bands: Sequence[int] = BANDS) -> DataFrame:

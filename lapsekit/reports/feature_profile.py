@@ -10,7 +10,7 @@ from operator import add
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lapsekit.functions.bands import BANDS, band
@@ -22,8 +22,6 @@ from lapsekit.operators.summary import N_EVENTS, Measure, time_sums
 from lapsekit.session import materialize, small_frame
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
-MAX_BASKET_ACTIONS = 16
-
 _CELL = ["action", "lookback"]
 
 
@@ -106,35 +104,37 @@ def feature_drift(summary: DataFrame, spec: ChurnSpec, lookback: int = 28, bins:
     return complete.select("month", "action", "n_anchors", "n_zero", drift.alias("drift"))
 
 
+def _summed(groups: GroupedData) -> DataFrame:
+    return groups.agg(F.sum("n_anchors").alias("n_anchors"), F.sum("n_churned").alias("n_churned"))
+
+
+def _grown(prefixes: DataFrame) -> DataFrame:
+    """Extend each set by every action that follows it in a basket. Baskets with the same remainder are then merged."""
+    steps = prefixes.select("*", F.posexplode("rest").alias("place", "action"))
+    actions, rest = F.array_append("actions", F.col("action")), F.slice("rest", F.col("place") + 2, F.size("rest"))
+    return _summed(steps.groupBy(actions.alias("actions"), rest.alias("rest")))
+
+
 def churn_action_sets(summary: DataFrame, spec: ChurnSpec, lookback: int = 28, min_percent: int = 1) -> DataFrame:
     """The sets of actions that at least ``min_percent`` of the settled labels have all done within ``lookback`` days.
 
-    Returns ``actions, n_anchors, n_churned, churn_rate``. Baskets are counted as bit masks first, so subsets are
-    enumerated once per distinct basket and not once per label.
+    Returns ``actions, n_anchors, n_churned, churn_rate``. Equal baskets are counted first. Sets then grow by one action
+    per pass over that histogram, and only frequent ones grow further, so the work follows the size of the result.
     """
     names = sorted(spec.actions)
-    if len(names) > MAX_BASKET_ACTIONS:
-        raise ValueError(f"sets can be mined among at most {MAX_BASKET_ACTIONS} actions, not {len(names)}")
     recent = replace(spec.settled(), lookbacks=(lookback,), compat=False)
-    bits = [f"IF({count} > 0, {1 << bit}, 0)" for bit, count in enumerate(count_columns(recent, names))]
-    baskets = (
-        count_matrix(summary, recent)
-        .groupBy(F.expr(" + ".join(bits)).alias("basket"))
-        .agg(F.count("*").alias("n"), F.sum("churned").alias("n_churned"))
-    )
-    gathered = baskets.agg(F.collect_list(F.struct("*")).alias("baskets"), F.sum("n").alias("n_baskets"))
-
-    subsets = F.filter(F.sequence(F.lit(0), "basket"), lambda bits: bits.bitwiseAND(F.col("basket")) == bits)
-    frequent = (
-        gathered.select(F.inline("baskets"), "n_baskets")
-        .withColumn("subset", F.explode(subsets))
-        .groupBy("subset", "n_baskets")
-        .agg(F.sum("n").alias("n_anchors"), F.sum("n_churned").alias("n_churned"))
-        .where(f"subset > 0 AND n_anchors * 100 >= n_baskets * {min_percent}")
-    )
-    members = F.filter(F.lit(names), lambda _, bit: F.getbit("subset", bit) == 1)
-    rate = (F.col("n_churned") / F.col("n_anchors")).alias("churn_rate")
-    return frequent.select(F.array_join(members, ",").alias("actions"), "n_anchors", "n_churned", rate)
+    done = [F.when(F.col(count) > 0, name) for name, count in zip(names, count_columns(recent, names), strict=True)]
+    baskets = count_matrix(summary, recent).groupBy(F.array_compact(F.array(*done)).alias("rest"))
+    baskets = materialize(baskets.agg(F.count("*").alias("n_anchors"), F.sum("churned").alias("n_churned")), "baskets")
+    n_baskets = baskets.agg(F.sum("n_anchors")).first()[0] or 0
+
+    prefixes, levels = baskets.withColumn("actions", F.array().cast("array<string>")), []
+    while not levels or not prefixes.isEmpty():
+        grown = materialize(_grown(prefixes), "action-sets")
+        levels.append(_summed(grown.groupBy("actions")).where(F.col("n_anchors") * 100 >= n_baskets * min_percent))
+        prefixes = grown.where(F.size("rest") > 0).join(levels[-1], "actions", "left_semi")
+    rate = F.col("n_churned") / F.col("n_anchors")
+    return reduce(DataFrame.union, levels).withColumns({"actions": F.array_join("actions", ","), "churn_rate": rate})
 
 
 def feature_quantiles(

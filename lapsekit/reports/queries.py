@@ -11,7 +11,7 @@ from lapsekit.reports import adoption, churn, engagement, feature_profile, quali
 from lapsekit.session import materialize
 from lapsekit.sources.action_tables import read_activity, read_events
 from lapsekit.sources.feed import read_feed, valid_deliveries
-from lapsekit.spec import WEB_PRODUCT, WEB_PRODUCT_LOGGED_SINCE
+from lapsekit.spec import WEB_PRODUCT, WEB_PRODUCT_LOGGED_SINCE, WEB_PRODUCT_PLANS
 
 LAST_FULL_COHORT_DAY = date(2014, 6, 30)
 
@@ -83,7 +83,7 @@ def churn_rate_by_day_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_plan_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn on the days when users upgrade, downgrade or keep their plan."""
-    return churn.churn_by_plan_change(_activity(spark, data_dir), WEB_PRODUCT)
+    return churn.churn_by_plan_change(_activity(spark, data_dir), WEB_PRODUCT, WEB_PRODUCT_PLANS)
 
 
 def churn_rate_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:

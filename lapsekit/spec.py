@@ -131,3 +131,4 @@ WEB_PRODUCT = ChurnSpec(
     observed_through=date(2014, 7, 31),
 )
 WEB_PRODUCT_LOGGED_SINCE = date(2013, 10, 1)
+WEB_PRODUCT_PLANS = ("free", "starter", "pro", "pro_yearly")
