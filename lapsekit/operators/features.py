@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lapsekit.functions.moments import time_mean, time_scale, time_variance
-from lapsekit.operators.labels import LABEL_KEY
+from lapsekit.operators.labels import LABEL_COLUMNS, LABEL_KEY
 from lapsekit.operators.lookbacks import LookbackGrid
 from lapsekit.operators.summary import LAST_TS, N_EVENTS, Measure, time_sums
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
@@ -104,7 +104,7 @@ def feature_matrix(
     labels: DataFrame | None = None,
     actions: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The training table: the columns of ``labels``, or else ``day, user_id, first_day, churned``, and all features.
+    """The training table: the columns of ``labels``, or else those of the label panel, and all features.
 
     Counts, means and variances become ``<action>_<family>_<lookback>``. The family ``last`` has no lookback, and
     becomes ``<action>_last``, ``<action>_has_done`` and ``<action>_days_since``.
@@ -125,8 +125,19 @@ def feature_matrix(
         feature for action in grid.actions for family in families for feature in columns(action, family).items()
     ]
     features = [f"{value} AS {name}" for name, value in [(first_name, _compiled_in_pieces(first_value)), *others]]
-    carried = (*LABEL_KEY, "first_day", "churned") if labels is None else [f"`{name}`" for name in labels.columns]
-    return grid.as_columns(_anchored(grid, summary, spec, labels)).selectExpr(*carried, *features)
+    if labels is None:
+        anchored = grid.at_active_days(summary, spec, with_plan="plan" in summary.columns)
+        carried = [name for name in LABEL_COLUMNS if name in anchored.columns]
+    else:
+        anchored, carried = grid.at_anchors(summary, labels), [f"`{name}`" for name in labels.columns]
+    return grid.as_columns(anchored).selectExpr(*carried, *features)
+
+
+def output_columns(family: str, spec: ChurnSpec, action: str, lookback: int | None = None) -> dict[str, str]:
+    """The value columns of one feature output, each with the column of ``feature_matrix`` that holds it."""
+    if family == "last":
+        return {"last_ts": f"{action}_last", "has_done": f"{action}_has_done", "days_since": f"{action}_days_since"}
+    return {statistic(family, spec).column: feature_name(action, family, lookback)}
 
 
 def _compiled_in_pieces(value: str) -> str:
@@ -145,4 +156,4 @@ def count_columns(spec: ChurnSpec, actions: Sequence[str] | None = None) -> list
 
 def count_matrix(summary: DataFrame, spec: ChurnSpec, actions: Sequence[str] | None = None) -> DataFrame:
     """The labels with their counts: ``day, user_id, churned`` and each ``<action>_count_<lookback>``."""
-    return feature_matrix(summary, spec, ["count"], actions=actions).drop("first_day")
+    return feature_matrix(summary.drop("plan"), spec, ["count"], actions=actions).drop("first_day")

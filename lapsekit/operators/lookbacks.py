@@ -20,7 +20,6 @@ from lapsekit.operators.summary import N_EVENTS, Measure, action_position, each_
 from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 _DAYS = "PARTITION BY user_id ORDER BY day_number"
-_ROWS = f"{_DAYS}, position NULLS LAST"
 
 
 @dataclass(frozen=True)
@@ -36,21 +35,24 @@ class LookbackGrid:
     lookbacks: Sequence[int]
     measures: Sequence[Measure]
 
-    def at_active_days(self, summary: DataFrame, spec: ChurnSpec, counts_as_active: Column | None = None) -> DataFrame:
+    def at_active_days(
+        self, summary: DataFrame, spec: ChurnSpec, counts_as_active: Column | None = None, with_plan: bool = False
+    ) -> DataFrame:
         """Anchor at every active day of the range, and label it in the same pass: ``day, user_id, first_day, churned``.
 
         ``summary`` must cover the activity actions, all of whose rows make a day active unless ``counts_as_active``
-        narrows them.
+        narrows them. ``with_plan`` adds the ``plan`` on which the day closed.
         """
         is_activity = F.col("action").isin(*spec.activity_actions)
         if counts_as_active is not None:
             is_activity &= counts_as_active
         relevant = summary.where(F.col("day") <= spec.last_day + spec.grace)
-        days = self._running_totals(relevant, is_activity).selectExpr(
+        days = self._running_totals(relevant, is_activity, with_plan=with_plan).selectExpr(
             "anchor_day AS day",
             "user_id",
             f"min(anchor_day) OVER ({_DAYS}) AS first_day",
             f"lead(anchor_day) IGNORE NULLS OVER ({_DAYS}) AS next_day",
+            *(["plan"] if with_plan else []),
             *self._looking_back(),
         )
         return days.where(in_range(spec)).withColumn("churned", churned(spec)).drop("next_day")
@@ -86,39 +88,45 @@ class LookbackGrid:
         """The name that ``as_columns`` gives to one total."""
         return f"{action}__{measure.name}__{lookback}"
 
-    def _running_totals(self, summary: DataFrame, is_anchor: Column, carried: Sequence[str] = ()) -> DataFrame:
+    def _running_totals(
+        self, summary: DataFrame, is_anchor: Column, carried: Sequence[str] = (), with_plan: bool = False
+    ) -> DataFrame:
         """One row per user and day. Its ``so_far`` is an array of each action's totals through that day.
 
-        ``anchor_day`` is set where a row of the day fulfils ``is_anchor``. The ``carried`` columns come from the rows
-        without an action.
+        ``anchor_day`` is set where a row of the day fulfils ``is_anchor``, and ``plan`` is that of the latest such row.
+        The ``carried`` columns come from the rows without an action.
         """
         tracked = list(self.measures)
         if N_EVENTS not in tracked and not all(measure.is_count for measure in tracked):
             tracked.append(N_EVENTS)
-        daily = summary.groupBy("user_id", "day", action_position(self.actions).alias("position")).agg(
+        # As a grouping key the plan keeps the aggregate over all events a hash aggregate; a window then picks it.
+        plan = ["plan"] if with_plan else []
+        daily = summary.groupBy("user_id", "day", action_position(self.actions).alias("position"), *plan).agg(
             F.unix_date("day").alias("day_number"),
             F.max(F.when(is_anchor, F.col("day"))).alias("anchor_day"),
+            *([F.max(F.when(is_anchor, F.col("last_ts"))).alias("anchor_ts")] if with_plan else []),
             *[F.max(name).alias(name) for name in carried],
             *[F.expr(measure.daily).alias(measure.name) for measure in tracked],
         )
 
         # One partitioning by user serves this window and all that follow.
-        of_action = Window.partitionBy("user_id", "position").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+        of_action = Window.partitionBy("user_id", "position").orderBy("day", *plan)
+        of_action = of_action.rowsBetween(Window.unboundedPreceding, 0)
         running = [measure.combine(measure.name).over(of_action).alias(measure.name) for measure in tracked]
         rows = daily.repartition("user_id").withColumn("running", F.struct(*running))
 
         # Every action's latest totals are carried forward, so the last row of a day has those of the whole day.
-        latest = [
-            f"last(IF(position = {position}, running, NULL)) IGNORE NULLS OVER ({_ROWS} ROWS UNBOUNDED PRECEDING)"
-            for position in range(len(self.actions))
-        ]
+        in_order = ", ".join([_DAYS, "position NULLS LAST", *plan])
+        so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        latest = [f"last(IF(position = {n}, running, NULL)) IGNORE NULLS {so_far}" for n in range(len(self.actions))]
         return rows.selectExpr(
             *LABEL_KEY,
             "day_number",
             *carried,
-            f"IF(max(anchor_day) OVER ({_ROWS} ROWS UNBOUNDED PRECEDING) = day, day, NULL) AS anchor_day",
+            *([f"(max(struct(anchor_ts, plan)) {so_far}).plan AS plan"] if with_plan else []),
+            f"IF(max(anchor_day) {so_far} = day, day, NULL) AS anchor_day",
             f"array({', '.join(latest)}) AS so_far",
-            f"lead(day) OVER ({_ROWS}) AS day_of_next_row",
+            f"lead(day) OVER ({in_order}) AS day_of_next_row",
         ).where("day_of_next_row IS DISTINCT FROM day")
 
     @property

@@ -24,11 +24,12 @@ wide_variances AS (
        variances IN ('variance'), lookback IN (0, 1, 2, 7, 28)
     USING max(time_variance) GROUP BY day, user_id
 )
-SELECT day, user_id, first_day, churned,
+SELECT day, user_id, first_day, churned, plan,
        COLUMNS('^eduse_'), COLUMNS('^vprice_'), COLUMNS('^landan_'), COLUMNS('^ed20_'), COLUMNS('^ed50_'),
        COLUMNS('^clickpub_'), COLUMNS('^custfav_'), COLUMNS('^custdom_'), COLUMNS('^custsubdom_'),
        COLUMNS('^custfbim_'), COLUMNS('^seo_')
 FROM wide_counts
+JOIN (SELECT day, user_id, plan FROM panel) USING (day, user_id)
 JOIN wide_recency USING (day, user_id)
 JOIN wide_means USING (day, user_id)
 JOIN wide_variances USING (day, user_id)

@@ -72,17 +72,32 @@ def as_summary(events: DataFrame) -> DataFrame:
     """The attributable events as a summary with one row each. Columns that go unused are never computed."""
     clocks = [f"{value} AS {name}" for scale in (SECONDS, DIGITS) for name, value in _clock_columns(scale).items()]
     dated = attributable(events).withColumn("day", day_of())
-    return dated.selectExpr(*SUMMARY_KEY, "1L AS n_events", "ts AS first_ts", "ts AS last_ts", *clocks)
+    plan = ["plan"] if "plan" in events.columns else []
+    return dated.selectExpr(*SUMMARY_KEY, "1L AS n_events", "ts AS first_ts", "ts AS last_ts", *clocks, *plan)
 
 
-def daily_summary(events: DataFrame, scales: Sequence[TimeScale] = ()) -> DataFrame:
-    """The condensed summary: ``action, user_id, day, n_events, first_ts, last_ts``. Repeated events count.
-
-    That is enough for counts and recency. Each of ``scales`` adds the sums for means and variances on that scale.
-    """
+def _totals(scales: Sequence[TimeScale]) -> list[Column]:
     clocks = [column for scale in scales for column in _clock_columns(scale)]
     combined = {"n_events": F.sum, "first_ts": F.min, "last_ts": F.max} | dict.fromkeys(clocks, F.sum)
-    return as_summary(events).groupBy(*SUMMARY_KEY).agg(*[total(name).alias(name) for name, total in combined.items()])
+    return [total(name).alias(name) for name, total in combined.items()]
+
+
+def daily_summary(events: DataFrame) -> DataFrame:
+    """``action, user_id, day, n_events, first_ts, last_ts``: enough for counts and recency. Repeated events count."""
+    return as_summary(events).groupBy(*SUMMARY_KEY).agg(*_totals(()))
+
+
+def condensed(summary: DataFrame, scale: TimeScale) -> DataFrame:
+    """One row per key with all that labels and features need: also the sums on ``scale``, and the latest ``plan``."""
+    # Picking a text value needs a sort, so a hash aggregate first shrinks the rows to one per plan.
+    per_plan = summary.groupBy(*SUMMARY_KEY, "plan").agg(*_totals([scale]))
+    latest_plan = F.max(F.struct("last_ts", "plan"))["plan"].alias("plan")
+    return per_plan.groupBy(*SUMMARY_KEY).agg(*_totals([scale]), latest_plan)
+
+
+def last_events(summary: DataFrame) -> DataFrame:
+    """The last event of each row of a summary. Labels come out the same from these as from all events."""
+    return summary.select("user_id", "action", F.col("last_ts").alias("ts"), "plan")
 
 
 def action_position(actions: Sequence[str]) -> Column:

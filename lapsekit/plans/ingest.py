@@ -3,47 +3,61 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.operators.summary import SUMMARY_KEY, daily_summary
+from lapsekit.functions.moments import time_scale
+from lapsekit.operators.summary import SUMMARY_KEY, as_summary, condensed
+from lapsekit.session import cached, concurrently
+from lapsekit.sinks.files import Files, Ledger
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sinks.table import BatchTable, Table
-from lapsekit.sources.feed import ACCEPTED, rejected_rows, valid_deliveries
+from lapsekit.sinks.layout import DEFAULT_BUCKETS, by_month, by_user
+from lapsekit.sinks.table import DailyTable
+from lapsekit.sources.feed import ACCEPTED, rejected_rows, valid_deliveries, with_ids_of
 from lapsekit.spec import ChurnSpec
 
 
-def _received_with(feed: DataFrame) -> Column:
-    """A condition that holds for every stored copy of a delivery in ``feed``, since copies share their receipt time.
-
-    Stored files cover short spans of receipt times, so Parquet statistics skip nearly all of them.
-    """
-    bounds = feed.agg(F.min("received").cast("string"), F.max("received").cast("string")).first()
-    return F.col("received").between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
-
-
 @dataclass(frozen=True)
 class Inbox:
-    """Where deliveries end up: typed in their action's partition, or raw in quarantine."""
+    """Where deliveries end up: typed in their action's partition, or raw in quarantine.
+
+    Copies of a delivery share their receipt time, so a feed is compared only with the stored days on which it was
+    received. Accepted deliveries carry the number of the batch that brought them, by which later jobs find new ones.
+    """
 
     spark: SparkSession
     root: str
 
     @property
-    def accepted(self) -> Table:
-        return Table(self.spark, f"{self.root}/accepted", partition_by=["action"])
+    def accepted(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.root}/accepted", "received", ["delivery_id"], partition_by=["action"])
 
     @property
-    def quarantine(self) -> Table:
-        return Table(self.spark, f"{self.root}/quarantine")
+    def quarantine(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.root}/quarantine", "received", ["delivery_id"])
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the last batch that was stored completely. Batches count from 1."""
+        return self._batches.version
+
+    @property
+    def _batches(self) -> Ledger:
+        return Ledger(Files(self.spark, self.root), f"{self.root}/_batches")
 
     def ingest(self, feed: DataFrame, spec: ChurnSpec) -> None:
-        """Validate ``feed`` and append each delivery that is not stored yet to where it belongs."""
-        within = _received_with(feed)
-        self.accepted.append_missing(valid_deliveries(feed, spec.actions), ["delivery_id"], within)
-        self.quarantine.append_missing(rejected_rows(feed, spec.actions).distinct(), ["delivery_id"], within)
+        """Validate ``feed`` and append each delivery that is not stored yet. A stopped batch is part of the next."""
+        accepted = valid_deliveries(feed, spec.actions).withColumn("batch", F.lit(self.last_batch + 1).cast("long"))
+        parts = [(self.accepted, accepted), (self.quarantine, rejected_rows(feed, spec.actions).distinct())]
+        days = self.accepted.days_of(feed)
+        concurrently(self.spark, lambda part: part[0].append_missing(part[1], ["delivery_id"], part[0].on(days)), parts)
+        self._batches.record({"days": days})
+
+    def arrivals(self, after: int, through: int) -> DataFrame:
+        """The accepted deliveries of the batches after ``after``, through ``through``."""
+        days = {day for batch in range(max(after, 0), through) for day in self._batches.read(batch + 1)["days"]}
+        return self.accepted.read_days(sorted(days)).where(F.col("batch").between(after + 1, through)).drop("batch")
 
     def outcomes(self) -> DataFrame:
         """Every stored delivery: ``delivery_id, received, status, action, user_id, ts, plan``."""
@@ -55,36 +69,53 @@ class Inbox:
 
 @dataclass(frozen=True)
 class SummaryStore:
-    """A stored daily summary, with the deliveries that have been merged into it."""
+    """A stored daily summary, with the inbox whose batches are merged into it."""
 
     spark: SparkSession
     root: str
+    user_buckets: int = DEFAULT_BUCKETS
 
     @property
     def summary(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/summary", SUMMARY_KEY)
+        layout = [by_user(self.user_buckets), by_month("day")]
+        return KeyedTable(self.spark, f"{self.root}/summary", ["user_id", "day", "action"], layout)
 
     @property
-    def deliveries(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/deliveries")
+    def inbox(self) -> Inbox:
+        return Inbox(self.spark, self.root)
 
-    def seed(self, events: DataFrame) -> None:
+    def reset(self, events: DataFrame, spec: ChurnSpec) -> None:
+        """Start the summary over from the action tables. Stored deliveries are merged again with the next batch."""
+        self.summary.replace(condensed(as_summary(events), time_scale(spec.compat)))
+
+    def seed(self, events: DataFrame, spec: ChurnSpec) -> None:
         """Start the summary from the action tables, unless it has been started."""
         if not self.summary.exists():
-            self.summary.replace(daily_summary(events))
+            self.reset(events, spec)
+
+    def ingest(self, feed: DataFrame, spec: ChurnSpec) -> None:
+        """Store the deliveries of ``feed`` that are new. One whose ids do not fit the summary is refused first."""
+        if self.summary.exists():
+            with_ids_of(self.summary.nothing(), valid_deliveries(feed, spec.actions))
+        self.inbox.ingest(feed, spec)
 
     def merge(self, feed: DataFrame, spec: ChurnSpec) -> None:
-        """Add the valid deliveries of ``feed`` that have not been merged before.
-
-        They are first stored as the next batch, and count as merged only once the summary has applied that batch.
-        After a stop between the two, the next call takes the same batch number and starts over.
-        """
-        batch = self.summary.last_batch + 1
-        fresh = valid_deliveries(feed, spec.actions).drop("plan")
-        if self.deliveries.exists():
-            merged = self.deliveries.read(before=batch).where(_received_with(feed))
-            fresh = fresh.join(merged.select("delivery_id"), "delivery_id", "left_anti")
-        stored = self.deliveries.append_batch(fresh, batch)
-        if not stored.isEmpty():
-            combine = {"n_events": add, "first_ts": F.least, "last_ts": F.greatest}
-            self.summary.merge(daily_summary(stored), combine, batch)
+        """Store the deliveries of ``feed`` that are new, and add the valid ones to the summary."""
+        self.ingest(feed, spec)
+        self.catch_up(spec)
+
+    def catch_up(self, spec: ChurnSpec) -> None:
+        """Add the stored batches that the summary lacks. They take effect together with their number, or not at all."""
+        merged, stored = max(self.summary.last_batch, 0), self.inbox.last_batch
+        if merged < stored:
+            arrivals = as_summary(with_ids_of(self.summary.nothing(), self.inbox.arrivals(merged, stored)))
+            with cached(condensed(arrivals, time_scale(spec.compat))) as added:
+                both = self.summary.read(added.select(*SUMMARY_KEY)).unionByName(added)
+                self.summary.upsert(condensed(both, time_scale(spec.compat)), stored)
+
+    def merged_after(self, batch: int) -> DataFrame:
+        """The events ``user_id, action, ts, plan`` that batches after ``batch`` have added to the summary."""
+        nothing = self.summary.nothing().selectExpr("user_id", "action", "last_ts AS ts", "plan")
+        if self.summary.last_batch <= max(batch, 0):
+            return nothing
+        return with_ids_of(nothing, self.inbox.arrivals(batch, self.summary.last_batch)).select(nothing.columns)

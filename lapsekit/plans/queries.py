@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.functions.times import day_of
+from lapsekit.functions.times import day_of, midnight
 from lapsekit.operators.activity import activity_of, attributable, first_seen
 from lapsekit.operators.features import count_matrix
 from lapsekit.operators.labels import LABEL_KEY, churn_labels, labelled_visits
@@ -16,14 +18,16 @@ from lapsekit.operators.summary import as_summary
 from lapsekit.plans import label_build as labelling
 from lapsekit.plans import refresh
 from lapsekit.plans.daily_close import close_days
-from lapsekit.plans.feature_build import build_family
+from lapsekit.plans.feature_build import build_family, stored_values
 from lapsekit.plans.ingest import Inbox
+from lapsekit.plans.lookup import labelled_events_on
 from lapsekit.plans.rebuild import describe_outputs, rebuild
-from lapsekit.plans.warehouse import Warehouse
+from lapsekit.plans.warehouse import Warehouse, side_by_side
 from lapsekit.session import scratch_folder
 from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.layout import DEFAULT_BUCKETS, by_user
 from lapsekit.sources.action_tables import read_activity, read_events
-from lapsekit.sources.feed import accepted_rows, read_feed, valid_deliveries, with_deliveries
+from lapsekit.sources.feed import accepted_rows, read_feed, with_deliveries
 from lapsekit.spec import WEB_PRODUCT, ChurnSpec
 
 LEGACY = replace(WEB_PRODUCT, compat=True)
@@ -33,6 +37,10 @@ def _warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def _by_user(spark: SparkSession, purpose: str, key: Sequence[str]) -> KeyedTable:
+    return KeyedTable(spark, scratch_folder(spark, purpose), key, [by_user(DEFAULT_BUCKETS)])
+
+
 def _delivered_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity from the feed. Redeliveries stay in, because repeated activity changes nothing."""
     return accepted_rows(read_feed(spark, data_dir), WEB_PRODUCT.activity_actions)
@@ -133,7 +141,7 @@ def activity_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store start times, merge the feed into them, and show what changed for each user."""
-    table = KeyedTable(spark, scratch_folder(spark, "first-seen"), ["user_id"])
+    table = _by_user(spark, "first-seen", ["user_id"])
     table.replace(first_seen(attributable(read_activity(spark, data_dir, WEB_PRODUCT))))
     before = table.read()
     refresh.upsert_first_seen(table, _delivered_activity(spark, data_dir))
@@ -143,21 +151,56 @@ def first_seen_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labels_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the label panel, refresh it with the feed, and show what changed for each label."""
-    table = KeyedTable(spark, scratch_folder(spark, "labels"), LABEL_KEY)
-    activity, arrivals = read_activity(spark, data_dir, WEB_PRODUCT), _delivered_activity(spark, data_dir)
-    table.replace(churn_labels(activity, WEB_PRODUCT))
+    spec = replace(WEB_PRODUCT, actions=WEB_PRODUCT.activity_actions, mean_actions=None)
+    table, history = _by_user(spark, "labels", LABEL_KEY), _warehouse(spark).history
+    events = read_events(spark, data_dir, spec)
+    first_run = {
+        "labels": lambda: table.replace(churn_labels(events, spec)),
+        "the daily summary": lambda: history.reset(events, spec),
+    }
+    side_by_side(spark, first_run)
     before = table.read()
-    refresh.refresh_labels(table, with_deliveries(activity, arrivals), arrivals, WEB_PRODUCT)
+    history.merge(read_feed(spark, data_dir).where(F.col("action").isin(*spec.actions)), spec)
+    refresh.refresh_labels(table, history.summary, history.merged_after(0), spec)
     return refresh.with_previous(table.read(), before, table.key).drop("previous")
 
 
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts and variances, refresh them with the feed, and return the features that changed."""
-    table = KeyedTable(spark, scratch_folder(spark, "features"), LABEL_KEY)
+    table, history = _by_user(spark, "features", LABEL_KEY), _warehouse(spark).history
     events = read_events(spark, data_dir, WEB_PRODUCT)
-    arrivals = valid_deliveries(read_feed(spark, data_dir), WEB_PRODUCT.actions)
-    refresh.store_features(table, events, WEB_PRODUCT)
-    return refresh.refresh_features(table, with_deliveries(events, arrivals), arrivals, WEB_PRODUCT)
+
+    def summarize() -> None:
+        history.reset(events, WEB_PRODUCT)
+        history.merge(read_feed(spark, data_dir), WEB_PRODUCT)
+
+    first_features = partial(refresh.store_features, table, as_summary(events), WEB_PRODUCT)
+    side_by_side(spark, {"features": first_features, "the daily summary": summarize})
+    return refresh.refresh_features(table, history.summary, history.merged_after(0), WEB_PRODUCT)
+
+
+def scheduled_update(
+    spark: SparkSession, data_dir: str, runs: Sequence[date] = (date(2014, 8, 11), date(2014, 8, 21))
+) -> DataFrame:
+    """Rebuild, update on the morning of each of ``runs``, and return all feature outputs.
+
+    Each update extends the range through the day before, with what had been received by then; the last takes the rest.
+    """
+    warehouse, waiting = _warehouse(spark), read_feed(spark, data_dir)
+    rebuild(warehouse, read_events(spark, data_dir, WEB_PRODUCT), WEB_PRODUCT)
+    for today in runs:
+        is_due = F.lit(True) if today == runs[-1] else F.col("received") < midnight(today)
+        refresh.update(warehouse, waiting.where(is_due), replace(WEB_PRODUCT, end=today))
+        waiting = waiting.where(~is_due)
+    return stored_values(warehouse, WEB_PRODUCT)
+
+
+def day_lookup(spark: SparkSession, data_dir: str, day: date = date(2014, 6, 17)) -> DataFrame:
+    """Store the action tables and the label panel, then fetch one day's events with their users' labels."""
+    warehouse, events = _warehouse(spark), read_events(spark, data_dir, WEB_PRODUCT)
+    panel = partial(labelling.build_panel, warehouse, activity_of(events, WEB_PRODUCT), WEB_PRODUCT)
+    side_by_side(spark, {"events": partial(warehouse.events.replace, events), "labels": panel})
+    return labelled_events_on(warehouse, day)
 
 
 def labels_daily_close(

@@ -1,22 +1,30 @@
 """Bringing stored tables up to date without rebuilding them.
 
-A late event can change any label or feature of its user, and of nobody else. So a refresh recomputes the users who
-have new events, and upserts the rows that come out different.
+A late event can change labels and features of its user, and of nobody else. So a refresh takes the users who have new
+events out of the stored daily summary, recomputes them, and upserts the result. It reads no action table.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass, replace
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.functions.moments import time_scale
-from lapsekit.operators.activity import activity_of, attributable, closing_plans, first_seen
-from lapsekit.operators.features import count_columns, feature_matrix, feature_name
-from lapsekit.operators.labels import LABEL_KEY, churn_labels, label_days
-from lapsekit.operators.summary import as_summary, daily_summary
-from lapsekit.plans.warehouse import Warehouse, step
+from lapsekit.functions.times import day_of
+from lapsekit.operators.activity import active_days, activity_of, attributable, first_seen
+from lapsekit.operators.calendar import day_series
+from lapsekit.operators.features import FAMILIES, count_columns, feature_matrix, feature_name
+from lapsekit.operators.labels import LABEL_COLUMNS, LABEL_KEY, churn_labels
+from lapsekit.operators.summary import as_summary, last_events
+from lapsekit.plans.feature_build import family_rows, output_names, stored_columns
+from lapsekit.plans.label_build import append_activity
+from lapsekit.plans.warehouse import Warehouse, side_by_side, step
 from lapsekit.session import materialize
 from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.stored import UnfinishedOutput
 from lapsekit.spec import ChurnSpec
 
 REFRESHED_FAMILIES = ("count", "variance")
@@ -38,15 +46,6 @@ def _users_in(arrivals: DataFrame) -> DataFrame:
     return materialize(arrivals.select("user_id").distinct(), "changed-users")
 
 
-def _of_users(days: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of some users, out of events that have been aggregated to days.
-
-    Spark broadcasts few users, and then filters the events before aggregating. Many are joined with the days, where no
-    account can skew the join.
-    """
-    return days.join(users, "user_id", "left_semi")
-
-
 def _differing(rows: DataFrame, table: KeyedTable, users: DataFrame) -> DataFrame:
     return with_previous(rows, table.read(users), table.key).where("change != 'unchanged'").drop("change")
 
@@ -58,31 +57,30 @@ def upsert_first_seen(table: KeyedTable, arrivals: DataFrame) -> None:
     table.upsert(starts.where("previous IS NULL OR first_ts < previous.first_ts").drop("previous", "change"))
 
 
-def refresh_labels(table: KeyedTable, activity: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> None:
-    """Relabel the users in ``arrivals``. ``activity`` is the whole log, the arrivals included."""
+def refresh_labels(table: KeyedTable, summary: KeyedTable, arrivals: DataFrame, spec: ChurnSpec) -> None:
+    """Relabel the users in ``arrivals`` from the stored daily ``summary``, into which these have been merged."""
     users = _users_in(arrivals)
-    labels = label_days(_of_users(closing_plans(activity), users), spec)
+    labels = churn_labels(activity_of(last_events(summary.read(users)), spec), spec)
     table.upsert(_differing(labels, table, users).drop("previous"))
 
 
 def _features(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
-    return feature_matrix(summary, spec, REFRESHED_FAMILIES).drop("first_day", "churned")
+    return feature_matrix(summary.drop("plan"), spec, REFRESHED_FAMILIES).drop("first_day", "churned")
 
 
-def store_features(table: KeyedTable, events: DataFrame, spec: ChurnSpec) -> None:
+def store_features(table: KeyedTable, summary: DataFrame, spec: ChurnSpec) -> None:
     """Write the wide table of counts and variances that ``refresh_features`` keeps current."""
-    table.replace(_features(as_summary(events), spec))
+    table.replace(_features(summary, spec))
 
 
-def refresh_features(table: KeyedTable, events: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> DataFrame:
-    """Recompute the features of the users in ``arrivals``. ``events`` is the whole log, the arrivals included.
+def refresh_features(table: KeyedTable, summary: KeyedTable, arrivals: DataFrame, spec: ChurnSpec) -> DataFrame:
+    """Recompute the users in ``arrivals`` from the stored daily ``summary``, into which these have been merged.
 
     Returns the features that are new or whose count changed:
     ``day, user_id, action, lookback, n_events, time_variance, previous_n_events``.
     """
     users = _users_in(arrivals)
-    summary = _of_users(daily_summary(events, [time_scale(spec.compat)]), users)
-    changed = materialize(_differing(_features(summary, spec), table, users), "changed-features")
+    changed = materialize(_differing(_features(summary.read(users), spec), table, users), "changed-features")
     table.upsert(changed.drop("previous"))
     cells = changed.select(*LABEL_KEY, F.inline(_cells_with_previous_count(spec)))
     return cells.where("NOT n_events <=> previous_n_events")
@@ -97,29 +95,109 @@ def _cells_with_previous_count(spec: ChurnSpec) -> Column:
     return F.expr(f"array({', '.join(cell(action, days) for action in spec.actions for days in spec.lookbacks)})")
 
 
-def refresh_all(warehouse: Warehouse, events: DataFrame, arrivals: DataFrame, spec: ChurnSpec) -> None:
-    """Refresh the start times, labels and features with ``arrivals``; a table that does not exist yet is built.
+@dataclass(frozen=True)
+class Progress:
+    """How far a rebuild's tables have been refreshed.
+
+    Attributes:
+        build: The mark that the rebuild left on its tables.
+        settings: A digest of its settings, apart from those that move with time.
+        end: The day after the last one whose labels and features are complete.
+        planned_end: The same for the latest refresh that began. It is later than ``end`` if that one was stopped.
+        batch: The last batch of deliveries that all tables reflect.
+    """
+
+    build: str
+    settings: str
+    end: str
+    planned_end: str
+    batch: int = 0
+
+    @staticmethod
+    def _settings(spec: ChurnSpec) -> str:
+        return replace(spec, end=spec.start, observed_through=None).fingerprint()
+
+    @classmethod
+    def start(cls, warehouse: Warehouse, spec: ChurnSpec, build: str) -> None:
+        cls(build, cls._settings(spec), str(spec.end), str(spec.end)).record(warehouse)
+
+    @classmethod
+    def checked(cls, warehouse: Warehouse, spec: ChurnSpec) -> Progress:
+        """The recorded progress, if a refresh under ``spec`` can continue from it."""
+        recorded = warehouse.ledger("progress").latest()
+        tables = [warehouse.labels, *map(warehouse.features, FAMILIES)]
+        if not recorded or any(table.note.get("build") != recorded["build"] for table in tables):
+            raise UnfinishedOutput(f"the labels and features in {warehouse.root} are not those of one complete rebuild")
+        if recorded["settings"] != cls._settings(spec):
+            raise ValueError("the settings differ from those of the rebuild; only the end of the range may change")
+        if str(spec.end) < recorded["planned_end"]:
+            raise ValueError(f"the range already ends on {recorded['planned_end']}, and cannot move back")
+        return cls(**recorded)
+
+    def record(self, warehouse: Warehouse, **changes: str | int) -> None:
+        warehouse.ledger("progress").record(asdict(self) | changes)
 
-    ``events`` is the whole log, the arrivals included.
+
+def _refresh_side_tables(warehouse: Warehouse, activity: DataFrame) -> None:
+    def starts() -> None:
+        known = warehouse.first_seen.read().withColumnRenamed("first_ts", "known_ts")
+        earlier = first_seen(activity).join(known, "user_id", "left").where("known_ts IS NULL OR first_ts < known_ts")
+        warehouse.first_seen.upsert(earlier.drop("known_ts"), ["user_id"])
+
+    def days() -> None:
+        arrived = active_days(activity)
+        known = warehouse.active_days.read_days_of(arrived).join(arrived, list(LABEL_KEY), "left_semi")
+        warehouse.active_days.upsert(arrived.unionByName(known).distinct(), LABEL_KEY)
+
+    appending = partial(append_activity, warehouse.activity, activity)
+    side_by_side(warehouse.spark, {"activity": appending, "first_seen": starts, "active_days": days})
+
+
+def _refresh_outputs(warehouse: Warehouse, arrivals: DataFrame, old_end: date, spec: ChurnSpec) -> None:
+    """Recompute each user from the first label that an arrival can reach, or that the longer range adds."""
+    summary = warehouse.history.summary
+    reached = arrivals.select("user_id", F.date_sub(day_of(), spec.grace.days).alias("day"))
+    added = summary.read(day_series(warehouse.spark, old_end, spec.end)).select("user_id", "day")
+    firsts = reached.union(added).where(F.col("day") < spec.end).groupBy("user_id").agg(F.min("day").alias("since"))
+    users = materialize(firsts, "changed-users")
+
+    matrix = feature_matrix(summary.read(users.select("user_id")), spec).join(users, "user_id").where("day >= since")
+    matrix = materialize(matrix.select(*LABEL_COLUMNS, *stored_columns(spec)), "changed-features")
+    warehouse.labels.upsert(matrix.select(*LABEL_COLUMNS), LABEL_KEY)
+
+    def write(family: str) -> None:
+        warehouse.features(family).upsert(family_rows(matrix, family, spec), LABEL_KEY)
+
+    side_by_side(warehouse.spark, {", ".join(output_names(name, spec)): partial(write, name) for name in FAMILIES})
+
+
+def refresh_all(warehouse: Warehouse, spec: ChurnSpec) -> None:
+    """Bring the tables of a rebuild up to date with the deliveries ingested since, and extend them to ``spec.end``.
+
+    Afterwards they equal a rebuild over the action tables and all deliveries. Every step can be repeated, and progress
+    is recorded last, so a stopped refresh is completed by the next. With nothing new, nothing is written.
     """
-    activity, arrived_activity = activity_of(events, spec), activity_of(arrivals, spec)
-    starts = warehouse.refreshed("first_seen", ["user_id"])
-    labels, features = warehouse.refreshed("labels", LABEL_KEY), warehouse.refreshed("features", LABEL_KEY)
-    with step("refreshed_first_seen"):
-        if starts.exists():
-            upsert_first_seen(starts, arrived_activity)
-        else:
-            starts.replace(first_seen(attributable(activity)))
-    with step("refreshed_labels"):
-        if labels.exists():
-            refresh_labels(labels, activity, arrived_activity, spec)
-        else:
-            labels.replace(churn_labels(activity, spec))
-    with step("refreshed_features"):
-        if features.exists():
-            refresh_features(features, events, arrivals, spec)
-        else:
-            store_features(features, events, spec)
+    progress, history = Progress.checked(warehouse, spec), warehouse.history
+    batch, end = history.inbox.last_batch, str(spec.end)
+    if progress.end == end and (progress.batch == batch or history.inbox.arrivals(progress.batch, batch).isEmpty()):
+        return
+    progress.record(warehouse, planned_end=end)
+    with step("the daily summary"):
+        history.catch_up(spec)
+    arrivals = history.merged_after(progress.batch)
+    steps = {
+        "labels": lambda: _refresh_outputs(warehouse, arrivals, date.fromisoformat(progress.end), spec),
+        "side tables": lambda: _refresh_side_tables(warehouse, activity_of(arrivals, spec)),
+    }
+    side_by_side(warehouse.spark, steps)
+    progress.record(warehouse, planned_end=end, end=end, batch=batch)
+
+
+def update(warehouse: Warehouse, feed: DataFrame, spec: ChurnSpec) -> None:
+    """The recurring job: store the new deliveries of ``feed``, and refresh the rebuild's tables with them."""
+    Progress.checked(warehouse, spec)
+    warehouse.history.ingest(feed, spec)
+    refresh_all(warehouse, spec)
 
 
 def add_action(table: KeyedTable, events: DataFrame, action: str, spec: ChurnSpec) -> None:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from lapsekit.sinks.clustered import DEFAULT_BUCKETS, ClusteredTable
+from lapsekit.operators.features import FAMILIES
+from lapsekit.plans.ingest import SummaryStore
+from lapsekit.session import concurrently
+from lapsekit.sinks.clustered import ClusteredTable
 from lapsekit.sinks.files import Files, Ledger
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sinks.table import Table
+from lapsekit.sinks.layout import DEFAULT_BUCKETS
+from lapsekit.sinks.table import DailyTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +31,23 @@ def step(name: str) -> Iterator[None]:
     log.info("starting %s", name)
     try:
         yield
+    except StepFailed:
+        raise
     except Exception as error:
         raise StepFailed(f"failed to write {name}") from error
     log.info("finished %s", name)
 
 
+def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], None]]) -> None:
+    """Run named steps that do not depend on each other at the same time."""
+
+    def run(name: str) -> None:
+        with step(name):
+            steps[name]()
+
+    concurrently(spark, run, steps)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The outputs of a build, each in its own folder below ``root``."""
@@ -43,15 +59,20 @@ class Warehouse:
     @property
     def events(self) -> ClusteredTable:
         """Copies of the action tables, laid out for lookups."""
-        return ClusteredTable(self.spark, self._path("events"), "ts", ["action"], self.user_buckets)
+        return ClusteredTable(self.spark, self._path("events"), "ts", self.user_buckets)
+
+    @property
+    def history(self) -> SummaryStore:
+        """The stored deliveries, and the daily summary of all events that refreshes work from."""
+        return SummaryStore(self.spark, self.root.rstrip("/"), self.user_buckets)
 
     @property
     def rollup(self) -> Table:
         return Table(self.spark, self._path("rollup"))
 
     @property
-    def activity(self) -> Table:
-        return Table(self.spark, self._path("activity"))
+    def activity(self) -> DailyTable:
+        return DailyTable(self.spark, self._path("activity"), "ts", sort_by=["user_id", "ts"])
 
     @property
     def first_seen(self) -> Table:
@@ -81,15 +102,18 @@ class Warehouse:
         """The wide training table."""
         return Table(self.spark, self._path("feature_matrix"))
 
-    def refreshed(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """A table that is kept current by upserts instead of being rebuilt."""
-        return KeyedTable(self.spark, self._path(f"refreshed_{name}"), key)
-
     def features(self, family: str) -> Table:
         """The outputs of one feature family, one partition each."""
         partition_by = ["action"] if family == "last" else ["action", "lookback"]
         return Table(self.spark, self._path(f"features_{family}"), partition_by)
 
+    def user_tables(self) -> dict[str, Table | KeyedTable]:
+        """Every table that has been written and has rows about users, by name."""
+        inbox, labels = self.history.inbox, [self.daily_labels, self.labels, self.closed_labels]
+        logs = [self.events, inbox.accepted, inbox.quarantine, self.activity, self.first_seen, self.active_days]
+        tables = [*logs, self.history.summary, *labels, self.feature_matrix, *map(self.features, FAMILIES)]
+        return {table.path.rpartition("/")[2]: table for table in tables if table.exists()}
+
     def ledger(self, name: str) -> Ledger:
         """A record that a job keeps beside its tables."""
         return Ledger(Files(self.spark, self.root), self._path(f"_{name}"))

@@ -2,62 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapsekit.functions.times import on_days
+from lapsekit.functions.times import day_of
+from lapsekit.operators.calendar import day_series
+from lapsekit.sinks.layout import DEFAULT_BUCKETS, Folders, by_day, by_month, by_user, touched
 from lapsekit.sinks.table import Table
 
-DEFAULT_BUCKETS = 4
 
+class ClusteredTable(Table):
+    """A table stored in two orders: ``access=day`` has a folder per day, and ``access=user`` one per hash bucket.
 
-class ClusteredTable:
-    """A table with one folder per month and hash bucket of users, and files sorted by user and time.
-
-    A lookup by time opens only its months. A lookup by user opens only one bucket, where the sort order lets Parquet
-    skip all other users' row groups and pages. A dominant account's folders are written by many tasks.
+    A lookup by time opens only its days. A lookup by user opens only one bucket, where the sort order by user and time
+    lets Parquet skip all other row groups and pages. The folders add up instead of multiplying, so both can be fine.
+    A dominant account's bucket is written by many tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        time_column: str,
-        partition_by: Sequence[str] = (),
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, time_column: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, path, ["access", "part"], sort_by=["user_id", time_column])
         self._time_column = time_column
         self._buckets = buckets
-        self._table = Table(spark, path, (*partition_by, "month", "user_bucket"), sort_by=("user_id", time_column))
-
-    @property
-    def version(self) -> int:
-        """A number that rises whenever the table is replaced."""
-        return self._table.version
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[Sequence] = (), **note: str | int) -> None:
         """Make ``rows`` the table's whole content. Null users and times are kept."""
-        month = F.trunc(F.col(self._time_column).cast("date"), "month")
-        placed = rows.withColumns({"month": month, "user_bucket": _bucket(F.col("user_id"), self._buckets)})
-        self._table.replace(placed, buckets=self._buckets)
+        super().replace(rows, partitions, buckets=self._buckets, **note)
 
     def read(self, user_id: int | str | None = None, days: tuple[date, date] | None = None) -> DataFrame:
         """All rows, or only those of one user, of the days ``(first, last)``, or both."""
-        rows = self._table.read()
         if user_id is not None:
-            user = F.lit(user_id).cast(rows.schema["user_id"].dataType)
-            bucket = _bucket(user, self._table.note["buckets"])
-            rows = rows.where((F.col("user_bucket") == bucket) & (F.col("user_id") == user))
-        if days is not None:
+            user = F.lit(user_id).cast(StructType.fromJson(self._state()["schema"])["user_id"].dataType)
+            asked = self.spark.range(1, numPartitions=1).select(user.alias("user_id"))
+            (bucket,) = asked.selectExpr(by_user(self.note["buckets"]).value).first()
+            rows = self._read([f"access=user/part={bucket}"]).where(F.col("user_id") == user)
+        elif days is not None:
             first, last = days
-            is_date = dict(rows.dtypes)[self._time_column] == "date"
-            inside = F.col(self._time_column).between(first, last) if is_date else on_days(*days, self._time_column)
-            rows = rows.where(F.col("month").between(first.replace(day=1), last) & inside)
-        return rows.drop("month", "user_bucket")
-
-
-def _bucket(user: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(user), F.lit(buckets)).cast("int")
+            rows = self.read_days_of(day_series(self.spark, first, last + timedelta(days=1)).toDF(self._time_column))
+        else:
+            rows = self._read(["access=user"])
+        return rows if days is None else rows.where(day_of(self._time_column).between(*days))
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days on which ``rows`` fall. No other day's folder is opened, or even listed."""
+        level, asked = by_day(self._time_column), rows.select(self._time_column)
+        days = touched(asked, [level])[level.name]
+        return self._read([f"access=day/part={day}" for day in days], changed=asked.distinct())
+
+    def _placed(self, rows: DataFrame, note: dict) -> DataFrame:
+        day, bucket = by_day(self._time_column).value, by_user(note["buckets"]).value
+        return rows.selectExpr("*", f"stack(2, 'day', {day}, 'user', string({bucket})) AS (access, part)")
+
+    def _unplaced(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(*self.partition_by)
+
+    def _update_layout(self) -> list[Folders]:
+        return [by_month(self._time_column)]

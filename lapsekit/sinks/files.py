@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,13 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    @contextmanager
+    def new_folder(self, parent: str, purpose: str) -> Iterator[str]:
+        """A path that nothing has used yet. What the block writes there is removed if it succeeds, and kept if not."""
+        path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        yield path
+        self._system.delete(self._path(path), True)
+
     def read(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -60,14 +69,23 @@ class Ledger:
 
     @property
     def version(self) -> int:
-        """The number of the latest entry; 0 if there is none."""
-        entry = self._files.last_match(f"{self._folder}/*.json")
-        return int(entry.rpartition("/")[2].removesuffix(".json")) if entry else 0
+        """The number of the latest entry; 0 if there is none. Numbers have no gaps, so it is found by bisection."""
+        present, absent = 0, 1
+        while self._files.exists(self._entry(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._files.exists(self._entry(middle)) else (present, middle)
+        return present
+
+    def read(self, number: int) -> dict:
+        """The state that one entry recorded."""
+        return json.loads(self._files.read(self._entry(number)))
 
     def latest(self) -> dict:
         """The current state; empty if nothing has been recorded."""
         number = self.version
-        return json.loads(self._files.read(self._entry(number))) if number else {}
+        return self.read(number) if number else {}
 
     def record(self, state: dict) -> int:
         """Make ``state`` the current state, and return the number of its entry."""

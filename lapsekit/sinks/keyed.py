@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.session import cached
-from lapsekit.sinks.table import Stored
+from lapsekit.sinks.layout import Folders, gathered, inside, placed, touched
+from lapsekit.sinks.stored import Stored
 
 NO_BATCH = -1
 
@@ -24,11 +25,17 @@ class KeyedTable(Stored):
 
     A change can carry a batch number. It is skipped unless that is above all numbers applied so far, which makes
     replayed batches harmless.
+
+    ``layout`` divides base and changes into folders by columns of the key, and lookups open only those that they need.
+    It is recorded with the base, so a reader does not have to know it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_overlays: int = 8):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], layout: Sequence[Folders] = (), max_overlays: int = 8
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self._layout = list(layout)
         self._max_overlays = max_overlays
 
     @property
@@ -39,27 +46,34 @@ class KeyedTable(Stored):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of ``matching``, whose columns are part of the key.
 
-        Spark broadcasts ``matching`` if it is small, and then a large table is scanned but never shuffled.
+        Only the folders that ``matching`` falls into are opened. Spark broadcasts it if it is small.
         """
+        state = self._state()
+        layout = _layout_of(state)
+        needed = inside({} if matching is None else touched(matching, layout))
 
-        def narrowed(rows: DataFrame) -> DataFrame:
+        def narrowed(folder: str) -> DataFrame:
+            rows = self._folder_rows(state, folder).where(needed)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
-        state = self._state()
-        rows = narrowed(self._folder_rows(state, state["base"]))
+        rows = narrowed(state["base"])
         if state["overlays"]:
-            changes = self._latest_changes(state)
-            unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
-            rows = narrowed(changes).unionByName(unchanged)
-        return rows.where("NOT is_removed").drop("is_removed")
+            changes = self._latest([narrowed(folder) for folder in state["overlays"]])
+            rows = changes.unionByName(rows.join(changes.select(*self.key), self.key, "left_anti"))
+        derived = [level.name for level in layout if level.name != level.source]
+        return rows.where("NOT is_removed").drop("is_removed", *derived)
+
+    def nothing(self) -> DataFrame:
+        """No rows, with the stored columns. No folder is listed for it."""
+        return self._scan(self._state())
 
     def lookup(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The stored rows that share ``columns`` with one of ``rows``. A table not yet written has their schema."""
         return self.read(rows.select(*columns).distinct()) if self.exists() else rows.limit(0)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may have other columns than before, the table's whole content."""
-        self._write_base(rows.withColumn("is_removed", F.lit(False)), self.last_batch)
+        """Start over with ``rows``, which may have other columns than before. No batch counts as applied to them."""
+        self._write_base(rows.withColumn("is_removed", F.lit(False)), self._layout, NO_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or update ``rows``, which are unique by key."""
@@ -88,6 +102,16 @@ class KeyedTable(Stored):
         changes = both.where("is_wanted IS NULL OR is_stored IS NULL")
         self._apply(changes.select(*wanted.columns, F.col("is_wanted").isNull().alias("is_removed")))
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Make ``change`` of the current rows the new base. The batches that have been applied stay applied."""
+        state, rows = self._state(), self.read()
+        kept = change(rows).select(*rows.columns, F.lit(False).alias("is_removed"))
+        self._write_base(kept, _layout_of(state), state["batch"])
+
+    def is_compact(self) -> bool:
+        """Whether the base alone holds the current rows."""
+        return not self._state()["overlays"]
+
     def retired_folders(self) -> list[str]:
         """The folders that the current rows no longer need, for a retention job to clear once no reader uses them."""
         state = self._state()
@@ -101,9 +125,11 @@ class KeyedTable(Stored):
             return
         batch = applied if batch is None else batch
         if not state:
-            self._write_base(changes, batch)
+            self._write_base(changes, self._layout, batch)
             return
-        state |= {"overlays": [*state["overlays"], self._write(self._conform(changes, state))], "batch": batch}
+        layout = _layout_of(state)
+        overlay = self._write(self._conform(placed(changes, layout), state), layout)
+        state |= {"overlays": [*state["overlays"], overlay], "batch": batch}
         self._ledger.record(state)
         if len(state["overlays"]) > self._max_overlays:
             self._compact(state)
@@ -111,27 +137,33 @@ class KeyedTable(Stored):
     def _folder_rows(self, state: dict, folder: str) -> DataFrame:
         return self._scan(state, f"{self.rows_path}/{folder}")
 
-    def _latest_changes(self, state: dict) -> DataFrame:
-        overlays = [self._folder_rows(state, folder) for folder in state["overlays"]]
+    def _latest(self, overlays: Sequence[DataFrame]) -> DataFrame:
         if len(overlays) == 1:
             return overlays[0]
         stacked = reduce(DataFrame.union, [rows.withColumn("overlay", F.lit(n)) for n, rows in enumerate(overlays)])
-        newest_first = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("overlay")))
+        newest_first = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("overlay")))
         return stacked.withColumn("overlay", newest_first).where("overlay = 1").drop("overlay")
 
     def _compact(self, state: dict) -> None:
         """Fold the overlays into one, or into the base once they have grown to a quarter of its size."""
         base, *overlays = [self._files.size(f"{self.rows_path}/{name}") for name in (state["base"], *state["overlays"])]
         if sum(overlays) * 4 >= base:
-            self.replace(self.read().hint("rebalance"))
+            self.rewrite()
         else:
-            self._ledger.record(state | {"overlays": [self._write(self._latest_changes(state))]})
+            changes = self._latest([self._folder_rows(state, folder) for folder in state["overlays"]])
+            self._ledger.record(state | {"overlays": [self._write(changes, _layout_of(state))]})
+
+    def _write_base(self, rows: DataFrame, layout: Sequence[Folders], batch: int) -> None:
+        rows = placed(rows, layout)
+        state = {"schema": rows.schema.jsonValue(), "layout": layout, "overlays": [], "batch": batch}
+        self._ledger.record(state | {"base": self._write(rows, layout)})
+
+    def _write(self, rows: DataFrame, layout: Sequence[Folders]) -> str:
+        folder, levels = uuid.uuid4().hex, [level.name for level in layout]
+        rows = gathered(rows, levels, self.key) if levels else rows
+        rows.write.partitionBy(*levels).parquet(f"{self.rows_path}/{folder}")
+        return folder
 
-    def _write_base(self, rows: DataFrame, batch: int) -> None:
-        folder = self._write(rows)
-        self._ledger.record({"schema": rows.schema.jsonValue(), "base": folder, "overlays": [], "batch": batch})
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.rows_path}/{folder}")
-        return folder
+def _layout_of(state: dict) -> list[Folders]:
+    return [Folders(*level) for level in state.get("layout", [])]

@@ -2,64 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapsekit.session import cached
-from lapsekit.sinks.files import Files, Ledger
-
-
-class UnfinishedOutput(RuntimeError):
-    """Something was read that has not been written completely."""
-
-
-class Stored:
-    """What all kinds of table share: a folder of rows, and a ledger that holds their schema."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.rows_path = f"{self.path}/rows"
-        self._files = Files(spark, self.path)
-        self._ledger = Ledger(self._files, f"{self.path}/_ledger")
-
-    @property
-    def version(self) -> int:
-        """A number that rises whenever the table is replaced."""
-        return self._ledger.version
-
-    def exists(self) -> bool:
-        """Whether a write has finished."""
-        return bool(self._ledger.latest())
-
-    def _state(self) -> dict:
-        state = self._ledger.latest()
-        if not state:
-            raise UnfinishedOutput(f"{self.path} has not been written completely")
-        return state
-
-    def _claim(self) -> None:
-        """Start the ledger before the first write. Rows without one are someone else's, and are never overwritten."""
-        if not self._ledger.version:
-            if self._files.exists(self.rows_path):
-                raise FileExistsError(f"{self.rows_path} exists, but was not written as a lapsekit table")
-            self._ledger.record({})
-
-    def _scan(self, state: dict, *folders: str, **options: str) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        return self.spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
-
-    def _conform(self, rows: DataFrame, state: dict) -> DataFrame:
-        """``rows`` with the table's columns in its order. Files of two schemas in one table could not be read."""
-        if not state:
-            return rows
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(state["schema"])}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
+from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.layout import Folders, by_day, by_value, gathered, inside, placed, touched
+from lapsekit.sinks.stored import Stored, UnfinishedOutput
 
 
 class Table(Stored):
@@ -77,20 +29,60 @@ class Table(Stored):
 
     def read(self) -> DataFrame:
         """All rows. Raises ``UnfinishedOutput`` if the last write of the table or of a partition did not finish."""
-        state = self._state()
-        if state.get("pending"):
-            raise UnfinishedOutput(f"{self.path} has half-written partitions: {', '.join(state['pending'])}")
-        return self._scan(state, self.rows_path)
+        return self._read()
 
     def replace(self, rows: DataFrame, partitions: Iterable[Sequence] = (), **note: str | int) -> None:
         """Make ``rows`` the whole content, and record the table and ``partitions`` as finished with ``note``."""
         self._claim()
         if self.exists():
             self._ledger.record({})
+        rows = self._placed(rows, note)
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         finished = dict.fromkeys(map(self._folder, partitions), note)
         self._ledger.record({"schema": rows.schema.jsonValue(), "finished": finished, "note": note})
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Let ``rows`` take the place of all stored rows with the same ``key``, which is never null.
+
+        Only they are written, to a keyed table that readers lay over the partitions until the table is next rewritten.
+        """
+        state = self._state()
+        if "updates" not in state:
+            state |= {"updates": f"updates-{uuid.uuid4().hex}", "key": list(key)}
+            self._updates(state).upsert(rows.select(self.read().columns))
+            self._ledger.record(state)
+        else:
+            self._updates(state).upsert(rows)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace the rows, upserts included, by ``change`` of them.
+
+        The result is first written to a copy, which readers use while the partitions are overwritten from it. So a stop
+        at any point loses no row, and the next rewrite carries on from the copy.
+        """
+        state = {name: value for name, value in self._state().items() if name not in ("updates", "key", "copy")}
+        rows = self._conform(self._placed(change(self.read()), self.note), state)
+        with self._files.new_folder(self.path, "copy") as copy:
+            self._write(rows, "errorifexists", copy)
+            self._ledger.record(state | {"copy": copy.rpartition("/")[2]})
+            self._write(self._scan(state, copy), "overwrite", partitionOverwriteMode="static")
+            self._ledger.record(state)
+
+    def is_compact(self) -> bool:
+        """Whether the partitions alone hold the current rows, with no upserts or stopped rewrite beside them."""
+        return self._state().keys().isdisjoint(["updates", "copy"])
+
+    def compact(self) -> None:
+        """Fold any upserts into the partitions, or finish a stopped rewrite."""
+        if self.exists() and not self.is_compact():
+            self.rewrite()
+
+    def retired_folders(self) -> list[str]:
+        """Folders of earlier upserts and stopped rewrites that no longer count, for a retention job to clear."""
+        state = self._state()
+        names = set(self._files.names(self.path)) - {state.get("updates"), state.get("copy")}
+        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith(("updates-", "copy-"))]
+
     def create_if_absent(self, rows: DataFrame) -> None:
         """Write ``rows`` unless the table exists. A half-written table counts as absent."""
         if not self.exists():
@@ -100,7 +92,8 @@ class Table(Stored):
         """Add ``rows`` in new files, leaving the stored ones alone."""
         state = self._ledger.latest()
         if state:
-            self._write(self._conform(rows, state), "append")
+            self.compact()
+            self._write(self._conform(self._placed(rows, self.note), state), "append")
         else:
             self.replace(rows)
 
@@ -113,8 +106,8 @@ class Table(Stored):
         if not self.exists():
             self.replace(rows)
             return
-        stored = self.read() if within is None else self.read().where(within)
-        stored = stored.select(*[F.col(name).alias(f"stored_{name}") for name in key])
+        self.compact()
+        stored = self._read(within=within).select(*[F.col(name).alias(f"stored_{name}") for name in key])
         same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
         with cached(rows):
             # Finding the matches first lets Spark broadcast a small batch instead of shuffling the table.
@@ -126,6 +119,7 @@ class Table(Stored):
         ``rows`` must lie within the partitions. One that gets no rows ends up empty, and is finished too.
         """
         self._claim()
+        self.compact()
         folders = [self._folder(partition) for partition in partitions]
         state = self._ledger.latest()
         rows = self._conform(rows, state)
@@ -152,10 +146,37 @@ class Table(Stored):
         """The rows of one finished partition, read without listing any other."""
         if not self.finished([values]):
             raise UnfinishedOutput(f"{self.path} has no finished partition {self._folder(values)}")
-        folder = f"{self.rows_path}/{self._folder(values)}"
-        if not self._files.exists(folder):
-            return self._scan(self._state())
-        return self._scan(self._state(), folder, basePath=self.rows_path)
+        own = inside({name: [value] for name, value in zip(self.partition_by, values, strict=True)})
+        return self._read([self._folder(values)], own)
+
+    def _read(
+        self, folders: Sequence[str] | None = None, within: Column | None = None, changed: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows in ``folders`` that fulfil ``within``, with the upserts that match ``changed`` laid over them."""
+        state = self._state()
+        if folders is None and state.get("pending"):
+            raise UnfinishedOutput(f"{self.path} has half-written partitions: {', '.join(state['pending'])}")
+        root, within = f"{self.path}/{state.get('copy', 'rows')}", F.lit(True) if within is None else within
+        found = [root] if folders is None else list(filter(self._files.exists, (f"{root}/{name}" for name in folders)))
+        rows = self._unplaced(self._scan(state, *found, basePath=root).where(within))
+        if "updates" not in state:
+            return rows
+        updates = self._updates(state).read(changed).where(within)
+        return updates.unionByName(rows.join(updates.select(state["key"]).distinct(), state["key"], "left_anti"))
+
+    def _placed(self, rows: DataFrame, note: dict) -> DataFrame:
+        """``rows`` as they are stored, with any partition columns that the table derives itself."""
+        return rows
+
+    def _unplaced(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _update_layout(self) -> list[Folders]:
+        return [by_value(name) for name in self.partition_by]
+
+    def _updates(self, state: dict) -> KeyedTable:
+        key = dict.fromkeys([*(level.source for level in self._update_layout()), *state["key"]])
+        return KeyedTable(self.spark, f"{self.path}/{state['updates']}", list(key), self._update_layout())
 
     def _folder(self, values: Sequence) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
@@ -166,28 +187,43 @@ class Table(Stored):
         found = {folder: self._files.last_match(f"{self.rows_path}/{folder}/*.parquet") for folder in folders}
         return {folder: file for folder, file in found.items() if file}
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if self.sort_by:
-            # Rebalancing gathers each partition's rows into few files, yet splits a large partition across tasks.
-            rows = rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(self.rows_path)
+    def _write(self, rows: DataFrame, mode: str, folder: str | None = None, **options: str) -> None:
+        rows = gathered(rows, self.partition_by, self.sort_by) if self.sort_by else rows
+        rows.write.mode(mode).options(**options).partitionBy(*self.partition_by).parquet(folder or self.rows_path)
 
 
-class BatchTable(Stored):
-    """A table that grows by numbered batches. A batch is visible once it is complete, and is never stored twice."""
+class DailyTable(Table):
+    """A growing table with one folder per day of ``time_column``. An append is compared with its own days only."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or only of those numbered below ``before``."""
-        state = self._state()
-        last = state["batch"] if before is None else min(state["batch"], before - 1)
-        return self._scan(state, self.rows_path).where(F.col("batch") <= last).drop("batch")
+    def __init__(
+        self, spark: SparkSession, path: str, time_column: str, sort_by: Sequence[str], partition_by: Sequence[str] = ()
+    ):
+        self._days = by_day(time_column)
+        super().__init__(spark, path, [*partition_by, self._days.name], sort_by)
 
-    def append_batch(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as the last batch, in the place of any earlier attempt at it, and return them as stored."""
-        self._claim()
-        numbered = self._conform(rows.withColumn("batch", F.lit(batch).cast("long")), self._ledger.latest())
-        folder = f"{self.rows_path}/batch={batch}"
-        numbered.drop("batch").write.mode("overwrite").parquet(folder)
-        state = {"schema": numbered.schema.jsonValue(), "batch": batch}
-        self._ledger.record(state)
-        return self._scan(state, folder, basePath=self.rows_path).drop("batch")
+    def days_of(self, rows: DataFrame) -> list[str]:
+        """The names of the day folders that ``rows`` fall into."""
+        return touched(rows, [self._days])[self._days.name]
+
+    def on(self, days: Sequence[str]) -> Column:
+        """The condition that skips all other day folders."""
+        return inside({self._days.name: list(days)})
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        return self._read(within=self.on(days))
+
+    def append_missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
+        """As for any table; rows with the same ``key`` must fall on the same day."""
+        super().append_missing(rows, key, self.on(self.days_of(rows)) if within is None and self.exists() else within)
+
+    def admit(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
+        """Store, once each, the ``rows`` that no earlier batch had, and return them. A replay returns the same rows."""
+        days = self.days_of(rows)
+        self.append_missing(rows.distinct().withColumn("batch", F.lit(batch).cast("long")), key, self.on(days))
+        return self.read_days(days).where(F.col("batch") == batch).drop("batch")
+
+    def _placed(self, rows: DataFrame, note: dict) -> DataFrame:
+        return placed(rows, [self._days])
+
+    def _unplaced(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self._days.name)

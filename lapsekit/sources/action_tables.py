@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
 from lapsekit.session import concurrently
@@ -78,6 +79,13 @@ def read_action_tables(spark: SparkSession, folder: str, actions: Sequence[str])
     return dict(zip(actions, concurrently(spark, read, actions), strict=True))
 
 
+def source_state(spark: SparkSession, folder: str, actions: Sequence[str]) -> str:
+    """A text that changes with the action tables' files: their folder, number, bytes and latest change."""
+    files = spark.read.load([table_path(folder, action) for action in actions], "binaryFile", recursiveFileLookup=True)
+    totals = files.agg(F.count("*"), F.sum("length"), F.unix_micros(F.max("modificationTime"))).first()
+    return " ".join(map(str, [folder, *totals]))
+
+
 def read_events(spark: SparkSession, folder: str, spec: ChurnSpec, actions: Sequence[str] | None = None) -> DataFrame:
     """The event log of the action tables in ``folder``: all configured ones, or only ``actions``."""
     return stack_actions(read_action_tables(spark, folder, actions or spec.actions), spec)

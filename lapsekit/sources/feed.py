@@ -10,17 +10,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.functions.times import parse_timestamp
-from lapsekit.sources.action_tables import table_path
+from lapsekit.sources.action_tables import SourceError, table_path
 
 FEED_TABLE = "action_feed"
-FEED_SCHEMA = "delivery_id bigint, received timestamp_ntz, action string, id bigint, time string, plan string"
 
 ACCEPTED = "accepted"
 
 
+def feed_schema(id_type: str = "bigint") -> str:
+    return f"delivery_id bigint, received timestamp_ntz, action string, id {id_type}, time string, plan string"
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw feed, read with its declared schema."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, FEED_TABLE))
+    """The raw feed, read with its declared schema. Ids keep the type that they have in the files."""
+    path = table_path(folder, FEED_TABLE)
+    return spark.read.schema(feed_schema(dict(spark.read.parquet(path).dtypes)["id"])).parquet(path)
+
+
+def with_ids_of(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` with the id type of ``log``. Mixing text and integers would change ids, and is refused."""
+    wanted, given = (dict(rows.dtypes)["user_id"] for rows in (log, deliveries))
+    if (wanted == "string") != (given == "string"):
+        raise SourceError(f"id is {given} in {FEED_TABLE} but {wanted} in the action tables")
+    return deliveries.withColumn("user_id", F.col("user_id").cast(wanted))
 
 
 def _typed(feed: DataFrame) -> DataFrame:
@@ -56,4 +68,4 @@ def valid_deliveries(feed: DataFrame, actions: Sequence[str]) -> DataFrame:
 
 def with_deliveries(log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """A log followed by deliveries. The log's own rows get a null ``received``: they were always known."""
-    return log.unionByName(deliveries, allowMissingColumns=True)
+    return log.unionByName(with_ids_of(log, deliveries), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsekit.sources.action_tables import table_path
 from lapsekit.spec import ChurnSpec
 
-_PRIORITIES = ("p1", "p2", "p3", "p4", "p5")
+_PRIORITIES = ("p1", "p2", "p3", "p4", "p5", "other")
 
 ORDERS = ChurnSpec(actions=_PRIORITIES, activity_actions=_PRIORITIES, start=date(1995, 1, 1), end=date(2001, 8, 2))
 
@@ -34,10 +34,14 @@ def as_events(log: DataFrame, user: str, time: str, action: Column, plan: str |
 
 
 def read_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer orders as events, with the priority as the action and the status in the place of the plan."""
+    """Customer orders as events, with the priority as the action and the status in the place of the plan.
+
+    An order with a null or unknown priority is the action ``other``, and counts as activity like any order.
+    """
     orders = spark.read.parquet(table_path(folder, "orders"))
     priority = F.concat(F.lit("p"), F.substring_index("o_orderpriority", "-", 1))
-    return as_events(orders, user="o_custkey", time="o_orderdate", action=priority, plan="o_orderstatus")
+    action = F.when(priority.isin(*_PRIORITIES), priority).otherwise("other")
+    return as_events(orders, user="o_custkey", time="o_orderdate", action=action, plan="o_orderstatus")
 
 
 def read_clickstream(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit.sources.action_tables import stack_actions, table_path, table_schema
-from lapsekit.sources.feed import FEED_SCHEMA, FEED_TABLE
+from lapsekit.sources.feed import FEED_TABLE, feed_schema
 from lapsekit.spec import ChurnSpec
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -38,6 +38,8 @@ def stream_events(
     return stack_actions(tables, spec)
 
 
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, id_type: str = "bigint"
+) -> DataFrame:
     """The raw feed."""
-    return stream_table(spark, folder, FEED_TABLE, FEED_SCHEMA, files_per_batch)
+    return stream_table(spark, folder, FEED_TABLE, feed_schema(id_type), files_per_batch)

@@ -12,39 +12,41 @@ from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import ACTIVITY_KEY, activity_of, attributable, distinct_activity
 from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sinks.table import Table
-from lapsekit.streaming.job import StreamJob, first_sightings
+from lapsekit.sinks.layout import by_user
+from lapsekit.sinks.table import DailyTable
+from lapsekit.streaming.job import StreamJob
 
 
 class ActivityLog(StreamJob):
     """Keeps each distinct ``(user_id, ts, plan)`` once.
 
     Copies may arrive any time apart, so state would be as large as the table. The table itself serves instead: a batch
-    is compared with the stored months that it touches.
+    is compared with the stored days that it touches.
     """
 
     @property
-    def table(self) -> Table:
-        return Table(self.spark, f"{self.target}/activity", partition_by=["month"])
+    def table(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.target}/activity", "ts", sort_by=["user_id", "ts"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return activity_of(stream, self.spec)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        month = F.coalesce(F.year(day_of()) * 100 + F.month(day_of()), F.lit(0)).alias("month")
-        touched = None
-        if self.table.exists():
-            touched = F.col("month").isin([row.month for row in rows.select(month).distinct().collect()])
-        self.table.append_missing(distinct_activity(rows).select("*", month), ACTIVITY_KEY, within=touched)
+        self.table.append_missing(distinct_activity(rows), ACTIVITY_KEY, self.table.on(self.table.days_of(rows)))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read()
 
 
 class DailyActiveUsers(StreamJob):
-    """Keeps ``day, active_users, new_users``. A row that predates a user's start moves them to the earlier day."""
+    """Keeps ``day, active_users, new_users``. A row that predates a user's start moves them to the earlier day.
 
-    keeps_state = True
+    A batch's user-days are compared with the stored ones of the same days, so the stream itself keeps no state.
+    """
+
+    @property
+    def user_days(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.target}/user_days", "day", sort_by=["user_id"])
 
     @property
     def counts(self) -> KeyedTable:
@@ -52,12 +54,13 @@ class DailyActiveUsers(StreamJob):
 
     @property
     def starts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/first_days", ["user_id"])
+        return KeyedTable(self.spark, f"{self.target}/first_days", ["user_id"], [by_user(self.user_buckets)])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(attributable(activity_of(stream, self.spec)).select("user_id", day_of().alias("day")))
+        return attributable(activity_of(stream, self.spec)).select("user_id", day_of().alias("day"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        rows = self.user_days.admit(rows, rows.columns, batch)
         earliest = rows.groupBy("user_id").agg(F.min("day").alias("first_day"))
         known = self.starts.lookup(earliest, "user_id").withColumnRenamed("first_day", "former_day")
         moved = earliest.join(known, "user_id", "left").where("former_day IS NULL OR first_day < former_day")

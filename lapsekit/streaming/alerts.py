@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions.times import day_of, on_days, through
 from lapsekit.operators.activity import activity_of, attributable
+from lapsekit.operators.calendar import day_series
 from lapsekit.operators.labels import in_range
 from lapsekit.operators.spells import day_spans, merge_spans
 from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.layout import by_month, by_user
 from lapsekit.sinks.table import Table
 from lapsekit.sources.feed import accepted_rows
 from lapsekit.streaming.job import StreamJob
@@ -28,11 +30,13 @@ class ChurnAlerts(StreamJob):
 
     @property
     def spells(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/spells", ["user_id", "start_day", "end_day"])
+        layout = [by_user(self.user_buckets), by_month("end_day")]
+        return KeyedTable(self.spark, f"{self.target}/spells", ["user_id", "start_day", "end_day"], layout)
 
     @property
     def alerts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/alerts", ["user_id", "last_active_day"])
+        layout = [by_user(self.user_buckets)]
+        return KeyedTable(self.spark, f"{self.target}/alerts", ["user_id", "last_active_day"], layout)
 
     @property
     def clock(self) -> date:
@@ -54,8 +58,8 @@ class ChurnAlerts(StreamJob):
 
     def advance_to(self, today: date) -> None:
         """Move the clock forward, and raise the alerts that fall due by the morning of ``today``."""
-        newly_due = self._due(self.spells.read(), today).where(F.col("due_day") > self.clock)
-        self.alerts.upsert(newly_due, batch=today.toordinal())
+        last_days = day_series(self.spark, self.clock - self.spec.grace, today - self.spec.grace)
+        self.alerts.upsert(self._due(self.spells.read(last_days.toDF("end_day")), today), batch=today.toordinal())
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and then let the clock run to the end of the last observed day."""

@@ -8,13 +8,15 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.functions.times import day_of, midnight
+from lapsekit.functions.times import day_of, hour_of, midnight
 from lapsekit.operators.calendar import for_each
 from lapsekit.operators.summary import daily_summary
 from lapsekit.plans.ingest import Inbox
 from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.layout import by_month
+from lapsekit.sinks.table import DailyTable
 from lapsekit.sources.feed import ACCEPTED, accepted_rows
-from lapsekit.streaming.job import StreamJob, first_sightings
+from lapsekit.streaming.job import StreamJob
 
 
 class FeedRouting(StreamJob):
@@ -38,13 +40,27 @@ class FeedRouting(StreamJob):
         return routed.agg(F.count("*").alias("n_deliveries"), F.count_if(day_of() < day_of("received")).alias("n_late"))
 
 
-class HourlyActionCounts(StreamJob):
+class DeliveryCounts(StreamJob):
+    """A job that counts valid deliveries.
+
+    Copies share their receipt time, so a batch is compared with the stored deliveries of its own days of receipt. The
+    stream itself keeps no state, and no delivery is too late.
+    """
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return accepted_rows(stream, self.spec.actions).drop("plan")
+
+    def _first_copies(self, deliveries: DataFrame, batch: int) -> DataFrame:
+        seen = DailyTable(self.spark, f"{self.target}/deliveries", "received", sort_by=["delivery_id"])
+        return seen.admit(deliveries, ["delivery_id"], batch)
+
+
+class HourlyActionCounts(DeliveryCounts):
     """Keeps ``action, hour_start, n_events, n_users`` for the deliveries received within ``allowance`` of their time.
 
     Lateness is judged by each delivery's own receipt time, so replaying a backlog in any order gives the same counts.
     """
 
-    keeps_state = True
     allowance = timedelta(hours=48)
 
     @property
@@ -53,19 +69,14 @@ class HourlyActionCounts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         ts = F.col("ts")
-        on_time = accepted_rows(stream, self.spec.actions).where(F.col("received").between(ts, ts + self.allowance))
-        # Each delivery marks its hour as an event and as a user, so a single state finds what is new in both.
-        marks = on_time.selectExpr(
-            "action",
-            "CAST(CAST(ts AS DATE) AS TIMESTAMP_NTZ) + hour(ts) * INTERVAL 1 HOUR AS hour_start",
-            "stack(2, FALSE, delivery_id, TRUE, user_id) AS (is_user, id)",
-        )
-        return first_sightings(marks)
+        return super().transform(stream).where(F.col("received").between(ts, ts + self.allowance))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        counts = rows.groupBy("action", "hour_start").agg(
-            F.count_if(~F.col("is_user")).alias("n_events"), F.count_if("is_user").alias("n_users")
-        )
+        events = self._first_copies(rows, batch).select("action", hour_of().alias("hour_start"), "user_id")
+        visitors = DailyTable(self.spark, f"{self.target}/user_hours", "hour_start", sort_by=["user_id"])
+        users = visitors.admit(events, events.columns, batch).withColumn("is_user", F.lit(True))
+        marks = events.withColumn("is_user", F.lit(False)).unionByName(users).groupBy(*self.table.key)
+        counts = marks.agg(F.count_if(~F.col("is_user")).alias("n_events"), F.count_if("is_user").alias("n_users"))
         self.table.merge(counts, {"n_events": add, "n_users": add}, batch)
 
     def read(self) -> DataFrame:
@@ -76,23 +87,19 @@ class HourlyActionCounts(StreamJob):
         return self.read().where(F.col("hour_start") + (self.allowance + timedelta(hours=1)) <= midnight(today))
 
 
-class LookbackCounts(StreamJob):
+class LookbackCounts(DeliveryCounts):
     """Keeps ``day, user_id, action, n_events, last_ts`` over the ``lookback`` days before each day."""
 
-    keeps_state = True
     lookback = 7
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/lookback_counts", ["day", "user_id", "action"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        accepted = accepted_rows(stream, self.spec.actions)
-        return first_sightings(accepted.select("delivery_id", "user_id", "action", "ts"))
+        layout = [by_month("day")]
+        return KeyedTable(self.spark, f"{self.target}/lookback_counts", ["day", "user_id", "action"], layout)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         counts = (
-            for_each(daily_summary(rows), days_later=range(1, self.lookback + 1))
+            for_each(daily_summary(self._first_copies(rows, batch)), days_later=range(1, self.lookback + 1))
             .groupBy(F.date_add("day", "days_later").alias("day"), "user_id", "action")
             .agg(F.sum("n_events").alias("n_events"), F.max("last_ts").alias("last_ts"))
         )

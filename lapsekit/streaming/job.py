@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsekit.sinks.layout import DEFAULT_BUCKETS
 from lapsekit.sinks.table import Table
 from lapsekit.spec import ChurnSpec
 
@@ -29,10 +29,11 @@ class StreamJob(ABC):
     keeps_state = False
     """Whether ``transform`` uses Spark's state store."""
 
-    def __init__(self, spark: SparkSession, target: str, spec: ChurnSpec):
+    def __init__(self, spark: SparkSession, target: str, spec: ChurnSpec, user_buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.target = target.rstrip("/")
         self.spec = spec
+        self.user_buckets = user_buckets
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -70,17 +71,6 @@ class StreamJob(ABC):
         self.store(staged.read(), batch)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the first micro-batch that has it.
-
-    This equals ``dropDuplicates``, but as an aggregate it collapses copies before the shuffle, so a row that is
-    repeated without end cannot flood one task.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks. A query keeps its own copy from the moment it starts."""

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsekit.models.inputs import count_inputs
-from lapsekit.models.logistic import fit_churn
-from lapsekit.operators.features import count_matrix
+from lapsekit.models.logistic import saved_count_model
 from lapsekit.operators.summary import as_summary
-from lapsekit.session import materialize, scratch_folder
+from lapsekit.session import scratch_folder
 from lapsekit.sources.action_tables import read_activity, read_events
 from lapsekit.sources.streams import stream_events, stream_feed
 from lapsekit.spec import WEB_PRODUCT
@@ -71,11 +69,12 @@ def stream_winbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_feed(spark, data_dir))
 
 
-def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the count model on the action tables, then score each active day that the feed delivers."""
+def stream_churn_scores(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Score each active day that the feed delivers. Given the same paths again, it loads its model and resumes."""
     events = read_events(spark, data_dir, WEB_PRODUCT)
-    training = materialize(count_matrix(as_summary(events), WEB_PRODUCT.settled()), "counts")
-    model = fit_churn(training, count_inputs(WEB_PRODUCT)).save(scratch_folder(spark, "churn-model"))
-    job = LiveScores(spark, scratch_folder(spark, "live-scores"), WEB_PRODUCT, model)
-    job.history.seed(events)
-    return job.catch_up(stream_feed(spark, data_dir))
+    model = saved_count_model(model_path or scratch_folder(spark, "churn-model"), as_summary(events), WEB_PRODUCT)
+    job = LiveScores(spark, target or scratch_folder(spark, "live-scores"), WEB_PRODUCT, model)
+    job.history.seed(events, WEB_PRODUCT)
+    return job.catch_up(stream_feed(spark, data_dir, id_type=dict(events.dtypes)["user_id"]))

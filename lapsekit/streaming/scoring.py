@@ -12,7 +12,9 @@ from lapsekit.operators.activity import activity_of
 from lapsekit.operators.features import feature_matrix
 from lapsekit.operators.labels import LABEL_KEY
 from lapsekit.plans.ingest import SummaryStore
+from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.layout import DEFAULT_BUCKETS, by_user
 from lapsekit.sources.feed import accepted_rows
 from lapsekit.spec import ChurnSpec
 from lapsekit.streaming.job import StreamJob
@@ -22,21 +24,28 @@ class LiveScores(StreamJob):
     """Keeps ``day, user_id, first_ts, probability`` for each user's first delivered activity of a day.
 
     Reads the raw feed, and scores with a count model. Features come from ``history``, a daily summary that must be
-    seeded from the action tables and that every batch adds to. A late delivery rescores its user's days, so the table
-    always equals a batch scoring of everything received.
+    seeded from the action tables and that every batch adds to. A delivery rescores its user's days from its own on,
+    so the table always equals a batch scoring of everything received.
     """
 
-    def __init__(self, spark: SparkSession, target: str, spec: ChurnSpec, model: PipelineModel | None):
-        super().__init__(spark, target, spec)
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        spec: ChurnSpec,
+        model: PipelineModel | None,
+        user_buckets: int = DEFAULT_BUCKETS,
+    ):
+        super().__init__(spark, target, spec, user_buckets)
         self.model = model
 
     @property
     def history(self) -> SummaryStore:
-        return SummaryStore(self.spark, f"{self.target}/history")
+        return SummaryStore(self.spark, f"{self.target}/history", self.user_buckets)
 
     @property
     def scores(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/scores", LABEL_KEY)
+        return KeyedTable(self.spark, f"{self.target}/scores", LABEL_KEY, [by_user(self.user_buckets)])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -44,16 +53,15 @@ class LiveScores(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self.history.merge(rows, self.spec)
         events = accepted_rows(rows, self.spec.actions)
-        users = events.select("user_id").distinct()
-
         arrived = activity_of(events, self.spec).select(day_of().alias("day"), "user_id", F.col("ts").alias("first_ts"))
-        if self.scores.exists():
-            arrived = arrived.union(self.scores.read(users).select(arrived.columns))
-        anchors = arrived.groupBy(*LABEL_KEY).agg(F.min("first_ts").alias("first_ts"))
-
-        summary = self.history.summary.read(users)
-        scores = score(self.model, feature_matrix(summary, self.spec, ["count"], anchors))
-        self.scores.upsert(scores.select(*anchors.columns, "probability"), batch)
+        with cached(events.groupBy("user_id").agg(F.min(day_of()).alias("since"))) as changes:
+            users = changes.select("user_id")
+            if self.scores.exists():
+                outdated = self.scores.read(users).join(changes, "user_id").where("day >= since")
+                arrived = arrived.union(outdated.select(arrived.columns))
+            anchors = arrived.groupBy(*LABEL_KEY).agg(F.min("first_ts").alias("first_ts"))
+            scores = score(self.model, feature_matrix(self.history.summary.read(users), self.spec, ["count"], anchors))
+            self.scores.upsert(scores.select(*anchors.columns, "probability"), batch)
 
     def read(self) -> DataFrame:
         return self.scores.read()

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit import WEB_PRODUCT, ChurnSpec
 from lapsekit.session import small_frame
-from lapsekit.sources.feed import FEED_SCHEMA, FEED_TABLE
+from lapsekit.sources.feed import FEED_TABLE, feed_schema
 
 SMALL = replace(
     WEB_PRODUCT, actions=("eduse", "ed20", "seo"), activity_actions=("eduse",), mean_actions=("ed20",), lookbacks=(0, 2)
@@ -83,8 +85,8 @@ def event_frame(spark: SparkSession, events: Iterable[Sequence], id_type: str =
     return small_frame(spark, _typed_events(events), f"user_id {id_type}, action string, ts timestamp_ntz, plan string")
 
 
-def feed_frame(spark: SparkSession, deliveries: Iterable[Sequence]) -> DataFrame:
-    return small_frame(spark, _typed_deliveries(deliveries), FEED_SCHEMA)
+def feed_frame(spark: SparkSession, deliveries: Iterable[Sequence], id_type: str = "bigint") -> DataFrame:
+    return small_frame(spark, _typed_deliveries(deliveries), feed_schema(id_type))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -110,22 +112,40 @@ def add_events(folder: Path, events: Iterable[Sequence], spec: ChurnSpec, text_i
     return str(folder)
 
 
-def add_deliveries(folder: Path, deliveries: Iterable[Sequence]) -> str:
+def add_deliveries(folder: Path, deliveries: Iterable[Sequence], text_ids: bool = False) -> str:
     """Add one file to the feed in ``folder``."""
-    kinds = [pa.int64(), pa.timestamp("us"), pa.string(), pa.int64(), pa.string(), pa.string()]
+    user = pa.string() if text_ids else pa.int64()
+    kinds = [pa.int64(), pa.timestamp("us"), pa.string(), user, pa.string(), pa.string()]
     schema = pa.schema(zip(["delivery_id", "received", "action", "id", "time", "plan"], kinds, strict=True))
     _add_file(folder, FEED_TABLE, _typed_deliveries(deliveries), schema)
     return str(folder)
 
 
-def copy_with_odd_rows(source: Path, folder: Path) -> str:
+def copy_with_odd_rows(source: Path, folder: Path, events: Iterable[Sequence] = ODD_EVENTS) -> str:
     for name in (*WEB_PRODUCT.actions, FEED_TABLE, "orders", "events"):
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(pq.read_table(source / f"{name}.parquet"), folder / f"{name}.parquet" / "sample.parquet")
-    add_events(folder, ODD_EVENTS, WEB_PRODUCT)
+    orders = pq.read_table(source / "orders.parquet")
+    known = orders["o_orderpriority"].to_pylist()
+    priorities = [(None, "9-UNKNOWN", priority)[min(n % 9, 2)] for n, priority in enumerate(known)]
+    orders = orders.drop_columns("o_orderpriority").append_column("o_orderpriority", pa.array(priorities))
+    pq.write_table(orders, folder / "orders.parquet" / "sample.parquet")
+    add_events(folder, events, WEB_PRODUCT)
     return add_deliveries(folder, ODD_DELIVERIES)
 
 
 def data_files(folder: str | Path) -> dict[Path, int]:
     """Every Parquet file below a folder with its time of change, to tell whether it was touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+@contextmanager
+def only_readable(folder: str | Path, pattern: str) -> Iterator[None]:
+    """Corrupt, on purpose and for the block only, every data file below ``folder`` whose path lacks ``pattern``."""
+    others = {path: path.read_bytes() for path in data_files(folder) if not re.search(pattern, str(path))}
+    assert others
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in others.items():
+        path.write_bytes(content)

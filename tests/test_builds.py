@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from lapsekit import cli
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.features import window_features
-from lapsekit.operators.labels import LABEL_KEY, churn_labels
+from lapsekit.operators.labels import churn_labels
 from lapsekit.operators.summary import as_summary
 from lapsekit.plans.feature_build import describe_counts, resume_counts
 from lapsekit.plans.ingest import Inbox
 from lapsekit.plans.label_build import build_labels, merge_daily_labels, replace_days
 from lapsekit.plans.warehouse import StepFailed, Warehouse
-from lapsekit.sinks.table import UnfinishedOutput
+from lapsekit.sinks.stored import UnfinishedOutput
 from lapsekit.sources.action_tables import SourceError
+from lapsekit.streaming.alerts import ChurnAlerts
 from lapsekit.streaming.deliveries import LookbackCounts
 from tests.logs import SMALL, add_deliveries, add_events, data_files, day, event_frame, rows_of
 
@@ -42,7 +43,7 @@ def events(spark):
 
 
 def run(command, sources, warehouse, options=""):
-    folders = ["--sources", sources, "--target", warehouse.root]
+    folders = ["--target", warehouse.root, *(["--sources", sources] if sources else [])]
     cli.main([*command.split(), *folders, *SMALL_OPTIONS.split(), *options.split()])
 
 
@@ -127,33 +128,51 @@ def test_a_missing_column_stops_a_rebuild_before_it_writes(tmp_path, warehouse):
     assert not (tmp_path / "target").exists()
 
 
-def test_the_steps_run_one_by_one_from_the_command_line(tmp_path, warehouse):
+def test_the_steps_run_one_by_one_from_the_command_line(spark, tmp_path, warehouse):
     sources = add_events(tmp_path / "sources", EVENTS, SMALL)
     with pytest.raises(StepFailed, match="eduse_last, ed20_last, seo_last"):
         run("features last", sources, warehouse)
     for command in "index", "relabel", "merge-labels", "features last", "matrix":
-        run(command, sources, warehouse)
+        run(command, None if command == "merge-labels" else sources, warehouse)
+    run("lookup 2014-03-04", None, warehouse)
+    assert rows_of(spark.read.parquet(f"{warehouse.root}/results/day_lookup/rows"), "churned") == [(1,), (1,)]
     assert warehouse.events.read(user_id=2).count() == 2
     assert rows_of(warehouse.features("last").read_partition("seo"), "days_since") == [(0,), (3,), (31,)]
     assert rows_of(warehouse.feature_matrix.read(), "seo_days_since") == [(0,), (3,), (31,)]
 
 
-def test_deliveries_are_taken_in_from_the_command_line(spark, tmp_path, warehouse):
-    sources = add_deliveries(tmp_path / "sources", [])
-    add_events(tmp_path / "sources", EVENTS, SMALL)
-    run("refresh", sources, warehouse, "--since 2014-03-01")
-    add_deliveries(tmp_path / "sources", [(1, "2014-03-20 12:00:00", "eduse", 2, "2014-03-05 09:00:00", "pro")])
-    run("refresh", sources, warehouse, "--since 2014-03-20")
+def test_deliveries_with_text_ids_are_taken_in_from_the_command_line(spark, tmp_path, warehouse):
+    texts = [(user and f"00{user}", *rest) for user, *rest in EVENTS]
+    sources = add_events(tmp_path / "sources", texts, SMALL, text_ids=True)
+    run("rebuild", sources, warehouse)
+    delivery = (1, "2014-03-20 12:00:00", "eduse", "002", "2014-03-05 09:00:00", "pro")
+    with pytest.raises(SourceError, match="bigint in action_feed but string"):
+        run("ingest", add_deliveries(tmp_path / "numbers", [(*delivery[:3], 2, *delivery[4:])]), warehouse)
+    run("ingest", add_deliveries(tmp_path / "sources", [delivery], text_ids=True), warehouse)
+    run("refresh", None, warehouse)
     run("close-days", sources, warehouse, "--first-run 2014-03-31 --today 2014-03-31")
-    run("ingest", sources, warehouse)
-    run("stream lookback-counts", sources, warehouse)
+    run("stream lookback-counts", sources, warehouse, "--id-type string")
 
-    labels, features = (warehouse.refreshed(name, LABEL_KEY).read() for name in ("labels", "features"))
-    assert rows_of(labels.where("user_id = 2"), "churned") == [(0,), (1,)]
-    assert rows_of(features.where("user_id = 2"), "eduse_count_2") == [(0,), (1,)]
-    assert rows_of(warehouse.closed_labels.read(), "user_id", "churned") == [(1, 1), (2, 0)]
+    counts = warehouse.features("count").read_partition("eduse", 2)
+    assert rows_of(warehouse.labels.read(user_id="002"), "churned") == [(0,), (1,)]
+    assert rows_of(counts.where("user_id = '002'"), "n_events") == [(0,), (1,)]
+    assert rows_of(warehouse.closed_labels.read(), "user_id", "churned") == [("001", 1), ("002", 0)]
     assert Inbox(spark, warehouse.root).accepted.read().count() == 1
-    assert LookbackCounts(spark, f"{warehouse.root}/stream-lookback-counts", SMALL).read().count() == 7
+    streamed = LookbackCounts(spark, f"{warehouse.root}/stream-lookback-counts", SMALL).read()
+    assert rows_of(streamed, "user_id") == [("002",)] * 7
+
+
+def test_the_alert_stream_raises_the_alerts_of_the_last_observed_day(spark, tmp_path, warehouse):
+    run("stream alerts", add_events(tmp_path / "sources", EVENTS, SMALL), warehouse, "--observed-through 2014-03-31")
+    assert rows_of(ChurnAlerts(spark, f"{warehouse.root}/stream-alerts", SMALL).read(), "user_id") == [(1,), (2,)]
+
+
+def test_outputs_are_not_reused_once_new_source_files_have_arrived(tmp_path, warehouse):
+    for events in EVENTS, [(1, "seo", "2014-03-02 10:00:00")]:
+        run("resume", add_events(tmp_path / "sources", events, SMALL), warehouse)
+    run("resume", f"{tmp_path}/sources", warehouse)
+    report = describe_counts(warehouse, SMALL).where("action = 'seo' AND lookback = 0")
+    assert rows_of(report, "finished_in_run", "total_events") == [(2, 2)]
 
 
 def test_a_ready_made_query_is_stored_from_the_command_line(spark, tmp_path, odd_dir):

@@ -12,9 +12,8 @@ from lapsekit.plans.ingest import Inbox, SummaryStore
 from lapsekit.plans.label_build import append_activity, store_activity
 from lapsekit.plans.warehouse import Warehouse
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sinks.table import Table
 from lapsekit.sources.feed import accepted_rows
-from tests.logs import ODD_DELIVERIES, SMALL, data_files, day, event_frame, feed_frame, moment, rows_of
+from tests.logs import ODD_DELIVERIES, SMALL, data_files, day, event_frame, feed_frame, moment, only_readable, rows_of
 
 STORED = [
     (1, "eduse", "2014-03-02 10:00:00", "free"),
@@ -39,6 +38,15 @@ def late(spark):
     return event_frame(spark, LATE)
 
 
+@pytest.fixture
+def summary(spark, tmp_path_factory, stored, late):
+    history = SummaryStore(spark, str(tmp_path_factory.mktemp("history")))
+    history.seed(stored, SMALL)
+    deliveries = [(n, "2014-08-01", action, user, *rest) for n, (user, action, *rest) in enumerate(LATE)]
+    history.merge(feed_frame(spark, deliveries), SMALL)
+    return history.summary
+
+
 def test_overlapping_feeds_store_each_delivery_once(spark, tmp_path):
     inbox = Inbox(spark, str(tmp_path))
     for deliveries in ODD_DELIVERIES[:8], [], ODD_DELIVERIES:
@@ -48,10 +56,11 @@ def test_overlapping_feeds_store_each_delivery_once(spark, tmp_path):
 
 
 def test_activity_is_appended_once(spark, tmp_path, stored, late):
-    table = Table(spark, str(tmp_path))
+    table = Warehouse(spark, str(tmp_path)).activity
     store_activity(table, stored)
-    for _ in range(2):
-        append_activity(table, late.union(late))
+    with only_readable(tmp_path, "on_day=2014-03-02"):
+        for _ in range(2):
+            append_activity(table, late.union(late))
     expected = [(1, False), (1, True), (2, False), (2, True), (3, False), (4, True)]
     assert rows_of(table.read(), "user_id", "appended") == expected
 
@@ -64,26 +73,26 @@ def test_upserted_start_times_equal_a_rebuild(spark, tmp_path, stored, late):
         assert rows_of(table.read()) == rows_of(first_seen(stored.union(late)))
 
 
-def test_refreshed_labels_equal_a_rebuild(spark, tmp_path, stored, late):
+def test_refreshed_labels_equal_a_rebuild(spark, tmp_path, stored, late, summary):
     table = KeyedTable(spark, str(tmp_path), LABEL_KEY)
     table.replace(churn_labels(stored, SMALL))
-    refresh.refresh_labels(table, stored.union(late), late.where("user_id = 2"), SMALL)
+    refresh.refresh_labels(table, summary, late.where("user_id = 2"), SMALL)
     assert rows_of(table.read(), "user_id", "churned") == [(1, 1), (2, 0), (3, 1)]
     for _ in range(2):
-        refresh.refresh_labels(table, stored.union(late), late, SMALL)
+        refresh.refresh_labels(table, summary, late, SMALL)
     assert rows_of(table.read()) == rows_of(churn_labels(stored.union(late), SMALL))
 
 
-def test_refreshed_features_equal_a_rebuild(spark, tmp_path, stored, late):
+def test_refreshed_features_equal_a_rebuild(spark, tmp_path, stored, late, summary):
     table, rebuilt = (KeyedTable(spark, f"{tmp_path}/{name}", LABEL_KEY) for name in ("refreshed", "rebuilt"))
-    refresh.store_features(table, stored, SMALL)
-    refresh.store_features(rebuilt, stored.union(late), SMALL)
+    refresh.store_features(table, as_summary(stored), SMALL)
+    refresh.store_features(rebuilt, as_summary(stored.union(late)), SMALL)
 
-    changes = refresh.refresh_features(table, stored.union(late), late, SMALL)
+    changes = refresh.refresh_features(table, summary, late, SMALL)
     updates = changes.where("previous_n_events IS NOT NULL")
     assert rows_of(updates) == [(day("2014-03-02"), 1, "eduse", days, 1, 0, 0) for days in SMALL.lookbacks]
     assert changes.count() == 2 + 2 * 6
-    assert refresh.refresh_features(table, stored.union(late), late, SMALL).isEmpty()
+    assert refresh.refresh_features(table, summary, late, SMALL).isEmpty()
     assert rows_of(table.read()) == rows_of(rebuilt.read())
 
 
@@ -109,10 +118,10 @@ def test_a_summary_counts_each_delivery_once_across_batches_and_stops(spark, tmp
         raise KeyboardInterrupt
 
     store = SummaryStore(spark, str(tmp_path))
-    store.seed(stored)
+    store.seed(stored, SMALL)
     store.merge(batch(11, 11, 12), SMALL)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(KeyedTable, "merge", stop)
+        patch.setattr(KeyedTable, "upsert", stop)
         store.merge(batch(13, 14), SMALL)
     store.merge(batch(12, 15), SMALL)
     store.merge(batch(11, 13, 14), SMALL)
@@ -121,6 +130,16 @@ def test_a_summary_counts_each_delivery_once_across_batches_and_stops(spark, tmp
     ]
 
 
+def test_a_merge_opens_only_the_folders_of_its_own_users_months_and_days_of_receipt(spark, tmp_path):
+    store = SummaryStore(spark, str(tmp_path))
+    store.seed(event_frame(spark, [(n, "eduse", f"2014-0{month}-02") for n in range(9) for month in (2, 3)]), SMALL)
+    store.merge(feed_frame(spark, [(1, "2014-08-01", "eduse", 1, "2014-02-02 10:00:00", None)]), SMALL)
+    (bucket,) = spark.sql(f"SELECT pmod(xxhash64('1'), {store.user_buckets})").first()
+    with only_readable(tmp_path, f"user_bucket={bucket}/in_month=2014-03"):
+        store.merge(feed_frame(spark, [(2, "2014-08-02", "eduse", 1, "2014-03-02 10:00:00", "pro")]), SMALL)
+    assert rows_of(store.summary.read().where("user_id = 1"), "n_events", "plan") == [(2, None), (2, "pro")]
+
+
 def test_days_close_with_what_had_arrived_whether_on_time_or_caught_up(spark, tmp_path, stored):
     deliveries = [
         (1, "2014-03-29 23:59:59", "eduse", 1, "2014-03-29 10:00:00", None),  # just in time for 03-02

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lapsekit import WEB_PRODUCT
+from lapsekit import WEB_PRODUCT, cli
 from lapsekit.definitions import sql_definition
-from lapsekit.models import alive, queries
+from lapsekit.models import alive, logistic, queries
+from lapsekit.models.errors import NotConverged
 from lapsekit.models.inputs import count_inputs
 from lapsekit.models.logistic import fit_churn, rank_at_risk
 from lapsekit.models.segments import usage_profiles, user_segments
@@ -20,6 +21,7 @@ from lapsekit.operators.ranking import with_rank
 from lapsekit.operators.summary import as_summary
 from lapsekit.session import small_frame
 from lapsekit.sources.action_tables import read_events
+from lapsekit.streaming.queries import stream_churn_scores
 from tests.comparison import running
 from tests.logs import SMALL, day, event_frame, rows_of
 
@@ -32,6 +34,7 @@ def results(spark, odd_dir, sample_dir):
     """Models that must equal an exact solution run on the odd tables; those that must generalise, on more users."""
     exact = [queries.churn_logistic_fit, queries.churn_model_backtest, queries.lookback_model_selection]
     general = [queries.churn_scores, queries.churn_feature_importance, queries.return_time_model]
+    general.append(queries.churn_calibration)
     folders = dict.fromkeys([*exact, queries.at_risk_users], odd_dir) | dict.fromkeys(general, sample_dir)
     with running(spark, folders) as futures:
         yield futures
@@ -244,3 +247,36 @@ def test_alive_probabilities_come_from_the_maximum_of_the_likelihood(spark, samp
 def test_users_without_any_sign_of_leaving_are_alive(spark, history):
     histories = small_frame(spark, [history] * 2, "repeats bigint, span_days int, age_days int")
     assert rows_of(alive.alive_probability(histories), "p_alive") == [(pytest.approx(1, abs=1e-4),)] * 2
+
+
+def test_fits_that_run_out_of_steps_fail(spark):
+    events = event_frame(spark, [(user, "eduse", f"2014-03-{n:02}") for user in range(2, 30) for n in range(1, user)])
+    with pytest.raises(NotConverged, match="logistic"):
+        fit_churn(count_matrix(as_summary(events), SMALL), count_inputs(SMALL), max_steps=2)
+    with pytest.raises(NotConverged, match="k-means"):
+        user_segments(events, SMALL, restarts=1, max_steps=1)
+    with pytest.raises(NotConverged, match="visits"):
+        alive.fit_parameters(alive.visit_histories(events, day("2014-01-01"), day("2014-07-31")), max_steps=1)
+
+
+def test_calibration_bands_cover_the_published_scores(results):
+    bands, scores = (results[query].result() for query in (queries.churn_calibration, queries.churn_scores))
+    assert sum(size for _, size, *_ in rows_of(bands)) == len(scores)
+    assert all(low <= predicted <= low + 0.1 for low, _, predicted, _ in rows_of(bands))
+
+
+def test_a_saved_model_scores_again_without_being_fitted(spark, tmp_path, odd_dir, odd_db, results, monkeypatch):
+    model, target, expected = f"{tmp_path}/model", f"{tmp_path}/results/at_risk_users", results[queries.at_risk_users]
+    cli.main(["train", "--sources", odd_dir, "--model", model])
+    expected = rows_of(expected.result(), "user_id", "day")
+    monkeypatch.delattr(logistic, "fit_count_model")
+
+    earlier_week = ["--observed-through", "2014-06-30"]
+    cli.main(["at-risk", "--sources", odd_dir, "--target", str(tmp_path), "--model", model, *earlier_week])
+    assert rows_of(queries.at_risk_users(spark, odd_dir, model, target), "user_id", "day") == expected
+
+    live = stream_churn_scores(spark, odd_dir, model)
+    delivered = odd_db.sql(sql_definition("lapsekit.plans", "delivery_outcomes")).filter("status = 'accepted'")
+    firsts = delivered.filter(f"action IN {WEB_PRODUCT.activity_actions}").aggregate("ts::DATE, user_id, min(ts)")
+    assert rows_of(live, "day", "user_id", "first_ts") == sorted(firsts.fetchall())
+    assert all(0 < chance < 1 for (chance,) in rows_of(live, "probability"))

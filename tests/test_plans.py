@@ -2,19 +2,24 @@
 
 import re
 from dataclasses import replace
-from itertools import pairwise
+from datetime import datetime, timedelta
 
 import pytest
 
 from lapsekit import WEB_PRODUCT
 from lapsekit.operators import queries as operators
+from lapsekit.operators.activity import activity_of
+from lapsekit.operators.event_time import event_time_lookbacks
 from lapsekit.operators.features import feature_matrix
 from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
+from lapsekit.plans.ingest import SummaryStore
 from lapsekit.plans.refresh import refresh_labels
 from lapsekit.reports import queries as reports
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sources.action_tables import read_activity, read_events
+from lapsekit.sinks.layout import by_user
+from lapsekit.sources.action_tables import read_events
+from tests.logs import SMALL, event_frame, only_readable, rows_of
 
 
 @pytest.fixture
@@ -65,16 +70,31 @@ def test_scans_read_only_the_columns_and_times_that_matter(spark, odd_dir, plan_
 def test_no_plan_pairs_all_rows_leaves_the_jvm_or_shuffles_raw_events(spark, odd_dir, plan_of, query):
     plan = plan_of(query(spark, odd_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    steps = re.findall(r"[+:]- \w*?(Exchange|Aggregate|FileScan)", plan)
-    assert "Exchange FileScan" not in " ".join(steps)
-
-
-def test_a_refresh_of_few_users_filters_the_events_before_shuffling_them(spark, tmp_path, odd_dir, plan_of):
-    activity = read_activity(spark, odd_dir, WEB_PRODUCT)
-    table, upserts = KeyedTable(spark, str(tmp_path), LABEL_KEY), []
-    table.replace(churn_labels(activity, WEB_PRODUCT))
-    table.upsert = upserts.append
-    refresh_labels(table, activity, activity.where("user_id = -7"), WEB_PRODUCT)
-    steps = re.findall(r"[+:]- (Exchange|BroadcastHashJoin.*LeftSemi|FileScan parquet \[id)", plan_of(upserts[0]))
-    above_scans = [above for above, step in pairwise(steps) if step.startswith("FileScan")]
-    assert [step.endswith("LeftSemi") for step in above_scans] == [True] * len(WEB_PRODUCT.activity_actions)
+    steps = re.findall(r"[+:]- \w*?(Exchange|Aggregate|FileScan(?: parquet \[(?:id|time|plan)#)?)", plan)
+    assert "Exchange FileScan parquet" not in " ".join(steps)
+
+
+def test_without_broadcasts_a_refresh_reads_only_its_users_bucket_of_the_summary(spark, tmp_path, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    events, history = read_events(session, odd_dir, SMALL), SummaryStore(session, f"{tmp_path}/history", 4)
+    table = KeyedTable(session, f"{tmp_path}/labels", LABEL_KEY, [by_user(4)])
+    history.seed(events, SMALL)
+    table.replace(churn_labels(activity_of(events, SMALL).where("user_id != -7"), WEB_PRODUCT))
+    (bucket,) = session.sql("SELECT pmod(xxhash64('-7'), 4)").first()
+    with only_readable(tmp_path, f"user_bucket={bucket}"):
+        refresh_labels(table, history.summary, events.where("user_id = -7"), WEB_PRODUCT)
+    assert rows_of(table.read()) == rows_of(churn_labels(activity_of(events, SMALL), WEB_PRODUCT))
+
+
+def test_a_busy_day_with_sub_second_times_is_split_by_hour(spark, plan_of):
+    times = [datetime(2014, 3, 2) + n * timedelta(seconds=7.000003) for n in range(40_000)]
+    triggers = [times[100], times[30_000], times[5_000] + timedelta(days=2)]
+    events = event_frame(spark, [*[(1, "eduse", time) for time in times], *[(1, "seo", time) for time in triggers]])
+    lookbacks = event_time_lookbacks(events, "seo", SMALL).where("action = 'eduse'")
+    assert rows_of(lookbacks, "ts", "count_2", "last_ts") == [
+        (end, sum(end - timedelta(days=2) <= time < end for time in times), max(time for time in times if time < end))
+        for end in sorted(triggers)
+    ]
+    plan = plan_of(lookbacks)
+    assert re.search(r"Window .*\[user_id#\d+L, hour#\d+\], \[ts#", plan) and "LeftSemi" in plan

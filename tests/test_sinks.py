@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from lapsekit.session import scratch_folder, small_frame
 from lapsekit.sinks.clustered import ClusteredTable
+from lapsekit.sinks.files import Files, Ledger
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sinks.table import BatchTable, Table, UnfinishedOutput
-from tests.logs import data_files, day, event_frame, moment, rows_of
+from lapsekit.sinks.stored import UnfinishedOutput
+from lapsekit.sinks.table import DailyTable, Table
+from tests.logs import data_files, day, event_frame, moment, only_readable, rows_of
 
 
 @pytest.fixture
@@ -89,13 +91,37 @@ def test_a_half_written_partition_is_not_finished(spark, tmp_path, pairs):
         table.read()
 
 
-def test_a_repeated_batch_takes_the_place_of_its_first_attempt(spark, tmp_path, pairs):
-    table = BatchTable(spark, str(tmp_path))
-    table.append_batch(pairs(("a", 1)), 0)
-    table.append_batch(pairs(("b", 2)), 1)
-    assert rows_of(table.append_batch(pairs(("c", 3)), 1)) == [("c", 3)]
-    assert rows_of(table.read()) == [("a", 1), ("c", 3)]
-    assert rows_of(table.read(before=1)) == [("a", 1)]
+def test_a_batch_admits_what_no_earlier_one_had_and_opens_only_its_own_days(spark, tmp_path):
+    first, second, third = [(1, "eduse", "2014-03-01"), (2, "eduse", None), (3, "eduse", "2014-03-01 23:59:59")]
+    table = DailyTable(spark, str(tmp_path), "ts", sort_by=["user_id"])
+    table.admit(event_frame(spark, [first, second, (4, "eduse", "2014-03-02")]), ["user_id", "ts"], 0)
+    with only_readable(tmp_path, "on_day=(2014-03-01|none)"):
+        for _ in range(2):
+            admitted = table.admit(event_frame(spark, [first, second, third, third]), ["user_id", "ts"], 1)
+            assert rows_of(admitted, "user_id") == [(3,)]
+    assert table.read().count() == 4
+
+
+def test_the_latest_ledger_entry_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    ledger, probes, exists = Ledger(Files(spark, str(tmp_path)), str(tmp_path)), [], Files.exists
+    for number in range(1, 1001):
+        (tmp_path / f"{number:010d}.json").write_text(f'{{"n": {number}}}')
+    monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    monkeypatch.delattr(Files, "last_match")
+    assert ledger.latest() == {"n": 1000} and len(probes) <= 20
+
+
+def test_upserts_lie_over_a_table_until_it_is_compacted(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs(("a", 1), ("b", 2), ("b", 3)))
+    base = data_files(table.rows_path)
+    table.upsert(pairs(("b", 20), ("c", 4)), ["name"])
+    table.upsert(pairs(("c", 5), ("c", 6)), ["name"])
+    expected = [("a", 1), ("b", 20), ("c", 5), ("c", 6)]
+    assert (rows_of(table.read()), data_files(table.rows_path)) == (expected, base)
+    table.compact()
+    assert rows_of(spark.read.parquet(table.rows_path)) == expected
+    assert table.is_compact() and len(table.retired_folders()) == 1
 
 
 def files_read(rows):
@@ -116,7 +142,7 @@ def test_lookups_by_user_and_time_open_only_their_files(spark, tmp_path, id_type
     assert rows_of(table.read(user(7), february)) == [(user(7), "eduse", moment("2014-02-28 23:59:59"), None)]
     assert [table.read(user(7)).count(), table.read(days=february).count()] == [4, 40]
     lookups = [table.read(), table.read(days=february), table.read(user(7)), table.read(user(7), february)]
-    assert [files_read(lookup) for lookup in lookups] == [20, 5, 4, 1]
+    assert [files_read(lookup) for lookup in lookups] == [5, 1, 1, 1]
 
 
 def test_upserts_leave_earlier_reads_as_they_were(spark, tmp_path, pairs):

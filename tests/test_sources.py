@@ -3,8 +3,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from lapsekit.plans.migration import label_in_database, load_dumps
+from lapsekit import cli
+from lapsekit.plans.migration import build_in_database, label_in_database, load_dumps
+from lapsekit.plans.warehouse import StepFailed
 from lapsekit.sources.action_tables import SourceError, read_action_tables, read_events, stack_actions
 from lapsekit.sources.database import Database
 from lapsekit.sources.dumps import read_dump, write_dump
@@ -95,7 +98,43 @@ def test_labels_are_computed_from_a_database_and_replaced_in_it(spark, tmp_path,
     for _ in range(2):
         label_in_database(spark, database, {"eduse": "usage_log"}, "panel", SMALL)
     expected = [(day(f"2014-03-0{n}"), 1, day("1970-01-02"), int(n == 5), " Pro ") for n in range(1, 6)]
-    assert rows_of(database.read_daily_table(spark, "panel", SMALL)) == expected
+    assert rows_of(database.read_table(spark, "panel", slice_by="day")) == expected
+
+
+def test_a_run_for_one_day_reads_even_slices(spark, database):
+    time = "TIMESTAMP_NTZ '2013-01-01' + INTERVAL 1 HOUR * id AS time"
+    database.write(spark.range(900).selectExpr("id", time), "seo")
+    rows = database.read_action_table(spark, "seo", "seo", SMALL.between(day("2014-03-05"), day("2014-03-05")))
+    assert rows_of(rows.groupBy(F.spark_partition_id()).count(), "count") == [(300,)] * 3
+
+
+def test_one_command_writes_labels_and_all_families_to_the_database(spark, tmp_path, database):
+    events = [(1, "eduse", "2014-03-04 10:00:00", "pro"), (1, "ed20", "2014-03-02 10:00:00")]
+    events += [(1, "ed20", "2014-03-02 10:00:02.5"), (1, "seo", "0001-01-01 00:00:00")]
+    for action, table in read_action_tables(spark, add_events(tmp_path, events, SMALL), SMALL.actions).items():
+        database.write(table, "usage_log" if action == "eduse" else action)
+    options = "--actions eduse,ed20,seo --activity-actions eduse --lookbacks 2 --tables eduse=usage_log --prefix f_"
+    cli.main(["database", "--url", database.url, "--quote", '"', *options.split()])
+
+    def values(table):
+        return [row[2:] for row in rows_of(database.read_table(spark, table))]
+
+    assert values("churn_labels") == [(day("2014-03-04"), 1, "pro")]
+    assert [values(f"f_ed20_{name}_2")[0][0] for name in ("count", "mean", "variance")] == [2, 1393754401, 1]
+    assert values("f_ed20_last") == [(moment("2014-03-02 10:00:02.5"), 1, 2, 1)]
+    assert [values(f"f_{action}_last")[0][0] for action in ("eduse", "seo")] == [None, moment("0001-01-01")]
+
+    tables = {"eduse": "usage_log", "ed20": "ed20", "seo": "seo"}
+    with pytest.raises(StepFailed, match="not a name eduse_count_0"):
+        build_in_database(spark, database, tables, "churn_labels", SMALL, prefix="not a name ")
+    with pytest.raises(ValueError, match="would replace action tables: seo"):
+        build_in_database(spark, database, tables, "SEO", SMALL)
+
+
+@pytest.mark.parametrize("value", ["DATE '1582-10-10'", "TIMESTAMP_NTZ '1582-10-10 12:00:00'"])
+def test_a_day_that_jdbc_would_shift_fails_the_write(spark, database, value):
+    with pytest.raises(SparkRuntimeException, match="has no moment 1582-10-10"):
+        database.write(spark.sql(f"SELECT {value} AS moment"), "moments")
 
 
 def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):

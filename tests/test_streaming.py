@@ -167,7 +167,7 @@ def test_live_scores_equal_a_batch_scoring_of_everything_received(spark, sources
     history = event_frame(spark, [(user, "eduse", f"2014-06-0{n}") for user in (1, 2, 3) for n in range(1, 2 * user)])
     model = fit_churn(count_matrix(as_summary(history), SPEC), count_inputs(SPEC)).model
     live = job(LiveScores, model)
-    live.history.seed(history)
+    live.history.seed(history, SPEC)
     scores = on_feed(live)
 
     delivered = valid_deliveries(read_feed(spark, str(sources)), SPEC.actions)
@@ -206,4 +206,5 @@ def test_batching_and_arrival_order_change_nothing(spark, tmp_path, shuffled_dir
         stream = stream_feed(spark, shuffled_dir, files_per_batch=1)
     result = kind(spark, str(tmp_path), WEB_PRODUCT).catch_up(stream)
     assert (tmp_path / "_checkpoint" / "commits" / "2").exists()
+    assert not (tmp_path / "_checkpoint" / "state").exists()
     assert_same_rows(result.toArrow(), odd_db.sql(sql_definition("lapsekit.streaming", definition)).to_arrow_table())
