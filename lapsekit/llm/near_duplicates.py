@@ -1,7 +1,8 @@
 """Exact groups of near duplicates, by a Jaccard join on word shingles.
 
 1. The index lists of ``pigeonhole`` are counted over the corpus, and each document chooses its cheapest probes. Most
-   documents learn here that they have no partner. Documents with equal sets are represented by one of them.
+   documents learn here that they have no partner. Documents with equal sets are represented by one of them, and
+   ``overlap_bounds`` rules out more.
 2. The probes are joined with the index in three passes: against the most central document that they find, against one
    leader for each other group in a list, and against whoever is then still in another group. Candidates are verified on
    their words, and groups are merged after each pass.
@@ -22,10 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.llm.arrays import offsets_of, places_in, totals
-from lapsekit.llm.bundles import Inbox, bundle, bundle_schema, expand, keep, round_trip, shard_count, squeeze
+from lapsekit.llm.bundles import COUNT, Inbox, bundle, bundle_schema, expand, keep, round_trip, shard_count, squeeze
 from lapsekit.llm.components import smallest_reachable
+from lapsekit.llm.overlap_bounds import overlap_at_most, overlap_bounds
 from lapsekit.llm.pigeonhole import ListLengths, Similarity, plan_probes
-from lapsekit.llm.scratch import stored
+from lapsekit.llm.scratch import Stored, stored
 from lapsekit.llm.texts import binary, text_function, utf8
 
 
@@ -65,10 +67,10 @@ def _probe_plans(docs: DataFrame, similarity: Similarity, block_bytes: int) -> D
         documents = {"doc_id": block.column("doc_id"), "n_shingles": sets.sizes, "fingerprint": sets.fingerprints()}
         yield pa.table({**documents, **plans, "text": needed})
 
-    counts = dict.fromkeys(("subset", "subset_count", "deletion", "deletion_count"), "int")
+    counts = {"subset": "int", "subset_count": COUNT, "deletion": "int", "deletion_count": COUNT}
     schemas = (
         bundle_schema(**counts, doc_id="long", length="long", text="binary"),
-        bundle_schema(signature="int", as_subset="long", as_deletion="long"),
+        bundle_schema(signature="int", as_subset=COUNT, as_deletion=COUNT),
         "doc_id long, n_shingles long, fingerprint binary, probes array<long>, entries array<long>, "
         "centrality double, text string",
     )
@@ -76,42 +78,64 @@ def _probe_plans(docs: DataFrame, similarity: Similarity, block_bytes: int) -> D
     return round_trip(rows, report, _count_lists, plan, schemas, block_bytes)
 
 
-def _postings(nodes: DataFrame, lists: str, name: str, rank: Column) -> DataFrame:
-    """``list`` and, as the struct ``name``, a document that probes or is in it. Such structs compare by rank first."""
-    document = F.struct(rank.alias("rank"), "centrality", "doc_id", "n_shingles")
-    return nodes.select(F.explode(lists).alias("list"), document.alias(name))
+def _nodes(plans: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """One row for each distinct set that has probes, with the bounds on its overlaps."""
+    probing, key = plans.where("text IS NOT NULL AND doc_id IS NOT NULL"), ["doc_id", "fingerprint"]
+    firsts = probing.join(probing.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), key)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("n_shingles"))
+    distinct = Stored(firsts.withColumn("copy", copy).where("copy = 1").drop("copy"), "sets")
+    nodes = stored(distinct.rows.join(overlap_bounds(distinct.rows, similarity, block_bytes), "doc_id"), "nodes")
+    distinct.discard()
+    return nodes
 
 
-def _sizes_fit(similarity: Similarity) -> Column:
-    sizes = F.col("prober.n_shingles"), F.col("partner.n_shingles")
-    return 100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes)
+def _postings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who probes each ``list``, and who is in it."""
+    bounds = "usual_overlap", "unusual_colours", "most_overlap"
+    probes = nodes.select(F.explode("probes").alias("list"), "doc_id", "n_shingles", *bounds)
+    entries = nodes.select(F.explode("entries"), "doc_id", "n_shingles", "centrality")
+    return probes, entries.toDF("list", "partner_id", "partner_size", "centrality")
 
 
-def _below_top(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """The probes whose list holds a document of higher rank, with the highest one as ``partner``."""
-    tops = entries.groupBy("list").agg(F.max("partner").alias("partner"))
-    return probes.join(tops, "list").where("prober.rank < partner.rank")
+def _most_central(*columns: str) -> list[Column]:
+    return [F.max_by(name, "centrality").alias(name) for name in columns]
 
 
-def _most_central(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _may_be_similar(similarity: Similarity) -> Column:
+    overlap = F.least(overlap_at_most("partner_id"), "partner_size")
+    return 100 * overlap >= similarity.percent * (F.col("n_shingles") + F.col("partner_size") - overlap)
+
+
+def _first_guesses(probes: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
     """At most one candidate per document. The original of a family of copies shares the most, so it is tried first."""
-    rank = F.struct("centrality", "doc_id")
-    found = _below_top(_postings(nodes, "probes", "prober", rank), _postings(nodes, "entries", "partner", rank))
-    best = found.where(_sizes_fit(similarity)).groupBy("prober.doc_id").agg(F.max("partner").alias("partner"))
-    return best.select("doc_id", F.col("partner.doc_id").alias("partner_id"))
+    leaders = entries.groupBy("list").agg(*_most_central("partner_id", "partner_size", "centrality"))
+    found = probes.join(leaders, "list").where((F.col("doc_id") != F.col("partner_id")) & _may_be_similar(similarity))
+    return found.groupBy("doc_id").agg(*_most_central("partner_id"))
+
 
+def _open_postings(nodes: DataFrame, groups: DataFrame) -> list[DataFrame]:
+    """The probes and entries of the lists in which several groups still meet."""
+    seen = nodes.join(groups, "doc_id").select(F.explode(F.array_union("probes", "entries")).alias("list"), "root")
+    mixed = seen.groupBy("list").agg((F.min("root") < F.max("root")).alias("is_open")).where("is_open")
+    open_lists = stored(mixed.select("list").hint("rebalance"), "open-lists")
+    return [stored(side.join(open_lists, "list", "left_semi"), "postings") for side in _postings(nodes)]
 
-def _across_groups(nodes: DataFrame, groups: DataFrame, similarity: Similarity, leaders_only: bool) -> DataFrame:
+
+def _across_groups(probes: DataFrame, entries: DataFrame, groups: DataFrame, leaders_only: bool) -> DataFrame:
     """The candidates in different groups. Probes find partners of any size, so only the smaller group probes."""
-    ranked = nodes.join(groups.join(groups.groupBy("root").count(), "root"), "doc_id")
-    rank = F.struct("count", "root")
-    entries = _postings(ranked, "entries", "partner", rank).withColumn("group", F.col("partner.rank.root"))
-    leaders = entries.groupBy("list", "group").agg(F.max("partner").alias("partner"))
-    probes = _below_top(_postings(ranked, "probes", "prober", rank), leaders).drop("partner")
-    found = probes.join(leaders, "list").where("prober.rank < partner.rank")
-    if not leaders_only:
-        found = found.drop("partner").join(entries, ["list", "group"])
-    return found.where(_sizes_fit(similarity)).select("prober.doc_id", F.col("partner.doc_id").alias("partner_id"))
+    ranks = groups.join(groups.groupBy("root").count(), "root").select("doc_id", "count", "root")
+    ranks = stored(ranks.hint("rebalance"), "ranks")
+    entries = entries.join(ranks.toDF("partner_id", "partner_count", "partner_root"), "partner_id")
+    in_list = entries.groupBy("list", "partner_count", "partner_root")
+    leaders = in_list.agg(*_most_central("partner_id", "partner_size"), F.count("*").alias("members"))
+    leaders = leaders if leaders_only else leaders.where("members > 1").drop("partner_id", "partner_size")
+
+    # The members of a list's largest group have nobody to probe, and are dropped before they meet all smaller groups.
+    rank, partner_rank = F.struct("count", "root"), F.expr("struct(partner_count AS count, partner_root AS root)")
+    largest = leaders.groupBy("list").agg(F.max(partner_rank).alias("largest"))
+    probes = probes.join(ranks, "doc_id").join(largest, "list").where(rank < F.col("largest"))
+    found = probes.join(leaders, "list").where(rank < partner_rank)
+    return found if leaders_only else found.join(entries, ["list", "partner_root"])
 
 
 def _verified(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -140,11 +164,15 @@ def _merged(groups: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    compared = _verified(_most_central(nodes, similarity), nodes, similarity)
+    """``doc_id, root`` for the nodes that share enough shingles to have a partner at all."""
+    nodes = nodes.where(100 * F.col("most_overlap") >= similarity.percent * F.col("n_shingles"))
+    compared = _verified(_first_guesses(*_postings(nodes), similarity), nodes, similarity)
     groups = _merged(nodes.select("doc_id", F.col("doc_id").alias("root")), compared)
+    probes, entries = _open_postings(nodes, groups)
     for leaders_only in (True, False):
-        candidates = _across_groups(nodes, groups, similarity, leaders_only).distinct()
-        latest = _verified(candidates.join(compared, ["doc_id", "partner_id"], "left_anti"), nodes, similarity)
+        found = _across_groups(probes, entries, groups, leaders_only).where(_may_be_similar(similarity))
+        untried = found.select("doc_id", "partner_id").distinct().join(compared, ["doc_id", "partner_id"], "left_anti")
+        latest = _verified(untried, nodes, similarity)
         groups, compared = _merged(groups, latest), compared.union(latest)
     return groups
 
@@ -157,11 +185,9 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), blo
     as one document and are each returned. A row with a null ``doc_id`` links nothing and gets a null ``component_id``.
     """
     plans = stored(_probe_plans(docs, similarity, block_bytes), "probe-plans")
-    probing = plans.where("text IS NOT NULL AND doc_id IS NOT NULL")
-    firsts = probing.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    nodes = stored(probing.join(firsts, ["doc_id", "fingerprint"]).dropDuplicates(["doc_id", "fingerprint"]), "sets")
-
-    roots = nodes.join(_groups(nodes, similarity), "doc_id").groupBy("fingerprint").agg(F.min("root").alias("root"))
+    nodes = _nodes(plans, similarity, block_bytes)
+    by_set = nodes.join(_groups(nodes, similarity), "doc_id", "left").groupBy("fingerprint")
+    roots = stored(by_set.agg(F.min(F.coalesce("root", "doc_id")).alias("root")).hint("rebalance"), "roots")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return plans.join(roots, "fingerprint", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
