@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit.session import scratch_folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING = Lock()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on for a block. With several threads, only the one that turned it on turns it off."""
+    with _SETTING:
+        was_off = spark.conf.get(RELEASE_SHUFFLES) != "true"
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _SETTING:
+                spark.conf.set(RELEASE_SHUFFLES, "false")
 
 
 class Stored:
@@ -18,12 +37,8 @@ class Stored:
     def __init__(self, rows: DataFrame, purpose: str):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, purpose)
-        before = spark.conf.get(RELEASE_SHUFFLES)
-        spark.conf.set(RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(spark):
             rows.write.option("compression", "zstd").parquet(self._folder)
-        finally:
-            spark.conf.set(RELEASE_SHUFFLES, before)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
     def discard(self) -> None:

@@ -74,9 +74,15 @@ def _select(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(above | tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= room))
 
 
+def _one_per_id(rows: pa.Table) -> pa.Table:
+    """The rows by rising id. Rows with the same id always meet in one task, where the smallest digest stays."""
+    rows = rows.sort_by([("id", "ascending"), ("digest", "ascending")])
+    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
+
+
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool, tiling: Tiling) -> pa.Table:
     """Each query's best ``k`` of one shard as ``(loss, vec_id)``, where the loss is the negated score."""
-    shard = shard.sort_by("id")
+    queries, shard = _one_per_id(queries), _one_per_id(shard)
     query_ids, ids, asked = queries["id"].to_numpy(), shard["id"].to_numpy(), _matrix(queries["vector"])
     query, loss, vec_id = np.empty(0, np.int64), np.empty(0, asked.dtype), np.empty(0, np.int64)
     for first in range(0, len(ids), tiling.tile_candidates):
@@ -94,16 +100,16 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_own: bool,
         best = np.lexsort((vec_id, loss, query))[ranges(offsets_of(counts)[:-1], np.minimum(counts, k))]
         query, loss, vec_id = query[best], loss[best], vec_id[best]
     best = lists(records(loss=loss, vec_id=vec_id), np.bincount(query, minlength=len(query_ids)))
-    return pa.table({"query_id": query_ids, "best": best})
+    return pa.table({"query_id": query_ids, "best": best, "shard": queries["shard"]})
 
 
 def _dealt(rows: DataFrame, kind: str, values_per_part: int, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors, one per id, with their part in the column ``name``; and the number of parts."""
+    """The usable vectors with their part in the column ``name``; and the number of parts."""
     rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast(f"array<{kind}>"))
     usable = rows.where(F.col("id").isNotNull() & _is_finite(F.col("vector")))
     parts = (usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // values_per_part + 1
-    distinct = usable.groupBy("id").agg(F.max("vector").alias("vector"))
-    return distinct.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
+    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    return usable.withColumns({name: part, "digest": F.xxhash64("vector")}), parts
 
 
 def top_k(
@@ -114,7 +120,7 @@ def top_k(
     Both tables have an integer ``vec_id`` and a ``vector``. Ranks count from 1, and ties go to the smaller ``vec_id``.
     With integer vectors the scores are exact, and stop at the ends of the 64-bit range; otherwise they are doubles.
     A row takes no part if its id or vector is null, or a component is null or not finite. Shorter vectors count as
-    padded with zeros. Of rows with the same id, the greatest vector counts. An empty table gives no rows.
+    padded with zeros. Of rows with the same id, one counts, chosen by hash. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -128,7 +134,7 @@ def top_k(
 
     asking = queries.withColumn("shard", every(shards)).groupBy("block", "shard")
     best = asking.cogroup(candidates.withColumn("block", every(blocks)).groupBy("block", "shard")).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, exclude_own, tiling).append_column("shard", block["shard"]),
+        lambda block, shard: _search_shard(block, shard, k, exclude_own, tiling),
         f"query_id long, best array<struct<loss: {kind}, vec_id: long>>, shard int",
     )
     while shards > 1:

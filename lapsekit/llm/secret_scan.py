@@ -71,7 +71,8 @@ def finding_features(findings: DataFrame) -> DataFrame:
         return pa.array([list(map(float, describe(*row))) for row in rows])
 
     features = text_function(described, "array<double>")("value", "path", "before", "after")
-    return findings.select(array_to_vector(features).alias("features"), F.col("is_secret").cast("double").alias("label"))
+    label = F.col("is_secret").cast("double")
+    return findings.select(array_to_vector(features).alias("features"), label.alias("label"))
 
 
 def fit_scanner(findings: DataFrame, trees: int = 60, depth: int = 10, seed: int = 0) -> SecretScanner:

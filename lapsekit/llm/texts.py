@@ -121,7 +121,9 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 0
 
 
-def text_function(kernel: Callable[..., pa.Array], result: str, batch_bytes: int = BATCH_BYTES) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[..., pa.Array], result: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[..., Column]:
     """A column function that hands ``kernel`` whole texts, about ``batch_bytes`` at a time, which bounds its memory.
 
     Further string columns may follow the text. The kernel sees no nulls, and returns one ``result`` for each row.
