@@ -16,7 +16,7 @@ from lapsekit.llm.search import quantized, top_k
 from lapsekit.llm.secret_scan import fit_scanner
 from lapsekit.llm.sharding import SlotMap
 from lapsekit.llm.starter_labels import labelled_findings, personal_data_examples
-from lapsekit.llm.tokenizer import PieceModel, decode, encode
+from lapsekit.llm.tokenizer import PieceModel, encode
 from lapsekit.session import scratch_folder
 
 SHARDS = 40
@@ -33,17 +33,17 @@ def _fold(folds: int) -> Column:
 
 def _listed(spans: Column | str) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with an end id and decode it again: the number of ids, and digests of ids and text."""
-    model = PieceModel()
-    return encode(_table(spark, data_dir), model).select(
+    return encode(_table(spark, data_dir), PieceModel(), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

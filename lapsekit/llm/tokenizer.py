@@ -26,6 +26,7 @@ from lapsekit.llm.texts import SPACE, Spans, byte_slices, utf8
 MARKER = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CHUNKS_PER_BATCH = 1 << 18
+SEGMENTED_BYTES = 1 << 17
 # A serialized normalizer_spec with no character map, no dummy prefix and no trimming. Appended to a model, it
 # overrides these three settings, so that chunks of text that is already normalized are taken as they are.
 VERBATIM = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -65,19 +66,30 @@ class PieceModel:
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each chunk."""
-        batches = (chunks[part].cast(pa.large_string()).to_pylist() for part in byte_slices(chunks))
+        batches = (chunks[part].cast(pa.large_string()).to_pylist() for part in byte_slices(chunks, SEGMENTED_BYTES))
         ids = [pa.array(self._verbatim.encode(batch, num_threads=1), pa.list_(pa.int32())) for batch in batches]
         return pa.concat_arrays(ids)
 
+    def texts(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        decoded = (self.whole.decode(row.values.to_numpy().tolist()) or "" if row.is_valid else None for row in ids)
+        return pa.array(decoded, pa.string(), size=len(ids))
+
 
 def encode(
-    docs: DataFrame, model: PieceModel, add_start: bool = False, add_end: bool = True, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    model: PieceModel,
+    add_start: bool = False,
+    add_end: bool = True,
+    with_decoded: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``doc_id, ids`` for every row: exactly what the SentencePiece library gives for the whole text, without sampling.
 
     A null text counts as empty, and has only the start and end ids that were asked for. Rows with a null or repeated
     ``doc_id`` are encoded like any other. ``block_bytes`` is the text that a task holds at once; a longer text is a
-    block of its own.
+    block of its own. ``with_decoded`` adds the ``text`` that the ids decode to, which spares a round trip the second
+    Python worker that ``decode`` would take.
     """
     start_id, end_id = model.whole.bos_id(), model.whole.eos_id()
     if add_start and start_id < 0 or add_end and end_id < 0:
@@ -92,15 +104,17 @@ def encode(
                 ids, sizes = np.insert(ids, offsets_of(sizes)[:-1], start_id), sizes + 1
             if add_end:
                 ids, sizes = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
-            yield pa.table({"doc_id": block.doc_ids[part], "ids": lists(ids, sizes)})
+            columns = {"doc_id": block.doc_ids[part], "ids": lists(ids, sizes)}
+            yield pa.table(columns | {"text": model.texts(columns["ids"])} if with_decoded else columns)
 
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
     return through_distinct_table(
         docs.select("doc_id", "text", F.lit(False).alias("counted")),
         cut=model.chunks,
         describe=lambda _shard, chunks, _occurrences: {"pieces": model.segment(chunks)},
         columns={"pieces": "array<smallint>" if model.whole.get_piece_size() <= 1 << 15 else "array<int>"},
         assemble=join_back,
-        schema=f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>",
+        schema=f"{schema}, text string" if with_decoded else schema,
         shards=shard_count(docs, block_bytes),
         block_bytes=block_bytes,
     )
@@ -108,9 +122,4 @@ def encode(
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text that the model gives for an array of ids. Start and end ids give no text; a null array gives null."""
-
-    def decoded(column: pa.Array) -> pa.Array:
-        texts = [model.whole.decode(row.values.to_numpy().tolist()) or "" if row.is_valid else None for row in column]
-        return pa.array(texts, pa.string())
-
-    return F.arrow_udf(decoded, "string")(ids)
+    return F.arrow_udf(lambda column: model.texts(column), "string")(ids)
