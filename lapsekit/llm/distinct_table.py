@@ -32,7 +32,7 @@ def _as_positions(texts: pa.Array, cut: Callable[[pa.Array], Spans]) -> tuple[pa
         spans = cut(texts[part])
         strings.append(spans.strings())
         lengths.append(spans.counts)
-    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    encoded = pa.concat_arrays(strings).dictionary_encode()
     return encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(lengths)
 
 
