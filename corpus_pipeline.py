@@ -16,7 +16,7 @@ from lapsekit.llm.near_duplicates import drop_near_duplicates
 from lapsekit.llm.scratch import Stored
 from lapsekit.llm.secret_scan import fit_scanner
 from lapsekit.llm.starter_labels import labelled_findings
-from lapsekit.llm.tokenizer import PieceModel, decode, encode
+from lapsekit.llm.tokenizer import PieceModel, encode
 
 LEAST_LANGUAGE_SCORE = 0.3
 """Low enough for a clean text in three languages, whose main one has a third of the letters."""
@@ -44,8 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, ids, n_tokens``, and the ``text`` that the ids decode to. A null text has only the end id."""
-    model = PieceModel()
-    return encode(docs, model).withColumns({"n_tokens": F.size("ids").cast("long"), "text": decode("ids", model)})
+    return encode(docs, PieceModel(), with_decoded=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
