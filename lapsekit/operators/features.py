@@ -68,6 +68,31 @@ def _recency(last_ts: str) -> dict[str, str]:
     }
 
 
+def _window_rows(grid: LookbackGrid, anchored: DataFrame, families: Sequence[str], spec: ChurnSpec) -> DataFrame:
+    values = [statistic(family, spec).from_totals for family in families]
+    return grid.as_rows(anchored).selectExpr(*FEATURE_KEY, *values, "churned")
+
+
+def _recency_rows(grid: LookbackGrid, anchored: DataFrame) -> DataFrame:
+    recency = [f"{value} AS {name}" for name, value in _recency("last_ts").items()]
+    return grid.as_rows(anchored).selectExpr(*LABEL_KEY, "action", "last_ts", *recency, "churned")
+
+
+def labelled_totals(summary: DataFrame, spec: ChurnSpec) -> DataFrame:
+    """The label panel with the running totals of every action, from which ``family_rows`` takes any family."""
+    grid = LookbackGrid(spec.actions, spec.lookbacks, measures_for(FAMILIES, spec))
+    return grid.at_active_days(summary, spec, with_plan=True)
+
+
+def family_rows(totals: DataFrame, family: str, spec: ChurnSpec) -> DataFrame:
+    """The stored outputs of one family, from ``labelled_totals`` and without a further shuffle or window."""
+    if family == "last":
+        return _recency_rows(LookbackGrid(spec.actions, [ALL_HISTORY], [LAST_TS]), totals)
+    grid = LookbackGrid(spec.actions, spec.lookbacks, measures_for([family], spec))
+    rows = _window_rows(grid, totals, [family], spec)
+    return rows.where(rows["action"].isin(*spec.mean_actions)) if family == "mean" and spec.mean_actions else rows
+
+
 def window_features(
     summary: DataFrame,
     spec: ChurnSpec,
@@ -80,8 +105,7 @@ def window_features(
     Those columns are ``n_events``, ``last_ts``, ``time_mean`` and ``time_variance``, a population variance.
     """
     grid = LookbackGrid(actions or spec.actions, spec.lookbacks, measures_for(families, spec))
-    values = [statistic(family, spec).from_totals for family in families]
-    return grid.as_rows(_anchored(grid, summary, spec, labels)).selectExpr(*FEATURE_KEY, *values, "churned")
+    return _window_rows(grid, _anchored(grid, summary, spec, labels), families, spec)
 
 
 def action_recency(
@@ -92,9 +116,7 @@ def action_recency(
     For a user who never did the action before the day, ``days_since`` counts from their first active day.
     """
     grid = LookbackGrid(actions or spec.actions, [ALL_HISTORY], [LAST_TS])
-    recency = [f"{value} AS {name}" for name, value in _recency("last_ts").items()]
-    rows = grid.as_rows(_anchored(grid, summary, spec, labels))
-    return rows.selectExpr(*LABEL_KEY, "action", "last_ts", *recency, "churned")
+    return _recency_rows(grid, _anchored(grid, summary, spec, labels))
 
 
 def feature_matrix(

@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 from lapsekit.functions.times import day_of
 from lapsekit.operators.activity import active_days, activity_of, attributable, first_seen
 from lapsekit.operators.calendar import day_series
-from lapsekit.operators.features import FAMILIES, count_columns, feature_matrix, feature_name
+from lapsekit.operators.features import (
+    FAMILIES,
+    count_columns,
+    family_rows,
+    feature_matrix,
+    feature_name,
+    labelled_totals,
+)
 from lapsekit.operators.labels import LABEL_COLUMNS, LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary, last_events
-from lapsekit.plans.feature_build import family_rows, output_names, stored_columns
+from lapsekit.plans.feature_build import for_each_family
 from lapsekit.plans.label_build import append_activity
 from lapsekit.plans.warehouse import Warehouse, side_by_side, step
-from lapsekit.session import materialize
+from lapsekit.session import cached, materialize
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.stored import UnfinishedOutput
 from lapsekit.spec import ChurnSpec
@@ -161,14 +168,12 @@ def _refresh_outputs(warehouse: Warehouse, arrivals: DataFrame, old_end: date, s
     firsts = reached.union(added).where(F.col("day") < spec.end).groupBy("user_id").agg(F.min("day").alias("since"))
     users = materialize(firsts, "changed-users")
 
-    matrix = feature_matrix(summary.read(users.select("user_id")), spec).join(users, "user_id").where("day >= since")
-    matrix = materialize(matrix.select(*LABEL_COLUMNS, *stored_columns(spec)), "changed-features")
-    warehouse.labels.upsert(matrix.select(*LABEL_COLUMNS), LABEL_KEY)
-
-    def write(family: str) -> None:
-        warehouse.features(family).upsert(family_rows(matrix, family, spec), LABEL_KEY)
-
-    side_by_side(warehouse.spark, {", ".join(output_names(name, spec)): partial(write, name) for name in FAMILIES})
+    totals = labelled_totals(summary.read(users.select("user_id")), spec)
+    with cached(totals.join(users, "user_id").where("day >= since")) as changed:
+        warehouse.labels.upsert(changed.select(*LABEL_COLUMNS), LABEL_KEY)
+        for_each_family(
+            warehouse, spec, lambda name: warehouse.features(name).upsert(family_rows(changed, name, spec), LABEL_KEY)
+        )
 
 
 def refresh_all(warehouse: Warehouse, spec: ChurnSpec) -> None:
