@@ -36,7 +36,7 @@ from lapsekit.llm.bundles import (
     squeeze,
 )
 from lapsekit.llm.distinct_table import Block, through_distinct_table
-from lapsekit.llm.scratch import Stored, stored
+from lapsekit.llm.scratch import ScratchTable, stored
 from lapsekit.llm.seating import draw_tables, log_stirling, table_rates
 from lapsekit.llm.texts import AT_WHITE_SPACE, Spans, utf8, words
 
@@ -253,8 +253,8 @@ def _sample_seatings(blocks: DataFrame, franchise: _Franchise) -> tuple[DataFram
     sums = [F.coalesce(F.sum(F.col("sums")[place]), F.lit(0.0)) for place in range(len(Parent._fields))]
     pooled = bundle_schema(**SEATED, **FIXED_TABLES, **PAIR_SAMPLES, **WORD_SAMPLES, **RATES, sums="double")
 
-    def pool(tables: DataFrame, sweep: int, before: Parent | None) -> tuple[Stored, Parent]:
-        result = Stored(per_target(tables, partial(franchise.reseat_parent, sweep, before), pooled), "seating")
+    def pool(tables: DataFrame, sweep: int, before: Parent | None) -> tuple[ScratchTable, Parent]:
+        result = ScratchTable(per_target(tables, partial(franchise.reseat_parent, sweep, before), pooled), "seating")
         return result, Parent(*result.rows.agg(*sums).first())
 
     pairs = per_bundle(blocks, franchise.report_pairs, bundle_schema(**PAIRS))

@@ -27,9 +27,11 @@ from lapsekit.llm.bundles import COUNT, Inbox, bundle, bundle_schema, expand, ke
 from lapsekit.llm.components import smallest_reachable
 from lapsekit.llm.overlap_bounds import overlap_at_most, overlap_bounds
 from lapsekit.llm.pigeonhole import ListLengths, Similarity, plan_probes
-from lapsekit.llm.scratch import Stored, stored
+from lapsekit.llm.scratch import ScratchTable, stored
 from lapsekit.llm.texts import binary, text_function, utf8
 
+LIST_AND_GROUP = ["list", "partner_members", "partner_root"]
+
 
 def _count_lists(shard: Inbox) -> Iterator[pa.Table]:
     """Tell each block the list lengths of those of its signatures that match a subset or are matched by one."""
@@ -83,18 +85,18 @@ def _nodes(plans: DataFrame, similarity: Similarity, block_bytes: int) -> DataFr
     probing, key = plans.where("text IS NOT NULL AND doc_id IS NOT NULL"), ["doc_id", "fingerprint"]
     firsts = probing.join(probing.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), key)
     copy = F.row_number().over(Window.partitionBy(*key).orderBy("n_shingles"))
-    distinct = Stored(firsts.withColumn("copy", copy).where("copy = 1").drop("copy"), "sets")
+    distinct = ScratchTable(firsts.withColumn("copy", copy).where("copy = 1").drop("copy"), "sets")
     nodes = stored(distinct.rows.join(overlap_bounds(distinct.rows, similarity, block_bytes), "doc_id"), "nodes")
     distinct.discard()
     return nodes
 
 
-def _postings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who probes each ``list``, and who is in it."""
+def _postings(nodes: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
+    """Who probes each ``list``, and who is in it. Both sides get the ``shared`` columns, the second as ``partner_``."""
     bounds = "usual_overlap", "unusual_colours", "most_overlap"
-    probes = nodes.select(F.explode("probes").alias("list"), "doc_id", "n_shingles", *bounds)
-    entries = nodes.select(F.explode("entries"), "doc_id", "n_shingles", "centrality")
-    return probes, entries.toDF("list", "partner_id", "partner_size", "centrality")
+    probes = nodes.select(F.explode("probes").alias("list"), "doc_id", "n_shingles", *bounds, *shared)
+    entries = nodes.select(F.explode("entries"), "centrality", "doc_id", "n_shingles", *shared)
+    return probes, entries.toDF("list", "centrality", *[f"partner_{name}" for name in ("id", "size", *shared)])
 
 
 def _most_central(*columns: str) -> list[Column]:
@@ -113,29 +115,34 @@ def _first_guesses(probes: DataFrame, entries: DataFrame, similarity: Similarity
     return found.groupBy("doc_id").agg(*_most_central("partner_id"))
 
 
-def _open_postings(nodes: DataFrame, groups: DataFrame) -> list[DataFrame]:
-    """The probes and entries of the lists in which several groups still meet."""
-    seen = nodes.join(groups, "doc_id").select(F.explode(F.array_union("probes", "entries")).alias("list"), "root")
-    mixed = seen.groupBy("list").agg((F.min("root") < F.max("root")).alias("is_open")).where("is_open")
-    open_lists = stored(mixed.select("list").hint("rebalance"), "open-lists")
-    return [stored(side.join(open_lists, "list", "left_semi"), "postings") for side in _postings(nodes)]
+def _rank(side: str = "") -> Column:
+    """An order of the groups, from small to large."""
+    return F.struct(F.col(f"{side}members").alias("members"), F.col(f"{side}root").alias("root"))
+
+
+def _open_postings(nodes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes that meet a larger group than their own, and the entries of their lists.
+
+    Probes find partners of any size, so of two groups only the smaller has to probe. The members of a large family
+    therefore drop out here, before they can meet all the small groups around it.
+    """
+    sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
+    probes, entries = _postings(nodes.join(groups.join(sizes, "root"), "doc_id"), "members", "root")
+    in_list = entries.select("list", "partner_members", "partner_root").distinct()
+    largest = in_list.groupBy("list").agg(F.max(_rank("partner_")).alias("largest"))
+    probes = stored(probes.join(largest, "list").where(_rank() < F.col("largest")).hint("rebalance"), "open-probes")
+    return probes, stored(entries.join(probes, "list", "left_semi").hint("rebalance"), "open-entries")
+
 
+def _across_groups(probes: DataFrame, leaders: DataFrame) -> DataFrame:
+    return probes.join(leaders, "list").where(_rank() < _rank("partner_"))
 
-def _across_groups(probes: DataFrame, entries: DataFrame, groups: DataFrame, leaders_only: bool) -> DataFrame:
-    """The candidates in different groups. Probes find partners of any size, so only the smaller group probes."""
-    ranks = groups.join(groups.groupBy("root").count(), "root").select("doc_id", "count", "root")
-    ranks = stored(ranks.hint("rebalance"), "ranks")
-    entries = entries.join(ranks.toDF("partner_id", "partner_count", "partner_root"), "partner_id")
-    in_list = entries.groupBy("list", "partner_count", "partner_root")
-    leaders = in_list.agg(*_most_central("partner_id", "partner_size"), F.count("*").alias("members"))
-    leaders = leaders if leaders_only else leaders.where("members > 1").drop("partner_id", "partner_size")
 
-    # The members of a list's largest group have nobody to probe, and are dropped before they meet all smaller groups.
-    rank, partner_rank = F.struct("count", "root"), F.expr("struct(partner_count AS count, partner_root AS root)")
-    largest = leaders.groupBy("list").agg(F.max(partner_rank).alias("largest"))
-    probes = probes.join(ranks, "doc_id").join(largest, "list").where(rank < F.col("largest"))
-    found = probes.join(leaders, "list").where(rank < partner_rank)
-    return found if leaders_only else found.join(entries, ["list", "partner_root"])
+def _behind_leaders(probes: DataFrame, leaders: DataFrame, entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Everyone whom a leader stood for, unless the two groups have since been merged into one of ``groups``."""
+    crowds = leaders.where("in_list > 1").join(groups.toDF("partner_id", "partner_now"), "partner_id")
+    met = _across_groups(probes.join(groups.toDF("doc_id", "now"), "doc_id"), crowds.drop("partner_id", "partner_size"))
+    return met.where("now != partner_now").join(entries, LIST_AND_GROUP)
 
 
 def _verified(candidates: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,13 +175,17 @@ def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = nodes.where(100 * F.col("most_overlap") >= similarity.percent * F.col("n_shingles"))
     compared = _verified(_first_guesses(*_postings(nodes), similarity), nodes, similarity)
     groups = _merged(nodes.select("doc_id", F.col("doc_id").alias("root")), compared)
+
+    def untried(found: DataFrame) -> DataFrame:
+        pairs = found.where(_may_be_similar(similarity)).select("doc_id", "partner_id").distinct()
+        return pairs.join(compared, pairs.columns, "left_anti")
+
     probes, entries = _open_postings(nodes, groups)
-    for leaders_only in (True, False):
-        found = _across_groups(probes, entries, groups, leaders_only).where(_may_be_similar(similarity))
-        untried = found.select("doc_id", "partner_id").distinct().join(compared, ["doc_id", "partner_id"], "left_anti")
-        latest = _verified(untried, nodes, similarity)
-        groups, compared = _merged(groups, latest), compared.union(latest)
-    return groups
+    leaders = entries.groupBy(LIST_AND_GROUP)
+    leaders = leaders.agg(*_most_central("partner_id", "partner_size"), F.count("*").alias("in_list"))
+    with_leaders = _verified(untried(_across_groups(probes, leaders)), nodes, similarity)
+    groups, compared = _merged(groups, with_leaders), compared.union(with_leaders)
+    return _merged(groups, _verified(untried(_behind_leaders(probes, leaders, entries, groups)), nodes, similarity))
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2 << 20) -> DataFrame:

@@ -28,7 +28,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(RELEASE_SHUFFLES, "false")
 
 
-class Stored:
+class ScratchTable:
     """``rows`` computed once into a new folder under ``spark.checkpoint.dir``.
 
     The written table replaces their lineage, so Spark is told to free the shuffle files behind it at once.
@@ -50,4 +50,4 @@ class Stored:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and read them back."""
-    return Stored(rows, purpose).rows
+    return ScratchTable(rows, purpose).rows
