@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsekit.llm.contamination import drop_contaminated
 from lapsekit.llm.language import fit_languages
 from lapsekit.llm.near_duplicates import drop_near_duplicates
-from lapsekit.llm.scratch import Stored
+from lapsekit.llm.scratch import ScratchTable
 from lapsekit.llm.secret_scan import fit_scanner
 from lapsekit.llm.starter_labels import labelled_findings
 from lapsekit.llm.tokenizer import PieceModel, encode
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. A stage's table is removed once the next one has been written."""
     docs, earlier = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        result = Stored(stage(spark, docs, sf_dir), name)
+        result = ScratchTable(stage(spark, docs, sf_dir), name)
         if earlier:
             earlier.discard()
         docs, earlier = result.rows, result
