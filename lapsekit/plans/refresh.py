@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsekit.functions.times import day_of
+from lapsekit.functions.times import day_of, through
 from lapsekit.operators.activity import active_days, activity_of, attributable, first_seen
 from lapsekit.operators.calendar import day_series
 from lapsekit.operators.features import (
@@ -48,9 +48,9 @@ def with_previous(rows: DataFrame, before: DataFrame, key: list[str]) -> DataFra
     return rows.join(before.select(*key, values.alias("previous")), key, "left").withColumn("change", change)
 
 
-def _users_in(arrivals: DataFrame) -> DataFrame:
-    """The users to recompute. They are written down so that Spark knows how many there are."""
-    return materialize(arrivals.select("user_id").distinct(), "changed-users")
+def _users_in(arrivals: DataFrame, last_day: date) -> DataFrame:
+    """The users with an arrival through ``last_day``. They are written down so that Spark knows how many there are."""
+    return materialize(arrivals.where(through(last_day)).select("user_id").distinct(), "changed-users")
 
 
 def _differing(rows: DataFrame, table: KeyedTable, users: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def upsert_first_seen(table: KeyedTable, arrivals: DataFrame) -> None:
 
 def refresh_labels(table: KeyedTable, summary: KeyedTable, arrivals: DataFrame, spec: ChurnSpec) -> None:
     """Relabel the users in ``arrivals`` from the stored daily ``summary``, into which these have been merged."""
-    users = _users_in(arrivals)
+    users = _users_in(arrivals, spec.last_day + spec.grace)
     labels = churn_labels(activity_of(last_events(summary.read(users)), spec), spec)
     table.upsert(_differing(labels, table, users).drop("previous"))
 
@@ -86,7 +86,7 @@ def refresh_features(table: KeyedTable, summary: KeyedTable, arrivals: DataFrame
     Returns the features that are new or whose count changed:
     ``day, user_id, action, lookback, n_events, time_variance, previous_n_events``.
     """
-    users = _users_in(arrivals)
+    users = _users_in(arrivals, spec.last_day)
     changed = materialize(_differing(_features(summary.read(users), spec), table, users), "changed-features")
     table.upsert(changed.drop("previous"))
     cells = changed.select(*LABEL_KEY, F.inline(_cells_with_previous_count(spec)))
