@@ -67,11 +67,11 @@ def expectations(scores: np.ndarray, transitions: np.ndarray, layout: Lockstep)
     fits = np.exp(scores - peaks)[layout.order]
     norms = fits.sum(axis=1, keepdims=True)
     forward, backward, steps = fits / norms, np.ones_like(fits), np.zeros_like(moves)
-    for before, after in layout.links:
+    for before, after in layout.links():
         reached = forward[before] @ moves * fits[after]
         norms[after] = reached.sum(axis=1, keepdims=True)
         forward[after] = reached / norms[after]
-    for before, after in reversed(layout.links):
+    for before, after in layout.links(backwards=True):
         ahead = backward[after] * fits[after] / norms[after]
         backward[before] = ahead @ moves.T
         steps += forward[before].T @ ahead
@@ -109,7 +109,7 @@ def fit_chain(
     features, counts = sequences.known_features(numbers)
     by_type = [(np.argsort(types), np.bincount(types, minlength=n_types)) for types in sequences.windows()]
     seen_steps = np.zeros((n_states, n_states))
-    for before, after in layout.links:
+    for before, after in layout.links():
         np.add.at(seen_steps, (states[layout.order[before]], states[layout.order[after]]), 1)
 
     def as_model(point: np.ndarray) -> ChainModel:

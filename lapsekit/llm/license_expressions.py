@@ -10,7 +10,7 @@ PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(r"[ \t]*+([()]|[a-z0-9]++(?:[.-][a-z0-9]++)*+\+?)")
 
 
-class Verdict(NamedTuple):
+class Terms(NamedTuple):
     """The licences that an expression names, and whether its terms can be met with permitted ones."""
 
     licenses: list[str]
@@ -49,7 +49,7 @@ def to_postfix(text: str, start: int = 0) -> tuple[list[str], int]:
     return output + waiting[::-1], end
 
 
-def evaluate(postfix: list[str], permitted: Collection[str]) -> Verdict:
+def evaluate(postfix: list[str], permitted: Collection[str]) -> Terms:
     """``or`` needs one side permitted and ``and`` both.
 
     An exception only grants more, so ``a with b`` is permitted if ``a`` is, or if ``permitted`` has the whole phrase.
@@ -67,4 +67,4 @@ def evaluate(postfix: list[str], permitted: Collection[str]) -> Verdict:
                 raise ValueError("'with' joins one licence and one exception")
             right = f"{left_name} with {licenses.pop()}" in permitted
         stack.append((None, left and right if token == "and" else left or right))
-    return Verdict(licenses, stack[0][1])
+    return Terms(licenses, stack[0][1])

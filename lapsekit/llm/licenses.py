@@ -98,10 +98,10 @@ class _Matcher:
         start = AFTER_TAG.match(text, start).end()
         try:
             postfix, end = to_postfix(text, start)
-            verdict = evaluate(postfix, self.permitted)
+            terms = evaluate(postfix, self.permitted)
         except ValueError:
             return None, [UNREADABLE.label], UNREADABLE.confidence, False
-        return text[start:end], verdict.licenses, 1.0, verdict.permitted
+        return text[start:end], terms.licenses, 1.0, terms.permitted
 
     def _phrases(self, data: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[str, int, int]]:
         """Each phrase with its first and last word, in the words of a whole batch joined by single spaces."""

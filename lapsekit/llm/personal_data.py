@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lapsekit.llm.arrays import offsets_of, owners, places_in
 from lapsekit.llm.crf import ChainModel, Sequences, fit_chain
 from lapsekit.llm.personal_patterns import pattern_spans
-from lapsekit.llm.texts import SPACE, Spans, clean_text, code_points, per_document, replace_spans, runs, text_function
+from lapsekit.llm.texts import SPACE, Spans, clean_text, code_points, per_document, redacted, runs, text_function
 
 # Words that often stand in or beside personal data, by class. How much they count is learned.
 CUES = {
@@ -40,7 +40,8 @@ CUES = {
 CUE_WORDS = {word.encode(): cue for cue, group in CUES.items() for word in group.split()}
 CONNECTORS = b"-._@/'"
 LONGEST_SHAPE = 24
-NEWLINE, DIGIT, UPPER, LOWER = b"\n9Aa"
+BATCH_BYTES = 1 << 20
+NEWLINE, UPPER, LOWER = b"\nAa"
 SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 
 
@@ -122,7 +123,7 @@ class PersonalDataTagger:
             found[text].append((self.kinds[kinds[first] - 1], start, end))
         return found
 
-    def _find(self, texts: pa.Array) -> pa.Array:
+    def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
         may_match, rows = pc.match_substring_regex(texts, "[0-9@]").to_pylist(), []
         for text, scan, learned in zip(texts, may_match, self._learned_spans(texts), strict=True):
             checked = pattern_spans(text.as_py()) if scan else []
@@ -131,8 +132,11 @@ class PersonalDataTagger:
                 taken[start:end] = True
             added = sorted(span for span in learned if not taken[span[1] : span[2]].any())
             rows.append([(*span, False) for span in checked] + [(*span, True) for span in added])
+        return rows
+
+    def _find(self, texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}
-        return pa.array(rows, pa.list_(pa.struct(fields)))
+        return pa.array(self._spans(texts), pa.list_(pa.struct(fields)))
 
     def spans_of(self, text: Column | str) -> Column:
         """A whole text's array of ``kind, start, end, learned``, in code points with the end excluded.
@@ -140,7 +144,7 @@ class PersonalDataTagger:
         The checked matches come first, in their own order. Then come the learned spans that overlap none of them, by
         kind and start. A null or empty text has no spans.
         """
-        return text_function(self._find, SPANS, batch_bytes=1 << 20)(text)
+        return text_function(self._find, SPANS, BATCH_BYTES)(text)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id, spans`` for every row, repeated or not."""
@@ -148,7 +152,8 @@ class PersonalDataTagger:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """All rows and columns, with ``[KIND]`` in place of each span of ``text``. A null text stays null."""
-        return docs.withColumn("text", replace_spans(F.make_valid_utf8("text"), self.spans_of("text")))
+        changed = text_function(lambda texts: redacted(texts, self._spans(texts)), "string", BATCH_BYTES)("text")
+        return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
 def fit_tagger(labelled: DataFrame, max_rows: int = 5000) -> PersonalDataTagger:

@@ -10,7 +10,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 CONTEXT_CHARACTERS = 48
-# The published formats of access tokens: AWS, GitHub, GitLab, Slack, Stripe, Google and JSON web tokens.
+# Published formats of access tokens of common cloud, code hosting, chat and payment services, and of web tokens.
 TOKEN_FORMATS = (
     r"(?:AKIA|ASIA)[0-9A-Z]{16}",
     r"gh[pousr]_[0-9A-Za-z]{20,}",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.llm.forest import Forest, export_forest
 from lapsekit.llm.secret_candidates import MAY_HOLD_CANDIDATE, candidates, describe
-from lapsekit.llm.texts import replace_spans, text_function
+from lapsekit.llm.texts import redacted, text_function
 from lapsekit.session import cached
 
 CANDIDATES_PER_BATCH = 4096
@@ -33,7 +33,7 @@ class SecretScanner:
     forest: Forest
     threshold: float = 0.5
 
-    def _judge(self, texts: pa.Array, paths: pa.Array) -> pa.Array:
+    def _judge(self, texts: pa.Array, paths: pa.Array) -> list[list[tuple[str, int, int, float]]]:
         findings = [[] for _ in range(len(texts))]
         scanned = pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_CANDIDATE)).to_pylist()
         found = ((row, candidate) for row in scanned for candidate in candidates(texts[row].as_py()))
@@ -41,26 +41,28 @@ class SecretScanner:
             features = np.array([describe(it.value, paths[row].as_py(), it.before, it.after) for row, it in batch])
             for (row, candidate), probability in zip(batch, self.forest.probabilities(features), strict=True):
                 findings[row].append((candidate.kind, candidate.start, candidate.end, probability))
+        return findings
+
+    def _findings(self, texts: pa.Array, paths: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()}
-        return pa.array(findings, pa.list_(pa.struct(fields)))
+        return pa.array(self._judge(texts, paths), pa.list_(pa.struct(fields)))
+
+    def _redacted(self, texts: pa.Array, paths: pa.Array) -> pa.Array:
+        return redacted(texts, ([it for it in row if it[-1] >= self.threshold] for row in self._judge(texts, paths)))
 
     def findings_in(self, text: Column | str, path: Column | str) -> Column:
         """Every candidate of a whole text as ``kind, start, end, probability``, in code points and by start."""
-        return text_function(self._judge, FINDINGS)(text, path)
-
-    def _confirmed(self, findings: Column) -> Column:
-        return F.filter(findings, lambda finding: finding["probability"] >= self.threshold)
+        return text_function(self._findings, FINDINGS)(text, path)
 
     def scan(self, docs: DataFrame, path: Column | str = "source") -> DataFrame:
         """``doc_id, n_candidates, secrets`` for every row, repeated or not. A null text or path counts as empty."""
         found = docs.select("doc_id", self.findings_in("text", path).alias("findings"))
-        secrets = self._confirmed(F.col("findings")).alias("secrets")
+        secrets = F.filter("findings", lambda finding: finding["probability"] >= self.threshold).alias("secrets")
         return found.select("doc_id", F.size("findings").cast("long").alias("n_candidates"), secrets)
 
     def redact(self, docs: DataFrame, path: Column | str = "source") -> DataFrame:
         """All rows and columns, with ``[KIND]`` in place of each secret of ``text``. A null text stays null."""
-        secrets = self._confirmed(self.findings_in("text", path))
-        return docs.withColumn("text", replace_spans(F.make_valid_utf8("text"), secrets))
+        return docs.withColumn("text", F.coalesce(text_function(self._redacted, "string")("text", path), "text"))
 
 
 def finding_features(findings: DataFrame) -> DataFrame:

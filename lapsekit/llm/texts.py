@@ -144,15 +144,18 @@ def per_document(docs: DataFrame, result: Column) -> DataFrame:
     return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
-def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` in place of each ``(kind, start, end)``. Spans that overlap become one marker."""
-    ordered = F.array_sort(F.transform(spans, lambda span: F.struct(span["start"], span["end"], span["kind"])))
-
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], before, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        kept = F.when(span["start"] >= done["end"], marked).otherwise(done["text"])
-        return F.struct(kept.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(ordered, nothing, cut, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def redacted(texts: pa.Array, spans: Iterable[Iterable[tuple]]) -> pa.Array:
+    """Each text with ``[KIND]`` in place of its spans ``(kind, start, end, ...)``, or null if it has none.
+
+    Spans that overlap become one marker.
+    """
+
+    def replaced(text: str, found: Iterable[tuple]) -> str:
+        parts, done = [], 0
+        for kind, start, end, *_ in sorted(found, key=lambda span: span[1:3]):
+            parts += [text[done:start], f"[{kind.upper()}]"] if start >= done else []
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
+
+    rows = zip(texts, spans, strict=True)
+    return pa.array([replaced(text.as_py(), found) if found else None for text, found in rows], pa.string())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -12,8 +12,7 @@ from lapsekit.llm.arrays import offsets_of, ranges
 class Lockstep:
     """A layout by position: all first items, then all second ones, and so on, always with longer sequences first.
 
-    ``values[order]`` brings items into this layout and ``values[places]`` back. ``links`` has, for each step, the
-    slice of the items that have a successor and the slice of these successors.
+    ``values[order]`` brings items into this layout and ``values[places]`` back.
     """
 
     def __init__(self, lengths: np.ndarray):
@@ -23,19 +22,25 @@ class Lockstep:
         self.places = offsets[ranges(0, lengths)] + np.repeat(rank, lengths)
         self.order = np.empty_like(self.places)
         self.order[self.places] = np.arange(len(self.places))
-        steps = pairwise(pairwise(offsets.tolist()))
-        self.links = [(slice(first, first + end - start), slice(start, end)) for (first, _), (start, end) in steps]
+        self._offsets = memoryview(offsets)
+
+    def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each step, the items that have a successor, and these successors."""
+        steps = range(len(self._offsets) - 2)
+        for step in reversed(steps) if backwards else steps:
+            first, start, end = self._offsets[step : step + 3]
+            yield slice(first, first + end - start), slice(start, end)
 
 
 def best_paths(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The state of every item on its sequence's best path. ``transitions[a, b]`` scores a step from a to b."""
     layout = Lockstep(lengths)
     best, moves = np.ascontiguousarray(scores[layout.order].T), transitions[:, :, None]
-    for before, after in layout.links:
+    for before, after in layout.links():
         reached = (best[:, None, before] + moves).max(axis=0)
         best[:, after] += reached - reached[0]
     states = best.argmax(axis=0)
-    for before, after in reversed(layout.links):
+    for before, after in layout.links(backwards=True):
         states[before] = (best[:, before] + transitions[:, states[after]]).argmax(axis=0)
     return states[layout.places]
 
@@ -44,11 +49,11 @@ def best_paths_with_penalty(scores: np.ndarray, lengths: np.ndarray, penalty: fl
     """The same where staying is free and every switch costs ``penalty``, in time linear in the number of states."""
     layout = Lockstep(lengths)
     best = np.ascontiguousarray(scores[layout.order].T)
-    for before, after in layout.links:
+    for before, after in layout.links():
         earlier = best[:, before]
         best[:, after] += np.maximum(earlier - earlier.max(axis=0), -penalty)
     states, items = best.argmax(axis=0), np.arange(len(scores))
     stays = best >= best.max(axis=0) - penalty
-    for before, after in reversed(layout.links):
+    for before, after in layout.links(backwards=True):
         np.copyto(states[before], states[after], where=stays[states[after], items[before]])
     return states[layout.places]
