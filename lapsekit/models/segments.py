@@ -44,7 +44,9 @@ def user_segments(
         return profiles.selectExpr("user_id", "n_events", "lapsed", "0 AS segment", "0D AS distance")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=max_steps, tol=5e-3, predictionCol="segment").fit(profiles)
+        # MLlib's block solver fails when there are fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=max_steps, tol=5e-3, solver="row", predictionCol="segment")
+        return kmeans.fit(profiles)
 
     best = min(concurrently(events.sparkSession, fit, range(restarts)), key=lambda model: model.summary.trainingCost)
     if best.summary.numIter >= max_steps:

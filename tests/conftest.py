@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Small tables spend their time on compiling code and on listing folders, so both are made cheap.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
