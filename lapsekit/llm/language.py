@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.llm.arrays import group_sums, lists, mix, offsets_of, owners, places_in, ranges, records, spread
@@ -56,6 +57,7 @@ SCRIPTS = {
 N_SCRIPTS = len(SCRIPTS) + 2
 UNDETERMINED = "und"
 GRAM_ORDERS = 4
+LEVELS_PER_DOUBLING = 16
 MODEL_WEIGHTS = 1 << 23
 """The most weights that a model has. With many languages, each gets fewer hash buckets."""
 WORD_EVIDENCE = 6.0
@@ -168,16 +170,22 @@ class LanguageIdentifier:
 
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> tuple[DataFrame, list[str]]:
-    """For each language the rows with the smallest hashes, and the languages."""
+    """For each language the rows with the smallest hashes, and the languages.
+
+    The limits come from a histogram of the hashes on a logarithmic scale, so no language's rows have to be sorted.
+    """
+    level = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + 1) * LEVELS_PER_DOUBLING)
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    rows = rows.select(F.col("lang").cast("string"), "text", F.xxhash64("doc_id", "text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw", place.alias("place")).where(F.col("place") <= docs_per_language)
-    limits = dict(drawn.groupBy("lang").agg(F.max("draw")).collect())
+    rows = rows.select(F.col("lang").cast("string"), "text", level.alias("level"))
+    limits, taken = {}, Counter()
+    for lang, level, count in sorted(rows.groupBy("lang", "level").count().collect()):
+        taken[lang] += count
+        if lang not in limits or taken[lang] <= docs_per_language:
+            limits[lang] = level
     if not limits:
         return rows, [UNDETERMINED]
     limit = F.create_map(*(F.lit(value) for entry in limits.items() for value in entry))[F.col("lang")]
-    return rows.where(F.col("draw") <= limit), sorted(limits)
+    return rows.where(F.col("level") <= limit), sorted(limits)
 
 
 def fit_languages(
