@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.llm.arrays import group_sums, lists, mix, offsets_of, owners, places_in, ranges, records, spread
-from lapsekit.llm.texts import BATCH_BYTES, Spans, byte_slices, clean_text, code_points, per_document, runs, text_function
+from lapsekit.llm.texts import (
+    BATCH_BYTES,
+    Spans,
+    byte_slices,
+    clean_text,
+    code_points,
+    per_document,
+    runs,
+    text_function,
+)
 from lapsekit.llm.viterbi import best_paths_with_penalty
 
 # The Unicode blocks of each script, as first and last code point. Letters outside them form one further script.
@@ -67,9 +76,10 @@ RESULT = "lang string, score double, spans array<struct<lang: string, start: int
 
 
 class _Words(NamedTuple):
-    """The words of some texts. ``kinds`` numbers equal words alike, and the other fields describe each kind."""
+    """The words of some texts. ``kinds`` numbers equal words alike, and the later fields describe each kind."""
 
     spans: Spans
+    text_offsets: np.ndarray
     kinds: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -101,7 +111,7 @@ class _Alphabet(NamedTuple):
         example[kinds] = np.arange(len(kinds))
         starts, lengths = spans.starts[example], (spans.ends - spans.starts)[example]
         letters = group_sums(self.is_letter[points[ranges(starts, lengths)]], lengths)
-        return _Words(spans, kinds, starts, lengths, self.scripts[points[starts]], letters)
+        return _Words(spans, offsets, kinds, starts, lengths, self.scripts[points[starts]], letters)
 
 
 @cache
@@ -146,7 +156,8 @@ class LanguageIdentifier:
 
         names = pa.array([*self.languages, UNDETERMINED])
         spans = runs(labels, (labels + 1) * (letters[text] > 0), offsets_of(counts))
-        bounds = {"start": words.spans.starts[spans.starts], "end": words.spans.ends[spans.ends - 1]}
+        origin = words.text_offsets[text[spans.starts]]
+        bounds = {"start": words.spans.starts[spans.starts] - origin, "end": words.spans.ends[spans.ends - 1] - origin}
         return records(
             lang=names.take(np.where(letters > 0, main, n_languages)),
             score=score,
