@@ -82,9 +82,12 @@ def _totals(scales: Sequence[TimeScale]) -> list[Column]:
     return [total(name).alias(name) for name, total in combined.items()]
 
 
-def daily_summary(events: DataFrame) -> DataFrame:
-    """``action, user_id, day, n_events, first_ts, last_ts``: enough for counts and recency. Repeated events count."""
-    return as_summary(events).groupBy(*SUMMARY_KEY).agg(*_totals(()))
+def daily_summary(events: DataFrame, scales: Sequence[TimeScale] = ()) -> DataFrame:
+    """The condensed summary: ``action, user_id, day, n_events, first_ts, last_ts``. Repeated events count.
+
+    That is enough for counts and recency. Each of ``scales`` adds the sums for means and variances on that scale.
+    """
+    return as_summary(events).groupBy(*SUMMARY_KEY).agg(*_totals(scales))
 
 
 def condensed(summary: DataFrame, scale: TimeScale) -> DataFrame:
