@@ -20,13 +20,19 @@ TOKEN_FORMATS = (
     r"AIza[\w-]{30,}",
     r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}",
 )
+# The parts of a private key in PEM or OpenPGP armour. Inside a string literal, its line breaks are escapes.
+KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_BREAK = r"(?:\s|\\[nr])*+"
+KEY_HEADERS = rf"(?:{KEY_BREAK}(?:(?:Proc-Type|DEK-Info): [\w,-]++|(?:Version|Comment): [^\n\\]{{0,200}}+))*+"
+KEY_LINES = rf"(?:{KEY_BREAK}[\w+/=]{{16,}}+)*+"
+KEY_ENDING = rf"(?:{KEY_BREAK}[\w+/=]++){{0,2}}{KEY_BREAK}-----END {KEY_LABEL}"
 # Each rule's group is the candidate. They are generous, because the forest sorts out what they find.
 RULES = (
-    r"(?P<private_key>-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[\w+/=]{16,}+)*+"
-    r"(?:\s*+[\w+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?)",
+    rf"(?P<private_key>-----BEGIN {KEY_LABEL}{KEY_HEADERS}{KEY_LINES}(?:{KEY_ENDING})?)",
     rf"(?<![\w-])(?P<access_token>{'|'.join(TOKEN_FORMATS)})",
-    r"://[^\s:/@]++:(?P<url_password>[^\s/@]++)@",
-    r"(?i:key|token|secret|password|passwd|pwd|credential)s?[\"']? ?[:=] ?[\"']?(?P<assignment>[^\s\"',;]{6,})",
+    r"://[^\s:/@]*+:(?P<url_password>[^\s/@]++)@",
+    r"(?i:key|token|secret|password|passwd|pwd|credential)s?[\"']?[ \t]*+(?>=>|:=|[:=])[ \t]*+[\"']?"
+    r"(?!-----BEGIN )(?P<assignment>[^\s\"',;]{6,})",
     r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])(?P<opaque>[\w+/-]{20,}={0,2})",
 )
 CANDIDATE = re.compile("|".join(RULES), re.ASCII)
@@ -99,6 +105,6 @@ def describe(value: str, path: str, before: str, after: str) -> list[float]:
         *(not group.isdisjoint(folders) for group in PATH_WORDS),
         *(not group.isdisjoint(earlier[-2:]) for group in NEIGHBOURS),
         *(not group.isdisjoint(earlier[-5:] + later[:3]) for group in NEIGHBOURS),
-        before.rstrip("\"' ").endswith(("=", ":")),
+        before.rstrip("\"' \t").endswith(("=", ":", "=>")),
         after.startswith("@"),
     ]

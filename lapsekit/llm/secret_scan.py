@@ -26,9 +26,18 @@ CANDIDATES_PER_BATCH = 4096
 FINDINGS = "array<struct<kind: string, start: int, end: int, probability: double>>"
 
 
+def _path_of(docs: DataFrame, path: Column | str | None) -> Column | str:
+    if path is not None:
+        return path
+    return "source" if "source" in docs.columns else F.lit("")
+
+
 @dataclass(frozen=True)
 class SecretScanner:
-    """A candidate is a secret if the forest gives it a probability of at least ``threshold``."""
+    """A candidate is a secret if the forest gives it a probability of at least ``threshold``.
+
+    ``path`` says where a text comes from. By default it is the column ``source``, or empty if a table has none.
+    """
 
     forest: Forest
     threshold: float = 0.5
@@ -54,15 +63,16 @@ class SecretScanner:
         """Every candidate of a whole text as ``kind, start, end, probability``, in code points and by start."""
         return text_function(self._findings, FINDINGS)(text, path)
 
-    def scan(self, docs: DataFrame, path: Column | str = "source") -> DataFrame:
+    def scan(self, docs: DataFrame, path: Column | str | None = None) -> DataFrame:
         """``doc_id, n_candidates, secrets`` for every row, repeated or not. A null text or path counts as empty."""
-        found = docs.select("doc_id", self.findings_in("text", path).alias("findings"))
+        found = docs.select("doc_id", self.findings_in("text", _path_of(docs, path)).alias("findings"))
         secrets = F.filter("findings", lambda finding: finding["probability"] >= self.threshold).alias("secrets")
         return found.select("doc_id", F.size("findings").cast("long").alias("n_candidates"), secrets)
 
-    def redact(self, docs: DataFrame, path: Column | str = "source") -> DataFrame:
+    def redact(self, docs: DataFrame, path: Column | str | None = None) -> DataFrame:
         """All rows and columns, with ``[KIND]`` in place of each secret of ``text``. A null text stays null."""
-        return docs.withColumn("text", F.coalesce(text_function(self._redacted, "string")("text", path), "text"))
+        changed = text_function(self._redacted, "string")("text", _path_of(docs, path))
+        return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
 def finding_features(findings: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Every credential here is made up for the tests, and opens nothing."""
 
 import re
+from base64 import b64encode
+from random import Random
+from textwrap import fill
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +18,29 @@ from lapsekit.llm.starter_labels import labelled_findings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sha256
 
 DIGEST = sha256("made up")[:40]
+KEY_BODY = fill(b64encode(Random(0).randbytes(1210)).decode(), 64)
+
+
+def armoured(label: str, headers: str = "", checksum: str = "") -> str:
+    return f"-----BEGIN {label}-----\n{headers}{KEY_BODY}\n{checksum}-----END {label}-----"
+
+
+# What stands before a secret, its kind, the secret itself and what follows it.
+WRITTEN_FORMS = {
+    "key in JSON": ('{"private_key": "', "private_key", armoured("PRIVATE KEY").replace("\n", r"\n"), r'\n"}'),
+    "assigned key": ("SIGNING_KEY=", "private_key", armoured("EC PRIVATE KEY"), "\nDEBUG=0"),
+    "encrypted key": (
+        "",
+        "private_key",
+        armoured("RSA PRIVATE KEY", f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{DIGEST[:32].upper()}\n\n"),
+        "",
+    ),
+    "OpenPGP key": ("", "private_key", armoured("PGP PRIVATE KEY BLOCK", "Version: made up 1.0\n\n", "=q7Lx\n"), " end"),
+    "aligned": ("api_key      =\t", "assignment", DIGEST, ""),
+    "arrow": ("'password' => '", "assignment", "x7Qp!2Lm9Zr4", "',"),
+    "declared": ('password := "', "assignment", "x7Qp!2Lm9Zr4", '"'),
+    "no user": ("redis://:", "url_password", "x7Qp2Lm9Zr4w", "@cache.invalid/0"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +72,24 @@ def test_secrets_are_redacted_and_look_alikes_stay(spark, scanner):
     assert [(row["n_candidates"], len(row["secrets"])) for row in by_id(scanner.scan(docs))] == [(4, 0), (2, 2)]
 
 
+@pytest.mark.parametrize("form", WRITTEN_FORMS)
+def test_a_secret_is_one_candidate_however_it_is_written(form):
+    before, kind, secret, after = WRITTEN_FORMS[form]
+    assert [(found.kind, found.value) for found in candidates(before + secret + after)] == [(kind, secret)]
+
+
+def test_no_part_of_a_secret_is_left_in_a_table_without_paths(spark, scanner):
+    forms = WRITTEN_FORMS.values()
+    docs = documents(spark, [before + secret + after for before, _, secret, after in forms]).select("doc_id", "text")
+    expected = [f"{before}[{kind.upper()}]{after}" for before, kind, _, after in forms]
+    assert [row["text"] for row in by_id(scanner.redact(docs))] == expected
+
+
+def test_a_key_that_breaks_off_does_not_take_the_prose_after_it():
+    start = armoured("PRIVATE KEY")[:156]
+    assert [found.value for found in candidates(f"{start}\nand so on, until the end")] == [start]
+
+
 def test_odd_rows_come_back_unchanged(spark, scanner):
     docs = documents(spark, [*ODD_TEXTS, "twice", "twice"], [*range(len(ODD_TEXTS)), None, None])
     assert by_id(scanner.redact(docs)) == by_id(docs)
