@@ -1,8 +1,9 @@
 """Shards of nearly equal size, through fixed virtual slots.
 
-A record's slot is a hash of its id and never changes. Spark sums the bytes of each slot, and a small map, stored in
-numbered versions, gives each slot to a shard. Rebalancing edits the latest version, so only the records of the edited
-slots move. Copies of a text have different ids and are spread like any other records.
+A record's slot is a hash of its id and text, whatever the number of shards. Spark sums the bytes of each slot, and a
+small map, stored in numbered versions, gives each slot to a shard. Rebalancing edits the latest version, so only the
+records of the edited slots move. Neither a frequent text nor a frequent or missing id fills a slot; only rows that are
+equal in both must stay together.
 """
 
 from __future__ import annotations
@@ -23,9 +24,14 @@ RECORD_OVERHEAD = 16
 UNPLACED = -1
 
 
+def _record_hash() -> Column:
+    """Ids are hashed as text, so a wider integer type moves nothing."""
+    return F.xxhash64(F.col("doc_id").cast("string"), "text")
+
+
 def virtual_slot(slots: int) -> Column:
-    """The slot of a row. Ids are hashed as text, so a wider integer type moves nothing."""
-    return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(slots)).cast("int")
+    """The slot of a row."""
+    return F.pmod(_record_hash(), F.lit(slots)).cast("int")
 
 
 def record_size() -> Column:
@@ -115,16 +121,17 @@ class SlotMap:
     def assign(self, docs: DataFrame, payload: Column, version: int | None = None) -> DataFrame:
         """``doc_id, size, virtual_slot, shard, position, payload`` for every row; ``payload`` is carried along.
 
-        A shard's positions count from 0 without gaps, by slot and then by id. Rows are numbered within their slot, so
-        no task sorts a whole shard. A null text has no bytes. Null ids share a slot, and repeated rows each get a
-        position. An empty table gives no rows.
+        A shard's positions count from 0 without gaps, by slot, id and hash, so a retried task repeats them. Rows are
+        numbered within their slot, and no task sorts a whole shard. A null text has no bytes. Rows with a null id are
+        placed by their text, and repeated rows each get a position. An empty table gives no rows.
         """
-        slot = virtual_slot(self.slots).alias("virtual_slot")
-        records = stored(docs.select("doc_id", record_size().alias("size"), slot, payload.alias("payload")), "records")
+        slot, digest = virtual_slot(self.slots).alias("virtual_slot"), _record_hash().alias("digest")
+        records = docs.select("doc_id", record_size().alias("size"), slot, digest, payload.alias("payload"))
+        records = stored(records, "records")
         owners, (_, rows) = self.owners(version), _slot_totals(records, self.slots)
         order, firsts = np.argsort(owners, kind="stable"), np.empty(self.slots, np.int64)
         firsts[order] = offsets_of(rows[order])[:-1] - offsets_of(totals(owners, rows, 0))[owners[order]]
-        within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "size")) - 1
+        within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "digest")) - 1
         placed = records.join(F.broadcast(self._by_slot(owners, first=firsts)), "virtual_slot")
         position = (F.col("first") + within).alias("position")
         return placed.select("doc_id", "size", "virtual_slot", "shard", position, "payload")

@@ -52,3 +52,15 @@ def test_odd_and_repeated_rows_are_all_written(spark, tmp_path):
     rows = by_id(spark.read.parquet(f"{tmp_path}/shards"))
     assert [row["text"] for row in rows] == texts
     assert len({(row["shard"], row["position"]) for row in rows}) == len(texts)
+
+
+def test_a_dominant_id_is_spread_and_placed_alike_in_any_row_order(spark, tmp_path):
+    docs = documents(spark, [f"text {n:04}" for n in range(1200)], [None] * 400 + [7] * 400 + list(range(400)))
+    slot_map = SlotMap(spark, str(tmp_path), 128)
+    slot_map.rebalance(docs, 8)
+    placed, reordered = (
+        slot_map.assign(rows, F.col("text")).toArrow().sort_by("payload") for rows in (docs, docs.sort(F.desc("text")))
+    )
+    loads = np.bincount(placed["shard"], placed["size"])
+    assert loads.max() < 1.05 * loads.mean()
+    assert placed.to_pylist() == reordered.to_pylist()
