@@ -23,8 +23,11 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop null texts, texts without letters and those in none of them."""
-    return docs.where(fit_languages(docs).language_of("text")["score"] >= LEAST_LANGUAGE_SCORE)
+    """Learn the languages from ``lang``, and drop null texts, texts without letters and those in none of them.
+
+    If ``lang`` is null throughout, every text with letters stays.
+    """
+    return fit_languages(docs).keep_recognised(docs, LEAST_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

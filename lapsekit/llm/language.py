@@ -179,6 +179,15 @@ class LanguageIdentifier:
         """``doc_id, lang, score, spans`` for every row, repeated or not; see ``language_of``."""
         return per_document(docs, self.language_of("text"))
 
+    def keep_recognised(self, docs: DataFrame, least_score: float) -> DataFrame:
+        """The rows, with all their columns, whose text has letters and a score of at least ``least_score``.
+
+        If no language was learned, nothing speaks against any text, and all those with letters stay.
+        """
+        if not self.candidates.any() or least_score <= 0:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(self.language_of("text")["score"] >= least_score)
+
 
 def _sample(labelled: DataFrame, docs_per_language: int) -> tuple[DataFrame, list[str]]:
     """For each language the rows with the smallest hashes, and the languages.

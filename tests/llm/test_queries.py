@@ -36,6 +36,11 @@ def test_tables_with_nothing_in_them(spark, tmp_path, n_rows):
     assert spark.conf.get(RELEASE_SHUFFLES) == "false"
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark):
+    docs = documents(spark, [prose(1, 50), "한국어", None, "", "1234 !!!"])
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, "")) == by_id(docs)[:2]
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, long, item = prose(1, 200), prose(2, 30_000), prose(3, 20)
     # The credential is made up for the test.
