@@ -29,6 +29,10 @@ class Files:
         """The names of the entries of ``folder``."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or ()]
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsekit.session import cached
-from lapsekit.sinks.layout import Folders, gathered, inside, placed, touched
+from lapsekit.sinks.layout import Folders, gathered, glob_for, inside, placed, touched
 from lapsekit.sinks.stored import Stored
 
 NO_BATCH = -1
@@ -26,7 +26,7 @@ class KeyedTable(Stored):
     A change can carry a batch number. It is skipped unless that is above all numbers applied so far, which makes
     replayed batches harmless.
 
-    ``layout`` divides base and changes into folders by columns of the key, and lookups open only those that they need.
+    ``layout`` divides base and changes into folders by columns of the key, and lookups list only those that they need.
     It is recorded with the base, so a reader does not have to know it.
     """
 
@@ -46,14 +46,15 @@ class KeyedTable(Stored):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of ``matching``, whose columns are part of the key.
 
-        Only the folders that ``matching`` falls into are opened. Spark broadcasts it if it is small.
+        Only the folders that ``matching`` falls into are listed and opened. Spark broadcasts it if it is small.
         """
         state = self._state()
         layout = _layout_of(state)
-        needed = inside({} if matching is None else touched(matching, layout))
+        needed = {} if matching is None else touched(matching, layout)
+        patterns = [glob_for(needed, [level.name for level in layout])] if needed else None
 
         def narrowed(folder: str) -> DataFrame:
-            rows = self._folder_rows(state, folder).where(needed)
+            rows = self._folder_rows(state, folder, patterns).where(inside(needed))
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
         rows = narrowed(state["base"])
@@ -134,8 +135,8 @@ class KeyedTable(Stored):
         if len(state["overlays"]) > self._max_overlays:
             self._compact(state)
 
-    def _folder_rows(self, state: dict, folder: str) -> DataFrame:
-        return self._scan(state, f"{self.rows_path}/{folder}")
+    def _folder_rows(self, state: dict, folder: str, patterns: Sequence[str] | None = None) -> DataFrame:
+        return self._scan_below(state, f"{self.rows_path}/{folder}", patterns)
 
     def _latest(self, overlays: Sequence[DataFrame]) -> DataFrame:
         if len(overlays) == 1:

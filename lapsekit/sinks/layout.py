@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 16
+Selection = dict[str, list]
+"""Some partition folders, as the wanted values of each level. A level that is left out is wanted whole."""
 
 
 class Folders(NamedTuple):
@@ -43,17 +46,32 @@ def placed(rows: DataFrame, layout: Sequence[Folders]) -> DataFrame:
     return rows.withColumns({level.name: F.expr(level.value) for level in layout})
 
 
-def touched(rows: DataFrame, layout: Sequence[Folders]) -> dict[str, list]:
+def touched(rows: DataFrame, layout: Sequence[Folders]) -> Selection:
     """The folders that ``rows`` fall into, on each level whose source they have. There are few, whatever the rows."""
     values = [F.collect_set(F.expr(level.value)).alias(level.name) for level in layout if level.source in rows.columns]
     return rows.agg(*values).first().asDict() if values else {}
 
 
-def inside(folders: dict[str, list]) -> Column:
+def inside(folders: Selection) -> Column:
     """The condition on which Spark skips all other folders."""
     return reduce(and_, [F.col(name).isin(values) for name, values in folders.items()], F.lit(True))
 
 
+def glob_for(folders: Selection, levels: Sequence[str]) -> str:
+    """A pattern that finds ``folders`` without listing the files of others. It stops at the last level that they name.
+
+    A level is matched whole if Spark might spell one of its values differently in a folder's name.
+    """
+
+    def step(level: str) -> str:
+        values = folders.get(level, [None])
+        if all(type(value) in (int, str) and re.fullmatch(r"[\w-]+", str(value), re.ASCII) for value in values):
+            return f"{level}={{{','.join(map(str, values))}}}"
+        return f"{level}=*"
+
+    return "/".join(map(step, levels[: max(map(levels.index, folders), default=-1) + 1]))
+
+
 def gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
     """``rows`` ready to be written: each folder's in few sorted files, yet a large folder's split across tasks."""
     order = dict.fromkeys([*partition_by, *sort_by])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,6 +50,13 @@ class Stored:
         schema = StructType.fromJson(state["schema"])
         return self.spark.read.schema(schema).options(**options).parquet(*folders).select(*schema.names)
 
+    def _scan_below(self, state: dict, root: str, patterns: Sequence[str] | None) -> DataFrame:
+        """The rows below ``root``: all, or those in the partition folders that match a glob pattern."""
+        if patterns is None:
+            return self._scan(state, root)
+        found = [folder for pattern in patterns for folder in self._files.matches(f"{root}/{pattern}")]
+        return self._scan(state, *found, basePath=root)
+
     def _conform(self, rows: DataFrame, state: dict) -> DataFrame:
         """``rows`` with the table's columns in its order. Files of two schemas in one table could not be read."""
         if not state:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
-from lapsekit.sinks.layout import Folders, by_day, by_value, gathered, inside, placed, touched
+from lapsekit.sinks.layout import Folders, Selection, by_day, by_value, gathered, glob_for, inside, placed, touched
 from lapsekit.sinks.stored import Stored, UnfinishedOutput
 
 
@@ -97,17 +97,17 @@ class Table(Stored):
         else:
             self.replace(rows)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
+    def append_missing(self, rows: DataFrame, key: Sequence[str], within: Selection | None = None) -> None:
         """Append those of the distinct ``rows`` whose ``key`` is not stored yet; nulls equal each other.
 
-        Repeating the call, also after a stop halfway, adds only what is still missing. ``within`` is a condition
-        that every stored match fulfils, and spares the comparison the rest of the table.
+        Repeating the call, also after a stop halfway, adds only what is still missing. ``within`` names the folders
+        that hold every stored match, and spares the comparison the rest of the table.
         """
         if not self.exists():
             self.replace(rows)
             return
         self.compact()
-        stored = self._read(within=within).select(*[F.col(name).alias(f"stored_{name}") for name in key])
+        stored = self._read_inside(within).select(*[F.col(name).alias(f"stored_{name}") for name in key])
         same_key = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in key]
         with cached(rows):
             # Finding the matches first lets Spark broadcast a small batch instead of shuffling the table.
@@ -149,6 +149,9 @@ class Table(Stored):
         own = inside({name: [value] for name, value in zip(self.partition_by, values, strict=True)})
         return self._read([self._folder(values)], own)
 
+    def _read_inside(self, folders: Selection | None) -> DataFrame:
+        return self._read([glob_for(folders, self.partition_by)], inside(folders)) if folders else self._read()
+
     def _read(
         self, folders: Sequence[str] | None = None, within: Column | None = None, changed: DataFrame | None = None
     ) -> DataFrame:
@@ -157,8 +160,7 @@ class Table(Stored):
         if folders is None and state.get("pending"):
             raise UnfinishedOutput(f"{self.path} has half-written partitions: {', '.join(state['pending'])}")
         root, within = f"{self.path}/{state.get('copy', 'rows')}", F.lit(True) if within is None else within
-        found = [root] if folders is None else list(filter(self._files.exists, (f"{root}/{name}" for name in folders)))
-        rows = self._unplaced(self._scan(state, *found, basePath=root).where(within))
+        rows = self._unplaced(self._scan_below(state, root, folders).where(within))
         if "updates" not in state:
             return rows
         updates = self._updates(state).read(changed).where(within)
@@ -205,14 +207,15 @@ class DailyTable(Table):
         """The names of the day folders that ``rows`` fall into."""
         return touched(rows, [self._days])[self._days.name]
 
-    def on(self, days: Sequence[str]) -> Column:
-        """The condition that skips all other day folders."""
-        return inside({self._days.name: list(days)})
+    def on(self, days: Sequence[str]) -> Selection:
+        """The folders of these days."""
+        return {self._days.name: list(days)}
 
     def read_days(self, days: Sequence[str]) -> DataFrame:
-        return self._read(within=self.on(days))
+        """The rows of these days. No other day's folder is opened, or even listed."""
+        return self._read_inside(self.on(days))
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> None:
+    def append_missing(self, rows: DataFrame, key: Sequence[str], within: Selection | None = None) -> None:
         """As for any table; rows with the same ``key`` must fall on the same day."""
         super().append_missing(rows, key, self.on(self.days_of(rows)) if within is None and self.exists() else within)
 

@@ -91,7 +91,7 @@ class Winbacks(StreamJob):
 
     @property
     def returns(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.target}/returns", ["user_id"])
+        return KeyedTable(self.spark, f"{self.target}/returns", ["user_id"], [by_user(self.user_buckets)])
 
     def watch(self, activity: DataFrame) -> None:
         """Fix, once and for all, the users who had churned for certain by the last observed day."""

@@ -8,6 +8,7 @@ from lapsekit.session import scratch_folder, small_frame
 from lapsekit.sinks.clustered import ClusteredTable
 from lapsekit.sinks.files import Files, Ledger
 from lapsekit.sinks.keyed import KeyedTable
+from lapsekit.sinks.layout import by_month, by_value, glob_for
 from lapsekit.sinks.stored import UnfinishedOutput
 from lapsekit.sinks.table import DailyTable, Table
 from tests.logs import data_files, day, event_frame, moment, only_readable, rows_of
@@ -102,12 +103,43 @@ def test_a_batch_admits_what_no_earlier_one_had_and_opens_only_its_own_days(spar
     assert table.read().count() == 4
 
 
+def listed_folders(rows):
+    return {file.split("/")[-2] for file in rows.inputFiles()}
+
+
+def test_a_pattern_names_plain_values_and_stops_at_the_last_wanted_level():
+    levels = ["bucket", "name", "month"]
+    assert glob_for({"bucket": [3, 12]}, levels) == "bucket={3,12}"
+    assert glob_for({"name": ["a", "b,c"], "month": ["2014-03"]}, levels) == "bucket=*/name=*/month={2014-03}"
+
+
+def test_reading_some_days_lists_no_other(spark, tmp_path):
+    events = [(1, "eduse", "2014-03-01"), (2, "seo", "2014-03-01"), (3, "seo", "2014-03-02"), (4, "seo", None)]
+    table = DailyTable(spark, str(tmp_path), "ts", sort_by=["user_id"], partition_by=["action"])
+    table.replace(event_frame(spark, events))
+    rows = table.read_days(["2014-03-01", "2015-01-01", "none"])
+    assert listed_folders(rows) == {"on_day=2014-03-01", "on_day=none"}
+    assert rows_of(rows, "user_id", "action") == [(1, "eduse"), (2, "seo"), (4, "seo")]
+    assert rows_of(table.read_days([])) == []
+
+
+def test_a_keyed_lookup_lists_only_its_folders_even_with_escaped_names(spark, tmp_path):
+    events = [(1, "a=b,c", "2014-03-01"), (2, "a=b,c", "2014-04-01"), (3, "seo", "2014-03-02")]
+    table = KeyedTable(spark, str(tmp_path), ["action", "ts"], [by_value("action"), by_month("ts")])
+    table.replace(event_frame(spark, events))
+    table.upsert(event_frame(spark, [(4, "seo", "2014-05-01")]))
+    rows = table.lookup(event_frame(spark, events[:1]), "action", "ts")
+    assert listed_folders(rows) == {"in_month=2014-03"}
+    assert rows_of(rows, "user_id", "action") == [(1, "a=b,c")]
+
+
 def test_the_latest_ledger_entry_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
     ledger, probes, exists = Ledger(Files(spark, str(tmp_path)), str(tmp_path)), [], Files.exists
     for number in range(1, 1001):
         (tmp_path / f"{number:010d}.json").write_text(f'{{"n": {number}}}')
     monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
     monkeypatch.delattr(Files, "last_match")
+    monkeypatch.delattr(Files, "matches")
     assert ledger.latest() == {"n": 1000} and len(probes) <= 20
 
 
