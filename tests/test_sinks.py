@@ -156,6 +156,33 @@ def test_upserts_lie_over_a_table_until_it_is_compacted(spark, tmp_path, pairs):
     assert table.is_compact() and len(table.retired_folders()) == 1
 
 
+def test_tails_replace_later_rows_and_are_read_without_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def cells(*rows):
+        return small_frame(spark, rows, "name string, n int, owner bigint, value int")
+
+    def upsert(start, *rows):
+        table.upsert(cells(*rows), ["n", "owner"], small_frame(spark, [start], "n int, owner bigint"))
+
+    monkeypatch.setattr("lapsekit.sinks.table._MAX_TAIL_LAYERS", 2)
+    table = Table(spark, str(tmp_path), partition_by=["name"])
+    table.replace(cells(("a", 1, 7, 0), ("a", 2, 7, 0), ("b", 3, 7, 0), ("b", 3, 8, 0)), [["a"], ["b"]])
+    upsert((2, 7), ("a", 2, 7, 1), ("b", 4, 7, 1))
+    upsert((4, 7), ("b", 4, 7, 2))
+    assert rows_of(table.read()) == [("a", 1, 7, 0), ("a", 2, 7, 1), ("b", 3, 8, 0), ("b", 4, 7, 2)]
+    assert rows_of(table.read_partition("b")) == [("b", 3, 8, 0), ("b", 4, 7, 2)]
+    table.read().explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+    upsert((1, 8))
+    assert rows_of(table.read()) == [("a", 1, 7, 0), ("a", 2, 7, 1), ("b", 4, 7, 2)]
+    assert len(table.retired_folders()) == 3
+    table.supersede(cells(("a", 5, 9, 3)))
+    assert (rows_of(table.read()), rows_of(table.read_partition("b"))) == ([("a", 5, 9, 3)], [])
+    upsert((6, 9), ("b", 6, 9, 4))
+    table.compact()
+    assert table.is_compact() and rows_of(table.read()) == [("a", 5, 9, 3), ("b", 6, 9, 4)]
+
+
 def files_read(rows):
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()

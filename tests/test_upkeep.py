@@ -87,6 +87,18 @@ def test_updates_leave_every_table_equal_to_a_rebuild_despite_a_stop(spark, tmp_
         refresh_all(warehouse, longer)
 
 
+def test_an_update_of_very_many_users_writes_the_features_anew(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("lapsekit.sinks.table.MAX_TAILS", 1)
+    rebuild(warehouse, event_frame(spark, EVENTS), SMALL)
+    update(warehouse, feed_frame(spark, DELIVERIES), SMALL)
+
+    rebuilt = Warehouse(spark, f"{tmp_path}/rebuilt", user_buckets=2)
+    delivered = [(user, action, *rest) for _, _, action, user, *rest in DELIVERIES]
+    rebuild(rebuilt, event_frame(spark, EVENTS + delivered), SMALL)
+    assert contents(warehouse) == contents(rebuilt)
+    assert warehouse.features("count").room_for_tails == 1
+
+
 def test_a_day_is_looked_up_without_reading_any_other(spark, warehouse):
     events = event_frame(spark, [*EVENTS, EVENTS[0]])
     warehouse.events.replace(events)
