@@ -13,13 +13,16 @@ from lapsekit.operators.event_time import event_time_lookbacks
 from lapsekit.operators.features import feature_matrix
 from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
+from lapsekit.plans.feature_build import build_family
 from lapsekit.plans.ingest import SummaryStore
 from lapsekit.plans.refresh import refresh_labels
+from lapsekit.plans.warehouse import Warehouse
 from lapsekit.reports import queries as reports
+from lapsekit.session import SMALL_TASKS
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.layout import by_user
 from lapsekit.sources.action_tables import read_events
-from tests.logs import SMALL, event_frame, only_readable, rows_of
+from tests.logs import SMALL, data_files, event_frame, only_readable, rows_of
 
 
 @pytest.fixture
@@ -98,3 +101,26 @@ def test_a_busy_day_with_sub_second_times_is_split_by_hour(spark, plan_of):
     ]
     plan = plan_of(lookbacks)
     assert re.search(r"Window .*\[user_id#\d+L, hour#\d+\], \[ts#", plan) and "LeftSemi" in plan
+
+
+@pytest.fixture
+def crowd(spark, tmp_path, monkeypatch):
+    """The events of many users, in a session with one shuffle partition and with tasks scaled down to match."""
+    monkeypatch.setitem(SMALL_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    monkeypatch.setitem(SMALL_TASKS, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    moment = "TIMESTAMP_NTZ '2014-03-02 10:00:00' AS ts"
+    return session.range(5_000, numPartitions=1).selectExpr("id AS user_id", "'eduse' AS action", moment, "'' AS plan")
+
+
+@pytest.mark.parametrize("family", ["variance"])
+def test_a_feature_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path, family):
+    session = crowd.sparkSession
+    warehouse, settings = Warehouse(session, str(tmp_path), user_buckets=2), session.conf.getAll
+    warehouse.labels.replace(churn_labels(activity_of(crowd, SMALL), SMALL))
+    build_family(warehouse, as_summary(crowd), family, SMALL)
+    table = warehouse.features(family)
+    assert len({path.name.split("-")[1] for path in data_files(table.rows_path)}) > 1
+    assert table.read().count() == 5_000 * (3 if family == "last" else 6)
+    assert session.conf.getAll == settings
