@@ -114,7 +114,7 @@ def crowd(spark, tmp_path, monkeypatch):
     return session.range(5_000, numPartitions=1).selectExpr("id AS user_id", "'eduse' AS action", moment, "'' AS plan")
 
 
-@pytest.mark.parametrize("family", ["variance", "last"])
+@pytest.mark.parametrize("family", ["variance", "last", "count"])
 def test_a_feature_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path, family):
     session = crowd.sparkSession
     warehouse, settings = Warehouse(session, str(tmp_path), user_buckets=2), session.conf.getAll
