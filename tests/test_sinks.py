@@ -183,6 +183,25 @@ def test_tails_replace_later_rows_and_are_read_without_a_shuffle(spark, tmp_path
     assert table.is_compact() and rows_of(table.read()) == [("a", 5, 9, 3), ("b", 6, 9, 4)]
 
 
+def test_a_rewrite_moves_its_files_into_place_and_survives_a_stop_between_two(spark, tmp_path, monkeypatch):
+    table, move, moved = Table(spark, str(tmp_path)), Files.move, []
+    table.replace(spark.range(40, numPartitions=4))
+
+    def stop_after_one(files, path, target):
+        if moved:
+            raise OSError("connection lost")
+        move(files, path, target)
+        moved.append(target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(Files, "move", stop_after_one)
+        table.rewrite(lambda rows: rows.where("id % 2 = 0"))
+    even = [(n,) for n in range(0, 40, 2)]
+    assert rows_of(table.read()) == even and not table.is_compact()
+    table.compact()
+    assert rows_of(spark.read.parquet(table.rows_path)) == even and table.is_compact()
+
+
 def files_read(rows):
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
