@@ -255,3 +255,11 @@ def test_compaction_keeps_updates_and_removals(spark, tmp_path, pairs, size):
     assert rows_of(table.read().where("n < 3")) == [("1", -2), ("2", 2)]
     assert (table.read().count(), table.last_batch) == (size - 1, 5)
     assert len(table.retired_folders()) == (4 if size == 3 else 3)
+
+
+def test_wide_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), ["name", "n"], [by_value("name")], is_wide=True)
+    table.replace(spark.range(6, numPartitions=3).selectExpr("IF(id % 2 = 0, 'a', 'b') AS name", "id AS n"))
+    assert len(data_files(tmp_path)) == 3 * 2
+    table.upsert(pairs(("b", 1), ("b", 7)))
+    assert rows_of(table.lookup(pairs(("b", 0)), "name"), "n") == [(1,), (3,), (5,), (7,)]
