@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,20 @@ from lapsekit.spec import ALL_HISTORY, ChurnSpec
 
 _HOUR = ["user_id", "hour"]
 
+# These rows take some thirty times more room in memory than in a shuffle, so tasks are sized by rows, not by bytes.
+_EVENTS_PER_TASK = 500_000
+_PROBES_PER_TASK = 100_000
+
+
+def _task_count(events: DataFrame, probes: DataFrame) -> int | None:
+    """How many tasks keep the share of each bounded, or ``None`` if a single one could take everything."""
+    needed = ceil(max(events.count() / _EVENTS_PER_TASK, probes.count() / _PROBES_PER_TASK))
+    return max(needed, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if needed > 1 else None
+
+
+def _dealt(rows: DataFrame, key: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *key) if tasks else rows
+
 
 def _by_hour(events: DataFrame) -> DataFrame:
     return attributable(events).select("user_id", hour_of().alias("hour"), "action", "ts")
@@ -32,14 +47,16 @@ def _hourly(events: DataFrame, moment: Column) -> DataFrame:
     return _by_hour(events).groupBy(*_HOUR, "action").agg(moment.alias("ts"), F.count("*").alias("n"))
 
 
-def _instants(events: DataFrame, hours: DataFrame) -> DataFrame:
+def _instants(events: DataFrame, hours: DataFrame, tasks: int | None) -> DataFrame:
     """The same with one row per moment, but only within the given hours of the given users."""
-    inside = _by_hour(events).join(hours, _HOUR, "left_semi")
+    # Spark repeats a semi join for every action table, with a sort of the hours each time. As the hours are distinct,
+    # an inner join gives large inputs the same rows from one sort.
+    inside = _by_hour(events).join(hours, _HOUR, "inner" if tasks else "left_semi")
     return inside.groupBy(*_HOUR, "action", "ts").agg(F.count("*").alias("n"))
 
 
-def _hours_of(moments: DataFrame) -> DataFrame:
-    return moments.select("user_id", hour_of().alias("hour")).distinct()
+def _hours_of(moments: DataFrame, tasks: int | None) -> DataFrame:
+    return _dealt(moments.select("user_id", hour_of().alias("hour")), _HOUR, tasks).distinct()
 
 
 def newcomers(events: DataFrame, spec: ChurnSpec) -> DataFrame:
@@ -79,7 +96,9 @@ def early_action_counts(events: DataFrame, spec: ChurnSpec) -> DataFrame:
     return rows.fillna(0, subset=list(limits))
 
 
-def _earlier_totals(counted: DataFrame, probes: DataFrame, key: Sequence[str], actions: Sequence[str]) -> DataFrame:
+def _earlier_totals(
+    counted: DataFrame, probes: DataFrame, key: Sequence[str], actions: Sequence[str], tasks: int | None
+) -> DataFrame:
     """Add to each probe ``(*key, ts, probe)`` the totals of the rows of its key that lie strictly before it.
 
     The arrays ``counts`` and ``last_times`` have one element per action.
@@ -90,7 +109,7 @@ def _earlier_totals(counted: DataFrame, probes: DataFrame, key: Sequence[str], a
     earlier_rows = Window.partitionBy(*key).orderBy("ts", "position").rowsBetween(Window.unboundedPreceding, -1)
     positions = range(len(actions))
     stretches = (
-        rows.unionByName(probes, allowMissingColumns=True)
+        _dealt(rows.unionByName(probes, allowMissingColumns=True), key, tasks)
         .withColumn("stretch", F.count("probe").over(earlier_rows))
         .groupBy(*key, "stretch")
         .agg(
@@ -108,13 +127,13 @@ def _earlier_totals(counted: DataFrame, probes: DataFrame, key: Sequence[str], a
     )
 
 
-def _totals_before(events: DataFrame, probes: DataFrame, actions: Sequence[str]) -> DataFrame:
+def _totals_before(events: DataFrame, probes: DataFrame, actions: Sequence[str], tasks: int | None) -> DataFrame:
     """Add to each probe what its user had done strictly before it: in earlier hours, and earlier in its own."""
-    hours, probes = _hours_of(probes), probes.withColumn("hour", hour_of())
+    hours, probes = _hours_of(probes, tasks), probes.withColumn("hour", hour_of())
     hour_starts = hours.selectExpr("user_id", "hour AS ts", "0 AS probe")
-    earlier = _earlier_totals(_hourly(events, F.max("ts")), hour_starts, ["user_id"], actions)
+    earlier = _earlier_totals(_hourly(events, F.max("ts")), hour_starts, ["user_id"], actions, tasks)
     earlier = earlier.selectExpr("user_id", "ts AS hour", "counts AS earlier_counts", "last_times AS earlier_times")
-    both = _earlier_totals(_instants(events, hours), probes, _HOUR, actions).join(earlier, _HOUR)
+    both = _earlier_totals(_instants(events, hours, tasks), probes, _HOUR, actions, tasks).join(earlier, _HOUR)
     counts = ", ".join(f"counts[{k}] + earlier_counts[{k}]" for k in range(len(actions)))
     times = ", ".join(f"coalesce(last_times[{k}], earlier_times[{k}])" for k in range(len(actions)))
     return both.selectExpr(*probes.columns, f"array({counts}) AS counts", f"array({times}) AS last_times")
@@ -131,11 +150,13 @@ def event_time_lookbacks(events: DataFrame, trigger: str, spec: ChurnSpec) -> Da
     anchors = materialize(triggers.select("user_id", "ts").distinct(), "anchors")
     reaches, ts, days_back = sorted({0, *spec.lookbacks}), F.col("ts"), F.col("probe")
     probes = for_each(anchors, probe=reaches).withColumn("ts", plus_days(ts, -days_back))
-    probed = _totals_before(history.where(F.col("action").isin(*spec.actions)), probes, spec.actions)
+    tasks = _task_count(history, probes)
+    probed = _totals_before(history.where(F.col("action").isin(*spec.actions)), probes, spec.actions, tasks)
 
     of_anchor = Window.partitionBy("user_id", "ts").orderBy(days_back)
     at_starts = {f"before_{days}": F.lead("counts", n).over(of_anchor) for n, days in enumerate(reaches) if days}
-    anchored = probed.withColumn("ts", plus_days(ts, days_back)).withColumns(at_starts).where(days_back == 0)
+    by_anchor = _dealt(probed.withColumn("ts", plus_days(ts, days_back)), ["user_id", "ts"], tasks)
+    anchored = by_anchor.withColumns(at_starts).where(days_back == 0)
     counts = [
         f"counts[position] - {0 if days == ALL_HISTORY else f'before_{days}[position]'} AS count_{days}"
         for days in spec.lookbacks

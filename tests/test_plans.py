@@ -124,3 +124,16 @@ def test_a_feature_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path,
     assert len({path.name.split("-")[1] for path in data_files(table.rows_path)}) > 1
     assert table.read().count() == 5_000 * (3 if family == "last" else 6)
     assert session.conf.getAll == settings
+
+
+def test_exact_lookbacks_take_more_tasks_rather_than_larger_ones(crowd, monkeypatch):
+    monkeypatch.setattr("lapsekit.operators.event_time._EVENTS_PER_TASK", 1_000)
+    lookbacks = event_time_lookbacks(crowd, "eduse", SMALL)
+    assert lookbacks.rdd.getNumPartitions() == 5
+    assert rows_of(lookbacks.groupBy("count_0", "last_ts").count()) == [(0, None, 5_000 * 3)]
+
+
+def test_exact_lookbacks_do_not_depend_on_the_number_of_tasks(spark, odd_dir, monkeypatch):
+    expected = rows_of(operators.event_time_lookbacks(spark, odd_dir))
+    monkeypatch.setattr("lapsekit.operators.event_time._EVENTS_PER_TASK", 2_000)
+    assert rows_of(operators.event_time_lookbacks(spark, odd_dir)) == expected
