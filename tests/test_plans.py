@@ -13,7 +13,7 @@ from lapsekit.operators.event_time import event_time_lookbacks
 from lapsekit.operators.features import feature_matrix
 from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
-from lapsekit.plans.feature_build import build_family
+from lapsekit.plans.feature_build import build_family, describe_counts, resume_counts
 from lapsekit.plans.ingest import SummaryStore
 from lapsekit.plans.refresh import refresh_labels
 from lapsekit.plans.warehouse import Warehouse
@@ -137,3 +137,11 @@ def test_exact_lookbacks_do_not_depend_on_the_number_of_tasks(spark, odd_dir, mo
     expected = rows_of(operators.event_time_lookbacks(spark, odd_dir))
     monkeypatch.setattr("lapsekit.operators.event_time._EVENTS_PER_TASK", 2_000)
     assert rows_of(operators.event_time_lookbacks(spark, odd_dir)) == expected
+
+
+def test_a_resumed_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path):
+    warehouse = Warehouse(crowd.sparkSession, str(tmp_path), user_buckets=2)
+    resume_counts(warehouse, crowd, SMALL, "crowd", actions=["seo"])
+    resume_counts(warehouse, crowd, SMALL, "crowd")
+    assert len(data_files(f"{warehouse.features('count').rows_path}/action=eduse/lookback=0")) > 1
+    assert rows_of(describe_counts(warehouse, SMALL), "finished_in_run", "n_rows") == [(1, 5000)] * 2 + [(2, 5000)] * 4
