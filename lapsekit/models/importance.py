@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from lapsekit.session import small_frame
 
 _SCHEMA = "feature string, action string, family string, lookback int, importance double, rank int, test_auc double"
 
+# The forest keeps one integer per input and per tree for every row, however well the stored rows compress.
+_CELLS_PER_TASK = 25_000_000
+
 
 def feature_importance(
     training: DataFrame, test: DataFrame, inputs: Sequence[ModelInput], trees: int = 40, depth: int = 7, seed: int = 7
@@ -29,7 +33,7 @@ def feature_importance(
         forest = RandomForestClassifier(
             labelCol="churned", numTrees=trees, maxDepth=depth, minInstancesPerNode=10, seed=seed
         )
-        model = fit_on_inputs(forest, inputs, training)
+        model = fit_on_inputs(forest, inputs, _spread(training, len(inputs) + trees))
         shares = model.stages[-1].featureImportances.toArray().tolist()
         if _has_both_classes(test):
             test_auc = area_under_roc(score(model, test))
@@ -42,6 +46,12 @@ def feature_importance(
     return small_frame(training.sparkSession, rows, _SCHEMA)
 
 
+def _spread(training: DataFrame, width: int) -> DataFrame:
+    """``training`` in more partitions, if its own are too few for rows that the forest widens to ``width`` cells."""
+    needed = ceil(training.count() * width / _CELLS_PER_TASK)
+    return training.repartition(needed) if needed > training.rdd.getNumPartitions() else training
+
+
 def _has_both_classes(anchors: DataFrame) -> bool:
     n_anchors, n_churned = class_sizes(anchors)
     return 0 < n_churned < n_anchors

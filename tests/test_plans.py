@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from lapsekit import WEB_PRODUCT
+from lapsekit.models import importance
+from lapsekit.models.inputs import ModelInput
 from lapsekit.operators import queries as operators
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.event_time import event_time_lookbacks
@@ -145,3 +147,18 @@ def test_a_resumed_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path)
     resume_counts(warehouse, crowd, SMALL, "crowd")
     assert len(data_files(f"{warehouse.features('count').rows_path}/action=eduse/lookback=0")) > 1
     assert rows_of(describe_counts(warehouse, SMALL), "finished_in_run", "n_rows") == [(1, 5000)] * 2 + [(2, 5000)] * 4
+
+
+def test_the_forest_gets_every_row_in_tasks_of_bounded_size(spark, monkeypatch):
+    fit, sizes = importance.fit_on_inputs, []
+
+    def watched(forest, inputs, training):
+        sizes.extend(rows_of(training.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+        return fit(forest, inputs, training)
+
+    monkeypatch.setattr(importance, "fit_on_inputs", watched)
+    monkeypatch.setattr(importance, "_CELLS_PER_TASK", 300)
+    rows = spark.range(400, numPartitions=1).selectExpr("id % 2 AS seo_has_done", "int(id % 2) AS churned")
+    ranked = importance.feature_importance(rows, rows, [ModelInput("seo", "has_done", None, "{value}")], trees=2)
+    assert sizes == [(100,)] * 4
+    assert rows_of(ranked, "importance", "test_auc") == [(1.0, 1.0)]
