@@ -9,6 +9,7 @@ from lapsekit.sinks.clustered import ClusteredTable
 from lapsekit.sinks.files import Files, Ledger
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.layout import by_month, by_value, glob_for
+from lapsekit.sinks.sieve import sieved
 from lapsekit.sinks.stored import UnfinishedOutput
 from lapsekit.sinks.table import DailyTable, Table
 from tests.logs import data_files, day, event_frame, moment, only_readable, rows_of
@@ -263,3 +264,16 @@ def test_wide_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path, pair
     assert len(data_files(tmp_path)) == 3 * 2
     table.upsert(pairs(("b", 1), ("b", 7)))
     assert rows_of(table.lookup(pairs(("b", 0)), "name"), "n") == [(1,), (3,), (5,), (7,)]
+
+
+def test_a_large_lookup_sieves_the_table_and_loses_no_match(spark, tmp_path, capsys):
+    rows = spark.range(300_000).selectExpr("id AS n", "IF(id % 3 = 0, NULL, string(id)) AS name")
+    keys = rows.where("n % 10 = 0")
+    assert keys.exceptAll(sieved(rows, keys)).isEmpty() and sieved(rows, keys).count() < 40_000
+
+    table = KeyedTable(spark, str(tmp_path), ["n"])
+    table.replace(rows)
+    found = table.read(keys.select("n"))
+    found.explain()
+    assert "sieve_bits" in capsys.readouterr().out
+    assert rows_of(found) == rows_of(table.read(keys.selectExpr("int(n) AS n"))) == rows_of(keys)
