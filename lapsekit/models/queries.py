@@ -40,8 +40,9 @@ def _settled_counts(events: DataFrame) -> DataFrame:
 
 def _split_in_time(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose labels were settled before the first test day, and the rows from that day on."""
-    stored = materialize(features, "features")
-    return stored.where(F.col("day") < FIRST_TEST_DAY - SETTLED.grace), stored.where(F.col("day") >= FIRST_TEST_DAY)
+    is_training, is_test = F.col("day") < FIRST_TEST_DAY - SETTLED.grace, F.col("day") >= FIRST_TEST_DAY
+    stored = materialize(features.where(is_training | is_test), "features")
+    return stored.where(is_training), stored.where(is_test)
 
 
 def _publish(rows: DataFrame, target: str | None) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from lapsekit import WEB_PRODUCT
 from lapsekit.models import importance
 from lapsekit.models.inputs import ModelInput
+from lapsekit.models.queries import _split_in_time
 from lapsekit.operators import queries as operators
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.event_time import event_time_lookbacks
@@ -162,3 +163,9 @@ def test_the_forest_gets_every_row_in_tasks_of_bounded_size(spark, monkeypatch):
     ranked = importance.feature_importance(rows, rows, [ModelInput("seo", "has_done", None, "{value}")], trees=2)
     assert sizes == [(100,)] * 4
     assert rows_of(ranked, "importance", "test_auc") == [(1.0, 1.0)]
+
+
+def test_no_features_are_stored_for_the_days_between_training_and_test(spark):
+    training, later = _split_in_time(spark.range(40).selectExpr("date_add(DATE '2014-05-01', int(id)) AS day"))
+    assert (training.count(), later.count()) == (4, 9)
+    assert spark.read.parquet(*training.inputFiles()).count() == 4 + 9
