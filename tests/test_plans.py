@@ -13,11 +13,12 @@ from lapsekit.models.queries import _split_in_time
 from lapsekit.operators import queries as operators
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.event_time import event_time_lookbacks
-from lapsekit.operators.features import feature_matrix
+from lapsekit.operators.features import feature_matrix, window_features
 from lapsekit.operators.labels import LABEL_KEY, churn_labels
 from lapsekit.operators.summary import as_summary
 from lapsekit.plans.feature_build import build_family, describe_counts, resume_counts
 from lapsekit.plans.ingest import SummaryStore
+from lapsekit.plans.rebuild import rebuild
 from lapsekit.plans.refresh import refresh_labels
 from lapsekit.plans.warehouse import Warehouse
 from lapsekit.reports import queries as reports
@@ -129,6 +130,22 @@ def test_a_feature_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path,
     assert session.conf.getAll == settings
 
 
+def test_a_rebuild_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path):
+    warehouse = Warehouse(crowd.sparkSession, str(tmp_path), user_buckets=2)
+    rebuild(warehouse, crowd, SMALL)
+    table = warehouse.features("variance")
+    assert len(data_files(f"{table.rows_path}/action=eduse/lookback=0")) > 1
+    assert rows_of(table.read()) == rows_of(window_features(as_summary(crowd), SMALL, ["variance"]))
+    assert not list(tmp_path.glob("staged-*"))
+
+
+def test_staged_rows_do_not_outlast_a_failed_job(spark, tmp_path):
+    with pytest.raises(OSError, match="disk full"), Warehouse(spark, str(tmp_path)).staged(spark.range(3)) as rows:
+        assert rows.count() == 3
+        raise OSError("disk full")
+    assert not list(tmp_path.iterdir())
+
+
 def test_exact_lookbacks_take_more_tasks_rather_than_larger_ones(crowd, monkeypatch):
     monkeypatch.setattr("lapsekit.operators.event_time._EVENTS_PER_TASK", 1_000)
     lookbacks = event_time_lookbacks(crowd, "eduse", SMALL)
