@@ -22,7 +22,7 @@ from lapsekit.plans.rebuild import rebuild
 from lapsekit.plans.refresh import refresh_labels
 from lapsekit.plans.warehouse import Warehouse
 from lapsekit.reports import queries as reports
-from lapsekit.session import SMALL_TASKS
+from lapsekit.session import SMALL_TASKS, build_session, in_small_tasks
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.layout import by_user
 from lapsekit.sources.action_tables import read_events
@@ -130,6 +130,24 @@ def test_a_feature_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path,
     assert session.conf.getAll == settings
 
 
+def test_the_label_panel_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path):
+    panel = Warehouse(crowd.sparkSession, str(tmp_path), user_buckets=2).labels
+    four_each = "explode(sequence(user_id * 4, user_id * 4 + 3)) AS user_id"
+    activity = crowd.repartition(2).selectExpr(four_each, "ts", "plan")
+    panel.replace(churn_labels(activity, SMALL).selectExpr("*", "spark_partition_id() AS task"))
+    assert panel.read().select("task").distinct().count() > 1
+    assert panel.read().count() == 20_000
+
+
+def test_small_tasks_work_in_a_session_that_was_built_twice(spark, tmp_path):
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    try:
+        with in_small_tasks(build_session(settings={"spark.checkpoint.dir": str(tmp_path)}).range(3)) as rows:
+            assert rows.count() == 3
+    finally:
+        build_session(settings={"spark.checkpoint.dir": scratch})
+
+
 def test_a_rebuild_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path):
     warehouse = Warehouse(crowd.sparkSession, str(tmp_path), user_buckets=2)
     rebuild(warehouse, crowd, SMALL)
