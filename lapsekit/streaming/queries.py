@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsekit.models.logistic import saved_count_model
 from lapsekit.operators.summary import as_summary
-from lapsekit.session import scratch_folder
+from lapsekit.session import concurrently, scratch_folder
 from lapsekit.sources.action_tables import read_activity, read_events
 from lapsekit.sources.streams import stream_events, stream_feed
 from lapsekit.spec import WEB_PRODUCT
@@ -74,7 +77,8 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Score each active day that the feed delivers. Given the same paths again, it loads its model and resumes."""
     events = read_events(spark, data_dir, WEB_PRODUCT)
-    model = saved_count_model(model_path or scratch_folder(spark, "churn-model"), as_summary(events), WEB_PRODUCT)
-    job = LiveScores(spark, target or scratch_folder(spark, "live-scores"), WEB_PRODUCT, model)
-    job.history.seed(events, WEB_PRODUCT)
+    model_path = model_path or scratch_folder(spark, "churn-model")
+    job = LiveScores(spark, target or scratch_folder(spark, "live-scores"), WEB_PRODUCT, None)
+    training = partial(saved_count_model, model_path, as_summary(events), WEB_PRODUCT)
+    job.model, _ = concurrently(spark, call, [training, partial(job.history.seed, events, WEB_PRODUCT)])
     return job.catch_up(stream_feed(spark, data_dir, id_type=dict(events.dtypes)["user_id"]))

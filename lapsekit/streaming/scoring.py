@@ -11,6 +11,7 @@ from lapsekit.models.logistic import score
 from lapsekit.operators.activity import activity_of
 from lapsekit.operators.features import feature_matrix
 from lapsekit.operators.labels import LABEL_KEY
+from lapsekit.operators.summary import recent_counts
 from lapsekit.plans.ingest import SummaryStore
 from lapsekit.session import cached
 from lapsekit.sinks.keyed import KeyedTable
@@ -60,7 +61,8 @@ class LiveScores(StreamJob):
                 outdated = self.scores.read(users).join(changes, "user_id").where("day >= since")
                 arrived = arrived.union(outdated.select(arrived.columns))
             anchors = arrived.groupBy(*LABEL_KEY).agg(F.min("first_ts").alias("first_ts"))
-            scores = score(self.model, feature_matrix(self.history.summary.read(users), self.spec, ["count"], anchors))
+            counts = recent_counts(self.history.summary.read(users), changes, max(self.spec.lookbacks))
+            scores = score(self.model, feature_matrix(counts, self.spec, ["count"], anchors))
             self.scores.upsert(scores.select(*anchors.columns, "probability"), batch)
 
     def read(self) -> DataFrame:
