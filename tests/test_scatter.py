@@ -33,3 +33,10 @@ def test_a_replacement_writes_rows_before_it_has_seen_them_all(spark, tmp_path,
     table = Table(spark, str(tmp_path), partition_by=["part"])
     table.replace(watched)
     assert sizes(table) == [(0, 30_000, 0), (1, 30_000, 0), (2, 30_000, 3)]
+
+
+def test_replacing_some_partitions_writes_rows_before_it_has_seen_them_all(spark, tmp_path, watched):
+    table, partitions = Table(spark, str(tmp_path), partition_by=["part"]), [(0,), (1,), (2,)]
+    table.replace_partitions(watched, partitions, run=2)
+    assert sizes(table) == [(0, 30_000, 0), (1, 30_000, 0), (2, 30_000, 3)]
+    assert table.finished(partitions) == dict.fromkeys(partitions, {"run": 2})
