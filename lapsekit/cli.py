@@ -19,7 +19,7 @@ from lapsekit.operators.labels import churn_labels
 from lapsekit.operators.summary import as_summary
 from lapsekit.plans.daily_close import close_days
 from lapsekit.plans.erasure import erase_users
-from lapsekit.plans.feature_build import build_family, resume_counts
+from lapsekit.plans.feature_build import build_family, read_feature_events, resume_counts
 from lapsekit.plans.label_build import build_labels, merge_daily_labels, replace_days
 from lapsekit.plans.lookup import labelled_events_on
 from lapsekit.plans.migration import build_in_database, load_dumps
@@ -64,6 +64,9 @@ class Commands:
     def _events(self) -> DataFrame:
         return read_events(self.spark, self.options.sources, self.spec)
 
+    def _feature_events(self) -> DataFrame:
+        return read_feature_events(self.spark, self.options.sources, self.spec)
+
     def _activity(self) -> DataFrame:
         return read_activity(self.spark, self.options.sources, self.spec)
 
@@ -93,11 +96,11 @@ class Commands:
 
     def features(self) -> None:
         """Write the outputs of one feature family at the stored label panel."""
-        build_family(self._warehouse, as_summary(self._events()), self.options.family, self.spec)
+        build_family(self._warehouse, as_summary(self._feature_events()), self.options.family, self.spec)
 
     def resume(self) -> None:
         """Write whichever of the label panel and the count outputs are not finished yet."""
-        events, state = self._events(), source_state(self.spark, self.options.sources, self.spec.actions)
+        events, state = self._feature_events(), source_state(self.spark, self.options.sources, self.spec.actions)
         resume_counts(self._warehouse, events, self.spec, state)
 
     def matrix(self) -> None:

@@ -1,12 +1,14 @@
 """The shape of the physical plans, which decides whether they hold at scale."""
 
 import re
+from argparse import Namespace
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
 from lapsekit import WEB_PRODUCT
+from lapsekit.cli import Commands
 from lapsekit.models import importance
 from lapsekit.models.inputs import ModelInput
 from lapsekit.models.queries import _split_in_time
@@ -26,7 +28,7 @@ from lapsekit.session import SMALL_TASKS, build_session, in_small_tasks
 from lapsekit.sinks.keyed import KeyedTable
 from lapsekit.sinks.layout import by_user
 from lapsekit.sources.action_tables import read_events
-from tests.logs import SMALL, data_files, event_frame, only_readable, rows_of
+from tests.logs import SMALL, add_events, data_files, event_frame, only_readable, rows_of
 
 
 @pytest.fixture
@@ -185,6 +187,51 @@ def test_a_resumed_job_takes_more_tasks_rather_than_larger_ones(crowd, tmp_path)
     assert rows_of(describe_counts(warehouse, SMALL), "finished_in_run", "n_rows") == [(1, 5000)] * 2 + [(2, 5000)] * 4
 
 
+@pytest.fixture
+def thrifty(spark):
+    """A session that fills each task up to its size before it takes another, as any does on large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
+@pytest.fixture
+def largest_scans(monkeypatch):
+    """The most events and the most labels that one task of the latest count job scans."""
+    sizes = {}
+
+    def watched(summary, spec, families, labels, actions):
+        for name, rows in ("events", summary), ("labels", labels):
+            tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            (sizes[name],) = max(rows_of(tasks, "count"))
+        return window_features(summary, spec, families, labels, actions)
+
+    monkeypatch.setattr("lapsekit.plans.feature_build.window_features", watched)
+    return sizes
+
+
+def test_a_resumed_job_scans_more_files_in_more_tasks(thrifty, largest_scans, tmp_path):
+    for user in range(12):
+        sources = add_events(tmp_path / "sources", [(user, "eduse", "2014-03-02 10:00:00", "free")], SMALL)
+    Commands(thrifty, SMALL, Namespace(sources=sources, target=f"{tmp_path}/target", user_buckets=2)).resume()
+    assert largest_scans["events"] == 2
+    assert rows_of(describe_counts(Warehouse(thrifty, f"{tmp_path}/target"), SMALL), "n_rows") == [(12,)] * 6
+
+
+def test_labels_that_compress_well_do_not_meet_in_one_task(thrifty, largest_scans, tmp_path):
+    warehouse, settings = Warehouse(thrifty, str(tmp_path), user_buckets=1), thrifty.conf.getAll
+    days = ["DATE '2014-03-02' AS day", "DATE '2014-03-01' AS first_day"]
+    warehouse.labels.replace(thrifty.range(500_000, numPartitions=1).selectExpr("id AS user_id", *days, "1 AS churned"))
+    events = event_frame(thrifty, [(7, "seo", datetime(2014, 3, 1))])
+    build_family(warehouse, as_summary(events), "count", SMALL, ["seo"])
+    assert largest_scans["labels"] <= 400_000
+    files = data_files(warehouse.features("count").rows_path)
+    assert len({path.name.split("-")[1] for path in files}) > 1
+    assert rows_of(describe_counts(warehouse, SMALL), "n_rows", "total_events") == [(500_000, 1)] * 2
+    assert thrifty.conf.getAll == settings
+
+
 def test_the_forest_gets_every_row_in_tasks_of_bounded_size(spark, monkeypatch):
     fit, sizes = importance.fit_on_inputs, []
 
